@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# From about here on, a double has no digits left to round.
+_WHOLE_DOUBLES = 1e15
+
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double."""
@@ -24,16 +27,17 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int, *, half_e
     """The exact quotient of two decimals or integers, rounded to ``places``, as a double.
 
     Halves go away from zero, or to the even digit with ``half_even``. Rounding the result of a division
-    would round twice and misplace values next to a half, so the remainder decides instead.
+    would misplace values next to a half. So a fast floating-point division only finds the two candidates, and
+    an exact multiplication tells on which side of their midpoint the quotient lies.
     """
     unit = 10**places
-    scaled, divisor = F.abs(numerator) * unit, F.abs(denominator)
-    remainder = F.try_mod(scaled, divisor)
-    steps = F.floor(F.try_divide(scaled - remainder, divisor))
-    excess = remainder * 2 - divisor
-    goes_up = (excess > 0) | ((excess == 0) & (steps % 2 == 1)) if half_even else excess >= 0
-    sign = F.when((numerator < 0) != (denominator < 0), -1).otherwise(1)
-    return ((steps + goes_up.cast("int")) * sign).cast("double") / unit
+    quotient = ratio(numerator, denominator)
+    size = F.abs(quotient) * unit
+    steps = F.floor(F.least(size, F.lit(_WHOLE_DOUBLES)))
+    doubled, midpoint = F.abs(numerator) * (2 * unit), (steps * 2 + 1) * F.abs(denominator)
+    goes_up = F.when(steps % 2 == 0, doubled > midpoint).otherwise(doubled >= midpoint) if half_even else doubled >= midpoint
+    rounded = ((steps + goes_up.cast("int")) * F.signum(quotient).cast("int")).cast("double") / unit
+    return F.when(size < _WHOLE_DOUBLES, rounded).otherwise(quotient)
 
 
 def rounded_percent(part: Column, whole: Column, places: int = 2, *, half_even: bool = False) -> Column:

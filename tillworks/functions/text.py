@@ -1,5 +1,7 @@
 """Cleaning of hand-typed text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -14,18 +16,28 @@ _TITLE_CASED_ASCII = r"\A(?:[A-Z][a-z]*+(?![A-Z])|[ -@])*+\z"
 _AFTER_NON_LETTER = r"(?<=\P{L})"
 
 
-def stripped(name: str) -> Column:
-    """The named text column without outer Unicode white space; null if nothing remains.
+def sql_text(text: str) -> str:
+    """Any text as a SQL constant. Given as bytes, it needs no escaping, whatever the parser's settings."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
+def stripped(name: str, null_markers: Sequence[str] = ()) -> Column:
+    """The named text column without outer Unicode white space; null if nothing or a marker remains.
 
     Trimming against a character set costs several times the scan itself, so text that begins and ends
     with a visible ASCII byte, which is nearly all of it, is passed through.
     """
     text = "`" + name.replace("`", "``") + "`"
     last_byte = f"substring(CAST({text} AS BINARY), -1, 1)"
-    return F.expr(
-        f"""CASE WHEN {text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'
-                 THEN {text} ELSE nullif(btrim({text}, '{WHITE_SPACE}'), '') END"""
-    )
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    trimmed = f"btrim({text}, '{WHITE_SPACE}')"
+    missing = ", ".join(map(sql_text, ["", *null_markers]))
+    if null_markers:
+        is_bare += f" AND {text} NOT IN ({missing})"
+    value = f"CASE WHEN {is_bare} THEN {text} WHEN {trimmed} NOT IN ({missing}) THEN {trimmed} END"
+    # Spark computes a repeated expression once, in a method of its own. Inlined for a dozen columns, it makes
+    # a method too long for the JVM to compile, and the stage runs seven times slower.
+    return F.expr(f"greatest({value}, {value})")
 
 
 def strip_text(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Cubes in which a null dimension means "unrestricted", with exact distinct counts."""
+"""Cubes over a few labels, in which null means "unrestricted", with exact distinct counts."""
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import total
@@ -16,48 +17,54 @@ def cube_totals(
     ``sums`` names the columns to add up. ``distinct`` maps an output name to the column whose non-null
     values it counts. A row that lacks a dimension counts only where that dimension is unrestricted.
 
-    Spark's ``cube`` would copy each input row once per subset and distinct count: 96 times for five
-    dimensions and two counts. Here rows are reduced to their finest cells first and only those are copied.
+    Spark's ``cube`` would shuffle each input row once per subset and distinct count: 64 times for five
+    dimensions and two counts. Here an identifier is shuffled once, and is expanded only afterwards.
     """
     cells = rows.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in sums))
-    cells = cells.unionByName(_count_identifiers(rows, dimensions, distinct), allowMissingColumns=True)
     for name in dimensions:
-        cells = _widen(cells, name, f"{_varies(name)} IS NOT TRUE")
-    return cells.groupBy(*dimensions).agg(*(total(name).alias(name) for name in [*sums, *distinct]))
+        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+    totals = cells.groupBy(*dimensions).agg(*(total(name).alias(name) for name in sums))
 
+    coded = totals.withColumn("_code", F.expr(" ^ ".join(map(_label_code, dimensions))))
+    coded = coded.withColumn("_sharing", F.count("*").over(Window.partitionBy("_code")))
+    checked = coded.where(F.assert_true(F.col("_sharing") == 1, "Two rows of the cube share a hash code").isNull())
+    counted = checked.join(_distinct_counts(rows, dimensions, distinct), "_code", "left")
+    return counted.select(*totals.columns, *(F.zeroifnull(name).alias(name) for name in distinct))
 
-def _count_identifiers(rows: DataFrame, dimensions: Sequence[str], distinct: Mapping[str, str]) -> DataFrame:
-    """Distinct counts per cell, already rolled up along the dimensions that are marked as varying.
 
-    An identifier can be counted twice only along a dimension in which its own rows differ; most orders have
-    one year, region and segment. So each identifier is copied and deduplicated only along those, within one
-    task. Along the others, counts add up like any sum. A task gets one row per cell of an identifier, however
-    many rows the identifier has.
+def _label_code(dimension: str) -> str:
+    """SQL for a label's hash, 0 for null. A cube row's code is the XOR of its labels' hashes."""
+    return f"IF({dimension} IS NULL, 0L, xxhash64('{dimension}', {dimension}))"
+
+
+def _distinct_counts(rows: DataFrame, dimensions: Sequence[str], distinct: Mapping[str, str]) -> DataFrame:
+    """The distinct counts of each cube row, by ``_code``.
+
+    An identifier's footprint is the set of label combinations that it occurs with. Its size is bounded by the
+    labels, not by the identifier's rows, and it is built up before the shuffle. Identifiers with the same
+    footprint, which is most orders, are expanded together.
     """
+    cell = F.expr(f"struct({', '.join(f'{_label_code(name)} AS {name}' for name in dimensions)})")
     tagged = [
         F.struct(F.lit(kind).alias("_kind"), F.col(column).cast("string").alias("_id"))
         for kind, column in enumerate(distinct.values())
     ]
-    visits = rows.select(*dimensions, F.inline(F.array(*tagged))).dropna(subset="_id").distinct()
-
-    own_cells = Window.partitionBy("_kind", "_id")
-    varying = {
-        _varies(name): (F.min(name).over(own_cells) != F.max(name).over(own_cells))
-        | F.bool_or(F.isnull(name)).over(own_cells)
-        for name in dimensions
-    }
-    visits = visits.withColumns(varying)
-    for name in dimensions:
-        visits = _widen(visits, name, _varies(name))
-    counts = (F.count_if(F.col("_kind") == kind).alias(name) for kind, name in enumerate(distinct))
-    return visits.distinct().groupBy(*dimensions, *varying).agg(*counts)
-
-
-def _widen(cells: DataFrame, dimension: str, condition: str) -> DataFrame:
-    """Where the SQL ``condition`` holds, add a copy of the cell with ``dimension`` unrestricted."""
-    values = f"IF({condition} AND {dimension} IS NOT NULL, array({dimension}, NULL), array({dimension}))"
-    return cells.withColumn(dimension, F.explode(F.expr(values)))
+    footprints = (
+        rows.select(cell.alias("_cell"), *distinct.values())
+        .select("_cell", F.inline(F.array(*tagged)))
+        .dropna(subset="_id")
+        .groupBy("_id", "_kind")
+        .agg(F.sort_array(F.collect_set("_cell")).alias("_footprint"))
+        .groupBy("_kind", "_footprint")
+        .count()
+    )
+    reached = footprints.select("_kind", "count", F.explode(_codes_reached(dimensions)).alias("_code"))
+    counts = (F.sum(F.when(F.col("_kind") == kind, F.col("count"))).alias(name) for kind, name in enumerate(distinct))
+    return reached.groupBy("_code").agg(*counts)
 
 
-def _varies(dimension: str) -> str:
-    return f"_{dimension}_varies"
+def _codes_reached(dimensions: Sequence[str]) -> Column:
+    """The codes of all cube rows that contain a cell of ``_footprint``, each once."""
+    labels = [f"cell.{name}" for name in dimensions]
+    codes = [" ^ ".join(subset) or "0L" for size in range(len(labels) + 1) for subset in combinations(labels, size)]
+    return F.expr(f"array_distinct(flatten(transform(_footprint, cell -> array({', '.join(codes)}))))")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.schema import CSV_RECORD, LINE_COLUMNS
 from tillworks.sources import storage
-from tillworks.sources.order_csv import CLEANING, Dialect, parse_records
+from tillworks.sources.order_csv import Dialect, parse_records
 from tillworks.sources.published import publish
 from tillworks.sources.workspace import stage
 
@@ -32,7 +32,7 @@ class Ingested:
 
 
 def ingest(
-    records: DataFrame, output_folder: str, scratch: str, *, dialect: Dialect = CLEANING, strict: bool = False
+    records: DataFrame, output_folder: str, scratch: str, *, dialect: Dialect = Dialect.CLEANING, strict: bool = False
 ) -> Ingested:
     """Parse ``records`` once into ``scratch`` and set the faulty ones aside in ``output_folder``.
 
@@ -55,7 +55,7 @@ def ingest(
     return Ingested(parsed.where(F.isnull("reason")).select(*LINE_COLUMNS), quarantined, fault_counts)
 
 
-def parse_once(records: DataFrame, scratch: str, dialect: Dialect = CLEANING) -> DataFrame:
+def parse_once(records: DataFrame, scratch: str, dialect: Dialect = Dialect.CLEANING) -> DataFrame:
     """Stage the parsed records in ``scratch``, keeping the bytes of the faulty ones only."""
     parsed = parse_records(records, dialect).withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
     return stage(parsed, storage.child(scratch, "parsed"))

@@ -1,17 +1,19 @@
 """What discounts do to margins: a robust line, an expected margin per line, and the risk of a loss.
 
 At a fixed cost, margin is linear in ``markup``, 1 / (1 - discount), with a slope that depends on the product
-range. Both models are therefore generalised linear models with a line in markup for each range. Lines with
-the same range and discount look alike to them, so they are fitted to those few weighted cells, and the lines
-are read once for training and once for scoring.
+range. Both models are therefore linear in markup within each range. Lines with the same range and discount
+look alike to them, so they are fitted to those few weighted cells, and the lines are read once for training
+and once for scoring.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,7 @@ HUBER_BEND = 10.0
 MAX_RANGES = 1_000
 # Each range also learns from this many lines' worth of all ranges, which steadies the rare ones.
 BORROWED_LINES = 3.0
-RIDGE = 1e-9
-# Keeps a loss rate off 0 and 1, where a logistic fit would diverge.
-RATE_MARGIN = 1e-4
+RIDGE = 1e-6
 PREDICTION_DECIMALS = 6
 
 
@@ -48,67 +48,100 @@ def robust_margin_fit(fact: DataFrame, bend: float = HUBER_BEND) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RangeModel:
-    """Predicts from a line's discount and product range, or gives ``constant`` if training showed no variation."""
+class RangeLines:
+    """A straight line in markup for each of ``ranges``, after a first one that serves all other ranges."""
 
     ranges: list[str]
-    pipeline: PipelineModel | None = None
-    constant: float | None = None
-
-    def score(self, lines: DataFrame, output: str) -> DataFrame:
-        """Add the prediction as the column ``output``."""
-        if self.pipeline is None:
-            return lines.withColumn(output, F.lit(self.constant).cast("double"))
-        inputs = lines.withColumns({"range_no": _range_no(_product_range(), self.ranges), "markup": _markup()})
-        scored = self.pipeline.transform(inputs)
-        return scored.select(*lines.columns, F.round("prediction", PREDICTION_DECIMALS).alias(output))
-
-
-def fit_range_model(lines: DataFrame, outcome: Column, family: str) -> RangeModel:
-    """Learn ``outcome`` with the ``gaussian`` family for an amount or the ``binomial`` one for 0 and 1."""
-    cells = checkpoint(
-        lines.groupBy(_product_range().alias("range"), _markup().alias("markup")).agg(
-            F.count("*").alias("weight"), F.avg(outcome).alias("label")
-        )
-    )
+    intercepts: np.ndarray
+    slopes: np.ndarray
+
+    def value(self) -> Column:
+        """The value for a line of the fact. As a plain expression it scores without building feature vectors."""
+        index = _range_no(_product_range(), self.ranges).cast("int")
+        return F.lit(self.intercepts)[index] + F.lit(self.slopes)[index] * _markup()
+
+
+def learn_margin(lines: DataFrame) -> Column:
+    """Learn from ``lines`` by least squares, and return the expected margin as an expression; null without lines."""
+    cells = checkpoint(lines.groupBy(*_cell()).agg(F.count("*").alias("weight"), F.avg("margin_pct").alias("label")))
     lowest, highest, all_lines = cells.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
     if lowest == highest:
-        return RangeModel([], constant=lowest)
-
-    weight, label = F.col("weight"), F.col("label")
-    largest = cells.groupBy("range").agg(F.sum(weight).alias("weight")).orderBy(weight.desc(), "range")
-    ranges = [row.range for row in largest.take(MAX_RANGES)]
-    own = cells.select(_range_no(F.col("range"), ranges).alias("range_no"), "markup", "weight", "label")
+        return _prediction(F.lit(lowest))
+    ranges = _largest_ranges(cells)
     pooled = cells.groupBy("markup").agg(
-        (F.sum(weight) * (BORROWED_LINES / all_lines)).alias("weight"),
-        ratio(F.sum(weight * label), F.sum(weight)).alias("label"),
+        F.sum("weight").alias("weight"), ratio(F.sum(F.col("weight") * F.col("label")), F.sum("weight")).alias("label")
     )
-    training = own.unionByName(pooled.withColumn("range_no", F.explode(F.sequence(F.lit(0), F.lit(len(ranges))))))
-    if family == "binomial":
-        training = training.withColumn("label", RATE_MARGIN + label * (1 - 2 * RATE_MARGIN))
+    stages = [
+        OneHotEncoder(inputCol="range_no", outputCol="levels", dropLast=False),
+        Interaction(inputCols=["levels", "markup"], outputCol="slopes"),
+        VectorAssembler(inputCols=["markup", "levels", "slopes"], outputCol="features"),
+        LinearRegression(weightCol="weight", solver="normal", regParam=RIDGE),
+    ]
+    model = Pipeline(stages=stages).fit(_training_cells(cells, pooled, ranges, all_lines)).stages[-1]
+    shared_slope, levels, slopes = np.split(model.coefficients.toArray(), [1, len(ranges) + 2])
+    return _prediction(RangeLines(ranges, model.intercept + levels, shared_slope + slopes).value())
+
+
+def learn_loss_risk(lines: DataFrame) -> Column:
+    """Learn from ``lines`` by logistic regression, and return the chance of a loss as an expression.
 
+    Losses set in at much the same pace in every range, only sooner or later, so the ranges share one slope.
+    """
+    cells = lines.groupBy(*_cell(), _is_loss().cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    cells = checkpoint(cells)
+    lowest, highest, all_lines = cells.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
+    if lowest == highest:
+        return _prediction(F.lit(lowest))
+    ranges = _largest_ranges(cells)
+    pooled = cells.groupBy("markup", "label").agg(F.sum("weight").alias("weight"))
     stages = [
-        OneHotEncoder(inputCol="range_no", outputCol="range_levels", dropLast=False),
-        Interaction(inputCols=["range_levels", "markup"], outputCol="range_slopes"),
-        VectorAssembler(inputCols=["markup", "range_levels", "range_slopes"], outputCol="features"),
-        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-2),
+        OneHotEncoder(inputCol="range_no", outputCol="levels", dropLast=False),
+        VectorAssembler(inputCols=["markup", "levels"], outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4),
     ]
-    return RangeModel(ranges, Pipeline(stages=stages).fit(checkpoint(training)))
+    model = Pipeline(stages=stages).fit(_training_cells(cells, pooled, ranges, all_lines)).stages[-1]
+    shared_slope, levels = np.split(model.coefficients.toArray(), [1])
+    log_odds = RangeLines(ranges, model.intercept + levels, np.full_like(levels, shared_slope)).value()
+    return _prediction(1 / (1 + F.exp(-log_odds)))
 
 
 def expected_margins(fact: DataFrame, scored_from: date) -> DataFrame:
     """Each sound line from ``scored_from`` on, against the margin that earlier lines lead one to expect."""
     earlier, later = _split(fact, scored_from)
-    scored = fit_range_model(earlier, F.col("margin_pct"), "gaussian").score(later, "predicted_margin_pct")
-    residual = F.col("margin_pct") - F.col("predicted_margin_pct")
-    return scored.select("row_id", "margin_pct", "predicted_margin_pct", residual.alias("residual"))
+    scored = later.select("row_id", "margin_pct", learn_margin(earlier).alias("predicted_margin_pct"))
+    return scored.withColumn("residual", F.col("margin_pct") - F.col("predicted_margin_pct"))
 
 
 def loss_risks(fact: DataFrame, scored_from: date) -> DataFrame:
     """Each sound line from ``scored_from`` on, with the chance of a loss as learned from earlier lines."""
-    earlier, later = _split(fact.withColumn("is_loss", F.col("profit") < 0), scored_from)
-    model = fit_range_model(earlier, F.col("is_loss").cast("double"), "binomial")
-    return model.score(later, "loss_probability").select("row_id", "is_loss", "loss_probability")
+    earlier, later = _split(fact, scored_from)
+    return later.select("row_id", _is_loss().alias("is_loss"), learn_loss_risk(earlier).alias("loss_probability"))
+
+
+def _largest_ranges(cells: DataFrame) -> list[str]:
+    sizes = cells.groupBy("range").agg(F.sum("weight").alias("lines"))
+    return [row.range for row in sizes.orderBy(F.desc("lines"), "range").take(MAX_RANGES)]
+
+
+def _training_cells(cells: DataFrame, pooled: DataFrame, ranges: list[str], all_lines: int) -> DataFrame:
+    """Each range's own cells and a faint copy of the pooled ones, in a fixed order so that reruns agree."""
+    own = cells.withColumn("range_no", _range_no(F.col("range"), ranges)).drop("range")
+    borrowed = pooled.withColumn("weight", F.col("weight") * (BORROWED_LINES / all_lines))
+    borrowed = borrowed.withColumn("range_no", F.explode(F.sequence(F.lit(0), F.lit(len(ranges)))))
+    return checkpoint(own.unionByName(borrowed).orderBy("range_no", "markup", "label", "weight"))
+
+
+def _cell() -> list[Column]:
+    return [_product_range().alias("range"), _markup().alias("markup")]
+
+
+def _is_loss() -> Column:
+    return F.col("profit") < 0
+
+
+def _prediction(value: Column) -> Column:
+    """Rounded, which hides the order in which the training sums were added."""
+    return F.rint(value.cast("double") * 10**PREDICTION_DECIMALS) / 10**PREDICTION_DECIMALS
 
 
 def _split(fact: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:

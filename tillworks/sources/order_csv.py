@@ -4,7 +4,7 @@ Exports come either as files or as an archive table that holds their records byt
 as (record_id, file_name, line_no, content), so that a faulty record can be traced and kept unchanged.
 """
 
-from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,17 +30,11 @@ _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}\z"
 
 
-@dataclass(frozen=True)
-class Dialect:
+class Dialect(Enum):
     """How much a reader forgives."""
 
-    strip: bool
-    null_markers: tuple[str, ...]
-    iso_dates: bool
-
-
-CLEANING = Dialect(strip=True, null_markers=NULL_MARKERS, iso_dates=True)
-VERBATIM = Dialect(strip=False, null_markers=(), iso_dates=False)
+    CLEANING = "fields are stripped, the null markers mean null, and dates may also be ISO"
+    VERBATIM = "text stays as it is, only empty fields are null, and dates are month/day/year"
 
 
 def read_records(spark: SparkSession, location: str, scratch: str) -> DataFrame:
@@ -74,7 +68,7 @@ def number_records(lines: DataFrame, scratch: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("record_id") + F.col("shift")).select(*CSV_RECORD.names)
 
 
-def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
+def parse_records(records: DataFrame, dialect: Dialect = Dialect.CLEANING) -> DataFrame:
     """Add the 21 typed fields and ``reason`` to each record. Standard headers are left out.
 
     ``reason`` is null for a readable record, whose fields are then meaningful. Otherwise it is the first of
@@ -105,14 +99,20 @@ def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
 
 def _split_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
     """Add ``_well_formed`` and one text column per field, null where the dialect sees no value."""
-    text = F.decode("content", ENCODING)
-    layout = ", ".join(f"{name} STRING" for name in LINE_COLUMNS)
-    fields = records.withColumns(
-        {"_well_formed": text.rlike(_WELL_FORMED), "_fields": F.from_csv(text, layout, {"escape": '"'})}
-    ).select(*records.columns, "_well_formed", "_fields.*")
-    if dialect.strip:
-        fields = fields.withColumns({name: stripped(name) for name in LINE_COLUMNS})
-    return fields.replace(["", *dialect.null_markers], None, list(LINE_COLUMNS))
+    text = F.col("_text")
+    layout = ", ".join(f"{name} STRING" for name in [*LINE_COLUMNS, "_miscounted"])
+    split = F.from_csv(text, layout, {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"})
+    # The CSV parser counts the fields, but it passes empty records and makes the best of misplaced quotes.
+    needs_pattern = text.contains('"') | ~text.contains(",")
+    well_formed = F.when(needs_pattern, text.rlike(_WELL_FORMED)).otherwise(F.isnull("_fields._miscounted"))
+    fields = (
+        records.withColumn("_text", F.decode("content", ENCODING))
+        .withColumn("_fields", split)
+        .select(*records.columns, well_formed.alias("_well_formed"), "_fields.*")
+    )
+    if dialect is Dialect.CLEANING:
+        return fields.withColumns({name: stripped(name, NULL_MARKERS) for name in LINE_COLUMNS})
+    return fields
 
 
 def _convert(field: StructField, dialect: Dialect) -> Column:
@@ -121,7 +121,7 @@ def _convert(field: StructField, dialect: Dialect) -> Column:
     if isinstance(field.dataType, DateType):
         month_first = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
         plain = F.when(text.rlike(month_first), F.regexp_replace(text, month_first, "$3-$1-$2"))
-        if dialect.iso_dates:
+        if dialect is Dialect.CLEANING:
             plain = plain.when(text.rlike(r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"), text)
     elif scale := getattr(field.dataType, "scale", 0):
         plain = F.when(text.rlike(rf"\A[+-]?(?=\.?\d)\d*(?:\.\d{{0,{scale}}}0*)?\z"), text)

@@ -12,6 +12,7 @@ from tillworks.sources import storage
 # A CSV file whose values hold line breaks cannot be split between readers, so files are kept small.
 CSV_ROWS_PER_FILE = 500_000
 
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -38,13 +39,13 @@ class NotPublishedError(FileNotFoundError):
 def publish(rows: DataFrame, folder: str, name: str, file_format: str) -> DataFrame:
     """Write ``rows`` as the output ``name`` and return the output as it reads back."""
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.mode("overwrite").save(storage.child(folder, name))
+    writer.option(_MARK_FINISHED, True).mode("overwrite").save(storage.child(folder, name))
     return read_published(rows.sparkSession, folder, name, file_format, rows.schema)
 
 
 def read_published(spark: SparkSession, folder: str, name: str, file_format: str, schema: StructType) -> DataFrame:
-    """Read the output ``name`` with its declared schema."""
+    """Read the output ``name`` with its declared schema. What a stopped job left half written is refused."""
     path = storage.child(folder, name)
-    if not storage.exists(spark, path):
-        raise NotPublishedError(f"{name} is missing from {folder}; run the job that publishes it first")
+    if not storage.exists(spark, storage.child(path, "_SUCCESS")):
+        raise NotPublishedError(f"{name} is missing from {folder} or unfinished; run the job that publishes it first")
     return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format]).load(path)
