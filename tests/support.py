@@ -1,8 +1,6 @@
 """Builders of small input tables, and comparisons of results. All rows built here are made up for the tests."""
 
 import csv
-import importlib
-import inspect
 import io
 import math
 from datetime import UTC, date, datetime
@@ -16,32 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks.plans.batch.fact import enrich
+from tillworks.registry import all_expected_sql, all_queries
 from tillworks.schema import LINE_COLUMNS, TABLES
 from tillworks.sources.order_csv import STANDARD_HEADER
 
-PACKAGES = [
-    *(f"tillworks.plans.{name}" for name in "batch quality models dashboard insights incremental".split()),
-    "tillworks.plans.estimates",
-    "tillworks.plans.learning",
-    "tillworks.streaming",
-]
-
-
-def _discover():
-    queries, statements = {}, {}
-    for package in PACKAGES:
-        module = importlib.import_module(f"{package}.queries")
-        has_sql = importlib.util.find_spec(f"{package}.expected_sql")
-        expected = vars(importlib.import_module(f"{package}.expected_sql")) if has_sql else {}
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                queries[name] = function
-                if name.upper() in expected:
-                    statements[name] = expected[name.upper()]
-    return queries, statements
-
-
-QUERIES, EXPECTED_SQL = _discover()
+QUERIES, EXPECTED_SQL = all_queries(), all_expected_sql()
 
 
 def line(row_id, **values) -> dict:
