@@ -42,6 +42,14 @@ def failing_commit(after_committing):
     return fail
 
 
+def forget_last_batch(job_folder):
+    """Leaves the job as if it had stopped after writing a batch's output and before Spark noted the batch."""
+    for commits in job_folder.glob("checkpoint-*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 @pytest.mark.parametrize("name", [name for name in EXPECTED_SQL if name.startswith("stream_")])
 def test_the_result_survives_batching_and_stops(spark, tmp_path, monkeypatch, configure, name):
     configure("spark.sql.shuffle.partitions", 2)
@@ -66,6 +74,7 @@ def test_the_result_survives_batching_and_stops(spark, tmp_path, monkeypatch, co
                 patch.setattr(SnapshotStore, "commit", failing_commit(after_committing))
                 catch_up()
     catch_up()
+    forget_last_batch(tmp_path / "job")
     assert_same_rows(catch_up(), run_sql(EXPECTED_SQL[name], data_dir))
 
 
@@ -88,8 +97,8 @@ def test_export_files_are_ingested_as_they_appear(spark, tmp_path):
         write_export(inbox / name, records)
         result = job.catch_up(stream_export_files(spark, inbox))
     assert values(result, "loaded", "rejected", "anomalies", "revenue") == [(2, 1, 1, 95)] * 2
-    assert values(job.open_store().read("lines"), "city")[0] == "Åsby"
-    assert values(job.open_store().read("quarantine"), "line_no", "content") == [(3, b"cut off")] * 2
+    assert values(job.lines(), "city")[0] == "Åsby"
+    assert values(job.quarantined(), "line_no", "content") == [(3, b"cut off")] * 2
 
 
 def test_a_job_can_follow_a_live_feed_without_changing_the_session(spark, tmp_path):

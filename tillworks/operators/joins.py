@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1_000_000
 SAMPLED_ROWS_PER_HOT_KEY = 200
-MAX_BROADCAST_KEYS = 1_000_000
+# Two million bigint keys make a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
-def broadcast_keys(keys: DataFrame, known_rows: int) -> DataFrame:
+def fits_broadcast(known_keys: int) -> bool:
+    """Whether that many numeric keys may be sent to every executor."""
+    return known_keys <= MAX_BROADCAST_KEYS
+
+
+def broadcast_keys(keys: DataFrame, known_keys: int) -> DataFrame:
     """Hint a table of numeric keys for broadcast if its counted size allows; otherwise it is shuffled."""
-    return F.broadcast(keys) if known_rows <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if fits_broadcast(known_keys) else keys
 
 
 def lookup_join(

@@ -11,4 +11,4 @@ def previous_period(value: str, period: str, within: Sequence[str] = ()) -> Colu
 
     Use it after aggregating: a task then sees at most one row per month or year.
     """
-    return F.lag(value).over(Window.partitionBy(*within or [F.lit(0)]).orderBy(F.asc_nulls_last(period)))
+    return F.lag(value).over(Window.partitionBy(*within).orderBy(F.asc_nulls_last(period)))

@@ -31,7 +31,7 @@ def with_standing(rows: DataFrame, value: str, within: Sequence[str] = ()) -> Da
         .withColumn("_band", magnitude_band(F.col(value), BAND_RESOLUTION))
     )
 
-    bands = Window.partitionBy(*within or [F.lit(0)]).orderBy(F.desc("_band"))
+    bands = Window.partitionBy(*within).orderBy(F.desc("_band"))
     higher_bands = bands.rowsBetween(Window.unboundedPreceding, -1)
     all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried_in = (

@@ -1,12 +1,12 @@
 """Copy-on-write upserts of order lines, keyed by ``row_id``, in which the highest ``change_id`` wins."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_keys
+from tillworks.operators.joins import broadcast_keys, fits_broadcast
 from tillworks.sources.snapshots import FILE_COLUMN, SnapshotStore
 from tillworks.sources.workspace import checkpoint
 
@@ -16,20 +16,25 @@ class Upsert:
     """What an upsert changes. The new table is ``kept_files`` plus the ``carried_over`` and ``accepted`` rows.
 
     ``accepted`` holds the changes that win, with the stored row that each replaces, or null, in ``replaced``.
-    ``carried_over`` holds the unchanged rows that share a file with a replaced one.
+    ``carried_over`` holds the unchanged rows that share a file with a replaced one. Unless finding them took a
+    shuffle (``scattered``), they are still grouped as they were stored.
     """
 
     accepted: DataFrame
     carried_over: DataFrame
+    scattered: bool
     kept_files: list[str]
 
-    def rewritten(self) -> DataFrame:
-        """The rows to write anew."""
-        return self.carried_over.unionByName(self.accepted.select(*self.carried_over.columns))
+    def rewritten(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows to write anew. ``arrange`` shuffles rows into the table's layout and gets only those that need it."""
+        accepted = self.accepted.select(*self.carried_over.columns)
+        if self.scattered:
+            return arrange(self.carried_over.union(accepted))
+        return self.carried_over.union(arrange(accepted))
 
     def write(self, store: SnapshotStore, table: str) -> list[str]:
         """Write those rows, clustered by ``row_id``, and return all the files of the new table, uncommitted."""
-        return self.kept_files + store.write(table, self.rewritten().repartitionByRange("row_id"))
+        return self.kept_files + store.write(table, self.rewritten(lambda rows: rows.repartitionByRange("row_id")))
 
 
 def newest_versions(changes: DataFrame) -> DataFrame:
@@ -48,7 +53,8 @@ def plan_upsert(store: SnapshotStore, table: str, changes: DataFrame, recall: Se
     first, last, count = changes.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
     if count == 0:
         return None
-    nearby = store.read_with_files(table).where(F.col("row_id").between(first, last))
+    nearby = store.read_with_files(table, store.files_between(table, first, last))
+    nearby = nearby.where(F.col("row_id").between(first, last))
     stored = nearby.join(broadcast_keys(changes.select("row_id").distinct(), count), "row_id", "left_semi")
     stored = stored.select("row_id", F.struct("change_id", FILE_COLUMN, *recall).alias("replaced"))
     is_newer = F.isnull("replaced.change_id") | (F.col("change_id") > F.col("replaced.change_id"))
@@ -58,6 +64,10 @@ def plan_upsert(store: SnapshotStore, table: str, changes: DataFrame, recall: Se
     if not per_file:
         return None
     per_file.pop(None, None)
-    replaced_ids = broadcast_keys(accepted.where(F.isnotnull("replaced")).select("row_id"), sum(per_file.values()))
-    carried_over = store.read(table, sorted(per_file)).join(replaced_ids, "row_id", "left_anti")
-    return Upsert(accepted, carried_over, [file for file in store.files[table] if file not in per_file])
+    replaced = sum(per_file.values())
+    carried_over = store.read(table, sorted(per_file))
+    if replaced:
+        replaced_ids = accepted.where(F.isnotnull("replaced")).select("row_id")
+        carried_over = carried_over.join(broadcast_keys(replaced_ids, replaced), "row_id", "left_anti")
+    kept_files = [file for file in store.files[table] if file not in per_file]
+    return Upsert(accepted, carried_over, not fits_broadcast(replaced), kept_files)

@@ -39,7 +39,7 @@ def ingest(
     Files with a non-standard header are reported, and their records are still read by position. With
     ``strict``, any unreadable record stops the load once the quarantine has been written.
     """
-    parsed = parse_once(records, scratch, dialect)
+    parsed = stage(without_readable_bytes(parse_records(records, dialect)), storage.child(scratch, "parsed"))
     quarantined = quarantine(parsed, output_folder)
     fault_counts = dict(quarantined.groupBy("reason").count().collect())
 
@@ -55,17 +55,12 @@ def ingest(
     return Ingested(parsed.where(F.isnull("reason")).select(*LINE_COLUMNS), quarantined, fault_counts)
 
 
-def parse_once(records: DataFrame, scratch: str, dialect: Dialect = Dialect.CLEANING) -> DataFrame:
-    """Stage the parsed records in ``scratch``, keeping the bytes of the faulty ones only."""
-    parsed = parse_records(records, dialect).withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
-    return stage(parsed, storage.child(scratch, "parsed"))
-
-
-def faulty_records(parsed: DataFrame) -> DataFrame:
-    """The faulty records among parsed ones, with their bytes and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*CSV_RECORD.names, "reason")
+def without_readable_bytes(parsed: DataFrame) -> DataFrame:
+    """Parsed records ready for storing: only the faulty ones keep their ``content``."""
+    return parsed.withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
 
 
 def quarantine(parsed: DataFrame, output_folder: str) -> DataFrame:
-    """Replace the quarantine of ``output_folder`` by the faulty records and return it."""
-    return publish(faulty_records(parsed), output_folder, QUARANTINE, "parquet")
+    """Replace the quarantine of ``output_folder`` by the faulty records, bytes unchanged, and return it."""
+    faulty = parsed.dropna(subset="reason").select(*CSV_RECORD.names, "reason")
+    return publish(faulty, output_folder, QUARANTINE, "parquet")

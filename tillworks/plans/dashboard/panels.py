@@ -11,6 +11,8 @@ from tillworks.operators.ranking import leaders
 from tillworks.plans.dashboard.slices import Slices
 
 LEADERBOARD_SIZE = 10
+# A mean this close to a tier bound counts as on it; the order of summation could put it on either side.
+TIER_TOLERANCE = 1e-9
 PRODUCT_RANGE = ("category", "sub_category")
 
 
@@ -24,9 +26,14 @@ def monthly_trend(slices: Slices) -> DataFrame:
 
 def region_revenue(slices: Slices) -> DataFrame:
     """Revenue by region, with the profit tier of the region's mean margin, which colours its bar."""
-    margin = settled(F.col("mean_margin"))
-    tier = F.when(margin < 0, "Loss").when(margin < MEDIUM_MARGIN, "Low").when(margin <= HIGH_MARGIN, "Medium")
-    regions = slices.breakdown("region").withColumn("tier", tier.otherwise("High"))
+    margin = F.col("mean_margin")
+    tier = (
+        F.when(margin < -TIER_TOLERANCE, "Loss")
+        .when(margin < MEDIUM_MARGIN - TIER_TOLERANCE, "Low")
+        .when(margin <= HIGH_MARGIN + TIER_TOLERANCE, "Medium")
+        .otherwise("High")
+    )
+    regions = slices.breakdown("region").withColumn("tier", tier)
     panel = _panel(regions, "region", total_revenue="revenue", avg_margin="mean_margin", tier="tier")
     return panel.orderBy("selection_id", "total_revenue", "region")
 

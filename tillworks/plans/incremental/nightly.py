@@ -48,7 +48,7 @@ class NightlyRefresh:
     def start_from(self, lines: DataFrame) -> None:
         """Store the initial lines and their report, unless that has been done."""
         if not self.store.version:
-            files = self._write_lines(lines.withColumn("change_id", F.lit(None)))
+            files = self._write_lines(_by_month(lines.withColumn("change_id", F.lit(None))))
             self.store.commit({LINES: files, REPORT: self._write_report(files)})
 
     def load(self, feed: DataFrame, cutoff: datetime) -> None:
@@ -66,7 +66,7 @@ class NightlyRefresh:
 
         tables = {}
         if upsert := plan_upsert(self.store, LINES, changes):
-            files = upsert.kept_files + self._write_lines(upsert.rewritten())
+            files = upsert.kept_files + self._write_lines(upsert.rewritten(_by_month))
             tables = {LINES: files, REPORT: self._write_report(files)}
         self.store.commit(tables, loaded_until=cutoff.isoformat())
 
@@ -79,9 +79,7 @@ class NightlyRefresh:
         return with_doubles(self.store.read(REPORT))
 
     def _write_lines(self, lines: DataFrame) -> list[str]:
-        """Rebalancing gives a small month one file and splits a large one between tasks."""
-        by_month = lines.withColumn("order_month", _order_month()).hint("rebalance", "order_month")
-        return self.store.write(LINES, by_month, partition_by=["order_month"])
+        return self.store.write(LINES, lines.withColumn("order_month", _order_month()), partition_by=["order_month"])
 
     def _write_report(self, line_files: list[str]) -> list[str]:
         """The report for the given files of lines. Months whose files are the committed ones are not recounted."""
@@ -104,6 +102,11 @@ def monthly_cutoffs(feed: DataFrame) -> list[datetime]:
     return sorted(datetime(row.day.year, row.day.month, 1, tzinfo=UTC) for row in ends.collect())
 
 
+def _by_month(lines: DataFrame) -> DataFrame:
+    """Rebalancing gives a small month one file and splits a large one between tasks."""
+    return lines.withColumn("month", F.trunc("order_date", "month")).hint("rebalance", "month").drop("month")
+
+
 def _order_month() -> Column:
     return F.coalesce(month_label("order_date"), F.lit(UNDATED))
 

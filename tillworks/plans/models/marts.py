@@ -31,7 +31,7 @@ def mart_regional_performance(enriched: DataFrame) -> DataFrame:
     )
     compared = years.withColumns(
         {
-            "revenue_rank": _place_rank(F.col("order_year")),
+            "revenue_rank": _place_rank("order_year"),
             "previous": previous_period("total_revenue", "order_year", within=["region"]),
         }
     )
@@ -64,9 +64,9 @@ def mart_state_performance(enriched: DataFrame) -> DataFrame:
     states = enriched.groupBy("state", "region").agg(
         *pooled_totals(), F.count_distinct("order_id").alias("total_orders")
     )
-    return with_doubles(states.withColumn("revenue_rank", _place_rank(F.lit(0)))).orderBy("revenue_rank")
+    return with_doubles(states.withColumn("revenue_rank", _place_rank())).orderBy("revenue_rank")
 
 
-def _place_rank(within: Column) -> Column:
+def _place_rank(*within: str) -> Column:
     """A plain window is enough for regions and states: unlike products, they do not multiply with the lines."""
-    return F.rank().over(Window.partitionBy(within).orderBy(F.desc("total_revenue")))
+    return F.rank().over(Window.partitionBy(*within).orderBy(F.desc("total_revenue")))

@@ -104,7 +104,7 @@ def _split_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
     split = F.from_csv(text, layout, {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"})
     # The CSV parser counts the fields, but it passes empty records and makes the best of misplaced quotes.
     needs_pattern = text.contains('"') | ~text.contains(",")
-    well_formed = F.when(needs_pattern, text.rlike(_WELL_FORMED)).otherwise(F.isnull("_fields._miscounted"))
+    well_formed = F.isnull("_fields._miscounted") & (~needs_pattern | text.rlike(_WELL_FORMED))
     fields = (
         records.withColumn("_text", F.decode("content", ENCODING))
         .withColumn("_fields", split)

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,12 @@ class SnapshotStore:
         latest = json.loads(storage.read_text(spark, self._commit_path(self.version))) if self.version else {}
         self.files: dict[str, list[str]] = latest.get("files", {table: [] for table in schemas})
         self.progress: dict[str, Any] = latest.get("progress", {})
+        self._row_ids: dict[str, list[int]] = latest.get("row_ids", {})
+
+    def files_between(self, table: str, first_row_id: int, last_row_id: int) -> list[str]:
+        """The files of a table of lines that may hold a row id in the range. The others need not be opened."""
+        spans = {file: self._row_ids[file] for file in self.files[table]}
+        return [file for file, (low, high) in spans.items() if low <= last_row_id and high >= first_row_id]
 
     def read(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
         """The table, or just the given data files of it."""
@@ -41,7 +47,7 @@ class SnapshotStore:
         """As :meth:`read`, with the file that holds each row in ``FILE_COLUMN``."""
         paths = [storage.child(self.folder, _DATA, file) for file in (self.files[table] if files is None else files)]
         rows = self.spark.read.schema(self.schemas[table]).parquet(*paths)
-        return rows.withColumn(FILE_COLUMN, F.substring_index("_metadata.file_path", f"/{_DATA}/", -1))
+        return rows.withColumn(FILE_COLUMN, _file_of_row())
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
         """Write new data files for the table and return them. Nothing reads them until they are committed."""
@@ -49,27 +55,41 @@ class SnapshotStore:
         path = storage.child(self.folder, _DATA, f"{table}-{self.version + 1}-{uuid.uuid4().hex}")
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
         rows.selectExpr(*typed, *partition_by).write.partitionBy(*partition_by).parquet(path)
-        return self._data_files(table, path)
+        written = self._scan(table, path)
+        if "row_id" not in schema.names:
+            return _file_names(written)
+        spans = written.groupBy(_file_of_row()).agg(F.array(F.min("row_id"), F.max("row_id"))).collect()
+        self._row_ids.update(spans)
+        return sorted(file for file, _ in spans)
 
     def commit(self, files: Mapping[str, Iterable[str]], **progress: Any) -> None:
         """Make ``files`` the whole content of the tables named in it, and record ``progress``, in one step."""
-        state = {
-            "files": {**self.files, **{table: sorted(names) for table, names in files.items()}},
-            "progress": {**self.progress, **progress},
-        }
+        tables = {**self.files, **{table: sorted(names) for table, names in files.items()}}
+        row_ids = {file: self._row_ids[file] for names in tables.values() for file in names if file in self._row_ids}
+        progress = {**self.progress, **progress}
+        state = json.dumps({"files": tables, "row_ids": row_ids, "progress": progress})
         draft = storage.child(self.folder, _COMMITS, f"{uuid.uuid4().hex}.draft")
-        storage.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(state), draft=draft)
-        self.version, self.files, self.progress = self.version + 1, state["files"], state["progress"]
+        storage.create_text(self.spark, self._commit_path(self.version + 1), state, draft=draft)
+        self.version, self.files, self._row_ids, self.progress = self.version + 1, tables, row_ids, progress
 
     def unused_files(self) -> list[str]:
-        """Data files that the current commit does not use. The store never deletes; retention is the owner's choice."""
-        on_disk = self._data_files(next(iter(self.schemas)), storage.child(self.folder, _DATA)) if self.version else []
+        """Data files that the current commit does not use. The store never deletes: retention is for its owner."""
+        if not self.version:
+            return []
+        on_disk = _file_names(self._scan(next(iter(self.schemas)), storage.child(self.folder, _DATA)))
         in_use = {file for files in self.files.values() for file in files}
         return [storage.child(self.folder, _DATA, file) for file in on_disk if file not in in_use]
 
-    def _data_files(self, table: str, path: str) -> list[str]:
-        found = self.spark.read.schema(self.schemas[table]).parquet(path, recursiveFileLookup=True).inputFiles()
-        return sorted(file.rpartition(f"/{_DATA}/")[2] for file in found)
+    def _scan(self, table: str, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[table]).parquet(path, recursiveFileLookup=True)
 
     def _commit_path(self, version: int) -> str:
         return storage.child(self.folder, _COMMITS, f"{version:010d}.json")
+
+
+def _file_of_row() -> Column:
+    return F.substring_index("_metadata.file_path", f"/{_DATA}/", -1)
+
+
+def _file_names(scan: DataFrame) -> list[str]:
+    return sorted(file.rpartition(f"/{_DATA}/")[2] for file in scan.inputFiles())

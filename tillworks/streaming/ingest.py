@@ -5,17 +5,21 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tillworks.functions.measures import money_total
 from tillworks.functions.rules import is_anomaly
-from tillworks.plans.batch.ingest import faulty_records, parse_once
+from tillworks.plans.batch.ingest import QUARANTINE, without_readable_bytes
 from tillworks.schema import CSV_RECORD, ORDER_LINE, record
-from tillworks.sources.order_csv import file_lines, number_records
-from tillworks.sources.snapshots import SnapshotStore
+from tillworks.sources import storage
+from tillworks.sources.order_csv import file_lines, number_records, parse_records
 from tillworks.sources.tables import MICRO_BATCH_BYTES
 from tillworks.sources.workspace import temporary_folder
-from tillworks.streaming.job import SnapshotJob
+from tillworks.streaming.job import StreamJob
+
+LINES = "lines"
+INGESTED_LINE = record(ORDER_LINE, file_name=StringType(), is_anomaly=BooleanType())
+FAULTY_RECORD = record(CSV_RECORD, reason=StringType())
 
 
 def stream_export_files(spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
@@ -23,37 +27,51 @@ def stream_export_files(spark: SparkSession, folder: str, batch_bytes: int = MIC
     return file_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(str(folder)))
 
 
-class ExportIngest(SnapshotJob):
-    """Appends typed, flagged lines to one table and faulty records to a quarantine, in the same commit.
+class ExportIngest(StreamJob):
+    """Appends typed, flagged lines to one table and faulty records to a quarantine.
 
-    It takes a stream of archived records or one from :func:`stream_export_files`.
+    It takes a stream of archived records or one from :func:`stream_export_files`. A micro-batch is parsed
+    once and written in one pass, to a partition of its own in each table. A batch that is run again after a
+    stop replaces those partitions, so nothing counts twice.
     """
 
-    schemas = {
-        "lines": record(ORDER_LINE, file_name=StringType(), is_anomaly=BooleanType()),
-        "quarantine": record(CSV_RECORD, reason=StringType()),
-    }
-
     def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        yield self.committing(stream)
+        for table in (LINES, QUARANTINE):
+            storage.make_folder(self.spark, self._path(table))
+        yield stream.writeStream.foreachBatch(self._append if "line_no" in stream.columns else self._append_files)
 
-    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
-        with temporary_folder(self.spark, "ingest") as scratch:
-            parsed = parse_once(batch if "line_no" in batch.columns else number_records(batch, scratch), scratch)
-            added = {
-                "lines": parsed.where(F.isnull("reason")).withColumn("is_anomaly", is_anomaly()),
-                "quarantine": faulty_records(parsed),
-            }
-            return {table: store.files[table] + store.write(table, rows) for table, rows in added.items()}
+    def lines(self) -> DataFrame:
+        """The lines ingested so far."""
+        return self._read(LINES, INGESTED_LINE)
+
+    def quarantined(self) -> DataFrame:
+        """The unreadable records and non-standard headers met so far."""
+        return self._read(QUARANTINE, FAULTY_RECORD)
 
     def result(self) -> DataFrame:
         """For each file: records loaded and rejected, and the anomalies and revenue of those loaded."""
-        store = self.open_store()
-        rejected = store.read("quarantine").where(F.col("reason") != "header").select("file_name", "reason")
-        records = store.read("lines").unionByName(rejected, allowMissingColumns=True)
+        rejected = self.quarantined().where(F.col("reason") != "header").select("file_name", "reason")
+        records = self.lines().unionByName(rejected, allowMissingColumns=True)
         return records.groupBy("file_name").agg(
             F.count_if(F.isnull("reason")).alias("loaded"),
             F.count("reason").alias("rejected"),
             F.count_if("is_anomaly").alias("anomalies"),
             money_total("sales").alias("revenue"),
         )
+
+    def _append(self, records: DataFrame, batch_id: int) -> None:
+        table = F.when(F.isnull("reason"), LINES).otherwise(QUARANTINE)
+        parsed = without_readable_bytes(parse_records(records))
+        routed = parsed.withColumns({"is_anomaly": is_anomaly(), "table": table, "batch": F.lit(batch_id)})
+        writer = routed.write.partitionBy("table", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(storage.child(self.folder, "records"))
+
+    def _append_files(self, lines: DataFrame, batch_id: int) -> None:
+        with temporary_folder(self.spark, "ingest") as scratch:
+            self._append(number_records(lines, scratch), batch_id)
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(table)).select(*schema.names)
+
+    def _path(self, table: str) -> str:
+        return storage.child(self.folder, "records", f"table={table}")
