@@ -3,9 +3,16 @@
 import csv
 import io
 import math
+from collections.abc import Collection
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
+from threading import Lock
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -14,11 +21,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks.plans.batch.fact import enrich
-from tillworks.registry import all_expected_sql, all_queries
+from tillworks.registry import all_queries
 from tillworks.schema import LINE_COLUMNS, TABLES
 from tillworks.sources.order_csv import STANDARD_HEADER
 
-QUERIES, EXPECTED_SQL = all_queries(), all_expected_sql()
+QUERIES = all_queries()
+
+
+def expected_sql(name: str) -> str | None:
+    """The query's DuckDB SQL, if it has any: the constant of its name in its package's ``expected_sql``."""
+    module = QUERIES[name].__module__.removesuffix("queries") + "expected_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+EXPECTED_SQL = {name: sql for name in QUERIES if (sql := expected_sql(name))}
+
+
+class Run(NamedTuple):
+    """A query that has been run, and its rows."""
+
+    rows: DataFrame
+    table: pa.Table
+
+
+def selected_names(request) -> set[str]:
+    """The values of ``name`` among the requesting module's tests that pytest is going to run."""
+    tests = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
+    return {item.callspec.params["name"] for item in tests}
+
+
+def run_queries(spark, data_dir, names: Collection[str]) -> dict[str, Future[Run]]:
+    """Run the queries side by side, since one alone cannot keep the cores busy on small tables."""
+    session_views = Lock()
+
+    def run(name: str) -> Run:
+        with session_views if ".models." in QUERIES[name].__module__ else nullcontext():
+            rows = QUERIES[name](spark, str(data_dir))
+        return Run(rows, rows.toArrow())
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
 
 
 def line(row_id, **values) -> dict:

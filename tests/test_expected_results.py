@@ -3,7 +3,7 @@
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import EXPECTED_SQL, QUERIES, add_rows, assert_same_rows, run_sql
+from tests.support import EXPECTED_SQL, add_rows, assert_same_rows, run_queries, run_sql, selected_names
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -16,6 +16,11 @@ def data_dir(request, data_root, tmp_path_factory):
     return add_rows(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    return run_queries(spark, data_dir, selected_names(request))
+
+
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(EXPECTED_SQL[name], data_dir))
+def test_query_matches_its_sql(runs, data_dir, name):
+    assert_same_rows(runs[name].result().table, run_sql(EXPECTED_SQL[name], data_dir))

@@ -3,7 +3,6 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +28,3 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def all_expected_sql() -> dict[str, str]:
-    """The DuckDB SQL of each query that has some: the constant of its name in its package's ``expected_sql``."""
-    statements = {}
-    for name, query in all_queries().items():
-        module = query.__module__.removesuffix("queries") + "expected_sql"
-        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            statements[name] = sql
-    return statements
