@@ -65,7 +65,7 @@ def test_lookup_join_splits_a_hot_key_without_changing_the_result(spark, configu
     configure("spark.sql.adaptive.enabled", False)
     rows = spark.range(9000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id END AS key")
     lookup = spark.range(6000).selectExpr("id AS key", "id * 10 AS found")
-    joined = lookup_join(rows, lookup, "key", spread_by="id", how=how, hot_rows=1000)
+    joined = lookup_join(rows, lookup, "key", spread_by="id", how=how)
     assert values(joined, "id", "found") == values(rows.join(lookup, "key", how), "id", "found")
     sizes = values(joined.groupBy(F.spark_partition_id().alias("task")).count(), "count")
     assert max(sizes) < sum(sizes) / 4

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType
 from tests.support import archive, csv_text, frame, line, values, write_export
 from tillworks.schema import LINE_COLUMNS, record
 from tillworks.sources import workspace
-from tillworks.sources.order_csv import STANDARD_HEADER, Dialect, parse_records, read_records
+from tillworks.sources.order_csv import CLEANING, STANDARD_HEADER, VERBATIM, Dialect, parse_records, read_records
 from tillworks.sources.published import NotPublishedError, publish, read_published
 from tillworks.sources.snapshots import SnapshotStore
 
@@ -49,13 +49,21 @@ FIELD_CASES = [
 ]
 
 
-@pytest.mark.parametrize("dialect", Dialect)
+@pytest.mark.parametrize("dialect", [CLEANING, VERBATIM])
 def test_each_field_is_read_or_refused(spark, dialect):
     texts = [csv_text(line(1), **{column: text}) for column, text, *_ in FIELD_CASES]
     records = frame(spark, archive({"a.csv": [STANDARD_HEADER, *texts]}), "order_csv_records")
     parsed = parse_records(records, dialect).orderBy("line_no").collect()
     outcomes = [row.reason or row[case[0]] for row, case in zip(parsed, FIELD_CASES, strict=True)]
-    assert outcomes == [case[2 if dialect is Dialect.CLEANING else 3] for case in FIELD_CASES]
+    assert outcomes == [case[2 if dialect is CLEANING else 3] for case in FIELD_CASES]
+
+
+@pytest.mark.parametrize("strips_fields, padded", [(True, None), (False, " - ")])
+def test_the_null_markers_can_be_chosen(spark, strips_fields, padded):
+    text = csv_text(line(1), sales="-", region="NA", city=" - ")
+    records = frame(spark, archive({"a.csv": [STANDARD_HEADER, text]}), "order_csv_records")
+    parsed = parse_records(records, Dialect(strips_fields, null_markers=("-",)))
+    assert values(parsed, "reason", "sales", "region", "city") == [(None, None, "NA", padded)]
 
 
 def test_the_first_fault_is_the_reason(spark):

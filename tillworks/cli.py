@@ -1,20 +1,24 @@
-"""Runs the main jobs from the command line, or from a scheduler through ``spark-submit``."""
+"""Runs the jobs from the command line, or from a scheduler through ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.batch.etl import run_etl
 from tillworks.plans.dashboard.refresh import refresh_dashboard
-from tillworks.plans.dashboard.selections import load_selections
+from tillworks.plans.dashboard.selections import FILTERS, Selection, load_selections
 from tillworks.plans.incremental.nightly import NightlyRefresh
 from tillworks.plans.models.catalog import build_models, model_totals
 from tillworks.registry import all_queries
 from tillworks.sources.published import publish
 from tillworks.sources.tables import order_lines, read_table
+from tillworks.streaming.ingest import ExportIngest, stream_export_files
+
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -27,8 +31,12 @@ def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    selections = load_selections(read_table(spark, options.data, "filter_selections"))
-    state_codes = read_table(spark, options.data, "state_codes")
+    state_codes = read_table(spark, options.data, "state_codes") if options.data else None
+    filters = {name: values for name in FILTERS if (values := getattr(options, name))}
+    if options.data and not filters:
+        selections = load_selections(read_table(spark, options.data, "filter_selections"))
+    else:
+        selections = [Selection(**filters)]
     return refresh_dashboard(spark, options.published, selections, state_codes, options.output).control_totals()
 
 
@@ -39,8 +47,15 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.report()
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return ExportIngest(spark, options.output).catch_up(stream_export_files(spark, options.input))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    rows = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    if options.folder and "folder" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} stores no tables of its own, so it takes no --folder")
+    rows = query(spark, options.data, folder=options.folder) if options.folder else query(spark, options.data)
     return publish(rows, options.output, options.name, "parquet") if options.output else rows
 
 
@@ -50,35 +65,43 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     exports = "a CSV export, a folder or pattern of them, or an archive table ending in .parquet"
 
-    etl = jobs.add_parser("etl", help="publish the fact, four reports and the executive summary")
+    def command(name: str, job: Job, purpose: str) -> argparse.ArgumentParser:
+        options = jobs.add_parser(name, help=purpose, description=purpose)
+        options.set_defaults(job=job)
+        return options
+
+    etl = command("etl", _etl, "publish the fact, four reports and the executive summary")
     etl.add_argument("--input", required=True, help=exports)
     etl.add_argument("--output", required=True, help="the folder to publish in")
     etl.add_argument("--strict", action="store_true", help="stop on unreadable records")
-    etl.set_defaults(job=_etl)
 
-    models = jobs.add_parser("models", help="load the raw table and expose the SQL models")
+    models = command("models", _models, "load the raw table and expose the SQL models")
     models.add_argument("--input", required=True, help=exports)
     models.add_argument("--output", required=True, help="the folder for the raw table and its quarantine")
     models.add_argument("--sql", help="a query to run on the models")
-    models.set_defaults(job=_models)
 
-    dashboard = jobs.add_parser("dashboard", help="store the table behind every dashboard panel")
+    dashboard = command("dashboard", _dashboard, "store the table behind every dashboard panel")
     dashboard.add_argument("--published", required=True, help="the folder that the etl job published in")
-    dashboard.add_argument("--data", required=True, help="the folder with filter_selections and state_codes")
+    dashboard.add_argument("--data", help="a folder with filter_selections and state_codes; else all lines, US codes")
     dashboard.add_argument("--output", help="the folder for the tables; by default inside the published folder")
-    dashboard.set_defaults(job=_dashboard)
+    filters = dashboard.add_argument_group("filters", "one selection to use in place of the saved ones")
+    for name in FILTERS:
+        filters.add_argument("--" + name.replace("_", "-"), nargs="+", type=int if name == "years" else str)
 
-    nightly = jobs.add_parser("nightly", help="apply one load of the change feed")
+    nightly = command("nightly", _nightly, "apply one load of the change feed")
     nightly.add_argument("--data", required=True, help="the folder with order_lines and order_line_feed")
     nightly.add_argument("--output", required=True, help="the folder of the stored lines and report")
     nightly.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="load what arrived before (UTC)")
-    nightly.set_defaults(job=_nightly)
 
-    query = jobs.add_parser("query", help="run any named query")
+    ingest = command("ingest", _ingest, "append the CSV exports that have arrived since the last run")
+    ingest.add_argument("--input", required=True, help="the folder in which exports arrive")
+    ingest.add_argument("--output", required=True, help="the folder of the lines, the quarantine and the checkpoint")
+
+    query = command("query", _query, "run any named query")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--folder", help="where a job keeps its own tables; streams and merges resume from there")
     query.add_argument("--output", help="a folder in which to store the result under the query's name")
-    query.set_defaults(job=_query)
     return parser
 
 

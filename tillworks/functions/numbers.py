@@ -35,7 +35,9 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int, *, half_e
     size = F.abs(quotient) * unit
     steps = F.floor(F.least(size, F.lit(_WHOLE_DOUBLES)))
     doubled, midpoint = F.abs(numerator) * (2 * unit), (steps * 2 + 1) * F.abs(denominator)
-    goes_up = F.when(steps % 2 == 0, doubled > midpoint).otherwise(doubled >= midpoint) if half_even else doubled >= midpoint
+    goes_up = doubled >= midpoint
+    if half_even:
+        goes_up = F.when(steps % 2 == 0, doubled > midpoint).otherwise(goes_up)
     rounded = ((steps + goes_up.cast("int")) * F.signum(quotient).cast("int")).cast("double") / unit
     return F.when(size < _WHOLE_DOUBLES, rounded).otherwise(quotient)
 

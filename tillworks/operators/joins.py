@@ -1,13 +1,19 @@
 """Joins that hold up when one key has a large share of the rows or a small side turns out large."""
 
-from pyspark.sql import DataFrame
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 1_000_000
-SAMPLED_ROWS_PER_HOT_KEY = 200
 # Two million bigint keys make a hash table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+SAMPLED_SHARE = 0.01
+MIN_SAMPLED_ROWS = 20
+# A hot key is cut into pieces of at most this share of an average shuffle partition.
+PIECE_OF_PARTITION = 0.25
+
 
 def fits_broadcast(known_keys: int) -> bool:
     """Whether that many numeric keys may be sent to every executor."""
@@ -27,27 +33,41 @@ def lookup_join(
     spread_by: str,
     how: str = "inner",
     keys_from: DataFrame | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``rows`` (inner or left) to a ``lookup`` that has one row per key, splitting the hot keys.
 
-    The rows of a key that has about ``hot_rows`` or more are salted by their ``spread_by`` value, and only
-    the lookup rows of such keys are repeated. A sample picks the keys to split; it never affects the result.
-    It is drawn from ``keys_from`` if given, a table with the same keys as ``rows`` that is cheaper to read.
+    The rows of a hot key, null included, are salted by their ``spread_by`` value, with the more salts the hotter
+    the key, and only the lookup rows of such keys are repeated. Adaptive execution splits skewed joins too, but
+    not those that read straight from an aggregate, as these do.
+
+    A sample picks the keys to split; it never affects the result. It is drawn from ``keys_from`` if given, a
+    table with the same keys as ``rows`` that is cheaper to read.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_keys(rows if keys_from is None else keys_from, key, hot_rows, partitions)
-    if not hot:
+    salts = _salts_needed(rows if keys_from is None else keys_from, key)
+    if salts is None:
         return rows.join(lookup, key, how)
-    salts = F.when(F.col(key).isin(hot), 4 * partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str, hot_rows: int, partitions: int) -> list:
-    """The hottest keys. Beyond the first ``partitions`` of them, no key outweighs an average partition."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(partitions)
-    return [row[key] for row in hottest.collect()]
+def _salts_needed(rows: DataFrame, key: str) -> Column | None:
+    """Each key's number of salts, a power of four; None if no key needs more than one."""
+    pieces = int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_OF_PARTITION)
+    sample = rows.select(key).sample(SAMPLED_SHARE, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
+    # Fewer than ``pieces`` keys can be larger than a piece, so none is missed.
+    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(pieces + 1)
+
+    keys_by_salts = defaultdict(list)
+    for row in largest[1:]:
+        needed = pieces * row.size / largest[0].size
+        if needed > 1 and row.size >= MIN_SAMPLED_ROWS:
+            keys_by_salts[4 ** math.ceil(math.log(needed, 4))].append(row[key])
+    if not keys_by_salts:
+        return None
+    tiers = (
+        F.when(F.coalesce(F.col(key).isin(keys), F.isnull(key) & F.lit(None in keys)), salts)
+        for salts, keys in keys_by_salts.items()
+    )
+    return F.coalesce(*tiers, F.lit(1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import magnitude_band
 
-FIRST_PASS_RESOLUTION = 256
+BAND_RESOLUTION = 256
 BINS_PER_PASS = 32_768
 
 
@@ -21,7 +21,7 @@ def exact_quantile(rows: DataFrame, column: str, quantile: Decimal) -> Decimal |
     if not 0 <= quantile <= 1:
         raise ValueError(f"A quantile lies between 0 and 1, not at {quantile}")
     value = F.col(column)
-    bins = _histogram(rows.where(value.isNotNull()), value, magnitude_band(value, FIRST_PASS_RESOLUTION))
+    bins = banded_histogram(rows, column)
     if not bins:
         return None
     position, weight = divmod(quantile * (sum(cell.size for cell in bins) - 1), 1)
@@ -40,6 +40,12 @@ def exact_quantile(rows: DataFrame, column: str, quantile: Decimal) -> Decimal |
         bins = _histogram(rows.where(value.between(cell.low, cell.high)), value, F.floor(offset * BINS_PER_PASS))
 
 
+def banded_histogram(rows: DataFrame, column: str) -> list[Row]:
+    """The (low, high, size) of each band of magnitude that has values, ascending. There are at most 45,000 bands."""
+    value = F.col(column)
+    return _histogram(rows.where(value.isNotNull()), value, magnitude_band(value, BAND_RESOLUTION))
+
+
 def _histogram(rows: DataFrame, value: Column, bin_number: Column) -> list[Row]:
     bins = rows.groupBy(bin_number).agg(
         F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")

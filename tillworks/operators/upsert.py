@@ -1,14 +1,17 @@
 """Copy-on-write upserts of order lines, keyed by ``row_id``, in which the highest ``change_id`` wins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import broadcast_keys, fits_broadcast
+from tillworks.operators.quantile import banded_histogram
+from tillworks.sources import storage
 from tillworks.sources.snapshots import FILE_COLUMN, SnapshotStore
-from tillworks.sources.workspace import checkpoint
+from tillworks.sources.workspace import stage, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,7 @@ class Upsert:
     kept_files: list[str]
 
     def rewritten(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows to write anew. ``arrange`` shuffles rows into the table's layout and gets only those that need it."""
+        """The rows to write anew. ``arrange`` shuffles into the table's layout, and gets only rows that need it."""
         accepted = self.accepted.select(*self.carried_over.columns)
         if self.scattered:
             return arrange(self.carried_over.union(accepted))
@@ -43,23 +46,37 @@ def newest_versions(changes: DataFrame) -> DataFrame:
     return changes.groupBy("row_id").agg(F.max_by(version, "change_id").alias("newest")).select("row_id", "newest.*")
 
 
-def plan_upsert(store: SnapshotStore, table: str, changes: DataFrame, recall: Sequence[str] = ()) -> Upsert | None:
+@contextmanager
+def planned_upsert(
+    store: SnapshotStore, table: str, changes: DataFrame, recall: Sequence[str] = ()
+) -> Iterator[Upsert | None]:
     """Work out what ``changes`` do to a stored table; None if the table already has them or newer ones.
 
     A stored row without a ``change_id`` is older than any change. ``recall`` names the columns wanted in
-    ``replaced``. Only those columns of the table are read, only within the changes' range of row ids, and
-    only files with a replaced row are rewritten: corrections to recent lines leave the history alone.
+    ``replaced``. Only those columns of the table are read, only from the files near a changed row id, and only
+    files with a replaced row are rewritten: corrections to recent lines leave the history alone. The plan is
+    valid until the block ends.
     """
-    first, last, count = changes.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
-    if count == 0:
-        return None
-    nearby = store.read_with_files(table, store.files_between(table, first, last))
-    nearby = nearby.where(F.col("row_id").between(first, last))
-    stored = nearby.join(broadcast_keys(changes.select("row_id").distinct(), count), "row_id", "left_semi")
-    stored = stored.select("row_id", F.struct("change_id", FILE_COLUMN, *recall).alias("replaced"))
+    stored = _stored_versions(store, table, changes, recall)
     is_newer = F.isnull("replaced.change_id") | (F.col("change_id") > F.col("replaced.change_id"))
-    accepted = checkpoint(newest_versions(changes).join(stored, "row_id", "left").where(is_newer))
+    winners = newest_versions(changes).join(stored, "row_id", "left").where(is_newer)
+    with temporary_folder(store.spark, "upsert") as scratch:
+        yield _upsert_of(store, table, stage(winners, storage.child(scratch, "accepted")))
+
+
+def _stored_versions(store: SnapshotStore, table: str, changes: DataFrame, recall: Sequence[str]) -> DataFrame:
+    """(row_id, replaced) for the changed lines that the table has."""
+    ids = changes.select("row_id")
+    bands = banded_histogram(ids, "row_id") if store.files[table] else []
+    nearby = store.read_with_files(table, store.files_overlapping(table, [(band.low, band.high) for band in bands]))
+    if bands:
+        nearby = nearby.where(F.col("row_id").between(bands[0].low, bands[-1].high))
+        if fits_broadcast(sum(band.size for band in bands)):
+            nearby = nearby.join(F.broadcast(ids), "row_id", "left_semi")
+    return nearby.select("row_id", F.struct("change_id", FILE_COLUMN, *recall).alias("replaced"))
+
 
+def _upsert_of(store: SnapshotStore, table: str, accepted: DataFrame) -> Upsert | None:
     per_file = dict(accepted.groupBy(f"replaced.{FILE_COLUMN}").count().collect())
     if not per_file:
         return None

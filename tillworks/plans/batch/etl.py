@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import money_total
-from tillworks.plans.batch.fact import FACT_OUTPUT, build_fact, write_fact
+from tillworks.plans.batch.fact import FACT_OUTPUT, build_fact, with_derived_columns, write_fact
 from tillworks.plans.batch.ingest import ingest
 from tillworks.plans.batch.reports import REPORTS, write_report
 from tillworks.plans.batch.summary import SUMMARY_OUTPUT, write_summary
 from tillworks.plans.quality.validation import validation_summary
 from tillworks.schema import MONEY_TOTAL
 from tillworks.session import run_together
-from tillworks.sources.order_csv import read_records
+from tillworks.sources.order_csv import CLEANING, Dialect, read_records
 from tillworks.sources.workspace import temporary_folder
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,9 @@ class EtlRun:
         return reduce(DataFrame.union, amounts).toDF("output", "row_count", "total_revenue", "total_profit")
 
 
-def run_etl(spark: SparkSession, input_location: str, output_folder: str, *, strict: bool = False) -> EtlRun:
+def run_etl(
+    spark: SparkSession, input_location: str, output_folder: str, *, strict: bool = False, dialect: Dialect = CLEANING
+) -> EtlRun:
     """Publish the fact, the four reports and the summary of the exports at ``input_location``.
 
     The location is a CSV file, a folder or pattern of them, or an archive table. ``output_folder`` is created
@@ -54,14 +56,15 @@ def run_etl(spark: SparkSession, input_location: str, output_folder: str, *, str
     lines are flagged and kept.
     """
     with temporary_folder(spark, "etl") as scratch:
-        ingested = ingest(read_records(spark, input_location, scratch), output_folder, scratch, strict=strict)
-        fact = build_fact(ingested.lines)
+        records = read_records(spark, input_location, scratch)
+        ingested = ingest(records, output_folder, scratch, dialect=dialect, strict=strict)
+        enriched = with_derived_columns(ingested.lines)
         results = run_together(
             spark,
             {
-                FACT_OUTPUT: partial(write_fact, fact, output_folder),
-                **{name: partial(write_report, fact, output_folder, name) for name in REPORTS},
-                SUMMARY_OUTPUT: partial(write_summary, fact, output_folder),
+                FACT_OUTPUT: lambda: write_fact(build_fact(ingested.lines), output_folder),
+                **{name: partial(write_report, enriched, output_folder, name) for name in REPORTS},
+                SUMMARY_OUTPUT: partial(write_summary, enriched, output_folder),
                 "validation": lambda: validation_summary(ingested.lines).first().asDict(),
             },
         )

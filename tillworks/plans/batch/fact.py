@@ -9,6 +9,7 @@ from tillworks.functions.dates import month_label, quarter_label, ship_days
 from tillworks.functions.measures import HIGH_MARGIN, MEDIUM_MARGIN, discount_pct, line_margin, unit_price
 from tillworks.functions.rules import is_anomaly
 from tillworks.functions.text import strip_text, stripped, title_case
+from tillworks.operators.partitions import across_all_cores
 from tillworks.operators.quantile import exact_quantile
 from tillworks.schema import FACT
 from tillworks.sources.published import publish, read_published
@@ -24,7 +25,12 @@ def enrich(lines: DataFrame) -> DataFrame:
 
     Reports can take this in place of the whole fact, and Spark computes only the columns they use.
     """
-    return strip_text(lines).withColumns(
+    return with_derived_columns(strip_text(lines))
+
+
+def with_derived_columns(lines: DataFrame) -> DataFrame:
+    """:func:`enrich` for lines whose text is stripped already."""
+    return lines.withColumns(
         {
             "is_anomaly": is_anomaly(),
             "revenue": F.col("sales"),
@@ -71,7 +77,7 @@ def flag_high_value(lines: DataFrame, threshold: Decimal | None) -> DataFrame:
 
 def build_fact(lines: DataFrame) -> DataFrame:
     """The 36-column fact. The high-value threshold is taken over all of ``lines``, anomalies included."""
-    return flag_high_value(enrich(lines), high_value_threshold(lines)).select(*FACT.names)
+    return flag_high_value(enrich(across_all_cores(lines)), high_value_threshold(lines)).select(*FACT.names)
 
 
 def write_fact(fact: DataFrame, folder: str) -> DataFrame:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.partitions import across_all_cores
 from tillworks.schema import CSV_RECORD, LINE_COLUMNS
 from tillworks.sources import storage
-from tillworks.sources.order_csv import Dialect, parse_records
+from tillworks.sources.order_csv import CLEANING, Dialect, parse_records
 from tillworks.sources.published import publish
 from tillworks.sources.workspace import stage
 
@@ -32,14 +33,15 @@ class Ingested:
 
 
 def ingest(
-    records: DataFrame, output_folder: str, scratch: str, *, dialect: Dialect = Dialect.CLEANING, strict: bool = False
+    records: DataFrame, output_folder: str, scratch: str, *, dialect: Dialect = CLEANING, strict: bool = False
 ) -> Ingested:
     """Parse ``records`` once into ``scratch`` and set the faulty ones aside in ``output_folder``.
 
     Files with a non-standard header are reported, and their records are still read by position. With
     ``strict``, any unreadable record stops the load once the quarantine has been written.
     """
-    parsed = stage(without_readable_bytes(parse_records(records, dialect)), storage.child(scratch, "parsed"))
+    parsed = parse_records(across_all_cores(records), dialect)
+    parsed = stage(without_readable_bytes(parsed), storage.child(scratch, "parsed"))
     quarantined = quarantine(parsed, output_folder)
     fault_counts = dict(quarantined.groupBy("reason").count().collect())
 

@@ -1,34 +1,38 @@
-"""The batch jobs run on a folder of tables. Each run publishes into a new folder of the shared workspace."""
+"""The batch jobs run on a folder of tables.
+
+Those that write do so in ``folder``, replacing their earlier output there, or else in a new workspace folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.operators.partitions import across_all_cores
 from tillworks.plans.batch import etl, fact, ingest, reports, summary
 from tillworks.sources.order_csv import parse_records
 from tillworks.sources.tables import order_lines, read_table, table_path
 from tillworks.sources.workspace import new_folder
 
 
-def batch_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_etl_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the whole batch job on the archived exports and total up each output that it published."""
     exports = table_path(data_dir, "order_csv_records")
-    return etl.run_etl(spark, exports, new_folder(spark, "published")).control_totals()
+    return etl.run_etl(spark, exports, folder or new_folder(spark, "published")).control_totals()
 
 
-def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable export records as typed, stripped order lines; the others are set aside."""
-    folder = new_folder(spark, "ingest")
-    return ingest.ingest(read_table(spark, data_dir, "order_csv_records"), folder, scratch=folder).lines
+def read_order_csv(spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False) -> DataFrame:
+    """The readable export records as typed, stripped order lines. The others are set aside, or stop a strict read."""
+    records, scratch = read_table(spark, data_dir, "order_csv_records"), new_folder(spark, "ingest")
+    return ingest.ingest(records, folder or scratch, scratch, strict=strict).lines
 
 
-def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine the faulty export records and list them with file, line and reason."""
-    parsed = parse_records(read_table(spark, data_dir, "order_csv_records"))
-    return ingest.quarantine(parsed, new_folder(spark, "rejects")).drop("content")
+    parsed = parse_records(across_all_cores(read_table(spark, data_dir, "order_csv_records")))
+    return ingest.quarantine(parsed, folder or new_folder(spark, "rejects")).drop("content")
 
 
-def publish_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_fact(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Enrich the order lines, publish them as CSV and load them again."""
-    folder = new_folder(spark, "published")
+    folder = folder or new_folder(spark, "published")
     fact.write_fact(fact.build_fact(order_lines(spark, data_dir)), folder)
     return fact.read_fact(spark, folder)
 
@@ -44,9 +48,9 @@ def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.label_spellings(order_lines(spark, data_dir))
 
 
-def exec_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def exec_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the executive summary as JSON, load it again and show it as a flat row."""
-    folder = new_folder(spark, "published")
+    folder = folder or new_folder(spark, "published")
     summary.write_summary(fact.enrich(order_lines(spark, data_dir)), folder)
     return summary.flatten_summary(summary.read_summary(spark, folder))
 
@@ -56,25 +60,26 @@ def revenue_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.revenue_by_dimension(fact.enrich(order_lines(spark, data_dir)))
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the monthly report and read it back."""
-    return _published_report(spark, data_dir, "monthly_trend")
+    return _published_report(spark, data_dir, folder, "monthly_trend")
 
 
-def regional_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_performance(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the report by region and year and read it back."""
-    return _published_report(spark, data_dir, "regional_performance")
+    return _published_report(spark, data_dir, folder, "regional_performance")
 
 
-def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_performance(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the ranked product report and read it back."""
-    return _published_report(spark, data_dir, "product_performance")
+    return _published_report(spark, data_dir, folder, "product_performance")
 
 
-def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_performance(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the report by segment and year and read it back."""
-    return _published_report(spark, data_dir, "segment_performance")
+    return _published_report(spark, data_dir, folder, "segment_performance")
 
 
-def _published_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return reports.write_report(fact.enrich(order_lines(spark, data_dir)), new_folder(spark, "published"), name)
+def _published_report(spark: SparkSession, data_dir: str, folder: str | None, name: str) -> DataFrame:
+    lines = fact.enrich(order_lines(spark, data_dir))
+    return reports.write_report(lines, folder or new_folder(spark, "published"), name)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import repeat_rate, total
+from tillworks.functions.measures import distinct_count, repeat_rate, total
 from tillworks.functions.numbers import percent_change, ratio, with_doubles
 from tillworks.operators.periods import previous_period
 from tillworks.operators.ranking import with_standing
@@ -35,7 +35,7 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
         .groupBy("order_month")
         .agg(
             *_money(),
-            F.count_distinct("order_id").alias("total_orders"),
+            distinct_count("order_id").alias("total_orders"),
             total("quantity").alias("total_units"),
             _mean_margin(),
         )
@@ -52,8 +52,8 @@ def regional_performance(fact: DataFrame) -> DataFrame:
         .agg(
             *_money(),
             _mean_margin(),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("total_customers"),
+            distinct_count("order_id").alias("total_orders"),
+            distinct_count("customer_id").alias("total_customers"),
         )
     )
     report = years.withColumn("yoy_growth_pct", _revenue_growth("year", "region"))
@@ -70,7 +70,7 @@ def product_performance(fact: DataFrame) -> DataFrame:
             *_money(),
             _mean_margin(),
             total("quantity").alias("total_units"),
-            F.count_distinct("order_id").alias("order_count"),
+            distinct_count("order_id").alias("order_count"),
         )
     )
     ranked = with_standing(products, "total_revenue", within=["category"])
@@ -84,10 +84,10 @@ def segment_performance(fact: DataFrame) -> DataFrame:
     lines = fact.dropna(subset=["segment", "order_date"]).withColumnRenamed("order_year", "year")
     revenue_of_orders = total(F.when(F.col("order_id").isNotNull(), F.col("revenue")))
     sales = lines.groupBy(*keys).agg(
-        *_money(), _mean_margin(), ratio(revenue_of_orders, F.count_distinct("order_id")).alias("avg_order_value")
+        *_money(), _mean_margin(), ratio(revenue_of_orders, distinct_count("order_id")).alias("avg_order_value")
     )
 
-    customers = lines.groupBy(*keys, "customer_id").agg(F.count_distinct("order_id").alias("orders"))
+    customers = lines.groupBy(*keys, "customer_id").agg(distinct_count("order_id").alias("orders"))
     returning = F.count(F.when(F.col("orders") > 1, F.col("customer_id")))
     loyalty = customers.groupBy(*keys).agg(
         F.count("customer_id").alias("total_customers"),

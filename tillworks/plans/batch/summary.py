@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
-from tillworks.functions.measures import total
+from tillworks.functions.measures import distinct_count, total
 from tillworks.functions.numbers import ratio, rounded_percent, rounded_ratio, settled, with_doubles
 from tillworks.schema import record
 from tillworks.sources.published import publish, read_published
@@ -78,9 +78,9 @@ def _headline_figures(fact: DataFrame) -> DataFrame:
     figures = fact.agg(
         total("revenue").alias("revenue"),
         total("profit").alias("profit"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_distinct("product_id").alias("total_products"),
+        distinct_count("order_id").alias("total_orders"),
+        distinct_count("customer_id").alias("total_customers"),
+        distinct_count("product_id").alias("total_products"),
         F.min("order_date").cast("string").alias("start"),
         F.max("order_date").cast("string").alias("end"),
         F.sum("ship_days").alias("days"),

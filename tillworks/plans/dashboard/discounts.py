@@ -23,10 +23,18 @@ def margin_fit(slices: Slices) -> DataFrame:
 
 def trend_line(slices: Slices, points: int = TREND_POINTS) -> DataFrame:
     """Evenly spaced points on each slice's line, from its smallest discount to its largest."""
-    steps = _fits(slices).dropna(subset="slope").withColumn("point_no", F.explode(F.lit(list(range(points)))))
-    x = F.col("x_min") + (F.col("x_max") - F.col("x_min")) * F.col("point_no") / max(points - 1, 1)
-    fitted = F.col("intercept") + F.col("slope") * x
-    return steps.select("selection_id", "point_no", x.alias(_X), fitted.alias("fitted_margin_pct"))
+    return _points_along(_fits(slices), points)
+
+
+def sample_trend_line(sample: DataFrame, points: int = TREND_POINTS) -> DataFrame:
+    """As :func:`trend_line`, but for the line through just the points of a :func:`scatter_sample`."""
+    fits = sample.groupBy("selection_id").agg(
+        F.regr_slope(_Y, _X).alias("slope"),
+        F.regr_intercept(_Y, _X).alias("intercept"),
+        F.min(_paired_x()).alias("x_min"),
+        F.max(_paired_x()).alias("x_max"),
+    )
+    return _points_along(fits, points)
 
 
 def scatter_sample(slices: Slices, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -65,6 +73,14 @@ def _last_bands_needed(slices: Slices, lines: DataFrame, size: int) -> dict[int,
     return last_bands
 
 
+def _points_along(fits: DataFrame, points: int) -> DataFrame:
+    low, high = F.col("x_min"), F.col("x_max")
+    steps = fits.where(low < high).withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    x = low + (high - low) * F.col("point_no") / max(points - 1, 1)
+    fitted = F.col("intercept") + F.col("slope") * x
+    return steps.select("selection_id", "point_no", x.alias(_X), fitted.alias("fitted_margin_pct"))
+
+
 def _paired_x() -> Column:
     return F.when(F.isnotnull(_Y), F.col(_X))
 

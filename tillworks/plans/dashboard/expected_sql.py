@@ -13,7 +13,8 @@ def _slices(name: str, years_back: int) -> str:
         "segments": "segment",
         "ship_modes": "ship_mode",
     }
-    admits = " AND ".join(f"(coalesce(len({of}), 0) = 0 OR list_contains({of}, {value}))" for of, value in tested.items())
+    tests = [f"(coalesce(len({of}), 0) = 0 OR list_contains({of}, {value}))" for of, value in tested.items()]
+    admits = " AND ".join(tests)
     return f"{name} AS (SELECT selection_id, fact.* FROM fact JOIN filter_selections ON {admits})"
 
 

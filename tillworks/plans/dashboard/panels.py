@@ -74,12 +74,13 @@ def category_hierarchy(slices: Slices) -> DataFrame:
     revenue, margin = F.col("revenue"), F.col("mean_margin")
     is_leaf = F.grouping("sub_category") == 0
     weighted = ratio(F.sum(margin * revenue.cast("double")), F.sum(F.when(margin.isNotNull(), revenue)))
+    level = F.when(is_leaf, "sub_category").when(F.grouping("category") == 0, "category").otherwise("all")
     path = ["selection_id", *PRODUCT_RANGE]
     nodes = (
         slices.breakdown(*PRODUCT_RANGE)
         .groupingSets([path, path[:2], path[:1]], *path)
         .agg(
-            F.when(is_leaf, "sub_category").when(F.grouping("category") == 0, "category").otherwise("all").alias("level"),
+            level.alias("level"),
             F.sum(revenue).alias("revenue"),
             F.sum("units").alias("units"),
             F.when(is_leaf, F.max(margin)).otherwise(weighted).alias("margin_pct"),
@@ -96,7 +97,8 @@ def top_subcategories(slices: Slices, count: int = LEADERBOARD_SIZE) -> DataFram
 def bottom_subcategories(slices: Slices, count: int = LEADERBOARD_SIZE) -> DataFrame:
     """The sub-categories with the lowest mean margin, those that lose money marked."""
     margin = settled(F.col("mean_margin"))
-    lowest = leaders(slices.breakdown(*PRODUCT_RANGE), count, [margin.asc_nulls_last(), *PRODUCT_RANGE], ["selection_id"])
+    order = [margin.asc_nulls_last(), *PRODUCT_RANGE]
+    lowest = leaders(slices.breakdown(*PRODUCT_RANGE), count, order, ["selection_id"])
     marked = lowest.withColumn("loses", (margin < 0).eqNullSafe(True))
     return _panel(marked, "position", *PRODUCT_RANGE, avg_margin_pct="mean_margin", is_negative="loses")
 

@@ -1,7 +1,6 @@
 """The dashboard's tables computed from a folder of tables, for each of the selections saved there."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +20,14 @@ DEFAULT_SELECTION = Selection(
 )
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the fact and summary, refresh every panel from them, and total up each panel per selection."""
-    folder = new_folder(spark, "published")
-    fact = build_fact(order_lines(spark, data_dir))
-    run_together(spark, {"fact": partial(write_fact, fact, folder), "summary": partial(write_summary, fact, folder)})
+    lines, folder = order_lines(spark, data_dir), folder or new_folder(spark, "published")
+    publications = {
+        "fact": lambda: write_fact(build_fact(lines), folder),
+        "summary": lambda: write_summary(enrich(lines), folder),
+    }
+    run_together(spark, publications)
     state_codes = read_table(spark, data_dir, "state_codes")
     return refresh_dashboard(spark, folder, _saved_selections(spark, data_dir), state_codes).control_totals()
 
@@ -136,6 +138,11 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.scatter_sample(_slices(spark, data_dir))
 
 
+def scatter_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty evenly spaced points on the line fitted to each selection's sample, to draw over the scatter."""
+    return discounts.sample_trend_line(discounts.scatter_sample(_slices(spark, data_dir)))
+
+
 def discount_margin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of margin on discount over each whole slice."""
     return discounts.margin_fit(_slices(spark, data_dir))

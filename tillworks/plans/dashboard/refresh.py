@@ -13,14 +13,18 @@ from tillworks.plans.batch.fact import read_fact
 from tillworks.plans.batch.summary import read_summary
 from tillworks.plans.dashboard import discounts, kpis, panels
 from tillworks.plans.dashboard.selections import Selection, filter_options
-from tillworks.plans.dashboard.slices import Slices
-from tillworks.plans.quality.validation import flagged_sample, quality_report
+from tillworks.plans.dashboard.slices import Slices, rollup
+from tillworks.plans.quality.validation import flagged_sample, quality_report, quality_totals
 from tillworks.schema import MONEY_TOTAL
 from tillworks.session import run_together
 from tillworks.sources import storage
 from tillworks.sources.published import publish
+from tillworks.sources.us_states import us_state_codes
 from tillworks.sources.workspace import stage, temporary_folder
 
+# What each rollup is keyed by, besides the five filter columns.
+ROLLUPS = {"by_month": ("order_month",), "by_state_and_range": ("state", "sub_category")}
+
 # The panels that show a slice's lines directly, and the column in which each shows revenue, if it does.
 REVENUE_COLUMNS = {
     "kpis": "revenue",
@@ -75,51 +79,62 @@ def refresh_dashboard(
     spark: SparkSession,
     published_folder: str,
     selections: Sequence[Selection],
-    state_codes: DataFrame,
+    state_codes: DataFrame | None = None,
     output_folder: str | None = None,
 ) -> Dashboard:
     """Store every panel's table as Parquet, by default under ``dashboard`` in the published folder.
 
     Raises ``NotPublishedError`` if the batch job has not published its fact and summary. The fact's CSV is
-    parsed once, and nine of the panels share one aggregation of it. The quality panels ignore the selections.
+    parsed once, and most panels are added up from two small rollups of it. States get the US postal codes
+    unless ``state_codes`` is given.
     """
     published_fact = read_fact(spark, published_folder)
     summary = read_summary(spark, published_folder)
+    state_codes = us_state_codes(spark) if state_codes is None else state_codes
     output_folder = output_folder or storage.child(published_folder, "dashboard")
 
     def deliver(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return publish(build(), output_folder, name, "parquet")
 
     with temporary_folder(spark, "dashboard") as scratch:
-        fact = stage(published_fact, storage.child(scratch, "fact"))
-        slices = Slices(fact, selections)
-        slices.precompute("order_year", "region", "state", "segment", *panels.PRODUCT_RANGE)
-        builders = {
-            "kpis": partial(kpis.kpi_deltas, slices),
-            "scatter": partial(discounts.scatter_sample, slices),
-            "quality_report": partial(quality_report, fact),
-            "months": partial(panels.monthly_trend, slices),
-            "ship_modes": partial(panels.ship_mode_summary, slices),
-            "top_customers": partial(panels.top_customers, slices),
-            "overview": partial(kpis.slice_overview, slices),
-            "discount_trend": partial(discounts.trend_line, slices),
-            "regions": partial(panels.region_revenue, slices),
-            "categories": partial(panels.category_share, slices),
-            "segments": partial(panels.segment_revenue, slices),
-            "states": partial(panels.state_revenue, slices, state_codes),
-            "region_years": partial(panels.region_year_revenue, slices),
-            "growth_matrix": partial(panels.yoy_growth, slices),
-            "subcategories": partial(panels.subcategory_performance, slices),
-            "category_hierarchy": partial(panels.category_hierarchy, slices),
-            "top_subcategories": partial(panels.top_subcategories, slices),
-            "bottom_subcategories": partial(panels.bottom_subcategories, slices),
-            "filter_options": partial(filter_options, fact),
-            "flagged_lines": partial(flagged_sample, fact),
-            "summary": lambda: summary,
-        }
+        slices = _staged_slices(published_fact, selections, scratch)
+        builders = {**_panel_builders(slices, state_codes), "summary": lambda: summary}
         tables = run_together(spark, {name: partial(deliver, name, build) for name, build in builders.items()})
 
     empty = sorted(row.selection_id for row in tables["overview"].where("is_empty").collect())
     if empty:
         log.warning("No line matches the selections %s", empty)
     return Dashboard(tables, empty)
+
+
+def _staged_slices(published_fact: DataFrame, selections: Sequence[Selection], scratch: str) -> Slices:
+    fact = stage(published_fact, storage.child(scratch, "fact"))
+    stages = {name: partial(stage, rollup(fact, *keys), storage.child(scratch, name)) for name, keys in ROLLUPS.items()}
+    return Slices(fact, selections, list(run_together(fact.sparkSession, stages).values()))
+
+
+def _panel_builders(slices: Slices, state_codes: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Those that must read the lines come first, so that they start first. The quality panels ignore the selections."""
+    return {
+        "scatter": partial(discounts.scatter_sample, slices),
+        "kpis": partial(kpis.kpi_deltas, slices),
+        "months": partial(panels.monthly_trend, slices),
+        "ship_modes": partial(panels.ship_mode_summary, slices),
+        "top_customers": partial(panels.top_customers, slices),
+        "overview": partial(kpis.slice_overview, slices),
+        "discount_trend": partial(discounts.trend_line, slices),
+        "quality_report": partial(quality_report, slices.fact),
+        "quality_totals": partial(quality_totals, slices.fact),
+        "flagged_lines": partial(flagged_sample, slices.fact),
+        "regions": partial(panels.region_revenue, slices),
+        "categories": partial(panels.category_share, slices),
+        "segments": partial(panels.segment_revenue, slices),
+        "states": partial(panels.state_revenue, slices, state_codes),
+        "region_years": partial(panels.region_year_revenue, slices),
+        "growth_matrix": partial(panels.yoy_growth, slices),
+        "subcategories": partial(panels.subcategory_performance, slices),
+        "category_hierarchy": partial(panels.category_hierarchy, slices),
+        "top_subcategories": partial(panels.top_subcategories, slices),
+        "bottom_subcategories": partial(panels.bottom_subcategories, slices),
+        "filter_options": partial(filter_options, slices.rollups[0]),
+    }

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import total
 from tillworks.functions.numbers import ratio
 from tillworks.plans.dashboard.selections import FILTERS, Selection, within_years
-from tillworks.sources.workspace import checkpoint
 
 SELECTIONS_PER_MASK = 63
 MEMBERSHIP = ("_page", "_mask")
@@ -32,21 +31,27 @@ _ADDITIVE = {
 }
 
 
+def rollup(fact: DataFrame, *keys: str) -> DataFrame:
+    """The fact's sums and counts by the five filter columns and ``keys``. It can serve any selection."""
+    return _additive_sums(fact, *FILTERS.values(), *keys)
+
+
 class Slices:
-    """The fact as seen through each of several selections."""
+    """The fact as seen through each of several selections.
+
+    Totals come from the first of the stored ``rollups`` (see :func:`rollup`) that has their keys, and from the
+    fact if none has. Distinct orders do not add up, so they are always counted in the fact.
+    """
 
-    def __init__(self, fact: DataFrame, selections: Sequence[Selection]):
+    def __init__(self, fact: DataFrame, selections: Sequence[Selection], rollups: Sequence[DataFrame] = ()):
         self.fact = fact
         self.selections = list(selections)
-        self._rollups: dict[frozenset[str], DataFrame] = {}
+        self.rollups = list(rollups)
 
     def with_prior_years(self) -> "Slices":
         """These slices and, marked by ``is_prior``, their comparisons a year earlier."""
-        return Slices(self.fact, [*self.selections, *(selection.prior_year() for selection in self.selections)])
-
-    def precompute(self, *keys: str) -> None:
-        """Aggregate by ``keys`` now. Later totals by any of them add up this result and do not scan the fact."""
-        self._rollups[frozenset(keys)] = checkpoint(self._partial_sums(keys))
+        priors = [selection.prior_year() for selection in self.selections]
+        return Slices(self.fact, self.selections + priors, self.rollups)
 
     def totals(self, *keys: str, orders: bool = False) -> DataFrame:
         """One row per slice and combination of ``keys`` that has lines; null keys form groups.
@@ -72,11 +77,8 @@ class Slices:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The fact with its ``MEMBERSHIP`` columns: a mask for each page of 63 selections, usually just one."""
-        starts = range(0, max(len(self.selections), 1), SELECTIONS_PER_MASK)
-        masks = [_mask(self.selections[start : start + SELECTIONS_PER_MASK]) for start in starts]
-        masked = within_years(self.fact, self.selections).select("*", F.posexplode(F.array(*masks)).alias(*MEMBERSHIP))
-        return masked.where(F.col("_mask") != 0)
+        """The lines that any selection admits, with their ``MEMBERSHIP`` columns."""
+        return self._masked(within_years(self.fact, self.selections))
 
     def spread(self, masked: DataFrame) -> DataFrame:
         """Copy each row that has ``MEMBERSHIP`` columns to its slices, replacing them by the ``SLICE`` columns."""
@@ -95,12 +97,20 @@ class Slices:
     def _are_prior(self) -> Column:
         return F.lit([selection.is_prior for selection in self.selections]).cast("array<boolean>")
 
+    @cached_property
+    def _masks(self) -> Column:
+        """A mask for each page of 63 selections; usually there is just one."""
+        starts = range(0, max(len(self.selections), 1), SELECTIONS_PER_MASK)
+        return F.array(*(_mask(self.selections[start : start + SELECTIONS_PER_MASK]) for start in starts))
+
+    def _masked(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(self._masks).alias(*MEMBERSHIP)).where(F.col("_mask") != 0)
+
     def _partial_sums(self, keys: Sequence[str]) -> DataFrame:
-        for covered, rollup in self._rollups.items():
-            if covered.issuperset(keys):
-                return rollup
-        sums = (F.expr(f"{aggregate} AS {name}") for name, aggregate in _ADDITIVE.items())
-        return self.lines.groupBy(*MEMBERSHIP, *keys).agg(*sums)
+        for stored in self.rollups:
+            if set(keys) <= set(stored.columns):
+                return self._masked(stored)
+        return _additive_sums(self.lines, *MEMBERSHIP, *keys)
 
     def _partial_orders(self, keys: Sequence[str]) -> DataFrame:
         """An order is in every slice that has one of its lines, so each order is shuffled once, with their masks."""
@@ -109,6 +119,10 @@ class Slices:
         return orders.groupBy(*MEMBERSHIP, *keys).agg(F.count("*").alias("orders"))
 
 
+def _additive_sums(lines: DataFrame, *keys: str) -> DataFrame:
+    return lines.groupBy(*keys).agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in _ADDITIVE.items()))
+
+
 def _mask(selections: Sequence[Selection]) -> Column:
     """Bit i is set when selection i admits the line. It takes one lookup per filter, not one test per selection."""
     admitted = [selection.admitted() for selection in selections]

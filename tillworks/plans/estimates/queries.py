@@ -13,10 +13,10 @@ def approx_high_value_threshold(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.high_value_estimate(order_lines(spark, data_dir))
 
 
-def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_rollup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store sketches per region and month and answer coarser distinct counts from them."""
-    stored = sketches.write_distinct_sketches(enrich(order_lines(spark, data_dir)), new_folder(spark, "sketches"))
-    return sketches.distinct_rollup(stored)
+    fact = enrich(order_lines(spark, data_dir))
+    return sketches.distinct_rollup(sketches.write_distinct_sketches(fact, folder or new_folder(spark, "sketches")))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

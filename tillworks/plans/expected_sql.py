@@ -81,7 +81,8 @@ def parsed_records(cleaning: bool) -> str:
     def typed(name: str, kind: str) -> str:
         if kind == "date":
             iso = rf"WHEN {name} SIMILAR TO '\d{{4}}-\d+-\d+' THEN try_cast({name} AS DATE)" if cleaning else ""
-            return rf"CASE WHEN {name} SIMILAR TO '\d+/\d+/\d{{4}}' THEN try_strptime({name}, '%m/%d/%Y')::DATE {iso} END"
+            month_first = f"try_strptime({name}, '%m/%d/%Y')::DATE"
+            return rf"CASE WHEN {name} SIMILAR TO '\d+/\d+/\d{{4}}' THEN {month_first} {iso} END"
         shape = r"-?\d+(\.\d{1,4})?" if kind.startswith("decimal") else r"-?\d+"
         return f"if({name} SIMILAR TO '{shape}', try_cast({name} AS {kind}), NULL)"
 

@@ -20,3 +20,24 @@ SELECT order_month, {total("sales")} AS total_revenue, {total("profit")} AS tota
        (total_revenue / nullif(lag(total_revenue) OVER (ORDER BY order_month), 0) - 1) * 100 AS mom_revenue_growth_pct
 FROM fact WHERE order_month IS NOT NULL GROUP BY order_month
 """
+
+REVENUE_RESTATEMENTS = f"""
+WITH versions AS (
+    SELECT action, strftime(merged.order_date, '%Y-%m') AS new_month, strftime(was.order_date, '%Y-%m') AS old_month,
+           coalesce(merged.sales, 0)::DECIMAL(28, 4) AS new_sales, coalesce(was.sales, 0) AS old_sales
+    FROM ({MERGE_LINE_CHANGES}) merged LEFT JOIN order_lines was USING (row_id)
+),
+months(order_month) AS (SELECT new_month FROM versions UNION SELECT old_month FROM versions WHERE action <> 'inserted'),
+seen AS (
+    SELECT *, new_month IS NOT DISTINCT FROM order_month AS is_in,
+           old_month IS NOT DISTINCT FROM order_month AND action <> 'inserted' AS was_in
+    FROM months JOIN versions ON list_position([new_month, old_month], order_month) > 0
+)
+SELECT order_month, {total("if(was_in, old_sales, 0)")} AS stored_revenue,
+       {total("if(is_in AND action = 'inserted', new_sales, 0)")} AS new_lines,
+       {total("if(is_in AND was_in, new_sales - old_sales, 0)")} AS corrections,
+       {total("if(is_in AND NOT was_in AND action = 'updated', new_sales, 0)")} AS moved_in,
+       {total("if(was_in AND NOT is_in, -old_sales, 0)")} AS moved_out,
+       {total("if(is_in, new_sales, 0)")} AS restated_revenue
+FROM seen GROUP BY 1
+"""

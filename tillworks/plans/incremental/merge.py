@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tillworks.operators.upsert import plan_upsert
+from tillworks.operators.upsert import planned_upsert
 from tillworks.schema import LINE_COLUMNS, ORDER_LINE, record
 from tillworks.sources.snapshots import SnapshotStore
 
@@ -31,12 +31,11 @@ class MergedLines:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the feed all at once or, after a stop, not at all. Applying it again changes nothing."""
-        upsert = plan_upsert(self.store, LINES, feed.select(*LINE_COLUMNS, "change_id"), recall=["action"])
-        if upsert is None:
-            return
         action = F.when(F.col("replaced.action") != "inserted", "updated").otherwise("inserted")
-        labelled = replace(upsert, accepted=upsert.accepted.withColumn("action", action))
-        self.store.commit({LINES: labelled.write(self.store, LINES)})
+        with planned_upsert(self.store, LINES, feed.select(*LINE_COLUMNS, "change_id"), recall=["action"]) as upsert:
+            if upsert:
+                labelled = replace(upsert, accepted=upsert.accepted.withColumn("action", action))
+                self.store.commit({LINES: labelled.write(self.store, LINES)})
 
     def read(self) -> DataFrame:
         """The current lines."""

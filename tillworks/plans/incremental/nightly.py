@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tillworks.functions.dates import month_label, utc_date
-from tillworks.functions.measures import total
+from tillworks.functions.measures import distinct_count, total
 from tillworks.functions.numbers import percent_change, with_doubles
 from tillworks.functions.text import stripped
 from tillworks.operators.periods import previous_period
-from tillworks.operators.upsert import plan_upsert
+from tillworks.operators.upsert import planned_upsert
 from tillworks.schema import MONEY_TOTAL, VERSIONED_LINE, record
 from tillworks.sources.snapshots import SnapshotStore
 
@@ -65,9 +65,10 @@ class NightlyRefresh:
         changes = feed.where(F.col("received_at") < cutoff).select(*VERSIONED_LINE.names)
 
         tables = {}
-        if upsert := plan_upsert(self.store, LINES, changes):
-            files = upsert.kept_files + self._write_lines(upsert.rewritten(_by_month))
-            tables = {LINES: files, REPORT: self._write_report(files)}
+        with planned_upsert(self.store, LINES, changes) as upsert:
+            if upsert:
+                files = upsert.kept_files + self._write_lines(upsert.rewritten(_by_month))
+                tables = {LINES: files, REPORT: self._write_report(files)}
         self.store.commit(tables, loaded_until=cutoff.isoformat())
 
     def lines(self) -> DataFrame:
@@ -85,10 +86,11 @@ class NightlyRefresh:
         """The report for the given files of lines. Months whose files are the committed ones are not recounted."""
         touched = {_month_of(file) for file in set(line_files) ^ set(self.store.files[LINES])} - {UNDATED}
         lines = self.store.read(LINES, [file for file in line_files if _month_of(file) in touched])
-        recounted = lines.groupBy(_order_month().alias("order_month")).agg(
+        lines = lines.withColumns({"order_month": _order_month(), "order_id": stripped("order_id")})
+        recounted = lines.groupBy("order_month").agg(
             total("sales").alias("total_revenue"),
             total("profit").alias("total_profit"),
-            F.count_distinct(stripped("order_id")).alias("total_orders"),
+            distinct_count("order_id").alias("total_orders"),
             total("quantity").alias("total_units"),
         )
         untouched = self.store.read(REPORT).where(~F.col("order_month").isin(touched)).select(*recounted.columns)

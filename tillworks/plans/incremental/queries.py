@@ -1,26 +1,35 @@
-"""The incremental jobs run on a folder of tables, each into a new folder of the shared workspace."""
+"""The incremental jobs run on a folder of tables.
+
+Given a ``folder``, a job goes on from what it stored there; otherwise it starts anew in the shared workspace.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.incremental.merge import MergedLines
 from tillworks.plans.incremental.nightly import NightlyRefresh, monthly_cutoffs
+from tillworks.plans.incremental.restatements import monthly_restatements
 from tillworks.sources.tables import order_lines, read_table
 from tillworks.sources.workspace import new_folder
 
 
-def merge_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_line_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the order lines, merge the whole feed into them and read the result back."""
-    table = MergedLines(spark, new_folder(spark, "merged-lines"))
+    table = MergedLines(spark, folder or new_folder(spark, "merged-lines"))
     table.start_from(order_lines(spark, data_dir))
     table.merge(read_table(spark, data_dir, "order_line_feed"))
     return table.read()
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the order lines, load the feed one month of arrival at a time and read the monthly report back."""
     feed = read_table(spark, data_dir, "order_line_feed")
-    job = NightlyRefresh(spark, new_folder(spark, "nightly"))
+    job = NightlyRefresh(spark, folder or new_folder(spark, "nightly"))
     job.start_from(order_lines(spark, data_dir))
     for cutoff in monthly_cutoffs(feed):
         job.load(feed, cutoff)
     return job.report()
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the feed would do to each month's revenue, and why."""
+    return monthly_restatements(order_lines(spark, data_dir), read_table(spark, data_dir, "order_line_feed"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_label
-from tillworks.functions.measures import money_total
+from tillworks.functions.measures import distinct_count, money_total
 from tillworks.functions.numbers import ratio
 from tillworks.operators.joins import lookup_join
 
@@ -17,8 +17,8 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         lookup_join(lines, cohorts, "customer_id", spread_by="row_id")
         .groupBy("cohort", "month")
         .agg(
-            F.count_distinct("customer_id").alias("active_customers"),
-            F.count_distinct("order_id").alias("orders"),
+            distinct_count("customer_id").alias("active_customers"),
+            distinct_count("order_id").alias("orders"),
             money_total("revenue").alias("revenue"),
         )
     )

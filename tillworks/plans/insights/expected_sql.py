@@ -92,3 +92,45 @@ SELECT coalesce(f.profit_tier, 'Unknown') AS fact_tier, coalesce(m.profit_tier,
        count(*) AS line_count, {total("f.sales")} AS revenue
 FROM fact f LEFT JOIN enriched m USING (row_id) GROUP BY 1, 2
 """
+
+SHIPPING_TIMES = f"""
+WITH {FACT}, shipped AS (SELECT *, if(ship_days >= 0, ship_days, NULL) AS took FROM fact)
+SELECT ship_mode, region, count(took) AS shipped_lines, count(*) - count(took) AS misdated_lines,
+       quantile_cont(took, 0.5) AS median_days, quantile_cont(took, 0.9) AS p90_days,
+       quantile_cont(took, 0.99) AS p99_days, max(took) AS max_days
+FROM shipped WHERE COLUMNS(['ship_mode', 'region', 'ship_days']) IS NOT NULL GROUP BY 1, 2
+"""
+
+REVENUE_BRIDGE = f"""
+WITH {FACT},
+sold AS (
+    SELECT category, product_id, order_year, sum(sales) AS amount, sum(quantity) AS units FROM fact
+    WHERE NOT is_anomaly AND COLUMNS(['category', 'product_id', 'order_date', 'sales', 'quantity']) IS NOT NULL
+    GROUP BY ALL
+),
+earlier AS (SELECT * REPLACE (order_year + 1 AS order_year) FROM sold)
+SELECT category, order_year, sum(earlier.amount)::DOUBLE AS prior_revenue,
+       {total("if(earlier.units IS NULL, sold.amount, 0)")} AS new_products,
+       {total("if(sold.units IS NULL, -earlier.amount, 0)")} AS lost_products,
+       {total("(sold.units - earlier.units) * (earlier.amount / earlier.units)")} AS volume_effect,
+       {total("(sold.amount / sold.units - earlier.amount / earlier.units) * sold.units")} AS price_effect,
+       sum(sold.amount)::DOUBLE AS revenue
+FROM sold FULL JOIN earlier USING (category, product_id, order_year)
+GROUP BY 1, 2 HAVING count(sold.units) > 0 AND count(earlier.units) > 0
+"""
+
+CUSTOMER_MOVEMENT = f"""
+WITH {FACT},
+bought AS (
+    SELECT customer_id, order_year, coalesce(sum(sales), 0) AS amount,
+           row_number() OVER (PARTITION BY customer_id ORDER BY order_year) AS nth_year
+    FROM fact WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+),
+earlier AS (SELECT * REPLACE (order_year + 1 AS order_year) FROM bought)
+SELECT order_year,
+       CASE WHEN bought.nth_year = 1 THEN 'new' WHEN earlier.amount IS NULL THEN 'returned'
+            WHEN bought.amount IS NULL THEN 'lost' ELSE 'retained' END AS movement,
+       count(*) AS customers, {total("bought.amount")} AS revenue, {total("earlier.amount")} AS prior_revenue
+FROM bought FULL JOIN earlier USING (customer_id, order_year)
+WHERE order_year <= (SELECT max(order_year) FROM bought) GROUP BY 1, 2
+"""

@@ -1,4 +1,4 @@
-"""Order-level and discount-level tables of the fact."""
+"""Tables of the fact by order, by discount and by way of shipping."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import money_total, total
 from tillworks.functions.numbers import percent, ratio
 
+SHIPPING_QUANTILES = {"median_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+
 
 def order_totals(fact: DataFrame) -> DataFrame:
     """One row per order: its dates, totals and margin, and whether any of its lines is an anomaly."""
@@ -42,3 +44,20 @@ def discount_margin_profile(fact: DataFrame) -> DataFrame:
     )
     losing_discount = F.when(F.col("profit") < 0, F.col("discount"))
     return levels.withColumn("first_loss_discount", F.min(losing_discount).over(Window.partitionBy(*product_range)))
+
+
+def shipping_times(fact: DataFrame) -> DataFrame:
+    """Exact quantiles of the days to ship by ship mode and region: the slow tail that a mean hides.
+
+    Lines shipped before they were ordered are only counted, as ``misdated_lines``. The quantiles are taken from a
+    count of lines per number of days, which stays small however many lines there are.
+    """
+    keys = ["ship_mode", "region"]
+    histogram = fact.dropna(subset=[*keys, "ship_days"]).groupBy(*keys, "ship_days").count()
+    lines, days = F.col("count"), F.when(F.col("ship_days") >= 0, F.col("ship_days"))
+    return histogram.groupBy(*keys).agg(
+        total(F.when(days.isNotNull(), lines)).alias("shipped_lines"),
+        total(F.when(days.isNull(), lines)).alias("misdated_lines"),
+        *(F.percentile(days, share, frequency=lines).alias(name) for name, share in SHIPPING_QUANTILES.items()),
+        F.max(days).alias("max_days"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.batch.fact import enrich
-from tillworks.plans.insights import customers, orders, products, reconciliation
+from tillworks.plans.insights import customers, growth, orders, products, reconciliation
 from tillworks.sources.tables import order_lines
 
 
@@ -17,6 +17,21 @@ def discount_margin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.discount_margin_profile(enrich(order_lines(spark, data_dir)))
 
 
+def shipping_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and the slow tail of shipping time by ship mode and region."""
+    return orders.shipping_times(enrich(order_lines(spark, data_dir)))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly growth split into new products, lost products, volume and price."""
+    return growth.revenue_bridge(enrich(order_lines(spark, data_dir)))
+
+
+def customer_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's new, retained, returned and lost customers, and the revenue that they bring or take away."""
+    return growth.customer_movement(enrich(order_lines(spark, data_dir)))
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month come back in later months."""
     return customers.customer_cohorts(enrich(order_lines(spark, data_dir)))

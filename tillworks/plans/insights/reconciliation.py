@@ -19,7 +19,8 @@ def monthly_reconciliation(lines: DataFrame) -> DataFrame:
     ``fact_revenue - dropped_revenue + rounding_difference = model_revenue``.
     """
     staged = is_complete()
-    all_sales, kept, rounded = total("sales"), total(F.when(staged, F.col("sales"))), total(F.when(staged, in_cents("sales")))
+    all_sales = total("sales")
+    kept, rounded = total(F.when(staged, F.col("sales"))), total(F.when(staged, in_cents("sales")))
     months = lines.groupBy(month_label("order_date").alias("order_month")).agg(
         F.count("*").alias("fact_lines"),
         F.count_if(staged).alias("model_lines"),

@@ -1,9 +1,9 @@
 """Behavioural customer groups from recency, frequency and revenue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import money_total
+from tillworks.functions.measures import distinct_count, money_total
 from tillworks.functions.numbers import settled
 from tillworks.operators.kmeans import fit_centres, nearest_centre
 from tillworks.sources.workspace import checkpoint
@@ -18,7 +18,7 @@ def customer_behaviour(fact: DataFrame) -> DataFrame:
     customers = checkpoint(
         purchases.groupBy("customer_id").agg(
             F.max("order_date").alias("last_order"),
-            F.count_distinct("order_id").alias("orders"),
+            distinct_count("order_id").alias("orders"),
             money_total("sales").alias("revenue"),
         )
     )
@@ -33,10 +33,16 @@ def customer_clusters(fact: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     figure decide the groups.
     """
     customers = customer_behaviour(fact)
-    logs = {f"_{name}": F.log1p(name) for name in BEHAVIOUR}
-    moments = customers.agg(*(F.array(settled(F.avg(v)), settled(F.stddev_pop(v))) for v in logs.values())).first()
-    scaled = customers.withColumns(
-        {name: (log - mean) / spread if spread else F.lit(0.0) for (name, log), (mean, spread) in zip(logs.items(), moments)}
-    )
-    centres = fit_centres(scaled, list(logs), clusters)
-    return scaled.select(*customers.columns, nearest_centre(list(logs), centres).alias("cluster"))
+    features = _standardised(customers, {f"_{name}": F.log1p(name) for name in BEHAVIOUR})
+    scaled = customers.withColumns(features)
+    centres = fit_centres(scaled, list(features), clusters)
+    return scaled.select(*customers.columns, nearest_centre(list(features), centres).alias("cluster"))
+
+
+def _standardised(rows: DataFrame, figures: dict[str, Column]) -> dict[str, Column]:
+    """Each figure scaled to mean 0 and variance 1 over ``rows``; 0 if it is constant."""
+    moments = rows.agg(*(F.array(settled(F.avg(v)), settled(F.stddev_pop(v))) for v in figures.values())).first()
+    return {
+        name: (figure - mean) / spread if spread else F.lit(0.0)
+        for (name, figure), (mean, spread) in zip(figures.items(), moments)
+    }

@@ -41,7 +41,8 @@ def forecast_revenue(fact: DataFrame, first_year: int, last_year: int, horizon:
 
 def _monthly_series(fact: DataFrame, first_year: int, last_year: int, length: int) -> DataFrame:
     """(region, month, revenue) for months 0 to ``length`` - 1, with 0 where nothing was sold."""
-    lines = fact.dropna(subset="region").where(f"order_date BETWEEN DATE '{first_year}-01-01' AND DATE '{last_year}-12-31'")
+    in_history = f"order_date BETWEEN DATE '{first_year}-01-01' AND DATE '{last_year}-12-31'"
+    lines = fact.dropna(subset="region").where(in_history)
     month = (F.col("order_year") - first_year) * YEAR + F.month("order_date") - 1
     sold = lines.groupBy("region", month.alias("month")).agg(money_total("revenue").alias("revenue"))
     regions = sold.groupBy("region").agg(F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("sold"))
@@ -62,7 +63,8 @@ def _predict(series: DataFrame) -> DataFrame:
     growth = F.when((later > 0) & (earlier > 0), ratio(later, earlier)).otherwise(1.0)
     growth = F.least(F.greatest(growth, F.lit(1 / MAX_YEARLY_GROWTH)), F.lit(MAX_YEARLY_GROWTH))
     season = ratio(known_sum(revenue, start, cutoff, month % YEAR), known_sum(trend, start, cutoff, month % YEAR))
-    level = ratio(known_sum(revenue, cutoff - YEAR, cutoff, "region"), known_sum(shape, cutoff - YEAR, cutoff, "region"))
+    year_ago = cutoff - YEAR
+    level = ratio(known_sum(revenue, year_ago, cutoff, "region"), known_sum(shape, year_ago, cutoff, "region"))
     return (
         series.withColumn("trend", F.pow(growth, month / YEAR))
         .withColumn("shape", trend * season)

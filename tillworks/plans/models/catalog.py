@@ -11,7 +11,7 @@ from tillworks.plans.batch.ingest import ingest
 from tillworks.plans.models import intermediate, marts, staging
 from tillworks.schema import MONEY_TOTAL
 from tillworks.sources import storage
-from tillworks.sources.order_csv import Dialect, read_records
+from tillworks.sources.order_csv import VERBATIM, read_records
 from tillworks.sources.workspace import temporary_folder
 
 RAW_TABLE = "raw_orders"
@@ -70,7 +70,7 @@ def load_raw_table(spark: SparkSession, input_location: str, folder: str, table:
     """
     with temporary_folder(spark, "raw-load") as scratch:
         records = read_records(spark, input_location, scratch)
-        lines = ingest(records, folder, scratch, dialect=Dialect.VERBATIM).lines
+        lines = ingest(records, folder, scratch, dialect=VERBATIM).lines
         lines.write.saveAsTable(table, format="parquet", mode="overwrite", path=storage.child(folder, table))
     # A view of a DataFrame keeps the list of files that it was defined on.
     if spark.conf.get(_VIEWS_FOLLOW_TABLE, None) == table:

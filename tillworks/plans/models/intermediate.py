@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import quarter_label
-from tillworks.functions.measures import HIGH_MARGIN, MEDIUM_MARGIN
+from tillworks.functions.measures import HIGH_MARGIN, MEDIUM_MARGIN, distinct_count
 from tillworks.functions.numbers import rounded_percent, rounded_ratio, with_doubles
 from tillworks.operators.periods import previous_period
 
@@ -51,8 +51,8 @@ def int_sales_enriched(staged: DataFrame) -> DataFrame:
 def int_monthly_summary(enriched: DataFrame) -> DataFrame:
     """Each month's totals, with growth over the previous month that has lines."""
     months = enriched.groupBy("order_month").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        distinct_count("order_id").alias("total_orders"),
+        distinct_count("customer_id").alias("unique_customers"),
         *pooled_totals(),
         F.sum("quantity").alias("total_units"),
     )

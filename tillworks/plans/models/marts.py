@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.measures import distinct_count
 from tillworks.functions.numbers import rounded_ratio, with_doubles
 from tillworks.operators.periods import previous_period
 from tillworks.operators.ranking import with_standing
@@ -13,8 +14,8 @@ def mart_exec_kpis(enriched: DataFrame) -> DataFrame:
     """One row of headline figures."""
     figures = enriched.agg(
         *pooled_totals(),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"),
+        distinct_count("order_id").alias("total_orders"),
+        distinct_count("customer_id").alias("total_customers"),
         F.min("order_date").alias("date_min"),
         F.max("order_date").alias("date_max"),
         rounded_ratio(F.sum("ship_days"), F.count("ship_days"), 2).alias("avg_ship_days"),
@@ -26,8 +27,8 @@ def mart_regional_performance(enriched: DataFrame) -> DataFrame:
     """How each region ranks each year, and how much it grew since its previous year with lines."""
     years = enriched.groupBy("region", "order_year").agg(
         *pooled_totals(),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        distinct_count("order_id").alias("total_orders"),
+        distinct_count("customer_id").alias("unique_customers"),
     )
     compared = years.withColumns(
         {
@@ -53,17 +54,15 @@ def mart_segment_analysis(enriched: DataFrame) -> DataFrame:
     """Each segment's yearly totals, revenue per order and customers."""
     mart = enriched.groupBy("segment", "order_year").agg(
         *pooled_totals(),
-        rounded_ratio(F.sum("revenue"), F.count_distinct("order_id"), 2).alias("avg_order_value"),
-        F.count_distinct("customer_id").alias("total_customers"),
+        rounded_ratio(F.sum("revenue"), distinct_count("order_id"), 2).alias("avg_order_value"),
+        distinct_count("customer_id").alias("total_customers"),
     )
     return with_doubles(mart).orderBy(F.asc_nulls_last("segment"), F.asc_nulls_last("order_year"))
 
 
 def mart_state_performance(enriched: DataFrame) -> DataFrame:
     """All states ranked by revenue; a state that lies in two regions has a row in each."""
-    states = enriched.groupBy("state", "region").agg(
-        *pooled_totals(), F.count_distinct("order_id").alias("total_orders")
-    )
+    states = enriched.groupBy("state", "region").agg(*pooled_totals(), distinct_count("order_id").alias("total_orders"))
     return with_doubles(states.withColumn("revenue_rank", _place_rank())).orderBy("revenue_rank")
 
 

@@ -1,4 +1,7 @@
-"""The SQL models run on a folder of tables. A model that was asked for stays in the session as a view."""
+"""The SQL models run on a folder of tables. A model that was asked for stays in the session as a view.
+
+Those that store tables do so in ``folder``, replacing their earlier tables there, or else in a new workspace folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,15 +10,16 @@ from tillworks.sources.tables import order_lines, read_table, table_path
 from tillworks.sources.workspace import new_folder
 
 
-def sql_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_models_build(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the whole SQL job on the archived exports and total up each of its eleven models."""
-    catalog.build_models(spark, table_path(data_dir, "order_csv_records"), new_folder(spark, "warehouse"))
+    catalog.build_models(spark, table_path(data_dir, "order_csv_records"), folder or new_folder(spark, "warehouse"))
     return catalog.model_totals(spark)
 
 
-def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_raw_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Create or replace the raw table from the archived exports and read it back."""
-    return catalog.load_raw_table(spark, table_path(data_dir, "order_csv_records"), new_folder(spark, "warehouse"))
+    exports = table_path(data_dir, "order_csv_records")
+    return catalog.load_raw_table(spark, exports, folder or new_folder(spark, "warehouse"))
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +99,9 @@ def dedup_by_row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.deduplicate(_staged(spark, data_dir))
 
 
-def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_schema_build(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the star schema and join it back into one row per staged line."""
-    lines = star.write_star_schema(_staged(spark, data_dir), new_folder(spark, "star")).joined()
+    lines = star.write_star_schema(_staged(spark, data_dir), folder or new_folder(spark, "star")).joined()
     keys = [f"{name}_key" for name in staging.DIMENSIONS]
     described = ["product_id", "product_name", "customer_id", "segment", "state", "postal_code"]
     return lines.select("row_id", *keys, *described, "sales")

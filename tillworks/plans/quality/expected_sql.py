@@ -1,6 +1,6 @@
 """The expected results of the quality queries, as DuckDB SQL."""
 
-from tillworks.plans.expected_sql import FACT, IS_ANOMALY, RULE_HITS
+from tillworks.plans.expected_sql import FACT, IS_ANOMALY, RULE_HITS, quotient
 from tillworks.schema import LINE_COLUMNS
 
 _DUPLICATE_COUNT = "(SELECT count(*) FROM (FROM lines QUALIFY count(*) OVER (PARTITION BY order_id, product_id) > 1))"
@@ -55,3 +55,32 @@ WITH {FACT}
 SELECT row_id, order_id, product_name, sales, profit, discount, quantity, is_anomaly
 FROM fact WHERE is_anomaly ORDER BY row_id LIMIT 10
 """
+
+QUALITY_TOTALS = f"""
+SELECT total_anomalies, total_rows, clean_rows, rule_hits, rows_minus_hits FROM ({VALIDATION_SUMMARY})
+"""
+
+PRICE_OUTLIERS = f"""
+WITH {FACT},
+priced AS (
+    SELECT row_id, product_id, sales, quantity, discount,
+           {quotient("sales", "(quantity * (1 - discount))")} AS list_price
+    FROM fact WHERE NOT is_anomaly AND COLUMNS(['product_id', 'sales', 'quantity', 'discount']) IS NOT NULL
+),
+usual AS (
+    SELECT product_id, list_price AS usual_price, count(*) AS lines_at_usual_price FROM priced GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, list_price) = 1
+)
+SELECT * FROM priced JOIN usual USING (product_id)
+WHERE lines_at_usual_price >= 3 AND (list_price > usual_price * 3 OR list_price * 3 < usual_price)
+"""
+
+RESENT_EXPORTS = """
+WITH files AS (
+    SELECT file_name, count(*) AS records, list((line_no, content) ORDER BY line_no, content) AS whole
+    FROM order_csv_records GROUP BY 1
+)
+SELECT file_name, records, count(*) OVER same AS copies, min(file_name) OVER same AS first_file,
+       file_name <> first_file AS is_resent
+FROM files WINDOW same AS (PARTITION BY whole)
+"""

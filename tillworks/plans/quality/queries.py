@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.rules import RULES
 from tillworks.functions.text import strip_text
 from tillworks.plans.batch.fact import enrich
-from tillworks.plans.quality import validation
-from tillworks.sources.tables import order_lines
+from tillworks.plans.quality import exports, prices, validation
+from tillworks.sources.tables import order_lines, read_table
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,21 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.quality_report(enrich(order_lines(spark, data_dir)))
 
 
+def quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded, flagged and clean totals that head the quality report."""
+    return validation.quality_totals(order_lines(spark, data_dir))
+
+
 def flagged_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten anomalous lines."""
     return validation.flagged_sample(strip_text(order_lines(spark, data_dir)))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that break no rule but are priced far from their product's usual list price."""
+    return prices.price_outliers(enrich(order_lines(spark, data_dir)))
+
+
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each archived export, whether an identical file came under another name."""
+    return exports.resent_exports(read_table(spark, data_dir, "order_csv_records"))

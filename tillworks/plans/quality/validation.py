@@ -44,22 +44,19 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     return pairs.where(F.col("line_count") > 1)
 
 
-def validation_summary(lines: DataFrame) -> DataFrame:
-    """One row of all the counters.
+def quality_totals(lines: DataFrame) -> DataFrame:
+    """One row of the flagged and clean totals, without a shuffle.
 
     ``total_anomalies`` counts a flagged line once. ``rule_hits`` counts it once per broken rule, so
     ``rows_minus_hits`` understates the clean lines and can be negative.
     """
+    return lines.agg(*_totals())
+
+
+def validation_summary(lines: DataFrame) -> DataFrame:
+    """One row of the null counts, the duplicate lines, each rule's hits and the :func:`quality_totals`."""
     listed = F.transform(F.map_entries("null_counts"), lambda entry: F.format_string("%s=%d", entry.key, entry.value))
-    rows, hits = F.col("total_rows"), F.expr(" + ".join(RULES))
-    return _counters(lines).withColumns(
-        {
-            "null_counts": F.array_join(listed, ","),
-            "clean_rows": rows - F.col("total_anomalies"),
-            "rule_hits": hits,
-            "rows_minus_hits": rows - hits,
-        }
-    )
+    return _counters(lines).withColumn("null_counts", F.array_join(listed, ","))
 
 
 def quality_report(fact: DataFrame) -> DataFrame:
@@ -82,6 +79,18 @@ def _null_counts(rows: DataFrame) -> Column:
     return F.map_filter(F.map_from_arrays(F.lit(rows.columns), counts), lambda _, count: count > 0)
 
 
+def _totals() -> list[Column]:
+    rows, anomalies = F.count("*"), F.count_if(is_anomaly())
+    hits = sum(F.count_if(broken) for broken in broken_rules().values())
+    return [
+        anomalies.alias("total_anomalies"),
+        rows.alias("total_rows"),
+        (rows - anomalies).alias("clean_rows"),
+        hits.alias("rule_hits"),
+        (rows - hits).alias("rows_minus_hits"),
+    ]
+
+
 def _counters(lines: DataFrame) -> DataFrame:
     """One pass without a shuffle for nulls and rules; only the two id columns are shuffled for duplicates."""
     pairs = lines.groupBy("order_id", "product_id").count()
@@ -90,6 +99,5 @@ def _counters(lines: DataFrame) -> DataFrame:
         _null_counts(lines).alias("null_counts"),
         duplicates.scalar().alias("duplicate_order_product"),
         *(F.count_if(broken).alias(name) for name, broken in broken_rules().items()),
-        F.count_if(is_anomaly()).alias("total_anomalies"),
-        F.count("*").alias("total_rows"),
+        *_totals(),
     )

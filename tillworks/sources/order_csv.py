@@ -4,7 +4,7 @@ Exports come either as files or as an archive table that holds their records byt
 as (record_id, file_name, line_no, content), so that a faulty record can be traced and kept unchanged.
 """
 
-from enum import Enum
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,11 +30,17 @@ _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}\z"
 
 
-class Dialect(Enum):
-    """How much a reader forgives."""
+@dataclass(frozen=True)
+class Dialect:
+    """How much a reader forgives. Empty fields are always null, and month/day/year dates are always read."""
 
-    CLEANING = "fields are stripped, the null markers mean null, and dates may also be ISO"
-    VERBATIM = "text stays as it is, only empty fields are null, and dates are month/day/year"
+    strips_fields: bool = True
+    null_markers: tuple[str, ...] = NULL_MARKERS
+    reads_iso_dates: bool = True
+
+
+CLEANING = Dialect()
+VERBATIM = Dialect(strips_fields=False, null_markers=(), reads_iso_dates=False)
 
 
 def read_records(spark: SparkSession, location: str, scratch: str) -> DataFrame:
@@ -68,7 +74,7 @@ def number_records(lines: DataFrame, scratch: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("record_id") + F.col("shift")).select(*CSV_RECORD.names)
 
 
-def parse_records(records: DataFrame, dialect: Dialect = Dialect.CLEANING) -> DataFrame:
+def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
     """Add the 21 typed fields and ``reason`` to each record. Standard headers are left out.
 
     ``reason`` is null for a readable record, whose fields are then meaningful. Otherwise it is the first of
@@ -110,9 +116,9 @@ def _split_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
         .withColumn("_fields", split)
         .select(*records.columns, well_formed.alias("_well_formed"), "_fields.*")
     )
-    if dialect is Dialect.CLEANING:
-        return fields.withColumns({name: stripped(name, NULL_MARKERS) for name in LINE_COLUMNS})
-    return fields
+    if dialect.strips_fields:
+        return fields.withColumns({name: stripped(name, dialect.null_markers) for name in LINE_COLUMNS})
+    return fields.replace(list(dialect.null_markers), None, subset=LINE_COLUMNS)
 
 
 def _convert(field: StructField, dialect: Dialect) -> Column:
@@ -121,7 +127,7 @@ def _convert(field: StructField, dialect: Dialect) -> Column:
     if isinstance(field.dataType, DateType):
         month_first = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
         plain = F.when(text.rlike(month_first), F.regexp_replace(text, month_first, "$3-$1-$2"))
-        if dialect is Dialect.CLEANING:
+        if dialect.reads_iso_dates:
             plain = plain.when(text.rlike(r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"), text)
     elif scale := getattr(field.dataType, "scale", 0):
         plain = F.when(text.rlike(rf"\A[+-]?(?=\.?\d)\d*(?:\.\d{{0,{scale}}}0*)?\z"), text)

@@ -7,6 +7,7 @@ without committing is simply never read. A folder has one writing job at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -34,10 +35,15 @@ class SnapshotStore:
         self.progress: dict[str, Any] = latest.get("progress", {})
         self._row_ids: dict[str, list[int]] = latest.get("row_ids", {})
 
-    def files_between(self, table: str, first_row_id: int, last_row_id: int) -> list[str]:
-        """The files of a table of lines that may hold a row id in the range. The others need not be opened."""
-        spans = {file: self._row_ids[file] for file in self.files[table]}
-        return [file for file, (low, high) in spans.items() if low <= last_row_id and high >= first_row_id]
+    def files_overlapping(self, table: str, ranges: Sequence[tuple[int, int]]) -> list[str]:
+        """The files of a table of lines that may hold a row id in one of the ascending (first, last) ranges."""
+        lasts = [last for _, last in ranges]
+
+        def overlaps(low: int, high: int) -> bool:
+            index = bisect_left(lasts, low)
+            return index < len(ranges) and ranges[index][0] <= high
+
+        return [file for file in self.files[table] if overlaps(*self._row_ids[file])]
 
     def read(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
         """The table, or just the given data files of it."""

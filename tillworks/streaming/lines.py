@@ -11,7 +11,7 @@ from tillworks.functions.dates import month_label
 from tillworks.functions.measures import total
 from tillworks.functions.numbers import percent, with_doubles
 from tillworks.functions.text import stripped
-from tillworks.operators.upsert import plan_upsert
+from tillworks.operators.upsert import planned_upsert
 from tillworks.schema import MONEY, MONEY_TOTAL, VERSIONED_LINE, record
 from tillworks.sources.snapshots import SnapshotStore
 from tillworks.streaming.job import SnapshotJob
@@ -26,8 +26,8 @@ class LatestLines(SnapshotJob):
         yield self.committing(stream.select(*VERSIONED_LINE.names))
 
     def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
-        upsert = plan_upsert(store, "lines", batch)
-        return {"lines": upsert.write(store, "lines")} if upsert else {}
+        with planned_upsert(store, "lines", batch) as upsert:
+            return {"lines": upsert.write(store, "lines")} if upsert else {}
 
     def result(self) -> DataFrame:
         return self.open_store().read("lines")
@@ -58,24 +58,25 @@ class LiveMonthlyTrend(SnapshotJob):
         yield self.committing(grouped.select(*self.schemas["contributions"].names))
 
     def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
-        upsert = plan_upsert(store, "contributions", batch, recall=[*self.GROUP, *self.SUMS.values()])
-        if upsert is None:
-            return {}
-        added, withdrawn = self._signed(upsert.accepted, 1), self._signed(upsert.accepted.select("replaced.*"), -1)
-        totals = (
-            store.read("totals")
-            .unionByName(added)
-            .unionByName(withdrawn)
-            .groupBy(*self.GROUP)
-            .agg(*(total(name).alias(name) for name in ["line_count", *self.SUMS]))
-            .where(F.col("line_count") > 0)
-        )
-        return {"contributions": upsert.write(store, "contributions"), "totals": store.write("totals", totals)}
+        with planned_upsert(store, "contributions", batch, recall=[*self.GROUP, *self.SUMS.values()]) as upsert:
+            if upsert is None:
+                return {}
+            totals = self._adjusted(store.read("totals"), upsert.accepted)
+            return {"contributions": upsert.write(store, "contributions"), "totals": store.write("totals", totals)}
 
     def result(self) -> DataFrame:
         totals = self.open_store().read("totals")
         return with_doubles(totals.withColumn("margin_pct", percent(F.col("total_profit"), F.col("total_revenue"))))
 
+    def _adjusted(self, totals: DataFrame, accepted: DataFrame) -> DataFrame:
+        return (
+            totals.unionByName(self._signed(accepted, 1))
+            .unionByName(self._signed(accepted.select("replaced.*"), -1))
+            .groupBy(*self.GROUP)
+            .agg(*(total(name).alias(name) for name in ["line_count", *self.SUMS]))
+            .where(F.col("line_count") > 0)
+        )
+
     def _signed(self, lines: DataFrame, sign: int) -> DataFrame:
         factor = F.lit(sign).cast("bigint")
         amounts = ((F.col(column) * factor).alias(name) for name, column in self.SUMS.items())

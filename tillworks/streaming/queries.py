@@ -1,4 +1,7 @@
-"""The streaming jobs run over a folder of tables until they have caught up, each in a new workspace folder."""
+"""The streaming jobs run over a folder of tables until they have caught up.
+
+Given a ``folder``, a job resumes from its checkpoint there; otherwise it starts anew in the shared workspace.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,42 +14,42 @@ from tillworks.streaming.lines import LatestLines, LiveMonthlyTrend
 from tillworks.streaming.monitors import HighValueAlerts, QualityMonitor, StateBookings
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the archived exports as a stream and count what became of each file."""
     records = stream_table(spark, data_dir, "order_csv_records")
-    return ExportIngest(spark, new_folder(spark, "export-ingest")).catch_up(records)
+    return ExportIngest(spark, folder or new_folder(spark, "export-ingest")).catch_up(records)
 
 
-def stream_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The newest version of every line in the feed."""
-    return LatestLines(spark, new_folder(spark, "latest-lines")).catch_up(_feed(spark, data_dir))
+    return LatestLines(spark, folder or new_folder(spark, "latest-lines")).catch_up(_feed(spark, data_dir))
 
 
-def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_trend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Totals by month and region, each line counted as its newest version."""
-    return LiveMonthlyTrend(spark, new_folder(spark, "monthly-trend")).catch_up(_feed(spark, data_dir))
+    return LiveMonthlyTrend(spark, folder or new_folder(spark, "monthly-trend")).catch_up(_feed(spark, data_dir))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Repeated deliveries and each rule's hits by hour of arrival."""
-    return QualityMonitor(spark, new_folder(spark, "quality-monitor")).catch_up(_feed(spark, data_dir))
+    return QualityMonitor(spark, folder or new_folder(spark, "quality-monitor")).catch_up(_feed(spark, data_dir))
 
 
-def stream_state_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_bookings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Newly booked revenue per state over sliding seven-day windows."""
-    job = StateBookings(spark, new_folder(spark, "state-bookings"), read_table(spark, data_dir, "state_codes"))
-    return job.catch_up(_feed(spark, data_dir))
+    state_codes = read_table(spark, data_dir, "state_codes")
+    return StateBookings(spark, folder or new_folder(spark, "bookings"), state_codes).catch_up(_feed(spark, data_dir))
 
 
-def stream_high_value_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_value_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An alert for each change above the high-value threshold of the stored order lines."""
-    job = HighValueAlerts(spark, new_folder(spark, "high-value"), high_value_threshold(order_lines(spark, data_dir)))
-    return job.catch_up(_feed(spark, data_dir))
+    threshold = high_value_threshold(order_lines(spark, data_dir))
+    return HighValueAlerts(spark, folder or new_folder(spark, "alerts"), threshold).catch_up(_feed(spark, data_dir))
 
 
-def stream_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each segment's yearly repeat-customer rate among new lines."""
-    return RepeatCustomers(spark, new_folder(spark, "repeat-customers")).catch_up(_feed(spark, data_dir))
+    return RepeatCustomers(spark, folder or new_folder(spark, "repeat-customers")).catch_up(_feed(spark, data_dir))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
