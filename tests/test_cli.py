@@ -1,8 +1,12 @@
 """Each job from the command line."""
 
+import pytest
+
 from tests.awkward_data import STATE_CODES
-from tests.support import add_rows, change, csv_text, line, write_export
+from tests.support import add_rows, change, csv_text, frame, line, values, write_export
 from tillworks.cli import main
+from tillworks.plans.batch.fact import build_fact, write_fact
+from tillworks.plans.batch.summary import write_summary
 
 
 def run(capsys, *arguments) -> str:
@@ -17,6 +21,23 @@ def test_etl_then_dashboard(spark, tmp_path, capsys):
     assert "|7|kpis|1|200.0|" in run(capsys, "dashboard", "--published", tmp_path / "out", "--data", data)
 
 
+def test_dashboard_takes_filters_and_knows_the_us_states(spark, tmp_path, capsys):
+    fact = build_fact(frame(spark, [line(1, state="Ohio"), line(2), line(3, order_date="2023-01-01")]))
+    write_fact(fact, tmp_path)
+    write_summary(fact, tmp_path)
+    filters = ("--years", 2024, "--ship-modes", "Priority", "Air Express")
+    assert "|0|kpis|1|200.0|" in run(capsys, "dashboard", "--published", tmp_path, *filters)
+    states = spark.read.parquet(str(tmp_path / "dashboard" / "states"))
+    assert values(states, "state", "state_abbrev") == [("Glornivia", None), ("Ohio", "OH")]
+
+
+def test_ingest_appends_only_the_new_exports(spark, tmp_path, capsys):
+    for name in ("a.csv", "b.csv"):
+        write_export(tmp_path / "inbox" / name, [csv_text(line(1))])
+        printed = run(capsys, "ingest", "--input", tmp_path / "inbox", "--output", tmp_path / "out")
+    assert printed.count("|1|0|0|100.0|") == 2
+
+
 def test_models_answer_a_query(spark, tmp_path, capsys):
     export = write_export(tmp_path / "a.csv", [csv_text(line(1))])
     query = "SELECT state, revenue_rank FROM mart_state_performance"
@@ -34,3 +55,11 @@ def test_a_named_query_is_printed_and_stored(spark, tmp_path, capsys):
     data = add_rows(tmp_path / "data", order_lines=[line(1, city=" ")])
     assert "|city|1|" in run(capsys, "query", "null_profile", "--data", data, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out" / "null_profile")).count() == 1
+
+
+def test_only_a_query_that_stores_tables_takes_a_folder(spark, tmp_path, capsys):
+    options = ("--data", add_rows(tmp_path / "data", order_lines=[line(1)]), "--folder", tmp_path / "out")
+    run(capsys, "query", "monthly_trend", *options)
+    assert (tmp_path / "out" / "monthly_trend" / "_SUCCESS").exists()
+    with pytest.raises(SystemExit, match="no --folder"):
+        run(capsys, "query", "null_profile", *options)

@@ -4,16 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_data import STATE_CODES
-from tests.support import QUERIES, assert_same_rows, fact_frame, frame, line, run_sql, values
+from tests.awkward_data import STATE_CODES, awkward_tables
+from tests.support import EXPECTED_SQL, QUERIES, add_rows, assert_same_rows, fact_frame, frame, line, run_sql, values
 from tillworks.plans.batch.fact import build_fact, write_fact
 from tillworks.plans.batch.summary import write_summary
 from tillworks.plans.dashboard import discounts, kpis, panels, selections
 from tillworks.plans.dashboard.expected_sql import SLICE_LINES
 from tillworks.plans.dashboard.refresh import refresh_dashboard
 from tillworks.plans.dashboard.selections import Selection
-from tillworks.plans.dashboard.slices import Slices
-from tillworks.plans.quality.validation import quality_report
+from tillworks.plans.dashboard.slices import Slices, rollup
+from tillworks.plans.quality.validation import quality_report, quality_totals
 from tillworks.sources.published import NotPublishedError
 
 LINES = [
@@ -40,9 +40,18 @@ def test_no_selections_give_no_rows(fact):
         assert panel(Slices(fact, [])).count() == 0
 
 
-def test_too_many_saved_selections_are_refused(spark):
-    with pytest.raises(ValueError, match="at a time"):
-        selections.load_selections(spark.range(selections.MAX_SELECTIONS + 1).toDF("selection_id"))
+@pytest.mark.parametrize("name, per_scan", [("kpi_deltas", 3), ("slice_overview", 4), ("dashboard_refresh", 8)])
+def test_more_saved_selections_than_one_scan_takes(spark, tmp_path, monkeypatch, name, per_scan):
+    monkeypatch.setattr(selections, "SELECTIONS_PER_SCAN", per_scan)
+    folder = add_rows(tmp_path, **awkward_tables())
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(EXPECTED_SQL[name], folder))
+
+
+def test_a_rollup_answers_in_place_of_the_lines(fact):
+    chosen = [Selection(1), Selection(2, years=[2024], regions=["Far Ridge"])]
+    without_lines = Slices(fact.limit(0), chosen, [rollup(fact, "state")])
+    assert_same_rows(without_lines.totals("state", "region"), Slices(fact, chosen).totals("state", "region"))
+    assert without_lines.totals("city").count() == 0
 
 
 @pytest.mark.parametrize(
@@ -119,6 +128,20 @@ def test_the_scatter_is_a_fair_sample_with_its_own_fit(spark, data_root):
         np.testing.assert_allclose(sample.fitted_margin_pct, np.polyval(fit, sample.discount_pct), atol=1e-6)
 
 
+def test_the_scatters_trend_line_runs_through_its_own_points(spark, tmp_path):
+    folder = add_rows(tmp_path, **awkward_tables())
+    drawn, trend = (QUERIES[name](spark, folder).toPandas() for name in ("scatter_sample", "scatter_trend_line"))
+    fitted = 0
+    for selection_id, points in drawn.dropna(subset=["discount_pct", "margin_pct"]).groupby("selection_id"):
+        if points.discount_pct.nunique() > 1:
+            x = np.linspace(points.discount_pct.min(), points.discount_pct.max(), 50)
+            y = np.polyval(np.polyfit(points.discount_pct, points.margin_pct, 1), x)
+            got = trend[trend.selection_id == selection_id].sort_values("point_no")
+            np.testing.assert_allclose(got[["discount_pct", "fitted_margin_pct"]], np.column_stack([x, y]), atol=1e-6)
+            fitted += 1
+    assert fitted > 1 and len(trend) == 50 * fitted
+
+
 def test_the_scatter_depends_on_the_seed_but_not_on_row_order(spark):
     fact = fact_frame(spark, [line(number) for number in range(500)])
 
@@ -131,7 +154,8 @@ def test_the_scatter_depends_on_the_seed_but_not_on_row_order(spark):
 
 
 def test_refresh_delivers_every_panel_from_the_published_fact(spark, tmp_path, caplog):
-    codes, chosen = frame(spark, STATE_CODES, "state_codes"), [Selection(1, regions=["North-East"]), Selection(2, [1999])]
+    codes = frame(spark, STATE_CODES, "state_codes")
+    chosen = [Selection(1, regions=["North-East"]), Selection(2, [1999])]
     with pytest.raises(NotPublishedError, match="fact_sales"):
         refresh_dashboard(spark, tmp_path, chosen, codes)
 
@@ -150,6 +174,8 @@ def test_refresh_delivers_every_panel_from_the_published_fact(spark, tmp_path, c
         "growth_matrix": panels.yoy_growth(slices),
         "discount_trend": discounts.trend_line(slices),
         "quality_report": quality_report(fact),
+        "quality_totals": quality_totals(fact),
+        "filter_options": selections.filter_options(fact),
     }
     for name, expected in direct.items():
         assert_same_rows(dashboard.tables[name], expected)

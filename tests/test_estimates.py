@@ -68,4 +68,5 @@ def test_merged_sketches_count_each_id_once(spark, data_dir):
 def test_exactly_the_frequent_products_are_reported(spark, data_dir):
     sql = """SELECT product_id, count(*) AS own, (sum(count(*)) OVER ())::BIGINT AS overall
              FROM fact WHERE product_id IS NOT NULL GROUP BY 1 QUALIFY own * 500 >= overall"""
-    assert sorted(map(tuple, QUERIES["approx_frequent_products"](spark, data_dir).collect())) == sorted(exact(sql, data_dir))
+    reported = QUERIES["approx_frequent_products"](spark, data_dir).collect()
+    assert sorted(map(tuple, reported)) == sorted(exact(sql, data_dir))

@@ -1,9 +1,19 @@
 """Every query that SQL can state gives the same rows as DuckDB: on sample data, on edge cases and on no data."""
 
+import re
+
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import EXPECTED_SQL, add_rows, assert_same_rows, run_queries, run_sql, selected_names
+from tests.support import (
+    EXPECTED_SQL,
+    FORBIDDEN_OPERATORS,
+    add_rows,
+    assert_same_rows,
+    run_queries,
+    run_sql,
+    selected_names,
+)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -22,5 +32,8 @@ def runs(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_query_matches_its_sql(runs, data_dir, name):
-    assert_same_rows(runs[name].result().table, run_sql(EXPECTED_SQL[name], data_dir))
+def test_query_matches_its_sql(runs, data_dir, capsys, name):
+    rows, table = runs[name].result()
+    assert_same_rows(table, run_sql(EXPECTED_SQL[name], data_dir))
+    rows.explain()
+    assert not re.search(FORBIDDEN_OPERATORS, capsys.readouterr().out)

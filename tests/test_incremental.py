@@ -55,6 +55,17 @@ def test_a_merge_rewrites_only_the_files_it_changes(spark, tmp_path):
     assert values(table.read(), "row_id") == list(range(41))
 
 
+def test_a_merge_does_not_open_the_files_between_distant_changes(spark, tmp_path):
+    table = MergedLines(spark, tmp_path)
+    table.start_from(frame(spark, [line(number) for number in range(40)]).repartitionByRange(4, "row_id"))
+    (middle,) = table.store.files_overlapping("lines", [(15, 15)])
+    # Corrupted on purpose: reading this file would fail.
+    (tmp_path / "data" / middle).write_bytes(b"not parquet")
+    table.merge(feed(spark, change(1, 0), change(2, 39)))
+    others = table.store.read("lines", [file for file in table.store.files["lines"] if file != middle])
+    assert values(others.where("action = 'updated'"), "row_id") == [0, 39]
+
+
 def test_a_feed_too_large_to_broadcast_gives_the_same_table(spark, tmp_path, monkeypatch, configure):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

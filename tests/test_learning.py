@@ -52,7 +52,9 @@ def test_loss_risks_beat_the_overall_loss_rate(spark, data_root, sound_lines):
     assert errors[0] < 0.3 * errors[1]
 
 
-@pytest.mark.parametrize("model, output", [(expected_margins, "predicted_margin_pct"), (loss_risks, "loss_probability")])
+@pytest.mark.parametrize(
+    "model, output", [(expected_margins, "predicted_margin_pct"), (loss_risks, "loss_probability")]
+)
 def test_predictions_ignore_scored_outcomes_and_partitioning(spark, model, output):
     lines = [*awkward_tables()["order_lines"], line(999, category="Unseen", sub_category=None, discount="0.37")]
     altered = [
@@ -96,7 +98,8 @@ def test_the_robust_fit_is_null_for_a_single_discount(spark):
 
 def test_the_forecast_beats_repeating_last_year(spark, data_root):
     sql = "SELECT region, order_month, sum(sales)::DOUBLE AS sold FROM fact GROUP BY ALL"
-    sold = {(row["region"], row["order_month"]): row["sold"] or 0 for row in exact(sql, data_root / "sf0.1").to_pylist()}
+    months = exact(sql, data_root / "sf0.1").to_pylist()
+    sold = {(row["region"], row["order_month"]): row["sold"] or 0 for row in months}
     rows = QUERIES["revenue_forecast"](spark, data_root / "sf0.1").collect()
     assert len(rows) == 6 * len({region for region, month in sold if region and month and month >= "2021"})
     backtest = [row for row in rows if row.kind == "backtest"]

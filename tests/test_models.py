@@ -20,7 +20,8 @@ def test_views_answer_sql_and_follow_a_reload(spark, tmp_path):
         export = write_export(tmp_path / "a.csv", [csv_text(line(number)) for number in range(size)])
         assert catalog.load_raw_table(spark, export, tmp_path / folder, "raw_trial").count() == size
         assert spark.sql("SELECT total_orders FROM mart_exec_kpis").first()[0] == size
-        assert spark.sql("SELECT sum(sales) FROM stg_orders JOIN stg_customers USING (customer_id)").first()[0] == size * 100
+        joined = spark.sql("SELECT sum(sales) FROM stg_orders JOIN stg_customers USING (customer_id)")
+        assert joined.first()[0] == size * 100
 
 
 @pytest.mark.parametrize(

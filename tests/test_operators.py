@@ -26,7 +26,7 @@ amounts = st.one_of(st.integers(-3, 3), st.integers(-(10**18) + 1, 10**18 - 1)).
 
 @few_examples
 @given(st.lists(amounts, min_size=1, max_size=30), st.sampled_from(["0", "0.5", "0.75", "1"]))
-@example([Decimal("99999999999999") + Decimal(n).scaleb(-4) for n in range(6)] + [Decimal("99999000000000")] * 2, "0.75")
+@example([Decimal(f"99999999999999.000{n}") for n in range(6)] + [Decimal("99999000000000")] * 2, "0.75")
 @example([Decimal(5)] * 10 + [Decimal("5.0001")] * 4, "0.75")
 def test_exact_quantile_interpolates_between_sorted_values(spark, numbers, quantile):
     rows = spark.createDataFrame([(n,) for n in [None, *numbers]], "v decimal(18,4)")
@@ -59,11 +59,11 @@ def test_standing_matches_counting_by_hand(spark, within):
     assert values(ranked) == [(*row, *standing(row)) for row in rows]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_join_splits_a_hot_key_without_changing_the_result(spark, configure, how):
+@pytest.mark.parametrize("how, hot", [("inner", "0"), ("left", "0"), ("left", "NULL")])
+def test_lookup_join_splits_a_hot_key_without_changing_the_result(spark, configure, how, hot):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
-    rows = spark.range(9000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id END AS key")
+    rows = spark.range(9000).selectExpr("id", f"CASE WHEN id % 2 = 0 THEN {hot} WHEN id % 3 > 0 THEN id END AS key")
     lookup = spark.range(6000).selectExpr("id AS key", "id * 10 AS found")
     joined = lookup_join(rows, lookup, "key", spread_by="id", how=how)
     assert values(joined, "id", "found") == values(rows.join(lookup, "key", how), "id", "found")
@@ -85,7 +85,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_task):
 
 
 def test_surrogate_keys_are_unique_even_when_hashes_collide(spark):
-    rows = [("x", None), (None, "x"), (None, None), ("", ""), ("ab", "c"), ("a", "bc"), *((str(n), "") for n in range(200))]
+    rows = [("x", None), (None, "x"), (None, None), ("", ""), ("ab", "c"), ("a", "bc")]
+    rows += [(str(number), "") for number in range(200)]
     members = spark.createDataFrame(rows, "a string, b string")
     for bits in (11, 64):
         keys = values(members.select(surrogate_key(members, ["a", "b"], bits).alias("key")), "key")
@@ -102,7 +103,8 @@ def test_cube_counts_each_identifier_once_per_row(spark):
     table = spark.createDataFrame(rows, "a string, b string, c string, id int, amount int")
     cube = cube_totals(table, ["a", "b", "c"], ["amount"], {"ids": "id"}).collect()
     assert len(cube) == len(members)
-    assert {row[:3]: row[3:] for row in cube} == {c: (2 * len(ids), len(set(ids) - {None})) for c, ids in members.items()}
+    expected = {cell: (2 * len(ids), len(set(ids) - {None})) for cell, ids in members.items()}
+    assert {row[:3]: row[3:] for row in cube} == expected
 
 
 def huber_loss(x, y, slope, intercept):
@@ -140,5 +142,6 @@ def test_huber_line_needs_two_different_x(spark):
 
 
 def test_standing_reads_its_input_once(spark):
-    totals = spark.range(1000).groupBy((F.col("id") % 50).alias("key")).agg(F.sum("id").alias("v"), F.avg("id").alias("m"))
+    groups = spark.range(1000).groupBy((F.col("id") % 50).alias("key"))
+    totals = groups.agg(F.sum("id").alias("v"), F.avg("id").alias("m"))
     assert final_plan(with_standing(totals, "v")).count("Range (") == 1

@@ -96,7 +96,8 @@ def test_files_split_between_tasks_keep_their_bytes_and_line_numbers(spark, conf
 def test_published_csv_gives_back_any_text(spark, tmp_path_factory, texts):
     rows = [(text, number, text) for number, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "first string, id int, last string").coalesce(2)
-    assert [tuple(row) for row in publish(table, tmp_path_factory.mktemp("out"), "t", "csv").sort("id").collect()] == rows
+    read_back = publish(table, tmp_path_factory.mktemp("out"), "t", "csv")
+    assert [tuple(row) for row in read_back.sort("id").collect()] == rows
 
 
 def test_publishing_replaces_only_the_named_output(spark, tmp_path):

@@ -1,12 +1,24 @@
 """The streaming jobs over several micro-batches, with stops at the worst moments."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
-from tests.support import EXPECTED_SQL, add_rows, assert_same_rows, change, csv_text, line, run_sql, values, write_export
+from tests.support import (
+    EXPECTED_SQL,
+    QUERIES,
+    add_rows,
+    assert_same_rows,
+    change,
+    csv_text,
+    line,
+    run_sql,
+    values,
+    write_export,
+)
 from tillworks.plans.batch.fact import high_value_threshold
 from tillworks.sources.snapshots import SnapshotStore
 from tillworks.sources.tables import order_lines, read_table, stream_table
@@ -90,6 +102,17 @@ def test_a_group_that_loses_its_last_line_disappears(spark, tmp_path):
         assert values(job.catch_up(feed), "order_month", "region", "total_revenue") == [expected]
 
 
+def test_a_query_resumes_from_its_folder_and_leaves_no_scratch_data(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    for arriving in (change(2, 1, sales=2), change(1, 1, sales=1), change(3, 2, sales=3)):
+        data_dir = add_rows(tmp_path / "data", order_line_feed=[arriving])
+        lines = QUERIES["stream_upsert_lines"](spark, data_dir, folder=tmp_path / "job")
+    assert values(lines, "sales") == [2, 3]
+    assert LatestLines(spark, tmp_path / "job").open_store().progress == {"batch_id": 2}
+    assert set(shared.iterdir()) == before
+
+
 def test_export_files_are_ingested_as_they_appear(spark, tmp_path):
     job, inbox = ExportIngest(spark, tmp_path / "job"), tmp_path / "inbox"
     records = [csv_text(line(1, city="Åsby")), "cut off", csv_text(line(2, sales=-5))]

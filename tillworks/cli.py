@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.batch.etl import run_etl
-from tillworks.plans.dashboard.refresh import refresh_dashboard
-from tillworks.plans.dashboard.selections import FILTERS, Selection, load_selections
+from tillworks.plans.dashboard.refresh import refresh_dashboard, refresh_saved_selections
+from tillworks.plans.dashboard.selections import FILTERS, Selection
 from tillworks.plans.incremental.nightly import NightlyRefresh
 from tillworks.plans.models.catalog import build_models, model_totals
 from tillworks.registry import all_queries
@@ -34,10 +34,10 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     state_codes = read_table(spark, options.data, "state_codes") if options.data else None
     filters = {name: values for name in FILTERS if (values := getattr(options, name))}
     if options.data and not filters:
-        selections = load_selections(read_table(spark, options.data, "filter_selections"))
-    else:
-        selections = [Selection(**filters)]
-    return refresh_dashboard(spark, options.published, selections, state_codes, options.output).control_totals()
+        saved = read_table(spark, options.data, "filter_selections")
+        return refresh_saved_selections(options.published, saved, state_codes, options.output)
+    dashboard = refresh_dashboard(spark, options.published, [Selection(**filters)], state_codes, options.output)
+    return dashboard.control_totals()
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,13 +1,14 @@
 """The dashboard's tables computed from a folder of tables, for each of the selections saved there."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.batch.fact import build_fact, enrich, write_fact
 from tillworks.plans.batch.summary import write_summary
 from tillworks.plans.dashboard import discounts, kpis, panels, selections
-from tillworks.plans.dashboard.refresh import refresh_dashboard
+from tillworks.plans.dashboard.refresh import refresh_saved_selections
 from tillworks.plans.dashboard.selections import FILTERS, Selection
 from tillworks.plans.dashboard.slices import Slices
 from tillworks.session import run_together
@@ -28,8 +29,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, folder: str | None = N
         "summary": lambda: write_summary(enrich(lines), folder),
     }
     run_together(spark, publications)
-    state_codes = read_table(spark, data_dir, "state_codes")
-    return refresh_dashboard(spark, folder, _saved_selections(spark, data_dir), state_codes).control_totals()
+    saved, state_codes = read_table(spark, data_dir, "filter_selections"), read_table(spark, data_dir, "state_codes")
+    return refresh_saved_selections(folder, saved, state_codes)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +46,12 @@ def filter_slice(spark: SparkSession, data_dir: str, selection: Selection = DEFA
 
 def slice_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the data each selection covers, and whether it is empty."""
-    return kpis.slice_overview(_slices(spark, data_dir))
+    return _panel(spark, data_dir, kpis.slice_overview)
 
 
 def kpi_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five headline figures against the same selection a year earlier."""
-    return kpis.kpi_deltas(_slices(spark, data_dir))
+    return _panel(spark, data_dir, kpis.kpi_deltas)
 
 
 def kpi_labels(spark: SparkSession, data_dir: str, year: int = REPORTING_YEARS[-1]) -> DataFrame:
@@ -65,101 +66,99 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, profit, orders and pooled margin."""
-    return panels.monthly_trend(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.monthly_trend)
 
 
 def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's revenue, mean margin and profit tier."""
-    return panels.region_revenue(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.region_revenue)
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue and share of the total."""
-    return panels.category_share(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.category_share)
 
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer segment's revenue."""
-    return panels.segment_revenue(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.segment_revenue)
 
 
 def subcategory_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-category's revenue, profit, units and mean margin."""
-    return panels.subcategory_performance(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.subcategory_performance)
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and margin by sub-category, by category and overall."""
-    return panels.category_hierarchy(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.category_hierarchy)
 
 
 def top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sub-categories with most revenue."""
-    return panels.top_subcategories(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.top_subcategories)
 
 
 def bottom_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sub-categories with the lowest mean margin."""
-    return panels.bottom_subcategories(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.bottom_subcategories)
 
 
 def ship_mode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and mean shipping time by ship mode."""
-    return panels.ship_mode_summary(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.ship_mode_summary)
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with most revenue."""
-    return panels.top_customers(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.top_customers)
 
 
 def region_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by year and region."""
-    return panels.region_year_revenue(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.region_year_revenue)
 
 
 def region_year_pivot(spark: SparkSession, data_dir: str, years: Sequence[int] | None = REPORTING_YEARS) -> DataFrame:
     """Revenue with a row per region and a column per year; ``years=None`` takes the years present."""
-    return panels.region_year_pivot(_slices(spark, data_dir), years)
+    return _panel(spark, data_dir, partial(panels.region_year_pivot, years=years))
 
 
 def yoy_growth_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's revenue growth between neighbouring years."""
-    return panels.yoy_growth(_slices(spark, data_dir))
+    return _panel(spark, data_dir, panels.yoy_growth)
 
 
 def state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's revenue, mean margin and map code."""
-    return panels.state_revenue(_slices(spark, data_dir), read_table(spark, data_dir, "state_codes"))
+    state_codes = read_table(spark, data_dir, "state_codes")
+    return _panel(spark, data_dir, partial(panels.state_revenue, state_codes=state_codes))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of up to 2,000 lines per selection, with margin fitted against discount."""
-    return discounts.scatter_sample(_slices(spark, data_dir))
+    return _panel(spark, data_dir, discounts.scatter_sample)
 
 
 def scatter_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty evenly spaced points on the line fitted to each selection's sample, to draw over the scatter."""
-    return discounts.sample_trend_line(discounts.scatter_sample(_slices(spark, data_dir)))
+    return discounts.sample_trend_line(scatter_sample(spark, data_dir))
 
 
 def discount_margin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of margin on discount over each whole slice."""
-    return discounts.margin_fit(_slices(spark, data_dir))
+    return _panel(spark, data_dir, discounts.margin_fit)
 
 
 def discount_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty evenly spaced points on each slice's fitted line."""
-    return discounts.trend_line(_slices(spark, data_dir))
+    return _panel(spark, data_dir, discounts.trend_line)
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(order_lines(spark, data_dir))
 
 
-def _saved_selections(spark: SparkSession, data_dir: str) -> list[Selection]:
-    return selections.load_selections(read_table(spark, data_dir, "filter_selections"))
-
-
-def _slices(spark: SparkSession, data_dir: str) -> Slices:
-    return Slices(_fact(spark, data_dir), _saved_selections(spark, data_dir))
+def _panel(spark: SparkSession, data_dir: str, build: Callable[[Slices], DataFrame]) -> DataFrame:
+    fact, saved = _fact(spark, data_dir), read_table(spark, data_dir, "filter_selections")
+    return selections.for_saved_selections(saved, lambda batch: build(Slices(fact, batch)))

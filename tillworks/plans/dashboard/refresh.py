@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillworks.functions.measures import money_total
 from tillworks.plans.batch.fact import read_fact
 from tillworks.plans.batch.summary import read_summary
 from tillworks.plans.dashboard import discounts, kpis, panels
-from tillworks.plans.dashboard.selections import Selection, filter_options
+from tillworks.plans.dashboard.selections import Selection, filter_options, for_saved_selections
 from tillworks.plans.dashboard.slices import Slices, rollup
 from tillworks.plans.quality.validation import flagged_sample, quality_report, quality_totals
 from tillworks.schema import MONEY_TOTAL
@@ -22,6 +23,8 @@ from tillworks.sources.published import publish
 from tillworks.sources.us_states import us_state_codes
 from tillworks.sources.workspace import stage, temporary_folder
 
+DASHBOARD_FOLDER = "dashboard"
+
 # What each rollup is keyed by, besides the five filter columns.
 ROLLUPS = {"by_month": ("order_month",), "by_state_and_range": ("state", "sub_category")}
 
@@ -91,7 +94,7 @@ def refresh_dashboard(
     published_fact = read_fact(spark, published_folder)
     summary = read_summary(spark, published_folder)
     state_codes = us_state_codes(spark) if state_codes is None else state_codes
-    output_folder = output_folder or storage.child(published_folder, "dashboard")
+    output_folder = output_folder or storage.child(published_folder, DASHBOARD_FOLDER)
 
     def deliver(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return publish(build(), output_folder, name, "parquet")
@@ -107,6 +110,23 @@ def refresh_dashboard(
     return Dashboard(tables, empty)
 
 
+def refresh_saved_selections(
+    published_folder: str, saved: DataFrame, state_codes: DataFrame | None = None, output_folder: str | None = None
+) -> DataFrame:
+    """Run :func:`refresh_dashboard` for a table of saved selections and return the control totals.
+
+    If they take several batches, the later ones are delivered beside the first, in ``dashboard-2`` and so on.
+    """
+    first_folder = str(output_folder or storage.child(published_folder, DASHBOARD_FOLDER)).rstrip("/")
+    folders = chain([first_folder], (f"{first_folder}-{number}" for number in count(2)))
+
+    def refresh(batch: list[Selection]) -> DataFrame:
+        dashboard = refresh_dashboard(saved.sparkSession, published_folder, batch, state_codes, next(folders))
+        return dashboard.control_totals()
+
+    return for_saved_selections(saved, refresh)
+
+
 def _staged_slices(published_fact: DataFrame, selections: Sequence[Selection], scratch: str) -> Slices:
     fact = stage(published_fact, storage.child(scratch, "fact"))
     stages = {name: partial(stage, rollup(fact, *keys), storage.child(scratch, name)) for name, keys in ROLLUPS.items()}

@@ -1,6 +1,6 @@
 """Dashboard filters: what can be chosen, and which lines a choice admits."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import MAXYEAR, MINYEAR, date
 from functools import reduce
@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.sources.workspace import checkpoint
+
 # Each list of a selection and the column of the fact that it restricts.
 FILTERS = {
     "years": "order_year",
@@ -17,7 +19,7 @@ FILTERS = {
     "segments": "segment",
     "ship_modes": "ship_mode",
 }
-MAX_SELECTIONS = 2_000
+SELECTIONS_PER_SCAN = 500
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,22 @@ def within_years(fact: DataFrame, selections: Sequence[Selection]) -> DataFrame:
     return fact.where(f"order_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
-def load_selections(saved: DataFrame) -> list[Selection]:
-    """The saved selections. They become part of the query plan, so their number is checked."""
-    rows = saved.orderBy("selection_id").take(MAX_SELECTIONS + 1)
-    if len(rows) > MAX_SELECTIONS:
-        raise ValueError(f"Refresh at most {MAX_SELECTIONS} selections at a time")
-    return [Selection(**row.asDict()) for row in rows]
+def for_saved_selections(saved: DataFrame, compute: Callable[[list[Selection]], DataFrame]) -> DataFrame:
+    """The rows that ``compute`` gives for all the saved selections.
+
+    Selections become constants of the query plan, so they are taken ``SELECTIONS_PER_SCAN`` at a time. Should
+    there be more, each further batch is computed and checkpointed before the next is fetched.
+    """
+    batch = _first_selections(saved)
+    result = compute(batch)
+    while len(batch) == SELECTIONS_PER_SCAN:
+        if batch := _first_selections(saved.where(F.col("selection_id") > batch[-1].selection_id)):
+            result = result.unionByName(checkpoint(compute(batch)), allowMissingColumns=True)
+    return result
+
+
+def _first_selections(saved: DataFrame) -> list[Selection]:
+    return [Selection(**row.asDict()) for row in saved.orderBy("selection_id").take(SELECTIONS_PER_SCAN)]
 
 
 def lines_with_prior_year(fact: DataFrame, selection: Selection) -> DataFrame:

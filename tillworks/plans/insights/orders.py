@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import money_total, total
+from tillworks.functions.measures import distinct_count, money_total, total
 from tillworks.functions.numbers import percent, ratio
 
 SHIPPING_QUANTILES = {"median_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
@@ -18,7 +18,7 @@ def order_totals(fact: DataFrame) -> DataFrame:
             F.min("order_date").alias("order_date"),
             F.max("ship_date").alias("last_ship_date"),
             F.count("*").alias("line_count"),
-            F.count_distinct("product_id").alias("products"),
+            distinct_count("product_id").alias("products"),
             total("quantity").alias("units"),
             money_total("revenue").alias("revenue"),
             money_total("profit").alias("profit"),

@@ -25,7 +25,8 @@ FROM fact WHERE order_month IS NOT NULL AND region IS NOT NULL GROUP BY order_mo
 
 STREAM_QUALITY_MONITOR = f"""
 WITH changes AS (
-    SELECT change_id, make_timestamp(epoch_us(received_at)) AS utc, sales, quantity, discount, profit, count(*) AS copies
+    SELECT change_id, make_timestamp(epoch_us(received_at)) AS utc, sales, quantity, discount, profit,
+           count(*) AS copies
     FROM order_line_feed GROUP BY ALL
 )
 SELECT utc::DATE AS received_date, hour(utc)::INT AS received_hour, sum(copies)::BIGINT AS deliveries,
