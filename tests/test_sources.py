@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql.types import LongType
 
 from tests.support import archive, csv_text, frame, line, values, write_export
-from tillworks.schema import LINE_COLUMNS, record
+from tillworks.plans.batch.ingest import ingest
+from tillworks.schema import record
 from tillworks.sources import workspace
 from tillworks.sources.order_csv import CLEANING, STANDARD_HEADER, VERBATIM, Dialect, parse_records, read_records
 from tillworks.sources.published import NotPublishedError, publish, read_published
@@ -72,22 +73,36 @@ def test_the_first_fault_is_the_reason(spark):
     assert values(parsed, "reason") == ["header", "shape", "date", "date", "shape"]
 
 
-@pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_files_split_between_tasks_keep_their_bytes_and_line_numbers(spark, configure, tmp_path, newline):
-    configure("spark.sql.files.maxPartitionBytes", 2000)
+@pytest.mark.parametrize("newline, block_bytes", [("\n", 2000), ("\r\n", 2000), ("\n", 1_000_000)])
+def test_files_split_between_tasks_keep_their_bytes_and_line_numbers(spark, configure, tmp_path, newline, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    configure("spark.sql.files.openCostInBytes", 1)
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = [line(number, city=f"Crème {number} ½") for number in range(100)]
     texts = [csv_text(row) for row in rows]
-    texts.insert(40, "")
+    # Corrupted on purpose.
+    faults = {2: "Åsby, cut off", 42: "", 43: "½", 77: STANDARD_HEADER, 106: "the end"}
+    for line_no, text in faults.items():
+        texts.insert(line_no - 2, text)
     for name in ("a.csv", "b b.csv"):
         write_export(tmp_path / "in" / name, texts, newline=newline)
 
-    records = read_records(spark, tmp_path / "in", tmp_path / "scratch")
-    one_file = records.where("file_name LIKE '%/a.csv'")
-    expected = [(number, text.encode("latin-1")) for number, text in enumerate([STANDARD_HEADER, *texts], 1)]
-    assert values(one_file.select("line_no", "content")) == expected
-    assert records.select("record_id").distinct().count() == 2 * len(expected)
-    readable = parse_records(one_file).where("reason IS NULL").select(*LINE_COLUMNS)
-    assert values(readable) == [tuple(row.values()) for row in rows]
+    records = read_records(spark, tmp_path / "in")
+    contents = [text.encode("latin-1") for text in [STANDARD_HEADER, *texts]] * 2
+    assert sorted(values(records, "content")) == sorted(contents)
+    assert records.select("record_id").distinct().count() == len(contents)
+    ingested = ingest(records, tmp_path / "out", tmp_path / "scratch")
+    assert values(ingested.lines) == [tuple(row.values()) for row in rows for _ in range(2)]
+    quarantined = values(ingested.quarantined.drop("record_id"), "line_no", "content")
+    assert quarantined == [(line_no, text.encode("latin-1")) for line_no, text in faults.items()] * 2
+
+
+def test_every_line_of_a_split_file_can_be_numbered(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 150)
+    export = write_export(tmp_path / "a.csv", [f"line {number}" for number in range(2, 200)])
+    quarantined = ingest(read_records(spark, export), tmp_path / "out", tmp_path / "scratch").quarantined
+    assert values(quarantined.select("line_no", "content")) == [(n, b"line %d" % n) for n in range(2, 200)]
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)

@@ -56,8 +56,7 @@ def run_etl(
     lines are flagged and kept.
     """
     with temporary_folder(spark, "etl") as scratch:
-        records = read_records(spark, input_location, scratch)
-        ingested = ingest(records, output_folder, scratch, dialect=dialect, strict=strict)
+        ingested = ingest(read_records(spark, input_location), output_folder, scratch, dialect=dialect, strict=strict)
         enriched = with_derived_columns(ingested.lines)
         results = run_together(
             spark,

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.partitions import across_all_cores
-from tillworks.schema import CSV_RECORD, LINE_COLUMNS
+from tillworks.schema import LINE_COLUMNS
 from tillworks.sources import storage
-from tillworks.sources.order_csv import CLEANING, Dialect, parse_records
+from tillworks.sources.order_csv import CLEANING, Dialect, faulty_records, parse_records
 from tillworks.sources.published import publish
 from tillworks.sources.workspace import stage
 
@@ -64,5 +64,4 @@ def without_readable_bytes(parsed: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame, output_folder: str) -> DataFrame:
     """Replace the quarantine of ``output_folder`` by the faulty records, bytes unchanged, and return it."""
-    faulty = parsed.dropna(subset="reason").select(*CSV_RECORD.names, "reason")
-    return publish(faulty, output_folder, QUARANTINE, "parquet")
+    return publish(faulty_records(parsed), output_folder, QUARANTINE, "parquet")

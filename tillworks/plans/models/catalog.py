@@ -69,8 +69,7 @@ def load_raw_table(spark: SparkSession, input_location: str, folder: str, table:
     Nothing is cleaned. Records that do not fit the column types go to the folder's quarantine.
     """
     with temporary_folder(spark, "raw-load") as scratch:
-        records = read_records(spark, input_location, scratch)
-        lines = ingest(records, folder, scratch, dialect=VERBATIM).lines
+        lines = ingest(read_records(spark, input_location), folder, scratch, dialect=VERBATIM).lines
         lines.write.saveAsTable(table, format="parquet", mode="overwrite", path=storage.child(folder, table))
     # A view of a DataFrame keeps the list of files that it was defined on.
     if spark.conf.get(_VIEWS_FOLLOW_TABLE, None) == table:

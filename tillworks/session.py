@@ -11,6 +11,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# On one machine a query's fixed costs outweigh its rows. These settings drop the per-expression call-site capture
+# and the per-session class loader, keep generated code for reuse, and favour throughput in garbage collection.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 5_000,
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=512m",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions: int = 8) -> SparkSession:
     """Start a session on this machine. On a cluster, pass the cluster's own session to the jobs."""
@@ -19,8 +33,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
         .appName("tillworks")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", shuffle_partitions)
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
+        .config(map=LOCAL_SETTINGS)
         .getOrCreate()
     )
 

@@ -4,16 +4,16 @@ Exports come either as files or as an archive table that holds their records byt
 as (record_id, file_name, line_no, content), so that a faulty record can be traced and kept unchanged.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
 from tillworks.functions.text import stripped
-from tillworks.schema import CSV_RECORD, LINE_COLUMNS, ORDER_LINE
-from tillworks.sources import storage
-from tillworks.sources.workspace import stage
+from tillworks.schema import CSV_RECORD, FAULTY_RECORD, LINE_COLUMNS, ORDER_LINE
 
 ENCODING = "ISO-8859-1"
 
@@ -43,11 +43,11 @@ CLEANING = Dialect()
 VERBATIM = Dialect(strips_fields=False, null_markers=(), reads_iso_dates=False)
 
 
-def read_records(spark: SparkSession, location: str, scratch: str) -> DataFrame:
+def read_records(spark: SparkSession, location: str) -> DataFrame:
     """The records at ``location``: an archive table if it ends in ``.parquet``, else CSV files."""
     if str(location).rstrip("/").endswith(".parquet"):
         return spark.read.schema(CSV_RECORD).parquet(str(location))
-    return number_records(file_lines(spark.read.text(str(location))), scratch)
+    return number_records(file_lines(spark.read.text(str(location))))
 
 
 def file_lines(text: DataFrame) -> DataFrame:
@@ -59,19 +59,37 @@ def file_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_records(lines: DataFrame, scratch: str) -> DataFrame:
-    """Turn :func:`file_lines` into numbered records without bringing any file into one task.
+def number_records(lines: DataFrame) -> DataFrame:
+    """Turn :func:`file_lines` into records as they are scanned, without bringing any file into one task.
 
-    Lines get consecutive ids within each block as they are scanned. They are staged at once, since a second
-    scan might split the files differently. The sizes of a file's blocks then turn the ids into line numbers.
+    A task cannot know how many lines precede its block, so it numbers them as if they came straight after the
+    header. That is enough to tell the header; :func:`faulty_records` corrects the few numbers that are kept.
     """
-    landed = stage(lines.withColumn("record_id", F.monotonically_increasing_id()), storage.child(scratch, "landed"))
-    blocks = landed.groupBy("file_name", "block").agg(F.count("*").alias("size"), F.max("record_id").alias("last_id"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    # A stored table has a known size, so Spark broadcasts it when that is safe.
-    numbered = landed.join(stage(shifts, storage.child(scratch, "blocks")), ["file_name", "block"])
-    return numbered.withColumn("line_no", F.col("record_id") + F.col("shift")).select(*CSV_RECORD.names)
+
+    @F.pandas_udf("bigint")
+    def lines_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = pd.Series(dtype="int64", index=pd.Index([], dtype="int64"))
+        for blocks in batches:
+            yield blocks.groupby(blocks).cumcount() + seen.reindex(blocks, fill_value=0).to_numpy()
+            seen = seen.add(blocks.value_counts(), fill_value=0).astype("int64")
+
+    first_line_no = F.when(F.col("block") == 0, 1).otherwise(2)
+    line_no = first_line_no + lines_before.asNondeterministic()(F.xxhash64("file_name", "block"))
+    return lines.withColumn("line_no", line_no).withColumn("record_id", F.monotonically_increasing_id())
+
+
+def faulty_records(parsed: DataFrame) -> DataFrame:
+    """The parsed records that have a ``reason``, each with its line number in its file.
+
+    Records from files must have been stored since they were scanned: a second scan might find other blocks.
+    """
+    faulty = parsed.where(F.isnotnull("reason"))
+    if "block" in parsed.columns:
+        blocks = parsed.groupBy("file_name", "block").agg((F.max("line_no") - 1).alias("size"))
+        before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
+        faulty = faulty.join(blocks.withColumn("before", before), ["file_name", "block"])
+        faulty = faulty.withColumn("line_no", F.col("line_no") + F.col("before"))
+    return faulty.select(*FAULTY_RECORD.names)
 
 
 def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:

@@ -9,17 +9,17 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tillworks.functions.measures import money_total
 from tillworks.functions.rules import is_anomaly
+from tillworks.operators.partitions import across_all_cores
 from tillworks.plans.batch.ingest import QUARANTINE, without_readable_bytes
-from tillworks.schema import CSV_RECORD, ORDER_LINE, record
+from tillworks.schema import FAULTY_RECORD, ORDER_LINE, record
 from tillworks.sources import storage
-from tillworks.sources.order_csv import file_lines, number_records, parse_records
+from tillworks.sources.order_csv import faulty_records, file_lines, number_records, parse_records
 from tillworks.sources.tables import MICRO_BATCH_BYTES
-from tillworks.sources.workspace import temporary_folder
+from tillworks.sources.workspace import stage, temporary_folder
 from tillworks.streaming.job import StreamJob
 
 LINES = "lines"
 INGESTED_LINE = record(ORDER_LINE, file_name=StringType(), is_anomaly=BooleanType())
-FAULTY_RECORD = record(CSV_RECORD, reason=StringType())
 
 
 def stream_export_files(spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
@@ -38,7 +38,8 @@ class ExportIngest(StreamJob):
     def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
         for table in (LINES, QUARANTINE):
             storage.make_folder(self.spark, self._path(table))
-        yield stream.writeStream.foreachBatch(self._append if "line_no" in stream.columns else self._append_files)
+        append = self._append_files if "block" in stream.columns else self._append_records
+        yield stream.writeStream.foreachBatch(append)
 
     def lines(self) -> DataFrame:
         """The lines ingested so far."""
@@ -59,17 +60,22 @@ class ExportIngest(StreamJob):
             money_total("sales").alias("revenue"),
         )
 
-    def _append(self, records: DataFrame, batch_id: int) -> None:
+    def _append_records(self, records: DataFrame, batch_id: int) -> None:
+        self._write(without_readable_bytes(parse_records(across_all_cores(records))), batch_id)
+
+    def _append_files(self, lines: DataFrame, batch_id: int) -> None:
+        parsed = without_readable_bytes(parse_records(number_records(lines)))
+        with temporary_folder(self.spark, "ingest") as scratch:
+            stored = stage(parsed, storage.child(scratch, "parsed"))
+            readable = stored.where(F.isnull("reason"))
+            self._write(readable.unionByName(faulty_records(stored), allowMissingColumns=True), batch_id)
+
+    def _write(self, parsed: DataFrame, batch_id: int) -> None:
         table = F.when(F.isnull("reason"), LINES).otherwise(QUARANTINE)
-        parsed = without_readable_bytes(parse_records(records))
         routed = parsed.withColumns({"is_anomaly": is_anomaly(), "table": table, "batch": F.lit(batch_id)})
         writer = routed.write.partitionBy("table", "batch").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(storage.child(self.folder, "records"))
 
-    def _append_files(self, lines: DataFrame, batch_id: int) -> None:
-        with temporary_folder(self.spark, "ingest") as scratch:
-            self._append(number_records(lines, scratch), batch_id)
-
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table)).select(*schema.names)
 
