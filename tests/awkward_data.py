@@ -28,6 +28,16 @@ CHOICES = {
     "discount": ["0", "0", "0.1", "0.2", "0.8", "0.8001", "-0.1", "15"],
     "profit": ["0", "-0.004", "0.005", "9.996", "9.995", "10", "20", "20.005", "40", "-10", "-60", "0.201", "250"],
 }
+LARGEST_AMOUNT = "99999999999999.9999"
+EXTREMES = {
+    "order_date": ["0001-01-01", "1582-10-10", "1969-12-31", "9999-12-31"],
+    "ship_date": ["0001-01-01", "9999-12-31"],
+    "sales": [LARGEST_AMOUNT, f"-{LARGEST_AMOUNT}", "0.0001"],
+    "quantity": [2**31 - 1, -(2**31)],
+    "discount": ["999999.9999", "-999999.9999"],
+    # Of many sizes, since huge margins that cancel exactly would leave only rounding noise to compare.
+    "profit": [LARGEST_AMOUNT, *(str((-1) ** n * (10**14 - 3**n)) for n in range(24, 30))],
+}
 PADDING = [" ", "\t", "\xa0", " \xa0\t"]
 BEYOND_LATIN_1 = ["two\nlines", "dos\r\nline", "old\rmac", "　ideographic ", "\U0001f600 smile", "～ wave"]
 BAD_FIELDS = {
@@ -104,3 +114,27 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "state_codes": STATE_CODES,
         "filter_selections": SELECTIONS,
     }
+
+
+def extreme_tables(seed: int = 8) -> dict[str, list[dict]]:
+    """Tables in which ids, dates and amounts lie at the limits of their types."""
+    rng = random.Random(seed)
+    row_ids = [-(2**63), 2**63 - 1, 2**63 - 2, *range(120)]
+
+    def values() -> dict:
+        extreme = {name: rng.choice(options) for name, options in EXTREMES.items() if rng.random() < 0.2}
+        return {**{name: rng.choice(options) for name, options in CHOICES.items()}, **extreme}
+
+    times = ["1969-12-31T23:59:59.5", "2025-01-31T23:59:59.999999", "2999-01-01T00:00"]
+    feed = [
+        change(change_id, rng.choice(row_ids[:9]), "insert", rng.choice(times), rng.choice(times), **values())
+        for change_id in row_ids[:40]
+    ]
+    records = [csv_text(line(row_id, **values())) for row_id in row_ids]
+    return {
+        "order_lines": [line(row_id, **values()) for row_id in row_ids],
+        "order_csv_records": archive({"limits.csv": [STANDARD_HEADER, *records, "," * 30_000, "\x00" + "," * 20]}),
+        "order_line_feed": feed,
+        "state_codes": STATE_CODES,
+        "filter_selections": [*SELECTIONS, {"selection_id": -(2**63), "years": [-(2**31), 1, 9999, 2**31 - 1]}],
+    }

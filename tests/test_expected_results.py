@@ -1,13 +1,14 @@
-"""Every query that SQL can state gives the same rows as DuckDB: on sample data, on edge cases and on no data."""
+"""Every query runs on sample, awkward, extreme and empty tables, and gives DuckDB's rows if SQL can state them."""
 
 import re
 
 import pytest
 
-from tests.awkward_data import awkward_tables
+from tests.awkward_data import awkward_tables, extreme_tables
 from tests.support import (
     EXPECTED_SQL,
     FORBIDDEN_OPERATORS,
+    QUERIES,
     add_rows,
     assert_same_rows,
     run_queries,
@@ -16,11 +17,11 @@ from tests.support import (
 )
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "extreme", "empty"])
 def data_dir(request, data_root, tmp_path_factory):
     if request.param == "sample":
         return str(data_root / "sf0.01")
-    tables = awkward_tables()
+    tables = extreme_tables() if request.param == "extreme" else awkward_tables()
     if request.param == "empty":
         tables.update(order_lines=[], order_csv_records=[], order_line_feed=[])
     return add_rows(tmp_path_factory.mktemp(request.param), **tables)
@@ -32,8 +33,11 @@ def runs(request, spark, data_dir):
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_query_matches_its_sql(runs, data_dir, capsys, name):
-    rows, table = runs[name].result()
-    assert_same_rows(table, run_sql(EXPECTED_SQL[name], data_dir))
-    rows.explain()
+def test_query_matches_its_sql(runs, data_dir, name):
+    assert_same_rows(runs[name].result().table, run_sql(EXPECTED_SQL[name], data_dir))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_without_a_cross_join_or_python_udf(runs, capsys, name):
+    runs[name].result().rows.explain()
     assert not re.search(FORBIDDEN_OPERATORS, capsys.readouterr().out)

@@ -14,6 +14,7 @@ LEADERBOARD_SIZE = 10
 # A mean this close to a tier bound counts as on it; the order of summation could put it on either side.
 TIER_TOLERANCE = 1e-9
 PRODUCT_RANGE = ("category", "sub_category")
+CUSTOMER = ("customer_name", "segment")
 
 
 def monthly_trend(slices: Slices) -> DataFrame:
@@ -91,7 +92,7 @@ def category_hierarchy(slices: Slices) -> DataFrame:
 
 def top_subcategories(slices: Slices, count: int = LEADERBOARD_SIZE) -> DataFrame:
     """The sub-categories with most revenue."""
-    return _revenue_leaders(slices, PRODUCT_RANGE, count)
+    return _revenue_leaders(slices.breakdown(*PRODUCT_RANGE), PRODUCT_RANGE, count)
 
 
 def bottom_subcategories(slices: Slices, count: int = LEADERBOARD_SIZE) -> DataFrame:
@@ -105,7 +106,7 @@ def bottom_subcategories(slices: Slices, count: int = LEADERBOARD_SIZE) -> DataF
 
 def top_customers(slices: Slices, count: int = LEADERBOARD_SIZE) -> DataFrame:
     """The customers with most revenue. They are told apart by name and segment, so namesakes merge."""
-    return _revenue_leaders(slices, ("customer_name", "segment"), count)
+    return _revenue_leaders(slices.breakdown(*CUSTOMER, numerous=True), CUSTOMER, count)
 
 
 def ship_mode_summary(slices: Slices) -> DataFrame:
@@ -163,8 +164,8 @@ def growth_matrix(growth: DataFrame, selection_id: int) -> DataFrame:
     return regions.pivot("year_pair").max("growth_pct").orderBy("region")
 
 
-def _revenue_leaders(slices: Slices, keys: Sequence[str], count: int) -> DataFrame:
-    top = leaders(slices.breakdown(*keys), count, [F.desc("revenue"), *keys], ["selection_id"])
+def _revenue_leaders(totals: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    top = leaders(totals, count, [F.desc("revenue"), *keys], ["selection_id"])
     return _panel(top, "position", *keys, total_revenue="revenue")
 
 

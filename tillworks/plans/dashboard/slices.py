@@ -53,16 +53,19 @@ class Slices:
         priors = [selection.prior_year() for selection in self.selections]
         return Slices(self.fact, self.selections + priors, self.rollups)
 
-    def totals(self, *keys: str, orders: bool = False) -> DataFrame:
+    def totals(self, *keys: str, orders: bool = False, numerous: bool = False) -> DataFrame:
         """One row per slice and combination of ``keys`` that has lines; null keys form groups.
 
         Gives ``lines``, ``revenue``, ``profit``, ``units``, ``mean_margin``, ``mean_ship_days`` and, on request,
-        the distinct count ``orders``.
+        the distinct count ``orders``. Keys that are ``numerous``, like customers, are brought together before their
+        rows are copied to the slices, so that the copies need no shuffle.
         """
         partial, measures = self._partial_sums(keys), list(_ADDITIVE)
         if orders:
             partial = partial.unionByName(self._partial_orders(keys), allowMissingColumns=True)
             measures.append("orders")
+        if numerous:
+            partial = partial.repartition(*keys)
         sums = self.spread(partial).groupBy(*SLICE, *keys).agg(*(total(name).alias(name) for name in measures))
         return sums.withColumns(
             {
@@ -71,9 +74,9 @@ class Slices:
             }
         )
 
-    def breakdown(self, *keys: str, orders: bool = False) -> DataFrame:
+    def breakdown(self, *keys: str, orders: bool = False, numerous: bool = False) -> DataFrame:
         """:meth:`totals` without the lines that lack a key."""
-        return self.totals(*keys, orders=orders).dropna(subset=keys)
+        return self.totals(*keys, orders=orders, numerous=numerous).dropna(subset=keys)
 
     @cached_property
     def lines(self) -> DataFrame:

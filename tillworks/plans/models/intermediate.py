@@ -39,7 +39,7 @@ def int_sales_enriched(staged: DataFrame) -> DataFrame:
             "revenue": sales,
             "cost": sales - profit,
             "margin_pct": rounded_percent(profit, sales),
-            "unit_price": rounded_ratio(sales, F.col("quantity"), 2),
+            "unit_price": rounded_ratio(sales, F.col("quantity").cast("bigint"), 2),
             "order_month": F.trunc("order_date", "month"),
             "order_quarter": quarter_label("order_date"),
             "order_year": F.year("order_date"),

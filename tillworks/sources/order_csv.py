@@ -26,6 +26,7 @@ STANDARD_HEADER = (
 # What the shops' tools write for a missing value.
 NULL_MARKERS = ("NA", "N/A", "NULL", "NaN")
 
+_MAX_PARSED_FIELDS = 4_096
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}\z"
 
@@ -124,14 +125,16 @@ def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
 def _split_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
     """Add ``_well_formed`` and one text column per field, null where the dialect sees no value."""
     text = F.col("_text")
+    # The CSV parser counts the fields, but it passes empty records, makes the best of misplaced quotes, and
+    # fails the job on a record of too many fields. Records that may be like that must match a pattern first.
+    needs_pattern = text.contains('"') | ~text.contains(",") | (F.octet_length(text) >= _MAX_PARSED_FIELDS)
+    parseable = F.when(~needs_pattern | text.rlike(_WELL_FORMED), text)
     layout = ", ".join(f"{name} STRING" for name in [*LINE_COLUMNS, "_miscounted"])
-    split = F.from_csv(text, layout, {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"})
-    # The CSV parser counts the fields, but it passes empty records and makes the best of misplaced quotes.
-    needs_pattern = text.contains('"') | ~text.contains(",")
-    well_formed = F.isnull("_fields._miscounted") & (~needs_pattern | text.rlike(_WELL_FORMED))
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted", "maxColumns": _MAX_PARSED_FIELDS}
+    well_formed = F.isnotnull("_fields") & F.isnull("_fields._miscounted")
     fields = (
         records.withColumn("_text", F.decode("content", ENCODING))
-        .withColumn("_fields", split)
+        .withColumn("_fields", F.from_csv(parseable, layout, options))
         .select(*records.columns, well_formed.alias("_well_formed"), "_fields.*")
     )
     if dialect.strips_fields:
