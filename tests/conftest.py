@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import awkward_tables, extreme_tables
+from tests.support import add_rows
+
 # The tests run thousands of tiny stages, on which the JVM's optimising compiler costs more than it saves.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn600m"
 
@@ -39,6 +42,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def tables(data_root, tmp_path_factory) -> dict[str, Path]:
+    """Data folders by name: the three samples, and made-up tables that are awkward, extreme or empty."""
+    made_up = {
+        "awkward": awkward_tables(),
+        "extreme": extreme_tables(),
+        "empty": {**awkward_tables(), "order_lines": [], "order_csv_records": [], "order_line_feed": []},
+    }
+    folders = {name: Path(add_rows(tmp_path_factory.mktemp(name), **rows)) for name, rows in made_up.items()}
+    return {**folders, **{size: data_root / size for size in ("sf0.001", "sf0.01", "sf0.1")}}
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_data import STATE_CODES, awkward_tables
-from tests.support import EXPECTED_SQL, QUERIES, add_rows, assert_same_rows, fact_frame, frame, line, run_sql, values
+from tests.awkward_data import STATE_CODES
+from tests.support import EXPECTED_SQL, QUERIES, assert_same_rows, fact_frame, frame, line, run_sql, values
 from tillworks.plans.batch.fact import build_fact, write_fact
 from tillworks.plans.batch.summary import write_summary
 from tillworks.plans.dashboard import discounts, kpis, panels, selections
@@ -41,9 +41,9 @@ def test_no_selections_give_no_rows(fact):
 
 
 @pytest.mark.parametrize("name, per_scan", [("kpi_deltas", 3), ("slice_overview", 4), ("dashboard_refresh", 8)])
-def test_more_saved_selections_than_one_scan_takes(spark, tmp_path, monkeypatch, name, per_scan):
+def test_more_saved_selections_than_one_scan_takes(spark, tables, monkeypatch, name, per_scan):
     monkeypatch.setattr(selections, "SELECTIONS_PER_SCAN", per_scan)
-    folder = add_rows(tmp_path, **awkward_tables())
+    folder = tables["awkward"]
     assert_same_rows(QUERIES[name](spark, folder), run_sql(EXPECTED_SQL[name], folder))
 
 
@@ -111,8 +111,9 @@ def test_panels_are_ordered_within_each_selection(spark, data_root, name, key):
     assert len(keys) > 1 and keys == sorted(keys)
 
 
-def test_the_scatter_is_a_fair_sample_with_its_own_fit(spark, data_root):
-    folder = data_root / "sf0.01"
+@pytest.mark.parametrize("data", ["sf0.01", "awkward"])
+def test_the_scatter_is_a_fair_sample_with_its_own_fit(spark, tables, data):
+    folder = tables[data]
     population = run_sql(SLICE_LINES, folder).to_pandas()
     drawn = QUERIES["scatter_sample"](spark, folder).toArrow().to_pandas()
     for selection_id, lines in population.groupby("selection_id"):
@@ -128,8 +129,8 @@ def test_the_scatter_is_a_fair_sample_with_its_own_fit(spark, data_root):
         np.testing.assert_allclose(sample.fitted_margin_pct, np.polyval(fit, sample.discount_pct), atol=1e-6)
 
 
-def test_the_scatters_trend_line_runs_through_its_own_points(spark, tmp_path):
-    folder = add_rows(tmp_path, **awkward_tables())
+def test_the_scatters_trend_line_runs_through_its_own_points(spark, tables):
+    folder = tables["awkward"]
     drawn, trend = (QUERIES[name](spark, folder).toPandas() for name in ("scatter_sample", "scatter_trend_line"))
     fitted = 0
     for selection_id, points in drawn.dropna(subset=["discount_pct", "margin_pct"]).groupby("selection_id"):

@@ -2,18 +2,14 @@
 
 import pytest
 
-from tests.awkward_data import awkward_tables
-from tests.support import QUERIES, add_rows, run_sql
+from tests.support import QUERIES, run_sql
 from tillworks.plans.estimates.sketches import MARGIN_QUANTILES
 from tillworks.plans.expected_sql import FACT
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "sample":
-        return data_root / "sf0.1"
-    lines = awkward_tables()["order_lines"] if request.param == "awkward" else []
-    return add_rows(tmp_path_factory.mktemp(request.param), order_lines=lines)
+@pytest.fixture(scope="module", params=["sf0.1", "awkward", "empty"])
+def data_dir(request, tables):
+    return tables[request.param]
 
 
 def exact(sql, data_dir):

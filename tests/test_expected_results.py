@@ -4,12 +4,10 @@ import re
 
 import pytest
 
-from tests.awkward_data import awkward_tables, extreme_tables
 from tests.support import (
     EXPECTED_SQL,
     FORBIDDEN_OPERATORS,
     QUERIES,
-    add_rows,
     assert_same_rows,
     run_queries,
     run_sql,
@@ -17,14 +15,9 @@ from tests.support import (
 )
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "extreme", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    tables = extreme_tables() if request.param == "extreme" else awkward_tables()
-    if request.param == "empty":
-        tables.update(order_lines=[], order_csv_records=[], order_line_feed=[])
-    return add_rows(tmp_path_factory.mktemp(request.param), **tables)
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "extreme", "empty"])
+def data_dir(request, tables):
+    return tables[request.param]
 
 
 @pytest.fixture(scope="module")

@@ -82,10 +82,11 @@ def test_models_cope_with_hardly_any_training_lines(spark, training, margin, ris
     assert loss_risks(fact, NEW_YEAR).first().loss_probability == pytest.approx(risk, abs=0.01)
 
 
-def test_the_robust_fit_reports_its_own_loss_at_a_stationary_point(spark, data_root):
+@pytest.mark.parametrize("data", ["sf0.1", "awkward"])
+def test_the_robust_fit_reports_its_own_loss_at_a_stationary_point(spark, tables, data):
     sql = "SELECT discount_pct, margin_pct FROM fact WHERE discount_pct IS NOT NULL AND margin_pct IS NOT NULL"
-    x, y = (column.to_numpy() for column in exact(sql, data_root / "sf0.1").columns)
-    fit = QUERIES["robust_discount_fit"](spark, data_root / "sf0.1").first()
+    x, y = (column.to_numpy() for column in exact(sql, tables[data]).columns)
+    fit = QUERIES["robust_discount_fit"](spark, tables[data]).first()
     residual = y - fit.slope * x - fit.intercept
     pull = residual.clip(-10, 10)
     assert (fit.points, fit.mean_loss) == (len(x), pytest.approx((pull * (residual - pull / 2)).mean()))
@@ -109,6 +110,14 @@ def test_the_forecast_beats_repeating_last_year(spark, data_root):
     assert abs(actual - [row.predicted_revenue for row in backtest]).sum() < 0.8 * abs(actual - last_year).sum()
 
 
+def test_the_forecast_covers_every_region_of_awkward_lines(spark, tables):
+    sql = """SELECT region, coalesce(sum(sales) FILTER (order_month = '2024-12'), 0)::DOUBLE AS actual_revenue
+             FROM fact WHERE region IS NOT NULL AND order_year BETWEEN 2021 AND 2024 GROUP BY 1"""
+    rows, regions = QUERIES["revenue_forecast"](spark, tables["awkward"]), exact(sql, tables["awkward"])
+    assert_same_rows(rows.where("order_month = '2024-12'").select("region", "actual_revenue"), regions)
+    assert np.isfinite(values(rows, "predicted_revenue")).sum() == 6 * regions.num_rows
+
+
 def test_the_forecast_continues_a_clean_series_and_the_backtest_cannot_see_its_months(spark):
     truth = [round(1000 * 1.2 ** (month / 12) * (1 + month % 12 / 4), 4) for month in range(39)]
 
@@ -124,14 +133,14 @@ def test_the_forecast_continues_a_clean_series_and_the_backtest_cannot_see_its_m
     assert np.isfinite(predicted([-3, 0, 3] * 11)).all()
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
-def test_clusters_are_tight_stable_and_repeatable(spark, data_root, size):
-    clustered = QUERIES["customer_clusters"](spark, data_root / size)
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "sf0.1", "awkward"])
+def test_clusters_are_tight_stable_and_repeatable(spark, tables, data):
+    clustered = QUERIES["customer_clusters"](spark, tables[data])
     sql = """SELECT customer_id, max(max(order_date)) OVER () - max(order_date) AS recency_days,
                     count(DISTINCT order_id) AS orders, sum(sales)::DOUBLE AS revenue
              FROM fact WHERE sales > 0 AND COLUMNS(['customer_id', 'order_id', 'order_date']) IS NOT NULL GROUP BY 1"""
-    assert_same_rows(clustered.drop("cluster"), exact(sql, data_root / size))
-    assert_same_rows(clustered, customer_clusters(enrich(order_lines(spark, data_root / size).repartition(5))))
+    assert_same_rows(clustered.drop("cluster"), exact(sql, tables[data]))
+    assert_same_rows(clustered, customer_clusters(enrich(order_lines(spark, tables[data]).repartition(5))))
 
     customers = clustered.toArrow().to_pandas()
     logs = np.log1p(customers[list(BEHAVIOUR)])

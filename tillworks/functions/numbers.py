@@ -6,6 +6,8 @@ from pyspark.sql.types import DecimalType
 
 # From about here on, a double has no digits left to round.
 _WHOLE_DOUBLES = 1e15
+# Twenty times the relative error that a quotient of doubles can have.
+_DIVISION_ERROR = 1e-14
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -26,20 +28,24 @@ def percent_change(current: Column, previous: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int, *, half_even: bool = False) -> Column:
     """The exact quotient of two decimals or integers, rounded to ``places``, as a double.
 
-    Halves go away from zero, or to the even digit with ``half_even``. Rounding the result of a division
-    would misplace values next to a half. So a fast floating-point division only finds the two candidates, and
-    an exact multiplication tells on which side of their midpoint the quotient lies.
+    Halves go away from zero, or to the even digit with ``half_even``. A floating-point division decides nearly
+    every case. Where it lands too close to a half to be trusted, an exact multiplication tells on which side
+    the quotient lies.
     """
     unit = 10**places
     quotient = ratio(numerator, denominator)
     size = F.abs(quotient) * unit
-    steps = F.floor(F.least(size, F.lit(_WHOLE_DOUBLES)))
-    doubled, midpoint = F.abs(numerator) * (2 * unit), (steps * 2 + 1) * F.abs(denominator)
+    is_clear = F.abs(size - F.rint(size)) + size * _DIVISION_ERROR < 0.5
+
+    below = F.floor(size)
+    doubled, midpoint = F.abs(numerator) * (2 * unit), (below * 2 + 1) * F.abs(denominator)
     goes_up = doubled >= midpoint
     if half_even:
-        goes_up = F.when(steps % 2 == 0, doubled > midpoint).otherwise(goes_up)
-    rounded = ((steps + goes_up.cast("int")) * F.signum(quotient).cast("int")).cast("double") / unit
-    return F.when(size < _WHOLE_DOUBLES, rounded).otherwise(quotient)
+        goes_up = F.when(below % 2 == 0, doubled > midpoint).otherwise(goes_up)
+
+    steps = F.when(is_clear | (size >= _WHOLE_DOUBLES), F.rint(size)).otherwise(below + goes_up.cast("int"))
+    # Adding zero turns a negative zero into a plain one.
+    return steps * F.signum(quotient) / unit + 0.0
 
 
 def rounded_percent(part: Column, whole: Column, places: int = 2, *, half_even: bool = False) -> Column:

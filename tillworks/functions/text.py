@@ -37,7 +37,7 @@ def stripped(name: str, null_markers: Sequence[str] = ()) -> Column:
     value = f"CASE WHEN {is_bare} THEN {text} WHEN {trimmed} NOT IN ({missing}) THEN {trimmed} END"
     # Spark computes a repeated expression once, in a method of its own. Inlined for a dozen columns, it makes
     # a method too long for the JVM to compile, and the stage runs seven times slower.
-    return F.expr(f"greatest({value}, {value})")
+    return F.expr(f"coalesce({value}, {value})")
 
 
 def strip_text(rows: DataFrame) -> DataFrame:

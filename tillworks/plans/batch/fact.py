@@ -55,10 +55,11 @@ def profit_tier() -> Column:
 
     The bounds are compared by multiplying decimals, as a margin of exactly 20% can divide to just under 20.
     """
+    medium, high = (Decimal(bound) / 100 for bound in (MEDIUM_MARGIN, HIGH_MARGIN))
     return F.expr(
         f"""CASE WHEN profit < 0 OR profit > 0 AND sales < 0 THEN 'Loss'
-                 WHEN sales = 0 OR profit * 100 < abs(sales) * {MEDIUM_MARGIN} THEN 'Low'
-                 WHEN profit * 100 < sales * {HIGH_MARGIN} THEN 'Medium'
+                 WHEN sales = 0 OR profit < abs(sales) * {medium} THEN 'Low'
+                 WHEN profit < sales * {high} THEN 'Medium'
                  WHEN profit IS NOT NULL AND sales IS NOT NULL THEN 'High' END"""
     )
 

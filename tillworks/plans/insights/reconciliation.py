@@ -37,8 +37,9 @@ def monthly_reconciliation(lines: DataFrame) -> DataFrame:
 def tier_comparison(lines: DataFrame) -> DataFrame:
     """Lines and revenue for each pair of the fact's profit tier and the models'."""
     profit = in_cents("profit")
-    tier = model_tier(profit, rounded_percent(profit, in_cents("sales")))
-    return lines.groupBy(
+    with_margin = lines.withColumn("model_margin", rounded_percent(profit, in_cents("sales")))
+    tier = model_tier(profit, F.col("model_margin"))
+    return with_margin.groupBy(
         F.coalesce(profit_tier(), F.lit("Unknown")).alias("fact_tier"),
         F.when(is_complete(), tier).otherwise("Dropped").alias("model_tier"),
     ).agg(F.count("*").alias("line_count"), money_total("sales").alias("revenue"))
