@@ -14,6 +14,7 @@ from tillworks.plans.dashboard.selections import FILTERS, Selection
 from tillworks.plans.incremental.nightly import NightlyRefresh
 from tillworks.plans.models.catalog import build_models, model_totals
 from tillworks.registry import all_queries
+from tillworks.session import command_line_session
 from tillworks.sources.published import publish
 from tillworks.sources.tables import order_lines, read_table
 from tillworks.streaming.ingest import ExportIngest, stream_export_files
@@ -106,9 +107,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the chosen job in the session that Spark's own configuration describes, and print its outcome."""
+    """Run the chosen job and print its outcome."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("tillworks").getOrCreate()
-    options.job(spark, options).show(options.show, truncate=40)
+    options.job(command_line_session(), options).show(options.show, truncate=40)

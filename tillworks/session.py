@@ -1,5 +1,6 @@
-"""Sessions for one machine, and a way to run independent Spark actions side by side."""
+"""Ways to get a session, and a way to run independent Spark actions side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -22,7 +23,7 @@ LOCAL_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": 5_000,
     "spark.sql.codegen.useIdInClassName": False,
     "spark.buffer.pageSize": "4m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=8 -Xmn600m -XX:MetaspaceSize=512m",
 }
 
 
@@ -38,6 +39,13 @@ def local_session(cores: int | str = "*", memory: str = "8g", shuffle_partitions
     )
 
 
+def command_line_session() -> SparkSession:
+    """The session that is running or that ``spark-submit`` describes; failing both, a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent actions at once, so that the small last stages of one do not idle the cluster.
 

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: a folder to resume from, exactly-once commits, and dropping repeats."""
+"""What the streaming jobs share: a folder to resume from, atomic commits, and dropping repeats."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -53,28 +53,27 @@ class StreamJob(ABC):
 
 
 class SnapshotJob(StreamJob):
-    """A job whose output is the snapshot tables ``schemas``, changed exactly once by each micro-batch."""
+    """A job whose output is the snapshot tables ``schemas``, which each micro-batch changes wholly or not at all."""
 
     schemas: Mapping[str, StructType]
 
     @abstractmethod
     def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
-        """Write what a micro-batch changes and return the new files of each table that it changes."""
+        """Write what a micro-batch changes and return the new files of each table that it changes.
+
+        After a stop Spark may run the last batch again, so applying it twice must give the same tables.
+        """
 
     def open_store(self) -> SnapshotStore:
         """The tables as of their newest commit."""
         return SnapshotStore(self.spark, self.folder, self.schemas)
 
     def committing(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that applies each micro-batch. Its id is committed with its output, so a replay is skipped."""
+        """A writer that applies each micro-batch and commits all that it changes in one step."""
         store = self.open_store()
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > store.progress.get("batch_id", -1):
-                store.commit(self.apply(store, batch), batch_id=batch_id)
-            else:
-                # Stateful operators save their state only when the batch is computed.
-                batch.write.format("noop").mode("append").save()
+            store.commit(self.apply(store, batch), batch_id=batch_id)
 
         return stream.writeStream.foreachBatch(commit)
 

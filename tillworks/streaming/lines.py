@@ -38,6 +38,7 @@ class LiveMonthlyTrend(SnapshotJob):
 
     What each line contributes is stored beside the totals. A newer version adds its own contribution and
     withdraws the stored one, in exact decimals, so the totals never need to be recounted and never drift.
+    A version that is replayed is no newer than the stored one and changes nothing.
     """
 
     GROUP = ("order_month", "region")
