@@ -39,7 +39,7 @@ EXTREMES = {
     "profit": [LARGEST_AMOUNT, *(str((-1) ** n * (10**14 - 3**n)) for n in range(24, 30))],
 }
 PADDING = [" ", "\t", "\xa0", " \xa0\t"]
-BEYOND_LATIN_1 = ["two\nlines", "dos\r\nline", "old\rmac", "　ideographic ", "\U0001f600 smile", "～ wave"]
+BEYOND_LATIN_1 = ["two\nlines", "dos\r\nline", "old\rmac", "\u3000ideographic ", "\U0001f600 smile", "～ wave"]
 BAD_FIELDS = {
     "row_id": ["x1", "1.5", "99999999999999999999", "NA"],
     "order_date": ["2/30/2023", "13/1/2023", "1/2/23", "2023-03-07", "2023-02-30", "03/07/2023", " 3/7/2023 ", "NaN"],

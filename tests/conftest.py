@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables, extreme_tables
 from tests.support import add_rows
+from tillworks.session import LOCAL_JVM_OPTIONS, LOCAL_SETTINGS
 
 # The tests run thousands of tiny stages, on which the JVM's optimising compiler costs more than it saves.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn600m"
+SHORT_RUN_JVM = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
 
 
 @pytest.fixture(scope="session")
@@ -16,19 +17,14 @@ def spark(tmp_path_factory):
     """One session for all tests. Its time zone is far from UTC, so that code relying on the zone fails."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=LOCAL_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
-        .config("spark.buffer.pageSize", "1m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -6,9 +6,9 @@ import logging
 
 import pytest
 
-from tests.support import csv_text, fact_frame, line, values, write_export
+from tests.support import assert_same_rows, csv_text, fact_frame, frame, line, values, write_export
 from tillworks.plans.batch.etl import run_etl
-from tillworks.plans.batch.fact import read_fact
+from tillworks.plans.batch.fact import build_fact, read_fact, write_fact
 from tillworks.plans.batch.ingest import UnreadableRecordsError
 from tillworks.plans.batch.summary import write_summary
 from tillworks.plans.quality.validation import flag_anomalies
@@ -106,6 +106,13 @@ def test_reruns_replace_everything_and_a_strict_stop_replaces_nothing(spark, tmp
     assert "non-standard header" in caplog.text and "a.csv" in caplog.text
 
 
+def test_the_fact_reads_back_from_whichever_format_was_published_last(spark, tmp_path):
+    for size, file_format in [(2, "csv"), (3, "parquet"), (0, "parquet"), (1, "csv")]:
+        fact = build_fact(frame(spark, [line(number) for number in range(size)]))
+        write_fact(fact, tmp_path, file_format)
+        assert_same_rows(read_fact(spark, tmp_path), fact)
+
+
 def test_a_missing_or_half_written_fact_is_refused(spark, tmp_path):
     with pytest.raises(NotPublishedError, match="fact_sales"):
         read_fact(spark, tmp_path)

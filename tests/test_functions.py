@@ -28,7 +28,7 @@ def test_white_space_is_pythons_without_the_separator_controls():
 
 def test_stripping_matches_python(spark):
     rng = random.Random(1)
-    alphabet = WHITE_SPACE + "!~a9\x7f\x00éà​\U0001f600" * 3
+    alphabet = WHITE_SPACE + "!~a9\x7f\x00éà\u200b\U0001f600" * 3
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(3000)]
     got = apply_to(spark, stripped("odd `name`"), [(text,) for text in [None, *texts]], "`odd ``name``` string")
     assert got == [None, *(text.strip(WHITE_SPACE) or None for text in texts)]

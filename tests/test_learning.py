@@ -4,7 +4,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.support import QUERIES, assert_same_rows, fact_frame, line, run_sql, values

@@ -84,6 +84,12 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_task):
     assert all(label in nodes for label, nodes in found.items())
 
 
+def test_component_labels_do_not_depend_on_the_order_of_edges(spark):
+    edges = [("d", "c"), ("b", "a"), ("c", "b"), ("y", "x")]
+    labels = [values(connected_components(spark.createDataFrame(rows).coalesce(1))) for rows in (edges, edges[::-1])]
+    assert labels[0] == labels[1] == list(zip("abcdxy", "aaaaxx"))
+
+
 def test_surrogate_keys_are_unique_even_when_hashes_collide(spark):
     rows = [("x", None), (None, "x"), (None, None), ("", ""), ("ab", "c"), ("a", "bc")]
     rows += [(str(number), "") for number in range(200)]

@@ -23,7 +23,8 @@ Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return run_etl(spark, options.input, options.output, strict=options.strict).control_totals()
+    run = run_etl(spark, options.input, options.output, strict=options.strict, fact_format=options.fact_format)
+    return run.control_totals()
 
 
 def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -75,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--input", required=True, help=exports)
     etl.add_argument("--output", required=True, help="the folder to publish in")
     etl.add_argument("--strict", action="store_true", help="stop on unreadable records")
+    etl.add_argument("--fact-format", choices=["csv", "parquet"], default="csv", help="the format of the fact")
 
     models = command("models", _models, "load the raw table and expose the SQL models")
     models.add_argument("--input", required=True, help=exports)

@@ -63,7 +63,7 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
         pairs = [batch.to_numpy() for batch in batches]
         if not pairs:
             return
-        codes, nodes = pd.factorize(np.concatenate(pairs).ravel())
+        codes, nodes = pd.factorize(np.concatenate(pairs).ravel(), sort=True)
         ends = codes.reshape(-1, 2)
         root = np.arange(len(nodes))
         while len(ends := ends[ends[:, 0] != ends[:, 1]]):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 2_000_000
 
 SAMPLED_SHARE = 0.01
-MIN_SAMPLED_ROWS = 20
-# A hot key is cut into pieces of at most this share of an average shuffle partition.
-PIECE_OF_PARTITION = 0.25
+# As shares of an average shuffle partition: the size from which a key is hot, and that of the pieces it is cut into.
+# Pieces are placed by hash, so they must be small enough for several to land together without harm.
+HOT_SIZE = 1 / 4
+PIECE_SIZE = 1 / 16
 
 
 def fits_broadcast(known_keys: int) -> bool:
@@ -53,17 +54,17 @@ def lookup_join(
 
 def _salts_needed(rows: DataFrame, key: str) -> Column | None:
     """Each key's number of salts, a power of four; None if no key needs more than one."""
-    pieces = int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_OF_PARTITION)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(key).sample(SAMPLED_SHARE, seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
-    # Fewer than ``pieces`` keys can be larger than a piece, so none is missed.
-    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(pieces + 1)
+    most_hot_keys = math.ceil(partitions / HOT_SIZE)
+    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + most_hot_keys)
 
     keys_by_salts = defaultdict(list)
     for row in largest[1:]:
-        needed = pieces * row.size / largest[0].size
-        if needed > 1 and row.size >= MIN_SAMPLED_ROWS:
-            keys_by_salts[4 ** math.ceil(math.log(needed, 4))].append(row[key])
+        size = row.size / largest[0].size * partitions
+        if size > HOT_SIZE:
+            keys_by_salts[4 ** math.ceil(math.log(size / PIECE_SIZE, 4))].append(row[key])
     if not keys_by_salts:
         return None
     tiers = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import money_total
-from tillworks.plans.batch.fact import FACT_OUTPUT, build_fact, with_derived_columns, write_fact
+from tillworks.plans.batch.fact import FACT_OUTPUT, FactFormat, build_fact, with_derived_columns, write_fact
 from tillworks.plans.batch.ingest import ingest
 from tillworks.plans.batch.reports import REPORTS, write_report
 from tillworks.plans.batch.summary import SUMMARY_OUTPUT, write_summary
@@ -46,7 +46,13 @@ class EtlRun:
 
 
 def run_etl(
-    spark: SparkSession, input_location: str, output_folder: str, *, strict: bool = False, dialect: Dialect = CLEANING
+    spark: SparkSession,
+    input_location: str,
+    output_folder: str,
+    *,
+    strict: bool = False,
+    dialect: Dialect = CLEANING,
+    fact_format: FactFormat = "csv",
 ) -> EtlRun:
     """Publish the fact, the four reports and the summary of the exports at ``input_location``.
 
@@ -61,7 +67,7 @@ def run_etl(
         results = run_together(
             spark,
             {
-                FACT_OUTPUT: lambda: write_fact(build_fact(ingested.lines), output_folder),
+                FACT_OUTPUT: lambda: write_fact(build_fact(ingested.lines), output_folder, fact_format),
                 **{name: partial(write_report, enriched, output_folder, name) for name in REPORTS},
                 SUMMARY_OUTPUT: partial(write_summary, enriched, output_folder),
                 "validation": lambda: validation_summary(ingested.lines).first().asDict(),

@@ -1,6 +1,7 @@
 """The sales fact: every order line with its anomaly flag and its financial, calendar and tier columns."""
 
 from decimal import Decimal
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tillworks.functions.text import strip_text, stripped, title_case
 from tillworks.operators.partitions import across_all_cores
 from tillworks.operators.quantile import exact_quantile
 from tillworks.schema import FACT
-from tillworks.sources.published import publish, read_published
+from tillworks.sources.published import is_parquet, publish, read_published
+
+FactFormat = Literal["csv", "parquet"]
 
 FACT_OUTPUT = "fact_sales"
 HIGH_VALUE_QUANTILE = Decimal("0.75")
@@ -81,14 +84,22 @@ def build_fact(lines: DataFrame) -> DataFrame:
     return flag_high_value(enrich(across_all_cores(lines)), high_value_threshold(lines)).select(*FACT.names)
 
 
-def write_fact(fact: DataFrame, folder: str) -> DataFrame:
-    """Publish the fact as CSV, replacing any earlier one, and return it as it reads back."""
-    return publish(fact, folder, FACT_OUTPUT, "csv")
+def write_fact(fact: DataFrame, folder: str, file_format: FactFormat = "csv") -> DataFrame:
+    """Publish the fact, replacing any earlier one, and return it as it reads back.
+
+    CSV suits other tools. If only Spark reads the fact, Parquet is an eighth of the size and needs no parsing.
+    """
+    return publish(fact, folder, FACT_OUTPUT, file_format)
+
+
+def fact_format(spark: SparkSession, folder: str) -> FactFormat:
+    """The format of the fact published in ``folder``."""
+    return "parquet" if is_parquet(spark, folder, FACT_OUTPUT) else "csv"
 
 
 def read_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact published in ``folder``; raises ``NotPublishedError`` if there is none."""
-    return read_published(spark, folder, FACT_OUTPUT, "csv", FACT)
+    return read_published(spark, folder, FACT_OUTPUT, fact_format(spark, folder), FACT)
 
 
 def label_spellings(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, folder: str | None = N
     """Publish the fact and summary, refresh every panel from them, and total up each panel per selection."""
     lines, folder = order_lines(spark, data_dir), folder or new_folder(spark, "published")
     publications = {
-        "fact": lambda: write_fact(build_fact(lines), folder),
+        "fact": lambda: write_fact(build_fact(lines), folder, "parquet"),
         "summary": lambda: write_summary(enrich(lines), folder),
     }
     run_together(spark, publications)

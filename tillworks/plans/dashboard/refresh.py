@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import money_total
-from tillworks.plans.batch.fact import read_fact
+from tillworks.plans.batch.fact import fact_format, read_fact
 from tillworks.plans.batch.summary import read_summary
 from tillworks.plans.dashboard import discounts, kpis, panels
 from tillworks.plans.dashboard.selections import Selection, filter_options, for_saved_selections
@@ -87,11 +87,11 @@ def refresh_dashboard(
 ) -> Dashboard:
     """Store every panel's table as Parquet, by default under ``dashboard`` in the published folder.
 
-    Raises ``NotPublishedError`` if the batch job has not published its fact and summary. The fact's CSV is
+    Raises ``NotPublishedError`` if the batch job has not published its fact and summary. A CSV fact is
     parsed once, and most panels are added up from two small rollups of it. States get the US postal codes
     unless ``state_codes`` is given.
     """
-    published_fact = read_fact(spark, published_folder)
+    fact = read_fact(spark, published_folder)
     summary = read_summary(spark, published_folder)
     state_codes = us_state_codes(spark) if state_codes is None else state_codes
     output_folder = output_folder or storage.child(published_folder, DASHBOARD_FOLDER)
@@ -100,7 +100,9 @@ def refresh_dashboard(
         return publish(build(), output_folder, name, "parquet")
 
     with temporary_folder(spark, "dashboard") as scratch:
-        slices = _staged_slices(published_fact, selections, scratch)
+        if fact_format(spark, published_folder) == "csv":
+            fact = stage(fact, storage.child(scratch, "fact"))
+        slices = Slices(fact, selections, _staged_rollups(fact, scratch))
         builders = {**_panel_builders(slices, state_codes), "summary": lambda: summary}
         tables = run_together(spark, {name: partial(deliver, name, build) for name, build in builders.items()})
 
@@ -127,10 +129,9 @@ def refresh_saved_selections(
     return for_saved_selections(saved, refresh)
 
 
-def _staged_slices(published_fact: DataFrame, selections: Sequence[Selection], scratch: str) -> Slices:
-    fact = stage(published_fact, storage.child(scratch, "fact"))
+def _staged_rollups(fact: DataFrame, scratch: str) -> list[DataFrame]:
     stages = {name: partial(stage, rollup(fact, *keys), storage.child(scratch, name)) for name, keys in ROLLUPS.items()}
-    return Slices(fact, selections, list(run_together(fact.sparkSession, stages).values()))
+    return list(run_together(fact.sparkSession, stages).values())
 
 
 def _panel_builders(slices: Slices, state_codes: DataFrame) -> dict[str, Callable[[], DataFrame]]:

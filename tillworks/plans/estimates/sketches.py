@@ -18,11 +18,16 @@ SKETCH_OUTPUT = "distinct_sketches"
 
 FREQUENT_SHARE = 0.002
 
+# One task merges all the partial sketches of a group, and each scanning task makes one, so their number is limited.
+# With more file blocks than this, a task reads several.
+MAX_PARTIAL_SKETCHES = 16_000
+
 
 def high_value_estimate(lines: DataFrame, accuracy: int = THRESHOLD_ACCURACY) -> DataFrame:
     """An estimate of the high-value threshold that is an actual sales amount, and exactly what lies above it."""
     sales = F.col("sales")
-    estimate = lines.agg(F.percentile_approx(sales.cast("double"), float(HIGH_VALUE_QUANTILE), accuracy)).first()[0]
+    quantile = F.percentile_approx(sales.cast("double"), float(HIGH_VALUE_QUANTILE), accuracy)
+    estimate = lines.coalesce(MAX_PARTIAL_SKETCHES).agg(quantile).first()[0]
     is_above = sales.cast("double") > F.lit(estimate)
     return lines.agg(
         F.count(sales).alias("priced_lines"),
@@ -38,6 +43,7 @@ def margin_quantiles(fact: DataFrame, accuracy: int = MARGIN_ACCURACY) -> DataFr
     quantiles = F.percentile_approx("margin_pct", list(MARGIN_QUANTILES.values()), accuracy)
     return (
         fact.dropna(subset=[*keys, "margin_pct"])
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy(*keys)
         .agg(F.count("*").alias("line_count"), *(quantiles[i].alias(name) for i, name in enumerate(MARGIN_QUANTILES)))
     )
@@ -47,6 +53,7 @@ def write_distinct_sketches(fact: DataFrame, folder: str) -> DataFrame:
     """Store a sketch of the orders and one of the customers of each region and month, and return the table."""
     sketches = (
         fact.dropna(subset=["region", "order_date"])
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy("region", "order_year", "order_month")
         .agg(
             F.count("*").alias("line_count"),
@@ -77,7 +84,7 @@ def frequent_products(fact: DataFrame, share: float = FREQUENT_SHARE) -> DataFra
     """
     product = F.col("product_id")
     sold = fact.select(product).dropna()
-    candidates = sold.freqItems(["product_id"], share / 2).first()[0]
+    candidates = sold.coalesce(MAX_PARTIAL_SKETCHES).freqItems(["product_id"], share / 2).first()[0]
     counts = sold.groupBy(F.when(product.isin(candidates), product).alias("product_id")).count()
     counts = counts.select(product, F.col("count").alias("approx_lines"), F.expr("sum(count) OVER () AS total_lines"))
     return counts.where(product.isNotNull() & (F.col("approx_lines") / F.col("total_lines") >= share))

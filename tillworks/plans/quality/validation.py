@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import total
-from tillworks.functions.rules import MAX_DISCOUNT, RULES, broken_rules, is_anomaly
+from tillworks.functions.rules import MAX_DISCOUNT, broken_rules, is_anomaly
 
 FLAGGED_SAMPLE_SIZE = 10
 

@@ -12,18 +12,24 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# On one machine a query's fixed costs outweigh its rows. These settings drop the per-expression call-site capture
-# and the per-session class loader, keep generated code for reuse, and favour throughput in garbage collection.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=8 -Xmn600m -XX:MetaspaceSize=512m"
+
+# On one machine a query's fixed costs outweigh its rows, and these settings cut them. No job depends on them.
 LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+    "spark.buffer.pageSize": "2m",
     "spark.ui.enabled": False,
     "spark.ui.showConsoleProgress": False,
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": False,
+    # Generated code is reused across queries.
     "spark.sql.artifact.isolation.enabled": False,
     "spark.sql.codegen.cache.maxEntries": 5_000,
     "spark.sql.codegen.useIdInClassName": False,
-    "spark.buffer.pageSize": "4m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=8 -Xmn600m -XX:MetaspaceSize=512m",
+    # On a local disk the default manager starts several processes for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

@@ -49,3 +49,8 @@ def read_published(spark: SparkSession, folder: str, name: str, file_format: str
     if not storage.exists(spark, storage.child(path, "_SUCCESS")):
         raise NotPublishedError(f"{name} is missing from {folder} or unfinished; run the job that publishes it first")
     return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format]).load(path)
+
+
+def is_parquet(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the output ``name`` was last published as Parquet."""
+    return storage.last_name(spark, storage.child(folder, name), "*.parquet") is not None

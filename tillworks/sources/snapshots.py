@@ -28,8 +28,8 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType]):
         self.spark, self.folder, self.schemas = spark, folder, schemas
-        commits = storage.list_names(spark, storage.child(folder, _COMMITS))
-        self.version = max((int(name.removesuffix(".json")) for name in commits if name.endswith(".json")), default=0)
+        newest = storage.last_name(spark, storage.child(folder, _COMMITS), "*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         latest = json.loads(storage.read_text(spark, self._commit_path(self.version))) if self.version else {}
         self.files: dict[str, list[str]] = latest.get("files", {table: [] for table in schemas})
         self.progress: dict[str, Any] = latest.get("progress", {})

@@ -26,10 +26,11 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of what is directly in a folder; none if the folder does not exist."""
-    system, path = resolve(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last in sort order of the names in a folder that match a glob; None without any, or without the folder."""
+    system, path = resolve(spark, child(folder, pattern))
+    matches = system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:
