@@ -4,9 +4,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.awkward_data import awkward_tables
-from tests.support import EXPECTED_SQL, QUERIES, add_rows, assert_same_rows, change, frame, line, run_sql, values
-from tillworks.operators import joins
+from tests.support import EXPECTED_SQL, QUERIES, assert_same_rows, change, final_plan, frame, line, run_sql, values
+from tillworks.operators import upsert
 from tillworks.plans.incremental.merge import MergedLines
 from tillworks.plans.incremental.nightly import NightlyRefresh
 from tillworks.sources.snapshots import SnapshotStore
@@ -66,11 +65,20 @@ def test_a_merge_does_not_open_the_files_between_distant_changes(spark, tmp_path
     assert values(others.where("action = 'updated'"), "row_id") == [0, 39]
 
 
-def test_a_feed_too_large_to_broadcast_gives_the_same_table(spark, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+@pytest.mark.parametrize("name", ["merge_line_changes", "nightly_refresh"])
+def test_a_feed_too_large_to_broadcast_gives_the_same_table(spark, tables, monkeypatch, configure, name):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    folder = add_rows(tmp_path, **awkward_tables())
-    assert_same_rows(QUERIES["merge_line_changes"](spark, folder), run_sql(EXPECTED_SQL["merge_line_changes"], folder))
+    assert_same_rows(QUERIES[name](spark, tables["awkward"]), run_sql(EXPECTED_SQL[name], tables["awkward"]))
+
+
+def test_a_large_merge_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 0)
+    table = MergedLines(spark, tmp_path)
+    table.start_from(frame(spark, [line(1), line(2)]).coalesce(1))
+    with upsert.planned_upsert(table.store, "lines", feed(spark, change(1, 2))) as planned:
+        assert values(planned.carried_over, "row_id") == [1]
+        assert final_plan(planned.carried_over).count("Exchange") == 1
 
 
 def test_nightly_loads_touch_only_their_months_and_resume_after_a_stop(spark, tmp_path, monkeypatch):

@@ -19,6 +19,7 @@ from tillworks.plans.models.staging import deduplicate, stg_orders
 from tillworks.plans.models.star import write_star_schema
 from tillworks.plans.quality.prices import price_outliers
 from tillworks.plans.quality.validation import duplicate_lines
+from tillworks.schema import MONEY
 from tillworks.sources.tables import order_lines
 from tillworks.sources.workspace import new_folder, stage
 
@@ -97,3 +98,9 @@ def test_a_plain_shuffle_of_these_lines_is_lopsided(skewed_fact):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_hot_key_is_spread(skewed_fact, name):
     assert largest_share(JOBS[name](skewed_fact)) < LARGEST_SHARE
+
+
+@pytest.mark.parametrize("name", ["product_performance", "product_concentration", "product_mart"])
+def test_products_that_all_tie_are_spread(skewed_fact, name):
+    tied = skewed_fact.withColumn("sales", F.lit(5).cast(MONEY)).withColumn("revenue", F.col("sales"))
+    assert largest_share(JOBS[name](tied)) < LARGEST_SHARE

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows or a small side turns out large."""
+"""A join that holds up when one key has a large share of the rows."""
 
 import math
 from collections import defaultdict
@@ -6,9 +6,6 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Two million bigint keys make a hash table of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
 SAMPLED_SHARE = 0.01
 # As shares of an average shuffle partition: the size from which a key is hot, and that of the pieces it is cut into.
 # Pieces are placed by hash, so they must be small enough for several to land together without harm.
@@ -16,16 +13,6 @@ HOT_SIZE = 1 / 4
 PIECE_SIZE = 1 / 16
 
 
-def fits_broadcast(known_keys: int) -> bool:
-    """Whether that many numeric keys may be sent to every executor."""
-    return known_keys <= MAX_BROADCAST_KEYS
-
-
-def broadcast_keys(keys: DataFrame, known_keys: int) -> DataFrame:
-    """Hint a table of numeric keys for broadcast if its counted size allows; otherwise it is shuffled."""
-    return F.broadcast(keys) if fits_broadcast(known_keys) else keys
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -4,36 +4,33 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_keys, fits_broadcast
 from tillworks.operators.quantile import banded_histogram
 from tillworks.sources import storage
 from tillworks.sources.snapshots import FILE_COLUMN, SnapshotStore
 from tillworks.sources.workspace import stage, temporary_folder
 
+# Two million row ids make a hash table of about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Upsert:
     """What an upsert changes. The new table is ``kept_files`` plus the ``carried_over`` and ``accepted`` rows.
 
     ``accepted`` holds the changes that win, with the stored row that each replaces, or null, in ``replaced``.
-    ``carried_over`` holds the unchanged rows that share a file with a replaced one. Unless finding them took a
-    shuffle (``scattered``), they are still grouped as they were stored.
+    ``carried_over`` holds the unchanged rows that share a file with a replaced one, still grouped as they were stored.
     """
 
     accepted: DataFrame
     carried_over: DataFrame
-    scattered: bool
     kept_files: list[str]
 
     def rewritten(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows to write anew. ``arrange`` shuffles into the table's layout, and gets only rows that need it."""
-        accepted = self.accepted.select(*self.carried_over.columns)
-        if self.scattered:
-            return arrange(self.carried_over.union(accepted))
-        return self.carried_over.union(arrange(accepted))
+        """The rows to write anew. ``arrange`` shuffles the accepted ones into the table's layout."""
+        return self.carried_over.union(arrange(self.accepted.select(*self.carried_over.columns)))
 
     def write(self, store: SnapshotStore, table: str) -> list[str]:
         """Write those rows, clustered by ``row_id``, and return all the files of the new table, uncommitted."""
@@ -71,7 +68,7 @@ def _stored_versions(store: SnapshotStore, table: str, changes: DataFrame, recal
     nearby = store.read_with_files(table, store.files_overlapping(table, [(band.low, band.high) for band in bands]))
     if bands:
         nearby = nearby.where(F.col("row_id").between(bands[0].low, bands[-1].high))
-        if fits_broadcast(sum(band.size for band in bands)):
+        if sum(band.size for band in bands) <= MAX_BROADCAST_IDS:
             nearby = nearby.join(F.broadcast(ids), "row_id", "left_semi")
     return nearby.select("row_id", F.struct("change_id", FILE_COLUMN, *recall).alias("replaced"))
 
@@ -81,10 +78,19 @@ def _upsert_of(store: SnapshotStore, table: str, accepted: DataFrame) -> Upsert
     if not per_file:
         return None
     per_file.pop(None, None)
-    replaced = sum(per_file.values())
-    carried_over = store.read(table, sorted(per_file))
-    if replaced:
-        replaced_ids = accepted.where(F.isnotnull("replaced")).select("row_id")
-        carried_over = carried_over.join(broadcast_keys(replaced_ids, replaced), "row_id", "left_anti")
+    replaced = accepted.where(F.isnotnull("replaced")).select("row_id", f"replaced.{FILE_COLUMN}")
+    carried_over = _without(store.read_with_files(table, sorted(per_file)), replaced, sum(per_file.values()))
     kept_files = [file for file in store.files[table] if file not in per_file]
-    return Upsert(accepted, carried_over, not fits_broadcast(replaced), kept_files)
+    return Upsert(accepted, carried_over.drop(FILE_COLUMN), kept_files)
+
+
+def _without(stored: DataFrame, replaced: DataFrame, count: int) -> DataFrame:
+    """The ``stored`` rows but for the ``count`` that ``replaced`` names, with the rows of a file still together."""
+    if count == 0:
+        return stored
+    if count <= MAX_BROADCAST_IDS:
+        return stored.join(F.broadcast(replaced.select("row_id")), "row_id", "left_anti")
+    # A shuffled join would scatter the rows, and a second shuffle would have to gather them again.
+    by_file = stored.unionByName(replaced, allowMissingColumns=True).repartitionByRange(FILE_COLUMN, "row_id")
+    mentions = F.count("*").over(Window.partitionBy("row_id", FILE_COLUMN))
+    return by_file.withColumn("_mentions", mentions).where(F.col("_mentions") == 1).drop("_mentions")

@@ -105,6 +105,7 @@ def refresh_dashboard(
         slices = Slices(fact, selections, _staged_rollups(fact, scratch))
         builders = {**_panel_builders(slices, state_codes), "summary": lambda: summary}
         tables = run_together(spark, {name: partial(deliver, name, build) for name, build in builders.items()})
+    tables["scatter_trend"] = deliver("scatter_trend", partial(discounts.sample_trend_line, tables["scatter"]))
 
     empty = sorted(row.selection_id for row in tables["overview"].where("is_empty").collect())
     if empty:

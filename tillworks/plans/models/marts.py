@@ -37,7 +37,7 @@ def mart_regional_performance(enriched: DataFrame) -> DataFrame:
         }
     )
     mart = compared.withColumn("yoy_growth", revenue_growth("previous")).drop("previous")
-    return with_doubles(mart).orderBy(F.asc_nulls_last("order_year"), "revenue_rank")
+    return _finished(mart, "order_year", "revenue_rank", "region")
 
 
 def mart_product_performance(enriched: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def mart_product_performance(enriched: DataFrame) -> DataFrame:
     )
     ranked = with_standing(products, "total_revenue", within=["category"])
     mart = ranked.select(*products.columns, F.col("rank").cast("int").alias("revenue_rank_in_category"))
-    return with_doubles(mart).orderBy(F.asc_nulls_last("category"), "revenue_rank_in_category")
+    return _finished(mart, "category", "revenue_rank_in_category", "sub_category", "product_name")
 
 
 def mart_segment_analysis(enriched: DataFrame) -> DataFrame:
@@ -57,13 +57,18 @@ def mart_segment_analysis(enriched: DataFrame) -> DataFrame:
         rounded_ratio(F.sum("revenue"), distinct_count("order_id"), 2).alias("avg_order_value"),
         distinct_count("customer_id").alias("total_customers"),
     )
-    return with_doubles(mart).orderBy(F.asc_nulls_last("segment"), F.asc_nulls_last("order_year"))
+    return _finished(mart, "segment", "order_year")
 
 
 def mart_state_performance(enriched: DataFrame) -> DataFrame:
     """All states ranked by revenue; a state that lies in two regions has a row in each."""
     states = enriched.groupBy("state", "region").agg(*pooled_totals(), distinct_count("order_id").alias("total_orders"))
-    return with_doubles(states.withColumn("revenue_rank", _place_rank())).orderBy("revenue_rank")
+    return _finished(states.withColumn("revenue_rank", _place_rank()), "revenue_rank", "state", "region")
+
+
+def _finished(mart: DataFrame, *order: str) -> DataFrame:
+    """The mart as it is shown. An ``order`` without ties is repeatable, and lets a sort split any run of rows."""
+    return with_doubles(mart).orderBy(*map(F.asc_nulls_last, order))
 
 
 def _place_rank(*within: str) -> Column:
