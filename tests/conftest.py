@@ -6,10 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables, extreme_tables
 from tests.support import add_rows
-from tillworks.session import LOCAL_JVM_OPTIONS, LOCAL_SETTINGS
-
-# The tests run thousands of tiny stages, on which the JVM's optimising compiler costs more than it saves.
-SHORT_RUN_JVM = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+from tillworks.session import LOCAL_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +16,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=LOCAL_SETTINGS)
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
