@@ -7,6 +7,11 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
+def month_start() -> Column:
+    """The first day of the order's month. Grouping by it and labelling the groups is cheaper than labelling lines."""
+    return F.trunc("order_date", "month")
+
+
 def month_label(day: Column | str) -> Column:
     """The month as text that sorts in time order, such as 2023-11."""
     return F.date_format(day, "yyyy-MM")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import month_label, month_start
 from tillworks.functions.measures import distinct_count, repeat_rate, total
 from tillworks.functions.numbers import percent_change, ratio, with_doubles
 from tillworks.operators.periods import previous_period
@@ -32,13 +33,14 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     """Each month's totals, with revenue growth over the previous month that has lines."""
     months = (
         fact.dropna(subset="order_date")
-        .groupBy("order_month")
+        .groupBy(month_start().alias("order_month"))
         .agg(
             *_money(),
             distinct_count("order_id").alias("total_orders"),
             total("quantity").alias("total_units"),
             _mean_margin(),
         )
+        .withColumn("order_month", month_label("order_month"))
     )
     report = months.withColumn("mom_revenue_growth_pct", _revenue_growth("order_month"))
     return with_doubles(report).orderBy("order_month")

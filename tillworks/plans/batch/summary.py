@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
+from tillworks.functions.dates import month_label, month_start
 from tillworks.functions.measures import distinct_count, total
 from tillworks.functions.numbers import ratio, rounded_percent, rounded_ratio, settled, with_doubles
 from tillworks.schema import record
@@ -100,7 +101,7 @@ def _headline_figures(fact: DataFrame) -> DataFrame:
 def _label_totals(fact: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     """(dimension, label, revenue, profit, margin_pct), from a single aggregation of the fact."""
     cells = (
-        fact.withColumnRenamed("order_month", "month")
+        fact.withColumn("month", month_start())
         .groupBy(*dimensions)
         .agg(
             F.sum("revenue").alias("revenue"),
@@ -108,6 +109,7 @@ def _label_totals(fact: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
             F.sum("margin_pct").alias("margin_sum"),
             F.count("margin_pct").alias("margins"),
         )
+        .withColumn("month", month_label("month"))
     )
     labelled = cells.unpivot(["revenue", "profit", "margin_sum", "margins"], list(dimensions), "dimension", "label")
     return (

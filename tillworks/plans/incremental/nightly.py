@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tillworks.functions.dates import month_label, utc_date
+from tillworks.functions.dates import month_label, month_start, utc_date
 from tillworks.functions.measures import distinct_count, total
 from tillworks.functions.numbers import percent_change, with_doubles
 from tillworks.functions.text import stripped
@@ -106,7 +106,7 @@ def monthly_cutoffs(feed: DataFrame) -> list[datetime]:
 
 def _by_month(lines: DataFrame) -> DataFrame:
     """Rebalancing gives a small month one file and splits a large one between tasks."""
-    return lines.withColumn("month", F.trunc("order_date", "month")).hint("rebalance", "month").drop("month")
+    return lines.withColumn("month", month_start()).hint("rebalance", "month").drop("month")
 
 
 def _order_month() -> Column:

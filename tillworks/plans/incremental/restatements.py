@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import month_label
+from tillworks.functions.dates import month_label, month_start
 from tillworks.functions.measures import money_total
 from tillworks.operators.upsert import newest_versions
 
@@ -17,7 +17,7 @@ def monthly_restatements(lines: DataFrame, feed: DataFrame) -> DataFrame:
     sales out of one (a negative ``moved_out``) and its new sales into the other. Undated lines form a null month.
     Nothing is written, so this can be looked at before a merge.
     """
-    figures = ["row_id", F.trunc("order_date", "month").alias("month"), "sales"]
+    figures = ["row_id", month_start().alias("month"), "sales"]
     stored, newest = lines.select(*figures), newest_versions(feed.select(*figures, "change_id"))
     # An inner join lets Spark send a small feed to the stored lines. So every changed line is first entered as
     # new, and that entry is taken back for those that the join finds.

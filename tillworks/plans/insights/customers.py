@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import month_label
+from tillworks.functions.dates import month_label, month_start
 from tillworks.functions.measures import distinct_count, money_total
 from tillworks.functions.numbers import ratio
 from tillworks.operators.joins import lookup_join
@@ -11,7 +11,7 @@ from tillworks.operators.joins import lookup_join
 
 def customer_cohorts(fact: DataFrame) -> DataFrame:
     """For the customers who first ordered in each month: how many bought in each later month, and how much."""
-    lines = fact.dropna(subset=["customer_id", "order_date"]).withColumn("month", F.trunc("order_date", "month"))
+    lines = fact.dropna(subset=["customer_id", "order_date"]).withColumn("month", month_start())
     cohorts = lines.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     activity = (
         lookup_join(lines, cohorts, "customer_id", spread_by="row_id")

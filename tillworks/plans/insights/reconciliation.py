@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import month_label
+from tillworks.functions.dates import month_label, month_start
 from tillworks.functions.measures import money_total, total
 from tillworks.functions.numbers import rounded_percent, with_doubles
 from tillworks.functions.text import stripped
@@ -21,7 +21,7 @@ def monthly_reconciliation(lines: DataFrame) -> DataFrame:
     staged = is_complete()
     all_sales = total("sales")
     kept, rounded = total(F.when(staged, F.col("sales"))), total(F.when(staged, in_cents("sales")))
-    months = lines.groupBy(month_label("order_date").alias("order_month")).agg(
+    months = lines.groupBy(month_start().alias("order_month")).agg(
         F.count("*").alias("fact_lines"),
         F.count_if(staged).alias("model_lines"),
         all_sales.alias("fact_revenue"),
@@ -31,7 +31,7 @@ def monthly_reconciliation(lines: DataFrame) -> DataFrame:
         F.count_distinct(stripped("order_id")).alias("fact_orders"),
         F.count_distinct(F.when(staged, F.col("order_id"))).alias("model_orders"),
     )
-    return with_doubles(months)
+    return with_doubles(months).withColumn("order_month", month_label("order_month"))
 
 
 def tier_comparison(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import quarter_label
+from tillworks.functions.dates import month_start, quarter_label
 from tillworks.functions.measures import HIGH_MARGIN, MEDIUM_MARGIN, distinct_count
 from tillworks.functions.numbers import rounded_percent, rounded_ratio, with_doubles
 from tillworks.operators.periods import previous_period
@@ -40,7 +40,7 @@ def int_sales_enriched(staged: DataFrame) -> DataFrame:
             "cost": sales - profit,
             "margin_pct": rounded_percent(profit, sales),
             "unit_price": rounded_ratio(sales, F.col("quantity").cast("bigint"), 2),
-            "order_month": F.trunc("order_date", "month"),
+            "order_month": month_start(),
             "order_quarter": quarter_label("order_date"),
             "order_year": F.year("order_date"),
         }

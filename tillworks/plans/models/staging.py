@@ -59,11 +59,11 @@ def stg_geography(staged: DataFrame) -> DataFrame:
 def deduplicate(staged: DataFrame) -> DataFrame:
     """The first line of each ``row_hash``, with the number of copies and the sales of those removed.
 
-    It is an aggregate and not a window, so copies are folded before the shuffle.
+    It is an aggregate and not a window, so copies are folded before the shuffle. The hash travels as bytes.
     """
     line = F.struct("row_id", "order_id", "product_id", "order_date", "sales", "quantity", "profit")
-    groups = staged.groupBy("row_hash").agg(
+    groups = staged.groupBy(F.unhex("row_hash").alias("digest")).agg(
         F.min(line).alias("kept"), F.count("*").alias("copies"), F.sum("sales").alias("all_sales")
     )
-    removed = F.col("all_sales") - F.col("kept.sales")
-    return groups.select("row_hash", "kept.*", "copies", removed.cast("double").alias("removed_sales"))
+    row_hash, removed = F.lower(F.hex("digest")), F.col("all_sales") - F.col("kept.sales")
+    return groups.select(row_hash.alias("row_hash"), "kept.*", "copies", removed.cast("double").alias("removed_sales"))
