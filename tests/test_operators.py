@@ -71,17 +71,18 @@ def test_lookup_join_splits_a_hot_key_without_changing_the_result(spark, configu
     assert max(sizes) < sum(sizes) / 4
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, edges_per_task):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     chain = [f"c{n}" for n in random.Random(5).sample(range(300), 300)]
     star = ["hub", *(f"s{n}" for n in range(100))]
     pairs = [(f"a{n}", f"b{n}") for n in range(20)]
     edges = [*itertools.pairwise(chain), *(("hub", leaf) for leaf in star[1:]), *pairs, *pairs]
     found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges), edges_per_task).collect():
+    for node, component in connected_components(spark.createDataFrame(edges)).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
-    assert all(label in nodes for label, nodes in found.items())
+    assert all(label == min(nodes) for label, nodes in found.items())
 
 
 def test_component_labels_do_not_depend_on_the_order_of_edges(spark):

@@ -1,77 +1,63 @@
 """Connected components of a graph given as an edge table."""
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup_join
-from tillworks.schema import record
-from tillworks.sources.workspace import checkpoint
+from tillworks.operators.joins import Lookup, lookup_join
+from tillworks.sources.workspace import new_folder, stage, staging
 
-EDGES_PER_TASK = 200_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label both ends of the two-column ``edges`` as (node, component), the label being the component's least node.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label both ends of the two-column ``edges`` as (node, component); a label is one of its component's nodes.
-
-    Uses randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
-    ICDE 2020). In each step every node merges into the member of its neighbourhood with the lowest hash,
-    which removes a constant share of the nodes, so even a single long chain takes a logarithmic number of
-    steps. The last steps would be all overhead, so a remainder counted at ``edges_per_task`` or fewer is
-    finished in memory.
+    Loops and edges with a null end are ignored. The graph is contracted until no edge is left: in each step every
+    node merges into the least member of its neighbourhood, which folds stars and cliques at once. After a step that
+    fails to halve the edges, the next goes by a fresh hash of the nodes instead (Boegeholz, Brand and Todor,
+    "In-database connected component analysis", ICDE 2020). That removes a constant share of the nodes, so even a
+    single long chain takes a logarithmic number of steps.
     """
-    remaining = _simplified(edges.toDF("left", "right"))
-    merges = []
-    while remaining.count() > edges_per_task:
-        merge = _choose_leaders(remaining, seed=len(merges))
-        merges.append(merge)
-        remaining = _simplified(_move_end(checkpoint(_move_end(remaining, merge)), merge))
-
-    labels = _label_remainder(remaining)
-    for merge in reversed(merges):
-        labelled = lookup_join(merge, labels.toDF("leader", "component"), "leader", spread_by="node", how="left")
-        labels = checkpoint(labelled.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
+    spark = edges.sparkSession
+    with staging(spark, "contraction") as keep:
+        remaining = keep(_simplified(edges.toDF("left", "right")))
+        merges, size_before, hashed = [], math.inf, False
+        while size := remaining.count():
+            stalled = 2 * size > size_before
+            priority = F.xxhash64(F.lit(len(merges)), "candidate") if stalled else F.lit(0)
+            merges.append(keep(_choose_leaders(remaining, priority)))
+            remaining = keep(_contracted(remaining, merges[-1]))
+            size_before, hashed = size, hashed or stalled
+
+        labels = (merges.pop() if merges else remaining).toDF("node", "component")
+        for merge in reversed(merges):
+            later = labels.toDF("leader", "component")
+            labelled = lookup_join(merge, later, "leader", spread_by="node", how="left", stored=True)
+            labels = keep(labelled.select("node", F.coalesce("component", "leader").alias("component")))
+        if hashed:
+            least = keep(labels.groupBy("component").agg(F.min("node").alias("least")))
+            labels = lookup_join(labels, least, "component", spread_by="node", stored=True).select("node", "least")
+        return stage(labels.toDF("node", "component"), new_folder(spark, "components"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     proper = edges.where(F.col("left") != F.col("right"))
-    ordered = proper.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return checkpoint(ordered.distinct())
+    return proper.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, priority: Column) -> DataFrame:
     """(node, leader): the node itself or the neighbour that it merges into."""
     ends = F.array("left", "right")
     candidates = edges.withColumn("node", F.explode(ends)).withColumn("candidate", F.explode(ends))
-    priority = F.struct(F.xxhash64(F.lit(seed), "candidate"), "candidate")
-    return checkpoint(candidates.groupBy("node").agg(F.min_by("candidate", priority).alias("leader")))
-
-
-def _move_end(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """Replace each edge's left end by its leader and turn the edge around; doing it twice moves both ends."""
-    joined = lookup_join(edges, merge.toDF("left", "leader"), "left", spread_by="right")
-    return joined.select("right", "leader").toDF("left", "right").distinct()
-
+    return candidates.groupBy("node").agg(F.min_by("candidate", F.struct(priority, "candidate")).alias("leader"))
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = [batch.to_numpy() for batch in batches]
-        if not pairs:
-            return
-        codes, nodes = pd.factorize(np.concatenate(pairs).ravel(), sort=True)
-        ends = codes.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    node_type = edges.schema["left"].dataType
-    return edges.coalesce(1).mapInPandas(label, record(node=node_type, component=node_type))
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between leaders."""
+    leaders = Lookup(merge, "node", edges.select(F.explode(F.array("left", "right")).alias("node")), stored=True)
+    moved = edges.withColumn("edge", F.xxhash64("left", "right"))
+    for end in ("left", "right"):
+        joined = leaders.join(moved.withColumnRenamed(end, "node"), spread_by="edge")
+        moved = joined.drop("node").withColumnRenamed("leader", end)
+    return _simplified(moved)

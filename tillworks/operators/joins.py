@@ -1,4 +1,4 @@
-"""A join that holds up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, and broadcasts behind a count."""
 
 import math
 from collections import defaultdict
@@ -6,6 +6,9 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# This many rows of a few keys and numbers make a hash table of about 50 MB.
+MAX_BROADCAST_ROWS = 500_000
+
 SAMPLED_SHARE = 0.01
 # As shares of an average shuffle partition: the size from which a key is hot, and that of the pieces it is cut into.
 # Pieces are placed by hash, so they must be small enough for several to land together without harm.
@@ -13,6 +16,41 @@ HOT_SIZE = 1 / 4
 PIECE_SIZE = 1 / 16
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table of narrow rows is small enough to broadcast. It is counted, so it should be a stored one."""
+    allowed = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and stored.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """The table, marked for a broadcast if it fits one and otherwise left to be shuffled."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+class Lookup:
+    """A table with one row per key, prepared for joins with rows whose keys are distributed as in ``keys_from``.
+
+    The rows of a hot key, null included, are salted, with the more salts the hotter the key, and only the lookup
+    rows of such keys are repeated. Adaptive execution splits skewed joins too, but not those that read straight
+    from an aggregate, as these often do. A sample picks the keys to split; it never affects the result.
+
+    A ``stored`` table of narrow rows is counted first, and broadcast instead if it is small.
+    """
+
+    def __init__(self, table: DataFrame, key: str, keys_from: DataFrame, stored: bool = False):
+        small = stored and fits_broadcast(table)
+        self.table, self.key = F.broadcast(table) if small else table, key
+        self.salts = None if small else _salts_needed(keys_from, key)
+
+    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` (inner or left) to the table. The ``spread_by`` value picks the salt of a row."""
+        if self.salts is None:
+            return rows.join(self.table, self.key, how)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), self.salts))
+        repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        return salted.join(repeated, [self.key, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -21,22 +59,10 @@ def lookup_join(
     spread_by: str,
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` (inner or left) to a ``lookup`` that has one row per key, splitting the hot keys.
-
-    The rows of a hot key, null included, are salted by their ``spread_by`` value, with the more salts the hotter
-    the key, and only the lookup rows of such keys are repeated. Adaptive execution splits skewed joins too, but
-    not those that read straight from an aggregate, as these do.
-
-    A sample picks the keys to split; it never affects the result. It is drawn from ``keys_from`` if given, a
-    table with the same keys as ``rows`` that is cheaper to read.
-    """
-    salts = _salts_needed(rows if keys_from is None else keys_from, key)
-    if salts is None:
-        return rows.join(lookup, key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    """Join ``rows`` to a :class:`Lookup` once. ``keys_from`` is a table with their keys that is cheaper to read."""
+    return Lookup(lookup, key, rows if keys_from is None else keys_from, stored).join(rows, spread_by, how)
 
 
 def _salts_needed(rows: DataFrame, key: str) -> Column | None:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from tillworks.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stager = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate results.
@@ -56,3 +58,10 @@ def stage(rows: DataFrame, path: str) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table. Suits wide results read a few columns at a time."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stager]:
+    """Give a function that stages any number of intermediate tables, all of which go when the block ends."""
+    with temporary_folder(spark, purpose) as folder:
+        yield lambda rows: stage(rows, storage.child(folder, uuid.uuid4().hex))
