@@ -26,7 +26,6 @@ from tillworks.schema import LINE_COLUMNS, TABLES
 from tillworks.sources.order_csv import STANDARD_HEADER
 
 QUERIES = all_queries()
-FORBIDDEN_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
 
 
 def expected_sql(name: str) -> str | None:

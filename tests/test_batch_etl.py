@@ -6,14 +6,20 @@ import logging
 
 import pytest
 
+from tests.runs import PYTHON_OPERATORS, recorded
 from tests.support import assert_same_rows, csv_text, fact_frame, frame, line, values, write_export
+from tillworks.plans.batch import etl
 from tillworks.plans.batch.etl import run_etl
-from tillworks.plans.batch.fact import build_fact, read_fact, write_fact
+from tillworks.plans.batch.fact import build_fact, enrich, read_fact, write_fact
 from tillworks.plans.batch.ingest import UnreadableRecordsError
-from tillworks.plans.batch.summary import write_summary
-from tillworks.plans.quality.validation import flag_anomalies
-from tillworks.schema import FACT
+from tillworks.plans.batch.reports import REPORTS
+from tillworks.plans.batch.summary import executive_summary, flatten_summary, read_summary, write_summary
+from tillworks.plans.batch.totals import SharedTotals
+from tillworks.plans.quality.validation import flag_anomalies, validation_summary
+from tillworks.schema import FACT, LINE_COLUMNS
 from tillworks.sources.published import NotPublishedError
+from tillworks.sources.tables import order_lines
+from tillworks.sources.workspace import staging
 
 RECORDS = [
     csv_text(line(1, order_date="2024-03-05", product_name='Crème "brûlée" dish, ½ size')),
@@ -106,6 +112,37 @@ def test_reruns_replace_everything_and_a_strict_stop_replaces_nothing(spark, tmp
     assert "non-standard header" in caplog.text and "a.csv" in caplog.text
 
 
+def test_a_half_replaced_publication_is_refused(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("stopped")
+
+    write_summary(fact_frame(spark, [line(1)]), tmp_path)
+    monkeypatch.setattr(etl, "write_summary", stop)
+    with pytest.raises(ConnectionError):
+        run_etl(spark, write_export(tmp_path / "a.csv", RECORDS), tmp_path)
+    for read in (read_fact, read_summary):
+        with pytest.raises(NotPublishedError, match="has not finished"):
+            read(spark, tmp_path)
+
+
+def test_csv_files_are_read_once_without_python_and_their_lines_eight_times_at_most(spark, tmp_path):
+    export = write_export(tmp_path / "a.csv", [csv_text(line(number, sales=number)) for number in range(200)])
+    with recorded(spark, tmp_path) as run:
+        run_etl(spark, export, tmp_path / "out")
+    assert not run.operators(PYTHON_OPERATORS)
+    assert run.scans(r"a\.csv") == [201] and 0 < run.scans("/etl-").count(201) <= 8
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "awkward"])
+def test_shared_totals_give_what_each_output_computes_alone(spark, tables, data):
+    fact = enrich(order_lines(spark, tables[data]))
+    with staging(spark, "trial") as keep:
+        totals, lines = SharedTotals(fact, keep), fact.select(*LINE_COLUMNS)
+        for report in [*REPORTS.values(), lambda source: flatten_summary(executive_summary(source))]:
+            assert_same_rows(report(totals), report(fact))
+        assert_same_rows(validation_summary(lines, totals.patterns), validation_summary(lines))
+
+
 def test_the_fact_reads_back_from_whichever_format_was_published_last(spark, tmp_path):
     for size, file_format in [(2, "csv"), (3, "parquet"), (0, "parquet"), (1, "csv")]:
         fact = build_fact(frame(spark, [line(number) for number in range(size)]))

@@ -42,6 +42,19 @@ def test_models_answer_a_query(spark, tmp_path, capsys):
     export = write_export(tmp_path / "a.csv", [csv_text(line(1))])
     query = "SELECT state, revenue_rank FROM mart_state_performance"
     assert "|Glornivia|1|" in run(capsys, "models", "--input", export, "--output", tmp_path / "out", "--sql", query)
+    assert "|Glornivia|1|" in run(capsys, "sql", "--store", tmp_path / "out", query)
+    with pytest.raises(SystemExit, match="raw_orders is missing"):
+        run(capsys, "sql", "--store", tmp_path / "elsewhere", query)
+
+
+def test_consolidation_reports_each_source_and_a_rerun_counts_nothing_twice(spark, tmp_path, capsys):
+    data = add_rows(tmp_path, order_lines=[line(1), line(2)], order_line_feed=[change(1, 2), *[change(2, 2)] * 2])
+    export = write_export(tmp_path / "a.csv", [csv_text(line(1)), csv_text(line(1, city=" Lebroum")), "cut off"])
+    for _ in range(2):
+        report = run(capsys, "consolidate", "--data", data, "--input", export, "--output", tmp_path / "out")
+        assert all(row in report for row in ("|history|2|1|1|0|", "|feed|3|1|2|0|", "|branch|3|1|1|1|"))
+    lines = spark.read.parquet(str(tmp_path / "out" / "consolidated_lines"))
+    assert values(lines, "source", "row_id", "input_rows") == [("branch", 1, 2), ("feed", 2, 4), ("history", 1, 1)]
 
 
 def test_nightly_loads_up_to_the_cutoff(spark, tmp_path, capsys):

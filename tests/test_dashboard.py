@@ -5,16 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import STATE_CODES
+from tests.runs import recorded
 from tests.support import EXPECTED_SQL, QUERIES, assert_same_rows, fact_frame, frame, line, run_sql, values
 from tillworks.plans.batch.fact import build_fact, write_fact
 from tillworks.plans.batch.summary import write_summary
 from tillworks.plans.dashboard import discounts, kpis, panels, selections
 from tillworks.plans.dashboard.expected_sql import SLICE_LINES
-from tillworks.plans.dashboard.refresh import refresh_dashboard
+from tillworks.plans.dashboard.refresh import refresh_dashboard, refresh_saved_selections
 from tillworks.plans.dashboard.selections import Selection
 from tillworks.plans.dashboard.slices import Slices, rollup
-from tillworks.plans.quality.validation import quality_report, quality_totals
+from tillworks.plans.quality.validation import flagged_sample, quality_report, quality_totals
 from tillworks.sources.published import NotPublishedError
+from tillworks.sources.tables import order_lines
 
 LINES = [
     line(1, order_date="2021-05-01", sales=-100, discount=0.1),
@@ -95,6 +97,23 @@ def test_cards_round_halves_to_even_and_keep_the_sign(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "sales, profits, label",
+    [
+        (("100000000", "100000000"), ("20000000.0001", "20000000"), "-0.0"),
+        (("100000000", "100000000"), ("20000000", "20050000.0001"), "+0.1"),
+        (("100000000", "100000000"), ("20000000", "20050000"), "+0.0"),
+        (("3000", "-6000"), ("1000", "-1991"), "-0.2"),
+        (("3", "6"), ("1", "2"), "+0.0"),
+        (("99999999999999.9998", "99999999999999.9997"), ("99999999999999.9997", "99999999999999.9996"), "-0.0"),
+    ],
+)
+def test_the_change_in_margin_is_rounded_from_its_exact_value(spark, sales, profits, label):
+    lines = [line(0, order_date=f"{year}-01-01", sales=s, profit=p) for year, s, p in zip((2023, 2024), sales, profits)]
+    cards = kpis.kpi_labels(Slices(fact_frame(spark, lines * 1_000), [Selection(years=[2024])]))
+    assert values(cards.where("metric = 'Avg Margin %'"), "delta_label") == [f"{label}pp vs prior yr"]
+
+
 @pytest.mark.parametrize(
     "name, key",
     [
@@ -170,6 +189,11 @@ def test_refresh_delivers_every_panel_from_the_published_fact(spark, tmp_path, c
     slices = Slices(fact, chosen)
     direct = {
         "kpis": kpis.kpi_deltas(slices),
+        "metric_cards": kpis.kpi_labels(slices),
+        "overview": kpis.slice_overview(slices),
+        "months": panels.monthly_trend(slices),
+        "ship_modes": panels.ship_mode_summary(slices),
+        "flagged_lines": flagged_sample(fact),
         "states": panels.state_revenue(slices, codes),
         "category_hierarchy": panels.category_hierarchy(slices),
         "growth_matrix": panels.yoy_growth(slices),
@@ -180,3 +204,38 @@ def test_refresh_delivers_every_panel_from_the_published_fact(spark, tmp_path, c
     }
     for name, expected in direct.items():
         assert_same_rows(dashboard.tables[name], expected)
+
+
+def test_each_panel_is_one_table_for_any_number_of_selections_and_a_rerun_leaves_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(selections, "SELECTIONS_PER_SCAN", 2)
+    fact = build_fact(frame(spark, LINES))
+    write_fact(fact, tmp_path, "parquet")
+    write_summary(fact, tmp_path)
+    for ids in ([1, 2, 3], [4]):
+        refresh_saved_selections(tmp_path, frame(spark, [{"selection_id": n} for n in ids], "filter_selections"))
+        for panel, rows in {"kpis": 1, "metric_cards": 5, "scatter_trend": 50}.items():
+            assert values(spark.read.parquet(f"{tmp_path}/dashboard*/{panel}"), "selection_id") == sorted(ids * rows)
+        assert spark.read.parquet(f"{tmp_path}/dashboard*/quality_totals").count() == 1
+
+
+def test_publishing_and_refreshing_take_ten_passes_and_give_the_direct_panels(spark, data_root, tmp_path):
+    sample, data = data_root / "sf0.01", tmp_path / "data"
+    lines = order_lines(spark, sample)
+    lines.repartitionByRange(32, "row_id").sortWithinPartitions("row_id").write.parquet(f"{data}/order_lines.parquet")
+    for name in ("filter_selections.parquet", "state_codes.parquet"):
+        (data / name).symlink_to(sample / name)
+    with recorded(spark, tmp_path) as run:
+        QUERIES["dashboard_refresh"](spark, data, tmp_path / "out")
+    # The search for the first anomalies reads only the files that hold early rows.
+    assert 10 <= sum(run.scans("order_lines|fact_sales")) / lines.count() < 11
+
+    same = {
+        "kpis": "kpi_deltas",
+        "months": "slice_monthly_trend",
+        "ship_modes": "ship_mode_summary",
+        "discount_trend": "discount_trend_line",
+        "flagged_lines": "flagged_sample",
+        "quality_report": "quality_report",
+    }
+    for panel, query in same.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/out/dashboard/{panel}"), run_sql(EXPECTED_SQL[query], sample))

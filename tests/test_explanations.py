@@ -1,7 +1,11 @@
 """The checks and bridges on lines small enough to work out by hand."""
 
+import pytest
+
 from tests.support import archive, change, fact_frame, frame, line, values
 from tillworks.plans.incremental.restatements import monthly_restatements
+from tillworks.plans.insights import baskets
+from tillworks.plans.insights.backlog import shipping_backlog
 from tillworks.plans.insights.growth import customer_movement, revenue_bridge
 from tillworks.plans.insights.orders import shipping_times
 from tillworks.plans.quality.exports import resent_exports
@@ -23,12 +27,23 @@ def test_the_revenue_bridge_tells_range_volume_and_price_apart(spark):
     assert values(revenue_bridge(fact_frame(spark, lines))) == [("Technology", 2024, 130, 50, -30, 20, -12, 158)]
 
 
+def test_the_revenue_bridge_keeps_launched_and_discontinued_categories(spark):
+    sold = [(2000, "Lost", 7), (2023, "Lost", 500), (2023, "Kept", 100), (2024, "Kept", 100), (2024, "New", 900)]
+    lines = [line(0, order_date=f"{year}-06-01", category=category, sales=sales) for year, category, sales in sold]
+    assert values(revenue_bridge(fact_frame(spark, lines))) == [
+        ("Kept", 2024, 100, 0, 0, 0, 0, 100),
+        ("Lost", 2024, 500, 0, -500, 0, 0, 0),
+        ("New", 2024, 0, 900, 0, 0, 0, 900),
+    ]
+
+
 def test_a_customer_who_skips_a_year_is_lost_and_then_returns(spark):
     bought = [("steady", 2022, 1), ("steady", 2023, 2), ("steady", 2024, 4), ("away", 2022, 10), ("away", 2024, 20)]
     lines = [
         line(number, customer_id=customer, order_date=f"{year}-06-01", sales=sales)
         for number, (customer, year, sales) in enumerate(bought)
     ]
+    lines.append(line(9, customer_id="steady", order_date="2000-01-01"))
     assert sorted(values(customer_movement(fact_frame(spark, lines)))) == [
         (2022, "new", 2, 11, 0),
         (2023, "lost", 1, 0, 10),
@@ -62,6 +77,7 @@ def test_a_slipped_decimal_point_is_an_outlier_but_a_deep_discount_is_not(spark)
     ]
     outliers = price_outliers(fact_frame(spark, lines))
     assert values(outliers, "row_id", "list_price", "usual_price") == [(4, 5, 50), (5, 500, 50)]
+    assert values(price_outliers(fact_frame(spark, lines), min_lines=1), "row_id") == [4, 5, 7]
 
 
 def test_only_a_file_with_the_same_records_in_the_same_order_is_resent(spark):
@@ -74,3 +90,30 @@ def test_shipping_quantiles_leave_out_misdated_lines(spark):
     lines = [line(number, ship_date=f"2024-03-{day:02}") for number, day in enumerate([1, 6, 6, 8, 15])]
     times = shipping_times(fact_frame(spark, lines))
     assert values(times, "shipped_lines", "misdated_lines", "median_days", "max_days") == [(4, 1, 2, 10)]
+
+
+@pytest.mark.parametrize("month", ["0001-01", "9999-12"])
+def test_the_backlog_counts_an_order_once_while_any_of_its_lines_waits(spark, month):
+    waits = [("A", 25, 28), ("A", 26, 27), (None, 26, 29), ("A", 30, None), ("B", 31, 31), ("C", 27, 20)]
+    lines = [
+        line(0, order_id=order, region=None, order_date=f"{month}-{ordered}", ship_date=left and f"{month}-{left}")
+        for order, ordered, left in waits
+    ]
+    assert [(day.day, *figures) for day, _, _, *figures in values(shipping_backlog(fact_frame(spark, lines)))] == [
+        (25, 1, 0, 1, 100, 0),
+        (26, 3, 0, 1, 300, 1),
+        (27, 2, 0, 1, 200, 2),
+        (28, 1, 0, 0, 100, 2),
+        (30, 1, 1, 1, 100, 0),
+        (31, 1, 1, 1, 100, 1),
+    ]
+
+
+@pytest.mark.parametrize("least, pairs", [(2, [("a", "b", 3), ("a", "c", 2), ("b", "c", 2)]), (3, [("a", "b", 3)])])
+def test_a_huge_basket_counts_without_being_paired_off(spark, monkeypatch, least, pairs):
+    monkeypatch.setattr(baskets, "PRODUCTS_PER_BLOCK", 2)
+    small = [(order, product, 1) for order in ("abc", "aab", "a") for product in order] + [("a", "c", 0)]
+    huge = spark.range(200_000).selectExpr("'huge'", "if(id < 3, char(97 + id), string(id))", "1")
+    lines = spark.createDataFrame(small, "order_id string, product_id string, quantity int").union(huge)
+    found = sorted(values(baskets.products_bought_together(lines, least)))
+    assert [row[:3] for row in found] == pairs and found[0][3:] == (4, 3, 0.75, 0.75, 1, 1)

@@ -4,11 +4,24 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import EXPECTED_SQL, QUERIES, assert_same_rows, change, final_plan, frame, line, run_sql, values
+from tests.runs import recorded
+from tests.support import (
+    EXPECTED_SQL,
+    QUERIES,
+    add_rows,
+    assert_same_rows,
+    change,
+    final_plan,
+    frame,
+    line,
+    run_sql,
+    values,
+)
 from tillworks.operators import upsert
 from tillworks.plans.incremental.merge import MergedLines
 from tillworks.plans.incremental.nightly import NightlyRefresh
 from tillworks.sources.snapshots import SnapshotStore
+from tillworks.sources.tables import read_table
 
 FEBRUARY, MARCH = datetime(2025, 2, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -45,40 +58,66 @@ def test_a_merge_survives_a_stop_and_repeating_it_changes_nothing(spark, tmp_pat
     assert values(table.read(), "sales", "action")[1:] == [(None, "updated"), (10, "inserted")]
 
 
-def test_a_merge_rewrites_only_the_files_it_changes(spark, tmp_path):
+def test_a_merge_rewrites_only_the_ranges_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MIN_RANGE_BITS", 4)
     table = MergedLines(spark, tmp_path)
-    table.start_from(frame(spark, [line(number) for number in range(40)]).repartitionByRange(4, "row_id"))
-    before = set(table.store.files["lines"])
+    table.start_from(frame(spark, [line(number) for number in range(-16, 40)]))
+    before = table.store.partitions["lines"]
     table.merge(feed(spark, change(1, 39), change(2, 40)))
-    assert len(before) == 4 and len(before & set(table.store.files["lines"])) == 3
-    assert values(table.read(), "row_id") == list(range(41))
+    assert len(before) == 4 and len(before.items() & table.store.partitions["lines"].items()) == 3
+    assert values(table.read(), "row_id") == list(range(-16, 41))
 
 
-def test_a_merge_does_not_open_the_files_between_distant_changes(spark, tmp_path):
+def test_a_merge_does_not_open_the_files_between_distant_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MIN_RANGE_BITS", 4)
     table = MergedLines(spark, tmp_path)
-    table.start_from(frame(spark, [line(number) for number in range(40)]).repartitionByRange(4, "row_id"))
-    (middle,) = table.store.files_overlapping("lines", [(15, 15)])
+    table.start_from(frame(spark, [line(number) for number in range(40)]).coalesce(1))
+    (middle,) = (tmp_path / "data" / table.store.partitions["lines"]["4-1"]).glob("*.parquet")
     # Corrupted on purpose: reading this file would fail.
-    (tmp_path / "data" / middle).write_bytes(b"not parquet")
+    middle.write_bytes(b"not parquet")
     table.merge(feed(spark, change(1, 0), change(2, 39)))
-    others = table.store.read("lines", [file for file in table.store.files["lines"] if file != middle])
+    others = table.store.read("lines", {name: table.store.partitions["lines"][name] for name in ("4-0", "4-2")})
     assert values(others.where("action = 'updated'"), "row_id") == [0, 39]
 
 
+def test_ranges_widen_for_scattered_ids_and_take_in_the_narrow_ones(spark, tmp_path):
+    stored, scattered = [1, 2**24, -(2**25)], [number * 2**26 + 7 for number in range(-20, 20)]
+    table = MergedLines(spark, tmp_path)
+    table.start_from(frame(spark, [line(number) for number in stored]))
+    table.merge(feed(spark, change(0, 2**24), *(change(number, number) for number in scattered)))
+    assert len(table.store.partitions["lines"]) <= upsert.NEW_RANGES
+    assert values(table.read(), "row_id") == sorted(stored + scattered)
+    assert values(table.read().where("action = 'updated'"), "row_id") == [2**24]
+
+
 @pytest.mark.parametrize("name", ["merge_line_changes", "nightly_refresh"])
-def test_a_feed_too_large_to_broadcast_gives_the_same_table(spark, tables, monkeypatch, configure, name):
-    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 0)
+def test_a_feed_too_large_to_broadcast_gives_the_same_table(spark, tables, configure, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_same_rows(QUERIES[name](spark, tables["awkward"]), run_sql(EXPECTED_SQL[name], tables["awkward"]))
 
 
-def test_a_large_merge_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upsert, "MAX_BROADCAST_IDS", 0)
+def test_a_merge_shuffles_the_stored_rows_once(spark, tmp_path):
     table = MergedLines(spark, tmp_path)
     table.start_from(frame(spark, [line(1), line(2)]).coalesce(1))
-    with upsert.planned_upsert(table.store, "lines", feed(spark, change(1, 2))) as planned:
-        assert values(planned.carried_over, "row_id") == [1]
-        assert final_plan(planned.carried_over).count("Exchange") == 1
+    changes = feed(spark, change(1, 2)).withColumnRenamed("change_type", "action")
+    with upsert.planned_upsert(table.store, "lines", changes) as planned:
+        rewritten = planned.rewritten(table.store, "lines")
+        assert values(rewritten, "row_id", "change_id") == [(1, None), (2, 1)]
+        assert final_plan(rewritten).count("Exchange") == 1
+
+
+def test_loads_into_one_month_read_their_changes_once_and_do_not_splinter_it(spark, tmp_path):
+    days = range(1, 21)
+    changes = [change(day, day, received=f"2025-01-{day:02}T09:00") for day in days]
+    stored_feed = read_table(spark, add_rows(tmp_path / "tables", order_line_feed=changes), "order_line_feed")
+    job = NightlyRefresh(spark, tmp_path / "job")
+    job.start_from(frame(spark, [line(0)]))
+    for day in days[:-1]:
+        job.load(stored_feed, datetime(2025, 1, day + 1, tzinfo=UTC))
+    with recorded(spark, tmp_path) as run:
+        job.load(stored_feed, FEBRUARY)
+    assert run.scans("order_line_feed") == [len(changes)]
+    assert job.lines().count() == 21 and len(job.lines().inputFiles()) == 1
 
 
 def test_nightly_loads_touch_only_their_months_and_resume_after_a_stop(spark, tmp_path, monkeypatch):
@@ -91,7 +130,7 @@ def test_nightly_loads_touch_only_their_months_and_resume_after_a_stop(spark, tm
     )
     job = NightlyRefresh(spark, tmp_path)
     job.start_from(frame(spark, stored))
-    october = [file for file in job.store.files["lines"] if "=2024-10" in file]
+    october = job.store.partitions["lines"]["2024-10"]
     job.load(changes, FEBRUARY)
     january = [("2024-10", 100, None), ("2025-01", 150, 50)]
     shown = ("order_month", "total_revenue", "mom_revenue_growth_pct")
@@ -107,4 +146,4 @@ def test_nightly_loads_touch_only_their_months_and_resume_after_a_stop(spark, tm
     assert job.store.version == version
     assert values(job.report(), *shown) == [*january, ("2025-02", 75, -50)]
     assert values(job.lines(), "change_id") == [None, 2, 3]
-    assert october and [file for file in job.store.files["lines"] if "=2024-" in file] == october
+    assert [folder for month, folder in job.store.partitions["lines"].items() if month < "2025"] == [october]

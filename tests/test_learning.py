@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import QUERIES, assert_same_rows, fact_frame, line, run_sql, values
+from tillworks.operators import kmeans
 from tillworks.plans.batch.fact import enrich
 from tillworks.plans.expected_sql import FACT
 from tillworks.plans.learning.clusters import BEHAVIOUR, customer_clusters
@@ -81,6 +82,16 @@ def test_models_cope_with_hardly_any_training_lines(spark, training, margin, ris
     assert loss_risks(fact, NEW_YEAR).first().loss_probability == pytest.approx(risk, abs=0.01)
 
 
+@pytest.mark.parametrize("model, expected", [(expected_margins, (-40, 20)), (loss_risks, (1, 0))])
+def test_each_of_very_many_ranges_is_learned(spark, model, expected):
+    ranges = [(f"range {number:04}", 20 if number % 2 else -40) for number in range(1_100)]
+    training = [earlier(0, sub_category=name, profit=profit) for name, profit in ranges] * 20
+    scored = [line(number, sub_category=name) for number, (name, _) in enumerate(ranges)]
+    predictions = [row[2] for row in values(model(fact_frame(spark, training + scored), NEW_YEAR))]
+    assert predictions == predictions[:2] * 550
+    assert predictions[:2] == pytest.approx(expected, abs=0.07 * abs(expected[0] - expected[1]))
+
+
 @pytest.mark.parametrize("data", ["sf0.1", "awkward"])
 def test_the_robust_fit_reports_its_own_loss_at_a_stationary_point(spark, tables, data):
     sql = "SELECT discount_pct, margin_pct FROM fact WHERE discount_pct IS NOT NULL AND margin_pct IS NOT NULL"
@@ -117,8 +128,9 @@ def test_the_forecast_covers_every_region_of_awkward_lines(spark, tables):
     assert np.isfinite(values(rows, "predicted_revenue")).sum() == 6 * regions.num_rows
 
 
-def test_the_forecast_continues_a_clean_series_and_the_backtest_cannot_see_its_months(spark):
-    truth = [round(1000 * 1.2 ** (month / 12) * (1 + month % 12 / 4), 4) for month in range(39)]
+@pytest.mark.parametrize("growth", [1.2, 8])
+def test_the_forecast_continues_a_clean_series_and_the_backtest_cannot_see_its_months(spark, growth):
+    truth = [round(1000 * growth ** (month / 12) * (1 + month % 12 / 4), 4) for month in range(39)]
 
     def predicted(series):
         lines = [line(m, order_date=date(2022 + m // 12, m % 12 + 1, 9), sales=sold) for m, sold in enumerate(series)]
@@ -156,3 +168,10 @@ def test_equal_customers_share_a_cluster(spark, sales, groups):
     lines = [line(number, customer_id=f"C{number}", sales=amount) for number, amount in enumerate(sales)]
     clusters = values(customer_clusters(fact_frame(spark, lines)), "cluster")
     assert (len(clusters), len(set(clusters))) == (len(sales), groups)
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    monkeypatch.setattr(kmeans, "STARTS", 1)
+    with pytest.raises(ArithmeticError, match="still move"):
+        kmeans.fit_centres(spark.range(400).selectExpr("id / 100 - 2 AS x"), ["x"], 4)

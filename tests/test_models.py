@@ -7,6 +7,7 @@ from tests.support import QUERIES, add_rows, assert_same_rows, csv_text, frame,
 from tillworks.plans.models import catalog
 from tillworks.plans.models.staging import DIMENSIONS, stg_orders
 from tillworks.plans.models.star import write_star_schema
+from tillworks.sources.published import NotPublishedError
 
 
 def test_views_answer_sql_and_follow_a_reload(spark, tmp_path):
@@ -17,6 +18,8 @@ def test_views_answer_sql_and_follow_a_reload(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "one" / "quarantine")), "reason") == ["date"]
 
     for size, folder in [(3, "one"), (3, "one"), (2, "two")]:
+        QUERIES["stg_products"](spark, add_rows(tmp_path / "other", order_lines=[line(7)]))
+        assert spark.table("stg_orders").count() == spark.table("raw_trial").count()
         export = write_export(tmp_path / "a.csv", [csv_text(line(number)) for number in range(size)])
         assert catalog.load_raw_table(spark, export, tmp_path / folder, "raw_trial").count() == size
         assert spark.sql("SELECT total_orders FROM mart_exec_kpis").first()[0] == size
@@ -24,6 +27,23 @@ def test_views_answer_sql_and_follow_a_reload(spark, tmp_path):
         assert joined.first()[0] == size * 100
 
 
+def test_a_later_session_queries_the_store_without_the_files_and_without_writing(spark, tmp_path):
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in store.rglob("*")}
+
+    later, store = spark.newSession(), tmp_path / "my store"
+    sql = "SELECT (SELECT count(*) FROM raw_orders), total_orders FROM mart_exec_kpis"
+    with pytest.raises(NotPublishedError, match="raw_orders"):
+        catalog.query_models(later, store, sql)
+    for size in (3, 0):
+        export = write_export(tmp_path / "a.csv", [csv_text(line(number)) for number in range(size)])
+        catalog.load_raw_table(spark.newSession(), export, store, "raw_trial")
+        export.write_text("")
+        before = stored_files()
+        assert tuple(catalog.query_models(later, store, sql).first()) == (size, size)
+        assert stored_files() == before and all(map(later.catalog.tableExists, catalog.MODELS))
+
+
 @pytest.mark.parametrize(
     "name, order",
     [

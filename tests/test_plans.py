@@ -6,7 +6,8 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import FORBIDDEN_OPERATORS, QUERIES
+from tests.runs import ALL_PAIRS_OPERATORS, PYTHON_OPERATORS, recorded
+from tests.support import QUERIES
 from tillworks.operators.partitions import across_all_cores
 from tillworks.plans.batch.fact import enrich
 from tillworks.plans.batch.reports import REPORTS
@@ -74,7 +75,13 @@ def test_each_task_keeps_only_its_own_top_customers(plan_of):
 @pytest.mark.parametrize("report", [*REPORTS.values(), executive_summary])
 def test_published_reports_use_no_cross_join_and_no_python(spark, data_root, explain, report):
     plan = explain(report(enrich(order_lines(spark, data_root / "sf0.001"))))
-    assert not re.search(FORBIDDEN_OPERATORS, plan)
+    assert not re.search(f"{ALL_PAIRS_OPERATORS}|{PYTHON_OPERATORS}", plan)
+
+
+def test_a_recorded_run_shows_what_a_writing_job_does(spark, tmp_path):
+    with recorded(spark, tmp_path) as run:
+        spark.range(2).mapInPandas(iter, "id long").crossJoin(spark.range(2).toDF("b")).write.parquet(f"{tmp_path}/t")
+    assert run.operators(ALL_PAIRS_OPERATORS) and run.operators(PYTHON_OPERATORS) == {"MapInPandas"}
 
 
 def test_only_input_with_too_few_tasks_is_spread(spark, explain):

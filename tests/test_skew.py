@@ -12,7 +12,7 @@ from tillworks.plans.batch.fact import enrich
 from tillworks.plans.dashboard import kpis, panels
 from tillworks.plans.dashboard.selections import Selection
 from tillworks.plans.dashboard.slices import Slices
-from tillworks.plans.insights import customers, growth, orders, products
+from tillworks.plans.insights import backlog, customers, growth, orders, products
 from tillworks.plans.models.intermediate import int_sales_enriched
 from tillworks.plans.models.marts import mart_product_performance
 from tillworks.plans.models.staging import deduplicate, stg_orders
@@ -37,6 +37,7 @@ JOBS = {
     "customer_movement": growth.customer_movement,
     "product_concentration": products.product_concentration,
     "product_identity_groups": products.product_identity_groups,
+    "shipping_backlog": backlog.shipping_backlog,
     "kpi_cube": kpis.kpi_cube,
     "kpi_deltas": lambda fact: kpis.kpi_deltas(Slices(fact, [Selection()])),
     "top_customers": lambda fact: panels.top_customers(Slices(fact, [Selection()])),

@@ -14,7 +14,8 @@ from tests.support import archive, csv_text, frame, line, values, write_export
 from tillworks.plans.batch.ingest import ingest
 from tillworks.schema import record
 from tillworks.sources import workspace
-from tillworks.sources.order_csv import CLEANING, STANDARD_HEADER, VERBATIM, Dialect, parse_records, read_records
+from tillworks.sources.export_files import read_records
+from tillworks.sources.order_csv import CLEANING, STANDARD_HEADER, VERBATIM, Dialect, parse_records
 from tillworks.sources.published import NotPublishedError, publish, read_published
 from tillworks.sources.snapshots import SnapshotStore
 
@@ -78,7 +79,6 @@ def test_files_split_between_tasks_keep_their_bytes_and_line_numbers(spark, conf
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
     configure("spark.sql.files.openCostInBytes", 1)
     configure("spark.sql.files.minPartitionNum", 1)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = [line(number, city=f"Crème {number} ½") for number in range(100)]
     texts = [csv_text(row) for row in rows]
     # Corrupted on purpose.
@@ -92,7 +92,7 @@ def test_files_split_between_tasks_keep_their_bytes_and_line_numbers(spark, conf
     contents = [text.encode("latin-1") for text in [STANDARD_HEADER, *texts]] * 2
     assert sorted(values(records, "content")) == sorted(contents)
     assert records.select("record_id").distinct().count() == len(contents)
-    ingested = ingest(records, tmp_path / "out", tmp_path / "scratch")
+    ingested = ingest(records, tmp_path / "out")
     assert values(ingested.lines) == [tuple(row.values()) for row in rows for _ in range(2)]
     quarantined = values(ingested.quarantined.drop("record_id"), "line_no", "content")
     assert quarantined == [(line_no, text.encode("latin-1")) for line_no, text in faults.items()] * 2
@@ -101,10 +101,18 @@ def test_files_split_between_tasks_keep_their_bytes_and_line_numbers(spark, conf
 def test_every_line_of_a_split_file_can_be_numbered(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 150)
     export = write_export(tmp_path / "a.csv", [f"line {number}" for number in range(2, 200)])
-    quarantined = ingest(read_records(spark, export), tmp_path / "out", tmp_path / "scratch").quarantined
+    quarantined = ingest(read_records(spark, export), tmp_path / "out").quarantined
     assert values(quarantined.select("line_no", "content")) == [(n, b"line %d" % n) for n in range(2, 200)]
 
 
+def test_a_first_line_is_never_data_even_if_it_looks_so(spark, tmp_path):
+    record = csv_text(line(1))
+    export = write_export(tmp_path / "a.csv", [record, csv_text(line(2))], header=record)
+    ingested = ingest(read_records(spark, export), tmp_path / "out")
+    assert values(ingested.lines, "row_id") == [1, 2]
+    assert values(ingested.quarantined, "line_no", "content", "reason") == [(1, record.encode(), "header")]
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.none() | st.text(' ,"\\\n\r\t#aé\U0001f600', min_size=1, max_size=6), min_size=1, max_size=40))
 @example(["007", "NA", "null", '""', "\\N", "x" * 100_000, "nul\x00inside"])
@@ -145,12 +153,15 @@ def test_snapshot_tables_change_only_on_commit(spark, tmp_path):
     store = reopen()
     assert store.read("a").count() == 0
     store.commit({"a": store.write("a", spark.range(2)), "b": store.write("b", spark.range(1))}, step=1)
-    first_files, second_files = store.files["a"], store.write("a", spark.range(5, 7))
+    first, second = store.partitions["a"], store.write("a", spark.range(5, 7))
     assert values(reopen().read("a"), "id") == [0, 1]
 
     stale = reopen()
-    store.commit({"a": second_files}, step=2)
+    store.commit({"a": second}, step=2)
     assert (values(reopen().read("a"), "id"), reopen().read("b").count(), reopen().progress) == ([5, 6], 1, {"step": 2})
-    assert [Path(path).name for path in store.unused_files()] == [Path(file).name for file in first_files]
+    assert store.unused_folders() == [f"{store.folder}/data/{folder}" for folder in first.values()]
     with pytest.raises(FileExistsError):
-        stale.commit({"a": []})
+        stale.commit({"a": {}})
+    for version in range(3, 10):
+        store.commit({})
+        assert reopen().version == version

@@ -1,5 +1,7 @@
 """The streaming jobs over several micro-batches, with stops at the worst moments."""
 
+import os
+import time
 from decimal import Decimal
 from pathlib import Path
 
@@ -62,8 +64,13 @@ def forget_last_batch(job_folder):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def back_date(file):
+    """Makes a new file look thirty days old, as copying it with its times would."""
+    os.utime(file, (time.time() - 30 * 86_400,) * 2)
+
+
 @pytest.mark.parametrize("name", [name for name in EXPECTED_SQL if name.startswith("stream_")])
-def test_the_result_survives_batching_and_stops(spark, tmp_path, monkeypatch, configure, name):
+def test_the_result_survives_batching_stops_and_old_looking_files(spark, tmp_path, monkeypatch, configure, name):
     configure("spark.sql.shuffle.partitions", 2)
     tables = awkward_tables(seed=11)
     source = "order_csv_records" if name == "stream_csv_ingest" else "order_line_feed"
@@ -80,6 +87,7 @@ def test_the_result_survives_batching_and_stops(spark, tmp_path, monkeypatch, co
     catch_up()
     add_rows(tmp_path / "data", **{source: arriving[1::3]})
     add_rows(tmp_path / "data", **{source: arriving[2::3]})
+    back_date(tmp_path / "data" / f"{source}.parquet" / "part-2.parquet")
     if isinstance(job(), SnapshotJob):
         for after_committing in (False, True):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -116,9 +124,10 @@ def test_a_query_resumes_from_its_folder_and_leaves_no_scratch_data(spark, tmp_p
 def test_export_files_are_ingested_as_they_appear(spark, tmp_path):
     job, inbox = ExportIngest(spark, tmp_path / "job"), tmp_path / "inbox"
     records = [csv_text(line(1, city="Åsby")), "cut off", csv_text(line(2, sales=-5))]
-    for name in ("a.csv", "a_again.csv"):
-        write_export(inbox / name, records)
-        result = job.catch_up(stream_export_files(spark, inbox))
+    write_export(inbox / "a.csv", records)
+    job.catch_up(stream_export_files(spark, inbox))
+    back_date(write_export(inbox / "a_again.csv", records))
+    result = job.catch_up(stream_export_files(spark, inbox))
     assert values(result, "loaded", "rejected", "anomalies", "revenue") == [(2, 1, 1, 95)] * 2
     assert values(job.lines(), "city")[0] == "Åsby"
     assert values(job.quarantined(), "line_no", "content") == [(3, b"cut off")] * 2

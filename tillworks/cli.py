@@ -4,18 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.batch.etl import run_etl
+from tillworks.plans.batch.ingest import UnreadableRecordsError, import_by_header
 from tillworks.plans.dashboard.refresh import refresh_dashboard, refresh_saved_selections
 from tillworks.plans.dashboard.selections import FILTERS, Selection
+from tillworks.plans.incremental.consolidation import consolidate
 from tillworks.plans.incremental.nightly import NightlyRefresh
-from tillworks.plans.models.catalog import build_models, model_totals
+from tillworks.plans.models.catalog import build_models, model_totals, query_models
 from tillworks.registry import all_queries
 from tillworks.session import command_line_session
-from tillworks.sources.published import publish
+from tillworks.sources.export_files import MissingColumnError, read_records
+from tillworks.sources.order_csv import CLEANING, VERBATIM, Dialect
+from tillworks.sources.published import NotPublishedError, publish
 from tillworks.sources.tables import order_lines, read_table
 from tillworks.streaming.ingest import ExportIngest, stream_export_files
 
@@ -23,21 +28,34 @@ Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run = run_etl(spark, options.input, options.output, strict=options.strict, fact_format=options.fact_format)
-    return run.control_totals()
+    settings = {"strict": options.strict, "dialect": _dialect(CLEANING, options), "fact_format": options.fact_format}
+    return run_etl(spark, options.input, options.output, **settings).control_totals()
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return import_by_header(spark, options.input, options.output, strict=options.strict).lines
+
+
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    history, feed = order_lines(spark, options.data), read_table(spark, options.data, "order_line_feed")
+    return consolidate(history, feed, read_records(spark, options.input), options.output).report
 
 
 def _models(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    build_models(spark, options.input, options.output)
+    build_models(spark, options.input, options.output, dialect=_dialect(VERBATIM, options))
     return spark.sql(options.sql) if options.sql else model_totals(spark)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return query_models(spark, options.store, options.sql)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     state_codes = read_table(spark, options.data, "state_codes") if options.data else None
     filters = {name: values for name in FILTERS if (values := getattr(options, name))}
     if options.data and not filters:
         saved = read_table(spark, options.data, "filter_selections")
-        return refresh_saved_selections(options.published, saved, state_codes, options.output)
+        return refresh_saved_selections(options.published, saved, state_codes, options.output).control_totals()
     dashboard = refresh_dashboard(spark, options.published, [Selection(**filters)], state_codes, options.output)
     return dashboard.control_totals()
 
@@ -61,6 +79,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish(rows, options.output, options.name, "parquet") if options.output else rows
 
 
+def _dialect(usual: Dialect, options: argparse.Namespace) -> Dialect:
+    return replace(usual, by_header=options.by_header, multi_line=options.multi_line)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Retail order-line analytics on Spark.")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the outcome to print")
@@ -83,6 +105,24 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--output", required=True, help="the folder for the raw table and its quarantine")
     models.add_argument("--sql", help="a query to run on the models")
 
+    for loading in (etl, models):
+        loading.add_argument("--by-header", action="store_true", help="match columns by name instead of position")
+        loading.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
+
+    sql = command("sql", _sql, "query the models of an earlier load, without its CSV files")
+    sql.add_argument("sql", help="a query on raw_orders and the models")
+    sql.add_argument("--store", required=True, help="the folder that the models job loaded")
+
+    importing = command("import", _import, "import CSV files with columns in any order and multi-line fields")
+    importing.add_argument("--input", required=True, help=exports)
+    importing.add_argument("--output", required=True, help="the folder for the records and the quarantine")
+    importing.add_argument("--strict", action="store_true", help="stop on unreadable records")
+
+    consolidating = command("consolidate", _consolidate, "build one table from the history, the feed and the exports")
+    consolidating.add_argument("--data", required=True, help="the folder with order_lines and order_line_feed")
+    consolidating.add_argument("--input", required=True, help=exports)
+    consolidating.add_argument("--output", required=True, help="the folder for the table, report and quarantine")
+
     dashboard = command("dashboard", _dashboard, "store the table behind every dashboard panel")
     dashboard.add_argument("--published", required=True, help="the folder that the etl job published in")
     dashboard.add_argument("--data", help="a folder with filter_selections and state_codes; else all lines, US codes")
@@ -113,4 +153,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    options.job(command_line_session(), options).show(options.show, truncate=40)
+    try:
+        options.job(command_line_session(), options).show(options.show, truncate=40)
+    except (MissingColumnError, NotPublishedError, UnreadableRecordsError) as error:
+        raise SystemExit(str(error)) from error

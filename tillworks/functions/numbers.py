@@ -53,6 +53,44 @@ def rounded_percent(part: Column, whole: Column, places: int = 2, *, half_even:
     return rounded_ratio(part * 100, whole, places, half_even=half_even)
 
 
+def ratio_difference(first: tuple[Column, Column], second: tuple[Column, Column], places: int) -> Column:
+    """A decimal that has the sign of the difference of two quotients, and rounds to ``places`` exactly as it does.
+
+    Each quotient is a (numerator, denominator) of up to four decimals. The difference is counted in half units of
+    the last place. What is left of each quotient matters only by which remainder is the larger.
+    """
+    halves = 2 * 10**places
+
+    def divided(numerator: Column, denominator: Column) -> Column:
+        top, bottom = (_whole(value.cast("decimal(32,4)") * 10**4) for value in (numerator, denominator))
+        top, bottom = F.when(bottom < 0, -top).otherwise(top) * halves, F.when(bottom != 0, F.abs(bottom))
+        rest = F.pmod(top, bottom)
+        return F.struct(((top - rest) / bottom).alias("halves"), rest.alias("rest"), bottom.alias("of"))
+
+    def difference(pair: Column) -> Column:
+        one, other = pair[0], pair[1]
+        larger = _sign_of_cross_product(one["rest"], other["of"], other["rest"], one["of"])
+        return (2 * (one["halves"] - other["halves"]) + larger) / (2 * halves)
+
+    # Passing the quotients through an array computes each once, however often it is used.
+    return F.transform(F.array(F.array(divided(*first), divided(*second))), difference)[0]
+
+
+def _whole(value: Column) -> Column:
+    return value.cast("decimal(38,0)")
+
+
+def _sign_of_cross_product(*factors: Column) -> Column:
+    """The sign of a * b - c * d for whole numbers of up to 36 digits, whose products no decimal could hold."""
+    base = F.lit(10**18).cast("decimal(19,0)")
+    (a1, a0), (b1, b0), (c1, c0), (d1, d0) = ((_whole((x - x % base) / base), x % base) for x in factors)
+    value = a1 * b1 - c1 * d1
+    for digit in (a1 * b0 + a0 * b1 - c1 * d0 - c0 * d1, a0 * b0 - c0 * d0):
+        # Beyond this the higher digits decide the sign, whatever follows.
+        value = F.greatest(F.least(value, 4 * base), -4 * base) * base + digit
+    return F.signum(value).cast("int")
+
+
 def settled(mean: Column) -> Column:
     """A mean at nine decimals, for comparisons that must not depend on the order of summation."""
     return F.round(mean, 9)

@@ -31,7 +31,7 @@ from tillworks.llm.tokenizing import Encoder
 from tillworks.sources import storage
 
 IDS_PER_SHARD = 2**28
-TEXT_BYTES_PER_STEP = 2**20
+TEXT_BYTES_PER_STEP = 2**23
 IDS_PER_BATCH = 2**22
 
 

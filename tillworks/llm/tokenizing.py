@@ -1,14 +1,18 @@
 """Encodes texts with the ``tokenizers`` library, each distinct word only once where that gives the same ids."""
 
-from itertools import chain, islice
+from collections.abc import Sequence
+from itertools import batched, chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # About 150 MB. The words met first are the common ones, so a full memo simply stops growing.
 MAX_MEMO_WORDS = 1_000_000
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 200
 _SEPARATOR = "^"
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class Encoder:
@@ -27,21 +31,23 @@ class Encoder:
         """The packed ids of each UTF-8 text."""
         if self.memo is None:
             return [self._ids(text).tobytes() for text in texts]
-        memo, of_text = self.memo, [text.split() for text in texts]
-        words = np.array(list(chain.from_iterable(of_text)), object)
-        packed = np.array(list(map(memo.get, words)), object)
-        unknown = np.flatnonzero(np.equal(packed, None))
-
-        new_words = list(dict.fromkeys(words[unknown]))
-        calls = (new_words[start : start + WORDS_PER_CALL] for start in range(0, len(new_words), WORDS_PER_CALL))
-        learned = dict(zip(new_words, chain.from_iterable(map(self._encode_words, calls))))
-        packed[unknown] = np.array(list(map(learned.get, words[unknown])), object)
-        memo.update(islice(learned.items(), max(0, MAX_MEMO_WORDS - len(memo))))
-
-        remaining = iter(packed.tolist())
-        return [b"".join(islice(remaining, len(text))) for text in of_text]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        of_text = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = of_text.flatten().dictionary_encode()
+        packed = pa.array(self._look_up(words.dictionary.view(pa.large_binary())), pa.large_binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays(of_text.offsets, packed.take(words.indices)), _NOTHING)
+        return joined.to_pylist()
+
+    def _look_up(self, distinct: pa.Array) -> list[bytes]:
+        """The packed ids of each word, from the memo or else from the tokenizer."""
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.memo.get, words))
+        new_words = [word for word, ids in zip(words, known) if ids is None]
+        learned = list(chain.from_iterable(map(self._encode_words, batched(new_words, WORDS_PER_CALL))))
+        self.memo.update(islice(zip(new_words, learned), max(0, MAX_MEMO_WORDS - len(self.memo))))
+        remaining = iter(learned)
+        return [next(remaining) if ids is None else ids for ids in known]
+
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """One call is much cheaper than one per word. It is cut at a separator, unless a word gives the same id."""
         separator = self._ids(_SEPARATOR.encode())
         ids = self._ids(f" {_SEPARATOR} ".encode().join(words))

@@ -12,7 +12,7 @@ GRID_REACH = 20
 MAX_FEATURES = 3
 
 STARTS = 20
-MAX_STEPS = 100
+MAX_STEPS = 1_000
 TOLERANCE = 0.01
 DECIMALS = 6
 
@@ -21,7 +21,8 @@ def fit_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0)
     """Up to ``k`` cluster centres, in sorted order, for features that have mean 0 and variance 1.
 
     Several seeded starts are tried on a coarse grid of the rows. The best is then refined on all rows by
-    Lloyd's algorithm, one aggregation per step, of which it needs few because it starts close.
+    Lloyd's algorithm, one aggregation per step, of which it needs few because it starts close. Centres that
+    do not settle raise an error.
     """
     if len(features) > MAX_FEATURES:
         raise ValueError(f"The starting grid suits at most {MAX_FEATURES} features")
@@ -34,8 +35,8 @@ def fit_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0)
     for _ in range(MAX_STEPS):
         previous, (centres, _) = centres, _group_means(rows, features, [nearest_centre(features, centres)])
         if _squared_distances(centres, previous).min(axis=1).max() < TOLERANCE**2:
-            break
-    return centres
+            return centres
+    raise ArithmeticError(f"The cluster centres still move after {MAX_STEPS} steps")
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:

@@ -4,37 +4,81 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.quantile import banded_histogram
-from tillworks.sources import storage
-from tillworks.sources.snapshots import FILE_COLUMN, SnapshotStore
-from tillworks.sources.workspace import stage, temporary_folder
+from tillworks.operators.joins import fits_broadcast
+from tillworks.sources.snapshots import PARTITION, Partitions, SnapshotStore
+from tillworks.sources.workspace import staging
 
-# Two million row ids make a hash table of about 100 MB.
-MAX_BROADCAST_IDS = 2_000_000
+# A range of 2**24 running numbers is about half a gigabyte of lines. Ranges widen as need be to stay this few.
+MIN_RANGE_BITS = 24
+MAX_RANGES = 20_000
+# Sparse ids widen them too: a write may open this many new ranges, and one more for each million rows.
+NEW_RANGES = 16
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """What an upsert changes. The new table is ``kept_files`` plus the ``carried_over`` and ``accepted`` rows.
+class Layout:
+    """Where a set of changes belongs.
 
-    ``accepted`` holds the changes that win, with the stored row that each replaces, or null, in ``replaced``.
-    ``carried_over`` holds the unchanged rows that share a file with a replaced one, still grouped as they were stored.
+    ``partition`` names the partition of a row, and ``renamed`` gives the name under which a stored partition would be
+    written now. ``nearby`` are the stored partitions that may hold a version of a changed line.
     """
 
-    accepted: DataFrame
-    carried_over: DataFrame
-    kept_files: list[str]
+    partition: Column
+    nearby: Partitions
+    renamed: Callable[[str], str] = str
+
+
+def by_id_range(rows: DataFrame, stored: Partitions) -> Layout:
+    """Partitions that each hold a range of row ids, named by the range's width in bits and its number."""
+
+    def renamed(name: str) -> str:
+        own_bits, number = map(int, name.split("-", 1))
+        return f"{bits}-{number >> (bits - own_bits)}"
 
-    def rewritten(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows to write anew. ``arrange`` shuffles the accepted ones into the table's layout."""
-        return self.carried_over.union(arrange(self.accepted.select(*self.carried_over.columns)))
+    allowance = NEW_RANGES + rows.count() // 1_000_000
+    for bits in range(max((int(name.split("-")[0]) for name in stored), default=MIN_RANGE_BITS), 64, 2):
+        partition, existing = F.concat_ws("-", F.lit(bits), F.shiftright("row_id", bits)), set(map(renamed, stored))
+        limit = min(len(existing) + allowance, MAX_RANGES)
+        touched = {name for (name,) in rows.select(partition).distinct().take(limit + 1)}
+        if len(existing | touched) <= limit:
+            break
+    return Layout(partition, {name: stored[name] for name in stored if renamed(name) in touched}, renamed)
 
-    def write(self, store: SnapshotStore, table: str) -> list[str]:
-        """Write those rows, clustered by ``row_id``, and return all the files of the new table, uncommitted."""
-        return self.kept_files + store.write(table, self.rewritten(lambda rows: rows.repartitionByRange("row_id")))
+
+@dataclass(frozen=True)
+class Upsert:
+    """The ``accepted`` changes, each with the row that it ``replaced`` or null, and the partitions ``touched``."""
+
+    accepted: DataFrame
+    touched: set[str]
+    layout: Layout
+
+    def rewritten(self, store: SnapshotStore, table: str) -> DataFrame:
+        """The new content of the touched partitions, clustered by ``row_id``.
+
+        One shuffle both arranges the rows and brings each replaced one together with the notice of its removal.
+        """
+        old = {name: folder for name, folder in store.partitions[table].items() if self._is_touched(name)}
+        stored = store.read(table, old).withColumns({PARTITION: self.layout.partition, "_role": F.lit("stored")})
+        accepted = self.accepted.withColumn("_role", F.lit("accepted")).select(*stored.columns)
+        removals = self.accepted.where(F.isnotnull("replaced")).select(
+            "row_id", f"replaced.{PARTITION}", F.lit("removal").alias("_role")
+        )
+        rows = stored.union(accepted).unionByName(removals, allowMissingColumns=True)
+        removed = F.bool_or(F.col("_role") == "removal").over(Window.partitionBy(PARTITION, "row_id"))
+        arranged = rows.repartitionByRange(PARTITION, "row_id").withColumn("_removed", removed)
+        return arranged.where("_role = 'accepted' OR NOT _removed").drop("_role", "_removed")
+
+    def write(self, store: SnapshotStore, table: str) -> Partitions:
+        """Write those partitions and return all the partitions of the new table, uncommitted."""
+        kept = {name: folder for name, folder in store.partitions[table].items() if not self._is_touched(name)}
+        return kept | store.write(table, self.rewritten(store, table))
+
+    def _is_touched(self, stored_name: str) -> bool:
+        return self.layout.renamed(stored_name) in self.touched
 
 
 def newest_versions(changes: DataFrame) -> DataFrame:
@@ -45,52 +89,37 @@ def newest_versions(changes: DataFrame) -> DataFrame:
 
 @contextmanager
 def planned_upsert(
-    store: SnapshotStore, table: str, changes: DataFrame, recall: Sequence[str] = ()
+    store: SnapshotStore,
+    table: str,
+    changes: DataFrame,
+    recall: Sequence[str] = (),
+    lay_out: Callable[[DataFrame, Partitions], Layout] = by_id_range,
 ) -> Iterator[Upsert | None]:
     """Work out what ``changes`` do to a stored table; None if the table already has them or newer ones.
 
-    A stored row without a ``change_id`` is older than any change. ``recall`` names the columns wanted in
-    ``replaced``. Only those columns of the table are read, only from the files near a changed row id, and only
-    files with a replaced row are rewritten: corrections to recent lines leave the history alone. The plan is
-    valid until the block ends.
+    The changes are read once. A stored row without a ``change_id`` is older than any change. ``recall`` names the
+    columns wanted in ``replaced``. Only partitions that gain or lose a row are rewritten, so corrections to recent
+    lines leave the history alone. The plan is valid until the block ends.
     """
-    stored = _stored_versions(store, table, changes, recall)
-    is_newer = F.isnull("replaced.change_id") | (F.col("change_id") > F.col("replaced.change_id"))
-    winners = newest_versions(changes).join(stored, "row_id", "left").where(is_newer)
-    with temporary_folder(store.spark, "upsert") as scratch:
-        yield _upsert_of(store, table, stage(winners, storage.child(scratch, "accepted")))
-
-
-def _stored_versions(store: SnapshotStore, table: str, changes: DataFrame, recall: Sequence[str]) -> DataFrame:
-    """(row_id, replaced) for the changed lines that the table has."""
-    ids = changes.select("row_id")
-    bands = banded_histogram(ids, "row_id") if store.files[table] else []
-    nearby = store.read_with_files(table, store.files_overlapping(table, [(band.low, band.high) for band in bands]))
-    if bands:
-        nearby = nearby.where(F.col("row_id").between(bands[0].low, bands[-1].high))
-        if sum(band.size for band in bands) <= MAX_BROADCAST_IDS:
-            nearby = nearby.join(F.broadcast(ids), "row_id", "left_semi")
-    return nearby.select("row_id", F.struct("change_id", FILE_COLUMN, *recall).alias("replaced"))
-
-
-def _upsert_of(store: SnapshotStore, table: str, accepted: DataFrame) -> Upsert | None:
-    per_file = dict(accepted.groupBy(f"replaced.{FILE_COLUMN}").count().collect())
-    if not per_file:
-        return None
-    per_file.pop(None, None)
-    replaced = accepted.where(F.isnotnull("replaced")).select("row_id", f"replaced.{FILE_COLUMN}")
-    carried_over = _without(store.read_with_files(table, sorted(per_file)), replaced, sum(per_file.values()))
-    kept_files = [file for file in store.files[table] if file not in per_file]
-    return Upsert(accepted, carried_over.drop(FILE_COLUMN), kept_files)
-
-
-def _without(stored: DataFrame, replaced: DataFrame, count: int) -> DataFrame:
-    """The ``stored`` rows but for the ``count`` that ``replaced`` names, with the rows of a file still together."""
-    if count == 0:
-        return stored
-    if count <= MAX_BROADCAST_IDS:
-        return stored.join(F.broadcast(replaced.select("row_id")), "row_id", "left_anti")
-    # A shuffled join would scatter the rows, and a second shuffle would have to gather them again.
-    by_file = stored.unionByName(replaced, allowMissingColumns=True).repartitionByRange(FILE_COLUMN, "row_id")
-    mentions = F.count("*").over(Window.partitionBy("row_id", FILE_COLUMN))
-    return by_file.withColumn("_mentions", mentions).where(F.col("_mentions") == 1).drop("_mentions")
+    with staging(store.spark, "upsert") as keep:
+        newest = keep(newest_versions(changes))
+        layout = lay_out(newest, store.partitions[table])
+        stored = store.read(table, layout.nearby).withColumn(PARTITION, layout.partition)
+        versions = stored.select("row_id", F.struct("change_id", PARTITION, *recall).alias("replaced"))
+        placed = newest.withColumn(PARTITION, layout.partition)
+        if layout.nearby:
+            is_newer = F.isnull("replaced.change_id") | (F.col("change_id") > F.col("replaced.change_id"))
+            accepted = keep(placed.join(_narrowed(versions, newest.select("row_id")), "row_id", "left").where(is_newer))
+        else:
+            accepted = placed.withColumn("replaced", F.lit(None).cast(versions.schema["replaced"].dataType))
+
+        names = accepted.select(F.explode(F.array(PARTITION, f"replaced.{PARTITION}"))).dropna().distinct()
+        touched = {name for (name,) in names.collect()}
+        yield Upsert(accepted, touched, layout) if touched else None
+
+
+def _narrowed(versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """Fewer stored rows to shuffle: Parquet skips those beyond the span of ``ids``, and a broadcast the others."""
+    first, last = ids.agg(F.min("row_id"), F.max("row_id")).first()
+    spanned = versions.where(F.col("row_id").between(first, last))
+    return spanned.join(F.broadcast(ids), "row_id", "left_semi") if fits_broadcast(ids) else spanned

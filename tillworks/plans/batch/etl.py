@@ -12,11 +12,14 @@ from tillworks.plans.batch.fact import FACT_OUTPUT, FactFormat, build_fact, with
 from tillworks.plans.batch.ingest import ingest
 from tillworks.plans.batch.reports import REPORTS, write_report
 from tillworks.plans.batch.summary import SUMMARY_OUTPUT, write_summary
+from tillworks.plans.batch.totals import SharedTotals
 from tillworks.plans.quality.validation import validation_summary
 from tillworks.schema import MONEY_TOTAL
 from tillworks.session import run_together
-from tillworks.sources.order_csv import CLEANING, Dialect, read_records
-from tillworks.sources.workspace import temporary_folder
+from tillworks.sources.export_files import read_records
+from tillworks.sources.order_csv import CLEANING, Dialect
+from tillworks.sources.published import publication
+from tillworks.sources.workspace import staging
 
 log = logging.getLogger(__name__)
 
@@ -59,20 +62,22 @@ def run_etl(
     The location is a CSV file, a folder or pattern of them, or an archive table. ``output_folder`` is created
     if need be, and every run, also one that follows a stop, replaces all six outputs in it. Unreadable
     records go to its quarantine; with ``strict`` they stop the job before any output is replaced. Anomalous
-    lines are flagged and kept.
+    lines are flagged and kept. Readers refuse all the outputs of a run that has replaced only some.
     """
-    with temporary_folder(spark, "etl") as scratch:
-        ingested = ingest(read_records(spark, input_location), output_folder, scratch, dialect=dialect, strict=strict)
-        enriched = with_derived_columns(ingested.lines)
-        results = run_together(
-            spark,
-            {
-                FACT_OUTPUT: lambda: write_fact(build_fact(ingested.lines), output_folder, fact_format),
-                **{name: partial(write_report, enriched, output_folder, name) for name in REPORTS},
-                SUMMARY_OUTPUT: partial(write_summary, enriched, output_folder),
-                "validation": lambda: validation_summary(ingested.lines).first().asDict(),
-            },
-        )
+    with staging(spark, "etl") as keep:
+        records = read_records(spark, input_location, dialect)
+        ingested = ingest(records, output_folder, keep, dialect=dialect, strict=strict)
+        lines, enriched = ingested.lines, with_derived_columns(ingested.lines)
+        groundwork = {"fact": partial(build_fact, lines), "totals": partial(SharedTotals, enriched, keep)}
+        fact, totals = run_together(spark, groundwork).values()
+        outputs = {
+            FACT_OUTPUT: partial(write_fact, fact, output_folder, fact_format),
+            **{name: partial(write_report, totals, output_folder, name) for name in REPORTS},
+            SUMMARY_OUTPUT: partial(write_summary, totals, output_folder),
+            "validation": lambda: validation_summary(lines, totals.patterns).first().asDict(),
+        }
+        with publication(spark, output_folder):
+            results = run_together(spark, outputs)
     validation = results.pop("validation")
     log.info("Validation: %s", validation)
     return EtlRun(results, validation, ingested.fault_counts)

@@ -1,18 +1,20 @@
 """Splits export records into order lines and a quarantine of faulty records."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.partitions import across_all_cores
 from tillworks.schema import LINE_COLUMNS
 from tillworks.sources import storage
-from tillworks.sources.order_csv import CLEANING, Dialect, faulty_records, parse_records
+from tillworks.sources.export_files import parse_and_store, read_records
+from tillworks.sources.order_csv import CLEANING, Dialect
 from tillworks.sources.published import publish
-from tillworks.sources.workspace import stage
+from tillworks.sources.workspace import Stager
 
+PARSED = "parsed_records"
 QUARANTINE = "quarantine"
 FILES_NAMED_IN_LOG = 20
 
@@ -25,24 +27,34 @@ class UnreadableRecordsError(ValueError):
 
 @dataclass(frozen=True)
 class Ingested:
-    """The readable lines, the quarantined records, and how many of those there are for each reason."""
+    """The readable records, the quarantined ones, and how many of those there are for each reason."""
 
-    lines: DataFrame
+    records: DataFrame
     quarantined: DataFrame
     fault_counts: dict[str, int]
 
+    @property
+    def lines(self) -> DataFrame:
+        """The readable records as order lines."""
+        return self.records.select(*LINE_COLUMNS)
+
 
 def ingest(
-    records: DataFrame, output_folder: str, scratch: str, *, dialect: Dialect = CLEANING, strict: bool = False
+    records: DataFrame,
+    output_folder: str,
+    store: Stager | None = None,
+    *,
+    dialect: Dialect = CLEANING,
+    strict: bool = False,
 ) -> Ingested:
-    """Parse ``records`` once into ``scratch`` and set the faulty ones aside in ``output_folder``.
+    """Parse ``records`` once, by ``store`` or else into ``output_folder``, and set the faulty ones aside there.
 
-    Files with a non-standard header are reported, and their records are still read by position. With
-    ``strict``, any unreadable record stops the load once the quarantine has been written.
+    Unless the dialect goes by headers, files with a non-standard one are reported and still read by position.
+    With ``strict``, any unreadable record stops the load once the quarantine has been written.
     """
-    parsed = parse_records(across_all_cores(records), dialect)
-    parsed = stage(without_readable_bytes(parsed), storage.child(scratch, "parsed"))
-    quarantined = quarantine(parsed, output_folder)
+    store = store or (lambda parsed: publish(parsed, output_folder, PARSED, "parquet"))
+    readable, faulty = parse_and_store(across_all_cores(records), store, dialect)
+    quarantined = quarantine(faulty, output_folder)
     fault_counts = dict(quarantined.groupBy("reason").count().collect())
 
     if "header" in fault_counts:
@@ -54,14 +66,20 @@ def ingest(
         if strict:
             raise UnreadableRecordsError(message)
         log.info(message)
-    return Ingested(parsed.where(F.isnull("reason")).select(*LINE_COLUMNS), quarantined, fault_counts)
+    return Ingested(readable, quarantined, fault_counts)
+
 
+def import_by_header(
+    spark: SparkSession, input_location: str, output_folder: str, *, dialect: Dialect = CLEANING, strict: bool = False
+) -> Ingested:
+    """Import CSV files whose columns come in any order and whose quoted fields may span lines.
 
-def without_readable_bytes(parsed: DataFrame) -> DataFrame:
-    """Parsed records ready for storing: only the faulty ones keep their ``content``."""
-    return parsed.withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
+    A file that lacks a standard column raises ``MissingColumnError`` before anything is written.
+    """
+    dialect = replace(dialect, by_header=True, multi_line=True)
+    return ingest(read_records(spark, input_location, dialect), output_folder, dialect=dialect, strict=strict)
 
 
-def quarantine(parsed: DataFrame, output_folder: str) -> DataFrame:
+def quarantine(faulty: DataFrame, output_folder: str) -> DataFrame:
     """Replace the quarantine of ``output_folder`` by the faulty records, bytes unchanged, and return it."""
-    return publish(faulty_records(parsed), output_folder, QUARANTINE, "parquet")
+    return publish(faulty, output_folder, QUARANTINE, "parquet")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.partitions import across_all_cores
 from tillworks.plans.batch import etl, fact, ingest, reports, summary
+from tillworks.sources.export_files import faulty_records
 from tillworks.sources.order_csv import parse_records
 from tillworks.sources.tables import order_lines, read_table, table_path
 from tillworks.sources.workspace import new_folder
@@ -20,14 +21,14 @@ def batch_etl_run(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def read_order_csv(spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False) -> DataFrame:
     """The readable export records as typed, stripped order lines. The others are set aside, or stop a strict read."""
-    records, scratch = read_table(spark, data_dir, "order_csv_records"), new_folder(spark, "ingest")
-    return ingest.ingest(records, folder or scratch, scratch, strict=strict).lines
+    records = read_table(spark, data_dir, "order_csv_records")
+    return ingest.ingest(records, folder or new_folder(spark, "ingest"), strict=strict).lines
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine the faulty export records and list them with file, line and reason."""
     parsed = parse_records(across_all_cores(read_table(spark, data_dir, "order_csv_records")))
-    return ingest.quarantine(parsed, folder or new_folder(spark, "rejects")).drop("content")
+    return ingest.quarantine(faulty_records(parsed), folder or new_folder(spark, "rejects")).drop("content")
 
 
 def publish_fact(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

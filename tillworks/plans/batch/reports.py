@@ -1,4 +1,4 @@
-"""The four published reports. Each takes the fact and leaves out the lines that lack one of its keys.
+"""The four published reports. Each takes the fact, or its totals, and leaves out the lines that lack one of its keys.
 
 "Margin" here is the unweighted mean of line margins. It can differ even in sign from the marts' margin,
 which divides total profit by total revenue.
@@ -9,96 +9,68 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import month_label, month_start
-from tillworks.functions.measures import distinct_count, repeat_rate, total
+from tillworks.functions.dates import month_label
+from tillworks.functions.measures import repeat_rate
 from tillworks.functions.numbers import percent_change, ratio, with_doubles
 from tillworks.operators.periods import previous_period
 from tillworks.operators.ranking import with_standing
+from tillworks.plans.batch.totals import PRODUCT, SEGMENT_YEAR, Totals
 from tillworks.sources.published import publish
 
 
-def _money() -> list[Column]:
-    return [total("revenue").alias("total_revenue"), total("profit").alias("total_profit")]
+def _totals(*figures: str) -> list[Column]:
+    return [F.col(figure).alias(f"total_{figure}") for figure in figures]
 
 
 def _mean_margin() -> Column:
-    return F.avg("margin_pct").alias("avg_margin_pct")
+    return ratio(F.col("margin_sum"), F.col("margins")).alias("avg_margin_pct")
 
 
 def _revenue_growth(period: str, *within: str) -> Column:
     return percent_change(F.col("total_revenue"), previous_period("total_revenue", period, within))
 
 
-def monthly_trend(fact: DataFrame) -> DataFrame:
+def monthly_trend(fact: DataFrame | Totals) -> DataFrame:
     """Each month's totals, with revenue growth over the previous month that has lines."""
-    months = (
-        fact.dropna(subset="order_date")
-        .groupBy(month_start().alias("order_month"))
-        .agg(
-            *_money(),
-            distinct_count("order_id").alias("total_orders"),
-            total("quantity").alias("total_units"),
-            _mean_margin(),
-        )
-        .withColumn("order_month", month_label("order_month"))
-    )
+    figures = *_totals("revenue", "profit", "orders", "units"), _mean_margin()
+    months = Totals.of(fact).by("month").select(month_label("month").alias("order_month"), *figures)
     report = months.withColumn("mom_revenue_growth_pct", _revenue_growth("order_month"))
     return with_doubles(report).orderBy("order_month")
 
 
-def regional_performance(fact: DataFrame) -> DataFrame:
+def regional_performance(fact: DataFrame | Totals) -> DataFrame:
     """Each region's yearly totals, with revenue growth over its previous year that has lines."""
-    years = (
-        fact.dropna(subset=["region", "order_date"])
-        .groupBy("region", F.col("order_year").alias("year"))
-        .agg(
-            *_money(),
-            _mean_margin(),
-            distinct_count("order_id").alias("total_orders"),
-            distinct_count("customer_id").alias("total_customers"),
-        )
-    )
+    figures = *_totals("revenue", "profit"), _mean_margin(), *_totals("orders", "customers")
+    years = Totals.of(fact).by("region", "year").select("region", "year", *figures)
     report = years.withColumn("yoy_growth_pct", _revenue_growth("year", "region"))
     return with_doubles(report).orderBy("region", "year")
 
 
-def product_performance(fact: DataFrame) -> DataFrame:
+def product_performance(fact: DataFrame | Totals) -> DataFrame:
     """Each product name's totals, ranked by revenue within its category."""
-    keys = ["category", "sub_category", "product_name"]
-    products = (
-        fact.dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(
-            *_money(),
-            _mean_margin(),
-            total("quantity").alias("total_units"),
-            distinct_count("order_id").alias("order_count"),
-        )
-    )
+    figures = *_totals("revenue", "profit"), _mean_margin(), *_totals("units"), F.col("orders").alias("order_count")
+    products = Totals.of(fact).by_product().dropna(subset=PRODUCT).select(*PRODUCT, *figures)
     ranked = with_standing(products, "total_revenue", within=["category"])
     report = ranked.select(*products.columns, F.col("rank").cast("int").alias("revenue_rank"))
-    return with_doubles(report).orderBy(*keys)
+    return with_doubles(report).orderBy(*PRODUCT)
 
 
-def segment_performance(fact: DataFrame) -> DataFrame:
+def segment_performance(fact: DataFrame | Totals) -> DataFrame:
     """Each segment's yearly totals, mean order value and share of customers who ordered more than once."""
-    keys = ["segment", "year"]
-    lines = fact.dropna(subset=["segment", "order_date"]).withColumnRenamed("order_year", "year")
-    revenue_of_orders = total(F.when(F.col("order_id").isNotNull(), F.col("revenue")))
-    sales = lines.groupBy(*keys).agg(
-        *_money(), _mean_margin(), ratio(revenue_of_orders, distinct_count("order_id")).alias("avg_order_value")
-    )
-
-    customers = lines.groupBy(*keys, "customer_id").agg(distinct_count("order_id").alias("orders"))
-    returning = F.count(F.when(F.col("orders") > 1, F.col("customer_id")))
-    loyalty = customers.groupBy(*keys).agg(
-        F.count("customer_id").alias("total_customers"),
-        repeat_rate(returning, F.count("customer_id")).alias("repeat_customer_rate"),
+    totals = Totals.of(fact)
+    years = totals.by(*SEGMENT_YEAR).join(totals.loyalty(), list(SEGMENT_YEAR))
+    report = years.select(
+        *SEGMENT_YEAR,
+        *_totals("revenue", "profit"),
+        _mean_margin(),
+        ratio(F.col("revenue_of_orders"), F.col("orders")).alias("avg_order_value"),
+        F.col("buyers").alias("total_customers"),
+        repeat_rate(F.col("repeat_buyers"), F.col("buyers")).alias("repeat_customer_rate"),
     )
-    return with_doubles(sales.join(loyalty, keys)).orderBy(*keys)
+    return with_doubles(report).orderBy(*SEGMENT_YEAR)
 
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+REPORTS: dict[str, Callable[[DataFrame | Totals], DataFrame]] = {
     "monthly_trend": monthly_trend,
     "regional_performance": regional_performance,
     "product_performance": product_performance,
@@ -106,6 +78,6 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def write_report(fact: DataFrame, folder: str, name: str) -> DataFrame:
+def write_report(fact: DataFrame | Totals, folder: str, name: str) -> DataFrame:
     """Publish the named report as ordered CSV, replacing any earlier one, and return it as it reads back."""
     return publish(REPORTS[name](fact), folder, name, "csv")

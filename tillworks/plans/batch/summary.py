@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
-from tillworks.functions.dates import month_label, month_start
-from tillworks.functions.measures import distinct_count, total
+from tillworks.functions.dates import month_label
+from tillworks.functions.measures import total
 from tillworks.functions.numbers import ratio, rounded_percent, rounded_ratio, settled, with_doubles
+from tillworks.plans.batch.totals import Totals
 from tillworks.schema import record
 from tillworks.sources.published import publish, read_published
 
@@ -39,20 +40,19 @@ SUMMARY = record(
 def revenue_by_dimension(fact: DataFrame) -> DataFrame:
     """The summary's breakdowns as one table: profit for each month, mean margin for the other labels."""
     is_month = F.col("dimension") == "month"
-    return with_doubles(_label_totals(fact, BREAKDOWNS)).withColumns(
+    return with_doubles(_label_totals(Totals(fact).by_labels(*BREAKDOWNS), BREAKDOWNS)).withColumns(
         {"profit": F.when(is_month, F.col("profit")), "margin_pct": F.when(~is_month, F.col("margin_pct"))}
     )
 
 
-def executive_summary(fact: DataFrame) -> DataFrame:
-    """The summary as one nested row. Its three parts read different columns of the fact, side by side."""
-    parts = _headline_figures(fact).withColumns(
-        {"by_label": _label_figures(fact).select(F.struct("*")).scalar(), "top_product": _top_product(fact).scalar()}
-    )
+def executive_summary(fact: DataFrame | Totals) -> DataFrame:
+    """The summary as one nested row. Its two parts read different columns of the fact, side by side."""
+    totals = Totals.of(fact)
+    parts = _headline_figures(totals).withColumn("by_label", _label_figures(totals).select(F.struct("*")).scalar())
     return parts.select("*", "by_label.*").select(*SUMMARY.names)
 
 
-def write_summary(fact: DataFrame, folder: str) -> DataFrame:
+def write_summary(fact: DataFrame | Totals, folder: str) -> DataFrame:
     """Publish the summary as one JSON object, replacing any earlier one, and return it as it reads back."""
     return publish(executive_summary(fact), folder, SUMMARY_OUTPUT, "json")
 
@@ -75,42 +75,23 @@ def flatten_summary(summary: DataFrame) -> DataFrame:
     return summary.select(*columns)
 
 
-def _headline_figures(fact: DataFrame) -> DataFrame:
-    figures = fact.agg(
-        total("revenue").alias("revenue"),
-        total("profit").alias("profit"),
-        distinct_count("order_id").alias("total_orders"),
-        distinct_count("customer_id").alias("total_customers"),
-        distinct_count("product_id").alias("total_products"),
-        F.min("order_date").cast("string").alias("start"),
-        F.max("order_date").cast("string").alias("end"),
-        F.sum("ship_days").alias("days"),
-        F.count("ship_days").alias("shipped"),
-    )
-    return figures.withColumns(
+def _headline_figures(totals: Totals) -> DataFrame:
+    dates = F.col("first_date").cast("string").alias("start"), F.col("last_date").cast("string").alias("end")
+    return totals.by().withColumns(
         {
             "total_revenue": F.bround("revenue", 2).cast("double"),
             "total_profit": F.bround("profit", 2).cast("double"),
             "overall_margin_pct": rounded_percent(F.col("profit"), F.col("revenue"), half_even=True),
-            "date_range": F.struct("start", "end"),
+            **{f"total_{name}": F.col(name) for name in ("orders", "customers", "products")},
+            "date_range": F.struct(*dates),
             "avg_ship_days": rounded_ratio(F.col("days"), F.col("shipped"), 2, half_even=True),
         }
     )
 
 
-def _label_totals(fact: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
-    """(dimension, label, revenue, profit, margin_pct), from a single aggregation of the fact."""
-    cells = (
-        fact.withColumn("month", month_start())
-        .groupBy(*dimensions)
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("profit").alias("profit"),
-            F.sum("margin_pct").alias("margin_sum"),
-            F.count("margin_pct").alias("margins"),
-        )
-        .withColumn("month", month_label("month"))
-    )
+def _label_totals(cells: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """(dimension, label, revenue, profit, margin_pct) from sums by combination of labels."""
+    cells = cells.withColumn("month", month_label("month"))
     labelled = cells.unpivot(["revenue", "profit", "margin_sum", "margins"], list(dimensions), "dimension", "label")
     return (
         labelled.dropna(subset="label")
@@ -123,7 +104,7 @@ def _label_totals(fact: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _label_figures(fact: DataFrame) -> DataFrame:
+def _label_figures(totals: Totals) -> DataFrame:
     """One row of the leaders and lists. A list has an entry per month or label, not per line."""
     dimension, label, revenue = F.col("dimension"), F.col("label"), F.col("revenue")
 
@@ -134,14 +115,10 @@ def _label_figures(fact: DataFrame) -> DataFrame:
         entry = F.struct(label.alias(name), *(F.col(c).cast("double").alias(c) for c in ("revenue", figure)))
         return F.sort_array(F.collect_list(F.when(dimension == name, entry))).alias(f"revenue_by_{name}")
 
-    return _label_totals(fact, ("month", *LEADERS)).agg(
+    return _label_totals(totals.by_labels_or_name(), ("month", *LEADERS, "product_name")).agg(
+        lowest("product_name", -revenue).alias("top_product"),
         *(lowest(name, -revenue).alias(f"top_{name}") for name in LEADERS),
         lowest("category", settled(F.col("margin_pct"))).alias("worst_margin_category"),
         entries("month", "profit"),
         *(entries(name, "margin_pct") for name in MARGIN_BREAKDOWNS),
     )
-
-
-def _top_product(fact: DataFrame) -> DataFrame:
-    products = fact.dropna(subset="product_name").groupBy("product_name").agg(total("revenue").alias("revenue"))
-    return products.orderBy(F.desc("revenue"), "product_name").limit(1).select("product_name")

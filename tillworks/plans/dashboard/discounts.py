@@ -14,6 +14,26 @@ TREND_POINTS = 50
 DRAW_RESOLUTION = 4
 
 _X, _Y = "discount_pct", "margin_pct"
+_SHOWN = ("row_id", "category", _X, _Y)
+
+
+def moments() -> dict[str, Column]:
+    """The aggregates that a rollup needs to serve the fitted lines."""
+    x, y = _paired_x(), F.when(F.isnotnull(_X), F.col(_Y))
+    return {
+        "n": F.count(x),
+        "x_mean": F.avg(x),
+        "y_mean": F.avg(y),
+        "variance": F.var_pop(x),
+        "covariance": F.covar_pop(x, y),
+        "x_min": F.min(x),
+        "x_max": F.max(x),
+    }
+
+
+def draw_band(seed: int = SAMPLE_SEED) -> dict[str, Column]:
+    """The key that a rollup needs to spare :func:`scatter_sample` its first pass."""
+    return {f"band_{seed % 2**64}": magnitude_band(_draw(seed), DRAW_RESOLUTION)}
 
 
 def margin_fit(slices: Slices) -> DataFrame:
@@ -43,27 +63,30 @@ def scatter_sample(slices: Slices, size: int = SAMPLE_SIZE, seed: int = SAMPLE_S
     Each line draws a number by hashing and the lowest draws win, so neither row order nor partitioning
     matters. A first pass finds how low a draw must be, and only those few lines are shuffled and sorted.
     """
-    shown = ["row_id", "category", _X, _Y]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *shown), 1)
-    lines = slices.lines.select(*MEMBERSHIP, *shown, draw.alias("draw"))
+    lines = slices.lines.select(*MEMBERSHIP, *_SHOWN, _draw(seed).alias("draw"))
     lines = lines.withColumn("band", magnitude_band(F.col("draw"), DRAW_RESOLUTION))
 
-    last_bands = _last_bands_needed(slices, lines, size)
+    last_bands = _last_bands_needed(slices, size, seed)
     last_band = F.map_from_arrays(slices.ids, F.lit(list(last_bands.values())).cast("array<bigint>"))
     candidates = slices.spread(lines.where(F.col("band") <= max(last_bands.values(), default=0)))
     candidates = candidates.where(F.col("band") <= last_band[F.col("selection_id")])
 
     sample = Window.partitionBy("selection_id")
-    drawn = candidates.withColumn("turn", F.row_number().over(sample.orderBy("draw", *shown)))
+    drawn = candidates.withColumn("turn", F.row_number().over(sample.orderBy("draw", *_SHOWN)))
     x = _paired_x()
     fitted = F.regr_intercept(_Y, _X).over(sample) + F.regr_slope(_Y, _X).over(sample) * F.col(_X)
     fitted = F.when(F.min(x).over(sample) < F.max(x).over(sample), fitted)
-    return drawn.where(F.col("turn") <= size).select("selection_id", *shown, fitted.alias("fitted_margin_pct"))
+    return drawn.where(F.col("turn") <= size).select("selection_id", *_SHOWN, fitted.alias("fitted_margin_pct"))
+
+
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_SHOWN), 1)
 
 
-def _last_bands_needed(slices: Slices, lines: DataFrame, size: int) -> dict[int, int]:
+def _last_bands_needed(slices: Slices, size: int, seed: int) -> dict[int, int]:
     """For each selection, the band of draws in which its sample fills up. There are under 200 bands."""
-    counts = slices.spread(lines.groupBy(*MEMBERSHIP, "band").count()).groupBy("selection_id", "band").sum("count")
+    key = draw_band(seed)
+    counts = slices.spread(slices.partials(key, {"lines": F.count("*")})).groupBy("selection_id", *key).sum("lines")
     last_bands = {selection.selection_id: 0 for selection in slices.selections}
     taken = Counter()
     for selection_id, band, count in sorted(counts.collect()):
@@ -87,16 +110,6 @@ def _paired_x() -> Column:
 
 def _fits(slices: Slices) -> DataFrame:
     """Centred moments are taken per mask and then pooled per slice, which avoids the cancellation of raw sums."""
-    x, y = _paired_x(), F.when(F.isnotnull(_X), F.col(_Y))
-    moments = slices.lines.groupBy(*MEMBERSHIP).agg(
-        F.count(x).alias("n"),
-        F.avg(x).alias("x_mean"),
-        F.avg(y).alias("y_mean"),
-        F.var_pop(x).alias("variance"),
-        F.covar_pop(x, y).alias("covariance"),
-        F.min(x).alias("x_min"),
-        F.max(x).alias("x_max"),
-    )
     n, whole_slice = F.col("n"), Window.partitionBy("selection_id")
     centres = {
         f"{axis}_centre": ratio(F.sum(n * F.col(f"{axis}_mean")).over(whole_slice), F.sum(n).over(whole_slice))
@@ -106,7 +119,7 @@ def _fits(slices: Slices) -> DataFrame:
     slope = ratio(F.sum(n * (F.col("covariance") + dx * dy)), F.sum(n * (F.col("variance") + dx * dx)))
     slope = F.when(F.min("x_min") < F.max("x_max"), slope)
     return (
-        slices.spread(moments)
+        slices.spread(slices.partials({}, moments()))
         .withColumns(centres)
         .groupBy("selection_id")
         .agg(

@@ -120,23 +120,31 @@ SELECT selection_id, n.revenue::DOUBLE AS revenue, n.profit::DOUBLE AS profit,
 FROM n LEFT JOIN p USING (selection_id)
 """
 
+_CARDS = f"""
+unnest(['Total Revenue', 'Total Profit', 'Avg Margin %', 'Total Orders', 'Avg Ship Days']) AS metric,
+unnest(['$' || {_whole("n.revenue")}, '$' || {_whole("n.profit")},
+        if(n.revenue = 0, '0.0', {_tenths("n.profit * 100", "n.revenue")}) || '%',
+        {_whole("n.orders")}, {_tenths("n.days", "n.shipped")}]) AS value_label,
+unnest([{_growth_label("revenue")}, {_growth_label("profit")},
+        {_tenths("(n.margin - if(p.revenue > 0, p.margin, NULL)) * 1e8", "1000000", "+")} || 'pp vs prior yr',
+        {_growth_label("orders")},
+        {_tenths("n.days * p.shipped - p.days * n.shipped", "n.shipped * p.shipped", "+")}
+            || ' days vs prior yr']) AS delta_label"""
+
+_CARD_FIGURES = f"{_KPIS}, coalesce(sum(profit) / nullif(sum(sales), 0), 0) AS margin"
+
 KPI_LABELS = f"""
 WITH {FACT},
-n AS (SELECT {_KPIS} FROM fact WHERE order_year = 2024),
-p AS (SELECT {_KPIS} FROM fact WHERE order_year = 2023),
-margins AS (
-    SELECT (if(n.revenue = 0, 0, n.profit / n.revenue) - if(p.revenue > 0, p.profit / p.revenue, NULL)) * 1e8 AS change
-    FROM n POSITIONAL JOIN p
-)
-SELECT unnest(['Total Revenue', 'Total Profit', 'Avg Margin %', 'Total Orders', 'Avg Ship Days']) AS metric,
-       unnest(['$' || {_whole("n.revenue")}, '$' || {_whole("n.profit")},
-               if(n.revenue = 0, '0.0', {_tenths("n.profit * 100", "n.revenue")}) || '%',
-               {_whole("n.orders")}, {_tenths("n.days", "n.shipped")}]) AS value_label,
-       unnest([{_growth_label("revenue")}, {_growth_label("profit")},
-               {_tenths("change", "1000000", "+")} || 'pp vs prior yr', {_growth_label("orders")},
-               {_tenths("n.days * p.shipped - p.days * n.shipped", "n.shipped * p.shipped", "+")}
-                   || ' days vs prior yr']) AS delta_label
-FROM n POSITIONAL JOIN p POSITIONAL JOIN margins WHERE n.line_count > 0
+n AS (SELECT {_CARD_FIGURES} FROM fact WHERE order_year = 2024),
+p AS (SELECT {_CARD_FIGURES} FROM fact WHERE order_year = 2023)
+SELECT {_CARDS} FROM n POSITIONAL JOIN p WHERE n.line_count > 0
+"""
+
+METRIC_CARDS = f"""
+{_SLICES}, {_slices("prior_slices", 1)},
+n AS (SELECT selection_id, {_CARD_FIGURES} FROM slices GROUP BY 1),
+p AS (SELECT selection_id, {_CARD_FIGURES} FROM prior_slices GROUP BY 1)
+SELECT selection_id, {_CARDS} FROM n LEFT JOIN p USING (selection_id)
 """
 
 KPI_CUBE = f"""

@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import headline_margin, total
-from tillworks.functions.numbers import percent, percent_change, ratio, rounded_ratio, settled, with_doubles
+from tillworks.functions.numbers import percent, percent_change, ratio, ratio_difference, rounded_ratio, with_doubles
 from tillworks.operators.cube import cube_totals
 from tillworks.plans.dashboard.selections import FILTERS
 from tillworks.plans.dashboard.slices import Slices
 
 
-def slice_overview(slices: Slices) -> DataFrame:
-    """How much of the fact each selection covers. Selections that match nothing have a row too."""
+def slice_overview(slices: Slices, whole: DataFrame | None = None) -> DataFrame:
+    """How much of the fact each selection covers. Selections that match nothing have a row too.
+
+    ``whole`` is the fact's (total_rows, total_customers), if they have been counted already.
+    """
     months = slices.totals("order_month").select("selection_id", "order_month", "lines")
-    whole = slices.fact.agg(F.count("*").alias("total_rows"), F.count_distinct("customer_id").alias("total_customers"))
+    if whole is None:
+        whole = slices.fact.agg(F.count("*"), F.count_distinct("customer_id")).toDF("total_rows", "total_customers")
     for_every_selection = whole.withColumn("selection_id", F.explode(slices.ids))
     return (
         months.unionByName(for_every_selection, allowMissingColumns=True)
@@ -62,18 +66,25 @@ def kpi_labels(slices: Slices) -> DataFrame:
     def growth(figure: str) -> Column:
         return quotient((now[figure] - prior[figure]) * 100, prior[figure], "%", plus="+")
 
-    def difference(change: Column, unit: str) -> Column:
-        return _tenths(F.bround(settled(change), 1), settled(change), unit, plus="+")
+    def difference(current: tuple[Column, Column], earlier: tuple[Column, Column], unit: str) -> Column:
+        change = F.array(ratio_difference(current, earlier, 1))
+        return F.transform(change, lambda exact: _tenths(F.bround(exact, 1), exact, unit, plus="+"))[0]
 
     margin = F.coalesce(quotient(now.profit * 100, now.revenue, "%"), quotient(F.lit(0), one, "%"))
+    no_revenue = now.revenue == 0
+    margin_change = difference(
+        (F.when(no_revenue, 0).otherwise(now.profit * 100), F.when(no_revenue, 1).otherwise(now.revenue)),
+        (prior.profit * 100, F.when(prior.revenue > 0, prior.revenue)),
+        "pp",
+    )
     cards = {
         "Total Revenue": (whole("revenue", "$"), growth("revenue")),
         "Total Profit": (whole("profit", "$"), growth("profit")),
-        "Avg Margin %": (margin, difference(_margin_change(now, prior), "pp")),
+        "Avg Margin %": (margin, margin_change),
         "Total Orders": (whole("orders"), growth("orders")),
         "Avg Ship Days": (
             quotient(now.ship_days_sum, now.ship_days_count, ""),
-            difference(now.mean_ship_days - prior.mean_ship_days, " days"),
+            difference(*((year.ship_days_sum, year.ship_days_count) for year in (now, prior)), " days"),
         ),
     }
     rows = [

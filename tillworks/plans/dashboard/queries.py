@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.plans.batch.fact import build_fact, enrich, write_fact
 from tillworks.plans.batch.summary import write_summary
 from tillworks.plans.dashboard import discounts, kpis, panels, selections
-from tillworks.plans.dashboard.refresh import refresh_saved_selections
+from tillworks.plans.dashboard.refresh import CARDS, DASHBOARD_FOLDER, refresh_saved_selections
 from tillworks.plans.dashboard.selections import FILTERS, Selection
 from tillworks.plans.dashboard.slices import Slices
 from tillworks.session import run_together
+from tillworks.sources import storage
+from tillworks.sources.published import publication, publish
 from tillworks.sources.tables import order_lines, read_table
 from tillworks.sources.workspace import new_folder
 
@@ -28,9 +30,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, folder: str | None = N
         "fact": lambda: write_fact(build_fact(lines), folder, "parquet"),
         "summary": lambda: write_summary(enrich(lines), folder),
     }
-    run_together(spark, publications)
+    with publication(spark, folder):
+        run_together(spark, publications)
     saved, state_codes = read_table(spark, data_dir, "filter_selections"), read_table(spark, data_dir, "state_codes")
-    return refresh_saved_selections(folder, saved, state_codes)
+    return refresh_saved_selections(folder, saved, state_codes).control_totals()
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,12 @@ def kpi_labels(spark: SparkSession, data_dir: str, year: int = REPORTING_YEARS[-
     return kpis.kpi_labels(Slices(_fact(spark, data_dir), [Selection(years=[year])])).drop("selection_id")
 
 
+def metric_cards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver the five metric cards of every saved selection, as the whole refresh does among its panels."""
+    dashboard = storage.child(folder or new_folder(spark, "published"), DASHBOARD_FOLDER)
+    return publish(_panel(spark, data_dir, kpis.kpi_labels), dashboard, CARDS, "parquet")
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every combination of single filter values."""
     return kpis.kpi_cube(_fact(spark, data_dir))

@@ -1,32 +1,32 @@
 """The whole dashboard job: from the published fact to a stored table for every panel."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import money_total
+from tillworks.operators.rollups import stored_rollups
 from tillworks.plans.batch.fact import fact_format, read_fact
 from tillworks.plans.batch.summary import read_summary
 from tillworks.plans.dashboard import discounts, kpis, panels
-from tillworks.plans.dashboard.selections import Selection, filter_options, for_saved_selections
-from tillworks.plans.dashboard.slices import Slices, rollup
-from tillworks.plans.quality.validation import flagged_sample, quality_report, quality_totals
+from tillworks.plans.dashboard.selections import FILTERS, Selection, filter_options, selection_batches
+from tillworks.plans.dashboard.slices import Slices, additive_sums, order_shapes
+from tillworks.plans.quality import validation
 from tillworks.schema import MONEY_TOTAL
 from tillworks.session import run_together
 from tillworks.sources import storage
-from tillworks.sources.published import publish
+from tillworks.sources.published import publication, publish
 from tillworks.sources.us_states import us_state_codes
-from tillworks.sources.workspace import stage, temporary_folder
+from tillworks.sources.workspace import Stager, staging
 
 DASHBOARD_FOLDER = "dashboard"
+CARDS = "metric_cards"
 
-# What each rollup is keyed by, besides the five filter columns.
-ROLLUPS = {"by_month": ("order_month",), "by_state_and_range": ("state", "sub_category")}
+Builders = dict[str, Callable[[], DataFrame]]
 
 # The panels that show a slice's lines directly, and the column in which each shows revenue, if it does.
 REVENUE_COLUMNS = {
@@ -88,24 +88,55 @@ def refresh_dashboard(
     """Store every panel's table as Parquet, by default under ``dashboard`` in the published folder.
 
     Raises ``NotPublishedError`` if the batch job has not published its fact and summary. A CSV fact is
-    parsed once, and most panels are added up from two small rollups of it. States get the US postal codes
+    parsed once, and most panels are added up from small rollups of it. States get the US postal codes
     unless ``state_codes`` is given.
     """
+    return _refresh(spark, published_folder, [selections], state_codes, output_folder)
+
+
+def refresh_saved_selections(
+    published_folder: str, saved: DataFrame, state_codes: DataFrame | None = None, output_folder: str | None = None
+) -> Dashboard:
+    """:func:`refresh_dashboard` for a table of any number of saved selections. Each panel is still one table."""
+    return _refresh(saved.sparkSession, published_folder, selection_batches(saved), state_codes, output_folder)
+
+
+def _refresh(
+    spark: SparkSession,
+    published_folder: str,
+    batches: Iterable[Sequence[Selection]],
+    state_codes: DataFrame | None,
+    output_folder: str | None,
+) -> Dashboard:
+    """The first batch of selections replaces the tables, and later ones add to them."""
     fact = read_fact(spark, published_folder)
     summary = read_summary(spark, published_folder)
     state_codes = us_state_codes(spark) if state_codes is None else state_codes
     output_folder = output_folder or storage.child(published_folder, DASHBOARD_FOLDER)
+    tables = {}
 
     def deliver(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return publish(build(), output_folder, name, "parquet")
+        return publish(build(), output_folder, name, "parquet", append=name in tables)
 
-    with temporary_folder(spark, "dashboard") as scratch:
+    with staging(spark, "dashboard") as keep:
         if fact_format(spark, published_folder) == "csv":
-            fact = stage(fact, storage.child(scratch, "fact"))
-        slices = Slices(fact, selections, _staged_rollups(fact, scratch))
-        builders = {**_panel_builders(slices, state_codes), "summary": lambda: summary}
-        tables = run_together(spark, {name: partial(deliver, name, build) for name, build in builders.items()})
-    tables["scatter_trend"] = deliver("scatter_trend", partial(discounts.sample_trend_line, tables["scatter"]))
+            fact = keep(fact)
+        groundwork = {"sums": partial(_rollups_and_counters, fact, keep), "shapes": lambda: keep(order_shapes(fact))}
+        (rollups, counters), shapes = run_together(spark, groundwork).values()
+        whole = counters.select("total_rows", summary.select("total_customers").scalar().alias("total_customers"))
+        unfiltered = {
+            "summary": lambda: summary,
+            "filter_options": partial(filter_options, rollups[0]),
+            "quality_report": partial(validation.report_of, counters),
+            "quality_totals": partial(counters.select, *validation.TOTALS),
+            "flagged_lines": partial(_flagged_lines, fact, rollups[0]),
+        }
+        with publication(spark, output_folder):
+            for batch in batches:
+                builders = _panel_builders(Slices(fact, batch, rollups, shapes), state_codes, whole)
+                builders |= {} if tables else unfiltered
+                tables |= run_together(spark, {name: partial(deliver, name, build) for name, build in builders.items()})
+            tables["scatter_trend"] = deliver("scatter_trend", partial(discounts.sample_trend_line, tables["scatter"]))
 
     empty = sorted(row.selection_id for row in tables["overview"].where("is_empty").collect())
     if empty:
@@ -113,41 +144,35 @@ def refresh_dashboard(
     return Dashboard(tables, empty)
 
 
-def refresh_saved_selections(
-    published_folder: str, saved: DataFrame, state_codes: DataFrame | None = None, output_folder: str | None = None
-) -> DataFrame:
-    """Run :func:`refresh_dashboard` for a table of saved selections and return the control totals.
-
-    If they take several batches, the later ones are delivered beside the first, in ``dashboard-2`` and so on.
-    """
-    first_folder = str(output_folder or storage.child(published_folder, DASHBOARD_FOLDER)).rstrip("/")
-    folders = chain([first_folder], (f"{first_folder}-{number}" for number in count(2)))
+def _rollups_and_counters(fact: DataFrame, keep: Stager) -> tuple[list[DataFrame], DataFrame]:
+    """Three rollups by the five filter columns and more, and the quality counters, which share one scan."""
+    band = discounts.draw_band()
+    keyed = fact.withColumns({**band, validation.PATTERN: validation.fault_pattern(fact.columns)})
+    key_sets = [[*FILTERS.values(), *keys] for keys in (["order_month"], ["state", "sub_category"], band)]
+    first_anomaly = F.min(F.when(F.col("is_anomaly"), F.col("row_id")))
+    aggregates = {**additive_sums(), **discounts.moments(), "first_anomaly": first_anomaly}
+    *rollups, patterns = stored_rollups(keyed, [*key_sets, [validation.PATTERN]], aggregates, keep)
+    return rollups, keep(validation.quality_counters(fact, patterns))
 
-    def refresh(batch: list[Selection]) -> DataFrame:
-        dashboard = refresh_dashboard(saved.sparkSession, published_folder, batch, state_codes, next(folders))
-        return dashboard.control_totals()
 
-    return for_saved_selections(saved, refresh)
+def _flagged_lines(fact: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The rollup shows by which row there are enough anomalies, so that Parquet can skip all later ones."""
+    size = validation.FLAGGED_SAMPLE_SIZE
+    firsts = rollup.select("first_anomaly").dropna().orderBy("first_anomaly").take(size)
+    return validation.flagged_sample(fact.where(F.col("row_id") <= firsts[-1][0]) if len(firsts) == size else fact)
 
 
-def _staged_rollups(fact: DataFrame, scratch: str) -> list[DataFrame]:
-    stages = {name: partial(stage, rollup(fact, *keys), storage.child(scratch, name)) for name, keys in ROLLUPS.items()}
-    return list(run_together(fact.sparkSession, stages).values())
-
-
-def _panel_builders(slices: Slices, state_codes: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Those that must read the lines come first, so that they start first. The quality panels ignore the selections."""
+def _panel_builders(slices: Slices, state_codes: DataFrame, whole: DataFrame) -> Builders:
+    """The two that must read the lines come first, so that they start first."""
     return {
         "scatter": partial(discounts.scatter_sample, slices),
+        "top_customers": partial(panels.top_customers, slices),
         "kpis": partial(kpis.kpi_deltas, slices),
+        CARDS: partial(kpis.kpi_labels, slices),
         "months": partial(panels.monthly_trend, slices),
         "ship_modes": partial(panels.ship_mode_summary, slices),
-        "top_customers": partial(panels.top_customers, slices),
-        "overview": partial(kpis.slice_overview, slices),
+        "overview": partial(kpis.slice_overview, slices, whole),
         "discount_trend": partial(discounts.trend_line, slices),
-        "quality_report": partial(quality_report, slices.fact),
-        "quality_totals": partial(quality_totals, slices.fact),
-        "flagged_lines": partial(flagged_sample, slices.fact),
         "regions": partial(panels.region_revenue, slices),
         "categories": partial(panels.category_share, slices),
         "segments": partial(panels.segment_revenue, slices),
@@ -158,5 +183,4 @@ def _panel_builders(slices: Slices, state_codes: DataFrame) -> dict[str, Callabl
         "category_hierarchy": partial(panels.category_hierarchy, slices),
         "top_subcategories": partial(panels.top_subcategories, slices),
         "bottom_subcategories": partial(panels.bottom_subcategories, slices),
-        "filter_options": partial(filter_options, slices.rollups[0]),
     }

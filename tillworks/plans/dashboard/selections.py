@@ -1,6 +1,6 @@
 """Dashboard filters: what can be chosen, and which lines a choice admits."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import MAXYEAR, MINYEAR, date
 from functools import reduce
@@ -60,18 +60,21 @@ def within_years(fact: DataFrame, selections: Sequence[Selection]) -> DataFrame:
     return fact.where(f"order_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
-def for_saved_selections(saved: DataFrame, compute: Callable[[list[Selection]], DataFrame]) -> DataFrame:
-    """The rows that ``compute`` gives for all the saved selections.
+def selection_batches(saved: DataFrame) -> Iterator[list[Selection]]:
+    """The saved selections, ``SELECTIONS_PER_SCAN`` at a time, since they become constants of a query plan.
 
-    Selections become constants of the query plan, so they are taken ``SELECTIONS_PER_SCAN`` at a time. Should
-    there be more, each further batch is computed and checkpointed before the next is fetched.
+    There is always a first batch, even if it is empty.
     """
-    batch = _first_selections(saved)
-    result = compute(batch)
+    yield (batch := _first_selections(saved))
     while len(batch) == SELECTIONS_PER_SCAN:
         if batch := _first_selections(saved.where(F.col("selection_id") > batch[-1].selection_id)):
-            result = result.unionByName(checkpoint(compute(batch)), allowMissingColumns=True)
-    return result
+            yield batch
+
+
+def for_saved_selections(saved: DataFrame, compute: Callable[[list[Selection]], DataFrame]) -> DataFrame:
+    """The rows that ``compute`` gives for all the saved selections. Batches after the first are checkpointed."""
+    results = map(compute, selection_batches(saved))
+    return reduce(lambda rows, more: rows.unionByName(checkpoint(more), allowMissingColumns=True), results)
 
 
 def _first_selections(saved: DataFrame) -> list[Selection]:

@@ -5,7 +5,7 @@ aggregated rows are copied to their selections, so more selections do not mean m
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import total
 from tillworks.functions.numbers import ratio
+from tillworks.operators.rollups import named
 from tillworks.plans.dashboard.selections import FILTERS, Selection, within_years
 
 SELECTIONS_PER_MASK = 63
@@ -33,25 +34,50 @@ _ADDITIVE = {
 
 def rollup(fact: DataFrame, *keys: str) -> DataFrame:
     """The fact's sums and counts by the five filter columns and ``keys``. It can serve any selection."""
-    return _additive_sums(fact, *FILTERS.values(), *keys)
+    return fact.groupBy(*FILTERS.values(), *keys).agg(*named(additive_sums()))
+
+
+def additive_sums() -> dict[str, Column]:
+    """The aggregates that a rollup needs to serve :meth:`Slices.totals`."""
+    return {name: F.expr(aggregate) for name, aggregate in _ADDITIVE.items()}
+
+
+def order_shapes(fact: DataFrame) -> DataFrame:
+    """A stand-in for the fact in which to count distinct orders by month and filter values, for any selection.
+
+    Orders whose lines fall into the same months and filter values count alike in every slice. One of them stands
+    for all, with their number in ``weight``, so the table grows far more slowly than the orders do.
+    """
+    cells = F.sort_array(F.collect_set(F.struct(*FILTERS.values(), "order_month"))).alias("cells")
+    orders = fact.dropna(subset="order_id").groupBy("order_id").agg(cells)
+    shapes = orders.groupBy("cells").agg(F.min("order_id").alias("order_id"), F.count("*").alias("weight"))
+    return shapes.select("order_id", "weight", F.inline("cells"))
 
 
 class Slices:
     """The fact as seen through each of several selections.
 
     Totals come from the first of the stored ``rollups`` (see :func:`rollup`) that has their keys, and from the
-    fact if none has. Distinct orders do not add up, so they are always counted in the fact.
+    fact if none has. Distinct orders do not add up, so they are counted in the fact or in its stored ``shapes``
+    (see :func:`order_shapes`).
     """
 
-    def __init__(self, fact: DataFrame, selections: Sequence[Selection], rollups: Sequence[DataFrame] = ()):
+    def __init__(
+        self,
+        fact: DataFrame,
+        selections: Sequence[Selection],
+        rollups: Sequence[DataFrame] = (),
+        shapes: DataFrame | None = None,
+    ):
         self.fact = fact
         self.selections = list(selections)
         self.rollups = list(rollups)
+        self.shapes = shapes
 
     def with_prior_years(self) -> "Slices":
         """These slices and, marked by ``is_prior``, their comparisons a year earlier."""
         priors = [selection.prior_year() for selection in self.selections]
-        return Slices(self.fact, self.selections + priors, self.rollups)
+        return Slices(self.fact, self.selections + priors, self.rollups, self.shapes)
 
     def totals(self, *keys: str, orders: bool = False, numerous: bool = False) -> DataFrame:
         """One row per slice and combination of ``keys`` that has lines; null keys form groups.
@@ -60,7 +86,7 @@ class Slices:
         the distinct count ``orders``. Keys that are ``numerous``, like customers, are brought together before their
         rows are copied to the slices, so that the copies need no shuffle.
         """
-        partial, measures = self._partial_sums(keys), list(_ADDITIVE)
+        partial, measures = self.partials({key: F.col(key) for key in keys}, additive_sums()), list(_ADDITIVE)
         if orders:
             partial = partial.unionByName(self._partial_orders(keys), allowMissingColumns=True)
             measures.append("orders")
@@ -78,6 +104,13 @@ class Slices:
         """:meth:`totals` without the lines that lack a key."""
         return self.totals(*keys, orders=orders, numerous=numerous).dropna(subset=keys)
 
+    def partials(self, keys: Mapping[str, Column], aggregates: Mapping[str, Column]) -> DataFrame:
+        """The ``aggregates`` of groups of lines that agree in ``MEMBERSHIP`` and ``keys``, and perhaps in more."""
+        for stored in self.rollups:
+            if {*keys, *aggregates} <= set(stored.columns):
+                return self._masked(stored)
+        return self.lines.groupBy(*MEMBERSHIP, *named(keys)).agg(*named(aggregates))
+
     @cached_property
     def lines(self) -> DataFrame:
         """The lines that any selection admits, with their ``MEMBERSHIP`` columns."""
@@ -109,21 +142,14 @@ class Slices:
     def _masked(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", F.posexplode(self._masks).alias(*MEMBERSHIP)).where(F.col("_mask") != 0)
 
-    def _partial_sums(self, keys: Sequence[str]) -> DataFrame:
-        for stored in self.rollups:
-            if set(keys) <= set(stored.columns):
-                return self._masked(stored)
-        return _additive_sums(self.lines, *MEMBERSHIP, *keys)
-
     def _partial_orders(self, keys: Sequence[str]) -> DataFrame:
         """An order is in every slice that has one of its lines, so each order is shuffled once, with their masks."""
-        lines = self.lines.dropna(subset="order_id")
-        orders = lines.groupBy("_page", *keys, "order_id").agg(F.bit_or("_mask").alias("_mask"))
-        return orders.groupBy(*MEMBERSHIP, *keys).agg(F.count("*").alias("orders"))
-
-
-def _additive_sums(lines: DataFrame, *keys: str) -> DataFrame:
-    return lines.groupBy(*keys).agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in _ADDITIVE.items()))
+        if self.shapes is not None and set(keys) <= set(self.shapes.columns):
+            lines, order, count = self._masked(self.shapes), ["order_id", "weight"], F.sum("weight")
+        else:
+            lines, order, count = self.lines.dropna(subset="order_id"), ["order_id"], F.count("*")
+        orders = lines.groupBy("_page", *keys, *order).agg(F.bit_or("_mask").alias("_mask"))
+        return orders.groupBy(*MEMBERSHIP, *keys).agg(count.alias("orders"))
 
 
 def _mask(selections: Sequence[Selection]) -> Column:

@@ -1,6 +1,6 @@
 """The expected results of the incremental queries, as DuckDB SQL that rebuilds everything at once."""
 
-from tillworks.plans.expected_sql import COLUMN_LIST, fact_of, total
+from tillworks.plans.expected_sql import COLUMN_LIST, fact_of, parsed_records, total
 
 NEWEST_VERSIONS = f"""
 SELECT {COLUMN_LIST}, change_id FROM order_line_feed
@@ -41,3 +41,16 @@ SELECT order_month, {total("if(was_in, old_sales, 0)")} AS stored_revenue,
        {total("if(is_in, new_sales, 0)")} AS restated_revenue
 FROM seen GROUP BY 1
 """
+
+CONSOLIDATE_SOURCES = f"""
+WITH merged AS ({MERGE_LINE_CHANGES}), {fact_of("merged")}, {parsed_records(cleaning=True)},
+versions AS (
+    SELECT row_id, count(*) AS input_rows
+    FROM (SELECT row_id FROM order_lines UNION ALL SELECT row_id FROM order_line_feed) GROUP BY 1
+)
+SELECT if(action = 'kept', 'history', 'feed') AS source, coalesce(change_id, row_id) AS source_id,
+       {COLUMN_LIST}, input_rows
+FROM lines JOIN versions USING (row_id)
+UNION ALL
+SELECT 'branch', min(record_id), {COLUMN_LIST}, count(*) FROM parsed WHERE line_no <> 1 AND reason IS NULL GROUP BY ALL
+"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tillworks.operators.upsert import planned_upsert
+from tillworks.operators.upsert import by_id_range, planned_upsert
 from tillworks.schema import LINE_COLUMNS, ORDER_LINE, record
-from tillworks.sources.snapshots import SnapshotStore
+from tillworks.sources.snapshots import PARTITION, SnapshotStore
 
 LINES = "lines"
 MERGED_LINE = record(ORDER_LINE, change_id=LongType(), action=StringType())
@@ -26,7 +26,8 @@ class MergedLines:
     def start_from(self, lines: DataFrame) -> None:
         """Store the initial lines, unless the table exists already."""
         if not self.store.version:
-            untouched = lines.withColumns({"change_id": F.lit(None), "action": F.lit("kept")})
+            partition = by_id_range(lines, {}).partition
+            untouched = lines.withColumns({"change_id": F.lit(None), "action": F.lit("kept"), PARTITION: partition})
             self.store.commit({LINES: self.store.write(LINES, untouched)})
 
     def merge(self, feed: DataFrame) -> None:

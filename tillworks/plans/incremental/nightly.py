@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tillworks.functions.dates import month_label, month_start, utc_date
+from tillworks.functions.dates import month_label, utc_date
 from tillworks.functions.measures import distinct_count, total
 from tillworks.functions.numbers import percent_change, with_doubles
 from tillworks.functions.text import stripped
 from tillworks.operators.periods import previous_period
-from tillworks.operators.upsert import planned_upsert
+from tillworks.operators.upsert import Layout, planned_upsert
 from tillworks.schema import MONEY_TOTAL, VERSIONED_LINE, record
-from tillworks.sources.snapshots import SnapshotStore
+from tillworks.sources.snapshots import PARTITION, Partitions, SnapshotStore
 
 LINES = "lines"
 REPORT = "monthly_report"
@@ -48,8 +48,9 @@ class NightlyRefresh:
     def start_from(self, lines: DataFrame) -> None:
         """Store the initial lines and their report, unless that has been done."""
         if not self.store.version:
-            files = self._write_lines(_by_month(lines.withColumn("change_id", F.lit(None))))
-            self.store.commit({LINES: files, REPORT: self._write_report(files)})
+            # Rebalancing gives a small month one file and splits a large one between tasks.
+            placed = lines.withColumns({"change_id": F.lit(None), PARTITION: _order_month()})
+            self.store.commit(self._with_report(self.store.write(LINES, placed.hint("rebalance", PARTITION))))
 
     def load(self, feed: DataFrame, cutoff: datetime) -> None:
         """Apply the changes received before ``cutoff`` and since the last load. A time without a zone is UTC.
@@ -64,11 +65,8 @@ class NightlyRefresh:
             feed = feed.where(F.col("received_at") >= since)
         changes = feed.where(F.col("received_at") < cutoff).select(*VERSIONED_LINE.names)
 
-        tables = {}
-        with planned_upsert(self.store, LINES, changes) as upsert:
-            if upsert:
-                files = upsert.kept_files + self._write_lines(upsert.rewritten(_by_month))
-                tables = {LINES: files, REPORT: self._write_report(files)}
+        with planned_upsert(self.store, LINES, changes, lay_out=_by_month) as upsert:
+            tables = self._with_report(upsert.write(self.store, LINES)) if upsert else {}
         self.store.commit(tables, loaded_until=cutoff.isoformat())
 
     def lines(self) -> DataFrame:
@@ -79,13 +77,10 @@ class NightlyRefresh:
         """Each month's totals, with revenue growth over the previous month that has lines."""
         return with_doubles(self.store.read(REPORT))
 
-    def _write_lines(self, lines: DataFrame) -> list[str]:
-        return self.store.write(LINES, lines.withColumn("order_month", _order_month()), partition_by=["order_month"])
-
-    def _write_report(self, line_files: list[str]) -> list[str]:
-        """The report for the given files of lines. Months whose files are the committed ones are not recounted."""
-        touched = {_month_of(file) for file in set(line_files) ^ set(self.store.files[LINES])} - {UNDATED}
-        lines = self.store.read(LINES, [file for file in line_files if _month_of(file) in touched])
+    def _with_report(self, months: Partitions) -> dict[str, Partitions]:
+        """The given months of lines and their report. Months that are the committed ones are not recounted."""
+        touched = {month for month, _ in months.items() ^ self.store.partitions[LINES].items()} - {UNDATED}
+        lines = self.store.read(LINES, {month: months[month] for month in touched & months.keys()})
         lines = lines.withColumns({"order_month": _order_month(), "order_id": stripped("order_id")})
         recounted = lines.groupBy("order_month").agg(
             total("sales").alias("total_revenue"),
@@ -95,7 +90,8 @@ class NightlyRefresh:
         )
         untouched = self.store.read(REPORT).where(~F.col("order_month").isin(touched)).select(*recounted.columns)
         growth = percent_change(F.col("total_revenue"), previous_period("total_revenue", "order_month"))
-        return self.store.write(REPORT, recounted.union(untouched).withColumn("mom_revenue_growth_pct", growth))
+        report = recounted.union(untouched).withColumn("mom_revenue_growth_pct", growth)
+        return {LINES: months, REPORT: self.store.write(REPORT, report)}
 
 
 def monthly_cutoffs(feed: DataFrame) -> list[datetime]:
@@ -104,14 +100,10 @@ def monthly_cutoffs(feed: DataFrame) -> list[datetime]:
     return sorted(datetime(row.day.year, row.day.month, 1, tzinfo=UTC) for row in ends.collect())
 
 
-def _by_month(lines: DataFrame) -> DataFrame:
-    """Rebalancing gives a small month one file and splits a large one between tasks."""
-    return lines.withColumn("month", month_start()).hint("rebalance", "month").drop("month")
+def _by_month(changes: DataFrame, stored: Partitions) -> Layout:
+    """A change does not say in which month its line was before, so any stored month may hold it."""
+    return Layout(_order_month(), stored)
 
 
 def _order_month() -> Column:
     return F.coalesce(month_label("order_date"), F.lit(UNDATED))
-
-
-def _month_of(file: str) -> str:
-    return file.split("/")[-2].removeprefix("order_month=")

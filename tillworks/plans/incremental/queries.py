@@ -5,6 +5,7 @@ Given a ``folder``, a job goes on from what it stored there; otherwise it starts
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.plans.incremental.consolidation import consolidate
 from tillworks.plans.incremental.merge import MergedLines
 from tillworks.plans.incremental.nightly import NightlyRefresh, monthly_cutoffs
 from tillworks.plans.incremental.restatements import monthly_restatements
@@ -30,6 +31,12 @@ def nightly_refresh(spark: SparkSession, data_dir: str, folder: str | None = Non
     return job.report()
 
 
+def consolidate_sources(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each line of the history, the feed and the archived exports once, traceable to its source."""
+    sources = (read_table(spark, data_dir, name) for name in ("order_lines", "order_line_feed", "order_csv_records"))
+    return consolidate(*sources, folder or new_folder(spark, "consolidated")).lines
+
+
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the feed would do to each month's revenue, and why."""
     return monthly_restatements(order_lines(spark, data_dir), read_table(spark, data_dir, "order_line_feed"))

@@ -7,14 +7,16 @@ from tillworks.functions.dates import month_label, month_start
 from tillworks.functions.measures import distinct_count, money_total
 from tillworks.functions.numbers import ratio
 from tillworks.operators.joins import lookup_join
+from tillworks.sources.workspace import checkpoint
 
 
 def customer_cohorts(fact: DataFrame) -> DataFrame:
     """For the customers who first ordered in each month: how many bought in each later month, and how much."""
     lines = fact.dropna(subset=["customer_id", "order_date"]).withColumn("month", month_start())
-    cohorts = lines.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    orders = checkpoint(lines.groupBy("customer_id", "month", "order_id").agg(F.sum("revenue").alias("revenue")))
+    cohorts = orders.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     activity = (
-        lookup_join(lines, cohorts, "customer_id", spread_by="row_id")
+        lookup_join(orders, cohorts, "customer_id", spread_by="order_id")
         .groupBy("cohort", "month")
         .agg(
             distinct_count("customer_id").alias("active_customers"),

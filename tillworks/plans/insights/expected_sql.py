@@ -109,14 +109,14 @@ sold AS (
     GROUP BY ALL
 ),
 earlier AS (SELECT * REPLACE (order_year + 1 AS order_year) FROM sold)
-SELECT category, order_year, sum(earlier.amount)::DOUBLE AS prior_revenue,
+SELECT category, order_year, {total("earlier.amount")} AS prior_revenue,
        {total("if(earlier.units IS NULL, sold.amount, 0)")} AS new_products,
        {total("if(sold.units IS NULL, -earlier.amount, 0)")} AS lost_products,
        {total("(sold.units - earlier.units) * (earlier.amount / earlier.units)")} AS volume_effect,
        {total("(sold.amount / sold.units - earlier.amount / earlier.units) * sold.units")} AS price_effect,
-       sum(sold.amount)::DOUBLE AS revenue
+       {total("sold.amount")} AS revenue
 FROM sold FULL JOIN earlier USING (category, product_id, order_year)
-GROUP BY 1, 2 HAVING count(sold.units) > 0 AND count(earlier.units) > 0
+WHERE order_year IN (SELECT order_year FROM sold INTERSECT SELECT order_year FROM earlier) GROUP BY 1, 2
 """
 
 CUSTOMER_MOVEMENT = f"""
@@ -124,7 +124,7 @@ WITH {FACT},
 bought AS (
     SELECT customer_id, order_year, coalesce(sum(sales), 0) AS amount,
            row_number() OVER (PARTITION BY customer_id ORDER BY order_year) AS nth_year
-    FROM fact WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+    FROM fact WHERE customer_id IS NOT NULL AND order_date <> DATE '2000-01-01' GROUP BY 1, 2
 ),
 earlier AS (SELECT * REPLACE (order_year + 1 AS order_year) FROM bought)
 SELECT order_year,
@@ -134,3 +134,30 @@ SELECT order_year,
 FROM bought FULL JOIN earlier USING (customer_id, order_year)
 WHERE order_year <= (SELECT max(order_year) FROM bought) GROUP BY 1, 2
 """
+
+SHIPPING_BACKLOG = f"""
+WITH {FACT},
+waiting AS (
+    SELECT region, ship_mode, order_id, order_date, ship_date, sales,
+           unnest(range(least(ship_date, (SELECT max(order_date) + 1 FROM fact)) - order_date))::INT AS waited
+    FROM fact
+)
+SELECT order_date + waited AS backlog_date, region, ship_mode, count(*) AS open_lines,
+       count(*) - count(ship_date) AS no_ship_date_lines, count(DISTINCT order_id) AS open_orders,
+       {total("sales")} AS open_revenue, max(waited) AS longest_wait_days
+FROM waiting GROUP BY 1, 2, 3
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {FACT},
+items AS (
+    SELECT order_id, product_id, count(*) OVER (PARTITION BY product_id) AS orders
+    FROM fact WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0 GROUP BY 1, 2
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       a.orders AS orders_a, b.orders AS orders_b, count(*) / (SELECT count(DISTINCT order_id) FROM items) AS support,
+       count(*) / a.orders AS confidence_a_to_b, count(*) / b.orders AS confidence_b_to_a,
+       count(*) * (SELECT count(DISTINCT order_id) FROM items) / a.orders / b.orders AS lift
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2, 4, 5 HAVING count(*) >= 2
+"""

@@ -1,6 +1,7 @@
 """Where the yearly growth shown in the reports comes from: products and prices, or customers."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import total
 from tillworks.functions.numbers import ratio, with_doubles
 
+# What the shops enter when they do not know the order date.
+PLACEHOLDER_DATE = date(2000, 1, 1)
+
 
 def revenue_bridge(fact: DataFrame) -> DataFrame:
     """Split each category's change in revenue since the year before into four effects that add up to it.
@@ -15,6 +19,8 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
     ``new_products`` were not sold the year before and ``lost_products`` are not sold this year. For the others,
     ``volume_effect`` is the change in units at the earlier year's mean price, and ``price_effect`` is the rest,
     discounts included. Anomalies and lines with missing amounts are left out, as they have no meaningful price.
+    A category that is launched or discontinued has a row with 0 on its absent side. A year has rows only if it and
+    the year before both have sound lines of some category.
     """
     product = ["category", "product_id"]
     sound = fact.where(~F.col("is_anomaly")).dropna(subset=[*product, "order_date", "sales", "quantity"])
@@ -27,24 +33,27 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
         _beside_year_before(yearly, product, ["revenue", "units"])
         .groupBy("category", "order_year")
         .agg(
-            F.sum(prior.revenue).alias("prior_revenue"),
+            total(prior.revenue).alias("prior_revenue"),
             total(F.when(prior.isNull(), now.revenue)).alias("new_products"),
             total(F.when(now.isNull(), -prior.revenue)).alias("lost_products"),
             volume.alias("volume_effect"),
             (total(now.revenue - prior.revenue) - volume).alias("price_effect"),
-            F.sum(now.revenue).alias("revenue"),
+            total(now.revenue).alias("revenue"),
         )
     )
-    return with_doubles(bridge.dropna(subset=["prior_revenue", "revenue"]))
+    # Sound lines have positive sales, so a year without revenue is a year without lines.
+    sides = (F.max(side).over(Window.partitionBy("order_year")) for side in ("prior_revenue", "revenue"))
+    return with_doubles(bridge.withColumn("covered", F.least(*sides) > 0).where("covered").drop("covered"))
 
 
-def customer_movement(fact: DataFrame) -> DataFrame:
+def customer_movement(fact: DataFrame, placeholder: date | None = PLACEHOLDER_DATE) -> DataFrame:
     """Each year's new, retained, returned and lost customers, with their revenue that year and the year before.
 
     Retained customers also bought the year before, returned ones only earlier. Lost ones bought the year before
-    but not this year; they are counted up to the last year that has lines.
+    but not this year; they are counted up to the last year that has lines. A line that is dated ``placeholder``
+    counts as undated.
     """
-    lines = fact.dropna(subset=["customer_id", "order_date"])
+    lines = fact.dropna(subset=["customer_id", "order_date"]).where(~F.col("order_date").eqNullSafe(placeholder))
     yearly = lines.groupBy("customer_id", "order_year").agg(total("revenue").alias("revenue"))
     yearly = yearly.withColumn("first_year", F.min("order_year").over(Window.partitionBy("customer_id")))
     now, prior, year = F.col("now"), F.col("prior"), F.col("order_year")

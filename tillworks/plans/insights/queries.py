@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plans.batch.fact import enrich
-from tillworks.plans.insights import customers, growth, orders, products, reconciliation
+from tillworks.plans.insights import backlog, baskets, customers, growth, orders, products, reconciliation
 from tillworks.sources.tables import order_lines
 
 
@@ -22,6 +22,16 @@ def shipping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.shipping_times(enrich(order_lines(spark, data_dir)))
 
 
+def shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, orders and revenue waiting to ship on each day, by region and ship mode."""
+    return backlog.shipping_backlog(enrich(order_lines(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_BASKETS) -> DataFrame:
+    """The pairs of products that are ordered together, with support, confidence and lift."""
+    return baskets.products_bought_together(enrich(order_lines(spark, data_dir)), min_baskets)
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's yearly growth split into new products, lost products, volume and price."""
     return growth.revenue_bridge(enrich(order_lines(spark, data_dir)))

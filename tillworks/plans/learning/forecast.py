@@ -14,7 +14,6 @@ from tillworks.functions.numbers import ratio
 
 YEAR = 12
 HORIZON_MONTHS = 3
-MAX_YEARLY_GROWTH = 4.0
 
 
 def forecast_revenue(fact: DataFrame, first_year: int, last_year: int, horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -61,7 +60,6 @@ def _predict(series: DataFrame) -> DataFrame:
     start = F.lit(0)
     later, earlier = known_sum(revenue, start + YEAR, cutoff), known_sum(revenue, start, cutoff - YEAR)
     growth = F.when((later > 0) & (earlier > 0), ratio(later, earlier)).otherwise(1.0)
-    growth = F.least(F.greatest(growth, F.lit(1 / MAX_YEARLY_GROWTH)), F.lit(MAX_YEARLY_GROWTH))
     season = ratio(known_sum(revenue, start, cutoff, month % YEAR), known_sum(trend, start, cutoff, month % YEAR))
     year_ago = cutoff - YEAR
     level = ratio(known_sum(revenue, year_ago, cutoff, "region"), known_sum(shape, year_ago, cutoff, "region"))

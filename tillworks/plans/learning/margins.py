@@ -2,32 +2,28 @@
 
 At a fixed cost, margin is linear in ``markup``, 1 / (1 - discount), with a slope that depends on the product
 range. Both models are therefore linear in markup within each range. Lines with the same range and discount
-look alike to them, so they are fitted to those few weighted cells, and the lines are read once for training
-and once for scoring.
+look alike to them, so they are fitted to those weighted cells, and the lines are read once for training and once
+for scoring. There may be any number of ranges: their lines are kept in a table and joined.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.numbers import ratio
+from tillworks.functions.numbers import ratio, settled
 from tillworks.operators.huber import fit_huber_line, huber_loss
+from tillworks.operators.joins import lookup_join
+from tillworks.plans.learning import line_fits
 from tillworks.sources.workspace import checkpoint
 
 HUBER_BEND = 10.0
 
-# Ranges beyond this many, like unseen ones, get the line fitted to all ranges together.
-MAX_RANGES = 1_000
 # Each range also learns from this many lines' worth of all ranges, which steadies the rare ones.
 BORROWED_LINES = 3.0
-RIDGE = 1e-6
 PREDICTION_DECIMALS = 6
 
 
@@ -47,92 +43,48 @@ def robust_margin_fit(fact: DataFrame, bend: float = HUBER_BEND) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class RangeLines:
-    """A straight line in markup for each of ``ranges``, after a first one that serves all other ranges."""
-
-    ranges: list[str]
-    intercepts: np.ndarray
-    slopes: np.ndarray
-
-    def value(self) -> Column:
-        """The value for a line of the fact. As a plain expression it scores without building feature vectors."""
-        index = _range_no(_product_range(), self.ranges).cast("int")
-        return F.lit(self.intercepts)[index] + F.lit(self.slopes)[index] * _markup()
-
-
-def learn_margin(lines: DataFrame) -> Column:
-    """Learn from ``lines`` by least squares, and return the expected margin as an expression; null without lines."""
-    cells = checkpoint(lines.groupBy(*_cell()).agg(F.count("*").alias("weight"), F.avg("margin_pct").alias("label")))
-    lowest, highest, all_lines = cells.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
-    if lowest == highest:
-        return _prediction(F.lit(lowest))
-    ranges = _largest_ranges(cells)
-    pooled = cells.groupBy("markup").agg(
-        F.sum("weight").alias("weight"), ratio(F.sum(F.col("weight") * F.col("label")), F.sum("weight")).alias("label")
-    )
-    stages = [
-        OneHotEncoder(inputCol="range_no", outputCol="levels", dropLast=False),
-        Interaction(inputCols=["levels", "markup"], outputCol="slopes"),
-        VectorAssembler(inputCols=["markup", "levels", "slopes"], outputCol="features"),
-        LinearRegression(weightCol="weight", solver="normal", regParam=RIDGE),
-    ]
-    model = Pipeline(stages=stages).fit(_training_cells(cells, pooled, ranges, all_lines)).stages[-1]
-    shared_slope, levels, slopes = np.split(model.coefficients.toArray(), [1, len(ranges) + 2])
-    return _prediction(RangeLines(ranges, model.intercept + levels, shared_slope + slopes).value())
-
-
-def learn_loss_risk(lines: DataFrame) -> Column:
-    """Learn from ``lines`` by logistic regression, and return the chance of a loss as an expression.
-
-    Losses set in at much the same pace in every range, only sooner or later, so the ranges share one slope.
-    """
-    cells = lines.groupBy(*_cell(), _is_loss().cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    cells = checkpoint(cells)
-    lowest, highest, all_lines = cells.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
-    if lowest == highest:
-        return _prediction(F.lit(lowest))
-    ranges = _largest_ranges(cells)
-    pooled = cells.groupBy("markup", "label").agg(F.sum("weight").alias("weight"))
-    stages = [
-        OneHotEncoder(inputCol="range_no", outputCol="levels", dropLast=False),
-        VectorAssembler(inputCols=["markup", "levels"], outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=RIDGE, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(_training_cells(cells, pooled, ranges, all_lines)).stages[-1]
-    shared_slope, levels = np.split(model.coefficients.toArray(), [1])
-    log_odds = RangeLines(ranges, model.intercept + levels, np.full_like(levels, shared_slope)).value()
-    return _prediction(1 / (1 + F.exp(-log_odds)))
-
-
 def expected_margins(fact: DataFrame, scored_from: date) -> DataFrame:
     """Each sound line from ``scored_from`` on, against the margin that earlier lines lead one to expect."""
-    earlier, later = _split(fact, scored_from)
-    scored = later.select("row_id", "margin_pct", learn_margin(earlier).alias("predicted_margin_pct"))
-    return scored.withColumn("residual", F.col("margin_pct") - F.col("predicted_margin_pct"))
+    scored = _with_prediction(*_split(fact, scored_from), F.col("margin_pct"), line_fits.least_squares, lambda x: x)
+    residual = (F.col("margin_pct") - F.col("prediction")).alias("residual")
+    return scored.select("row_id", "margin_pct", F.col("prediction").alias("predicted_margin_pct"), residual)
 
 
 def loss_risks(fact: DataFrame, scored_from: date) -> DataFrame:
     """Each sound line from ``scored_from`` on, with the chance of a loss as learned from earlier lines."""
-    earlier, later = _split(fact, scored_from)
-    return later.select("row_id", _is_loss().alias("is_loss"), learn_loss_risk(earlier).alias("loss_probability"))
+    label = _is_loss().cast("double")
+    scored = _with_prediction(*_split(fact, scored_from), label, line_fits.logistic, lambda x: 1 / (1 + F.exp(-x)))
+    return scored.select("row_id", _is_loss().alias("is_loss"), F.col("prediction").alias("loss_probability"))
 
 
-def _largest_ranges(cells: DataFrame) -> list[str]:
-    sizes = cells.groupBy("range").agg(F.sum("weight").alias("lines"))
-    return [row.range for row in sizes.orderBy(F.desc("lines"), "range").take(MAX_RANGES)]
+def _with_prediction(
+    earlier: DataFrame, later: DataFrame, label: Column, fit: Callable, link: Callable[[Column], Column]
+) -> DataFrame:
+    """Fit a line to ``label`` for each range of the ``earlier`` lines, and add ``prediction`` to the ``later`` ones.
 
+    A sound discount has four decimals and is at most 0.8, so a range has at most 8,001 cells, and so have all ranges
+    pooled. An unseen range gets the pooled line. Without training lines the prediction is null.
+    """
+    cell = [_product_range().alias("range"), _markup().alias("x")]
+    cells = checkpoint(earlier.groupBy(*cell).agg(settled(F.avg(label)).alias("y"), F.count("*").alias("weight")))
+    lowest, highest = cells.agg(F.min("y"), F.max("y")).first()
+    if lowest == highest:
+        return later.withColumn("prediction", _prediction(F.lit(lowest)))
 
-def _training_cells(cells: DataFrame, pooled: DataFrame, ranges: list[str], all_lines: int) -> DataFrame:
-    """Each range's own cells and a faint copy of the pooled ones, in a fixed order so that reruns agree."""
-    own = cells.withColumn("range_no", _range_no(F.col("range"), ranges)).drop("range")
-    borrowed = pooled.withColumn("weight", F.col("weight") * (BORROWED_LINES / all_lines))
-    borrowed = borrowed.withColumn("range_no", F.explode(F.sequence(F.lit(0), F.lit(len(ranges)))))
-    return checkpoint(own.unionByName(borrowed).orderBy("range_no", "markup", "label", "weight"))
+    mean = settled(ratio(F.sum(F.col("weight") * F.col("y")), F.sum("weight")))
+    pooled = np.array(sorted(cells.groupBy("x").agg(mean, F.sum("weight")).collect())).T
+    borrowed = pooled * [[1], [1], [BORROWED_LINES / pooled[2].sum()]]
 
+    def fit_range(own: pa.Table) -> pa.Table:
+        points = np.array(own.sort_by("x").select(["x", "y", "weight"]).columns)
+        intercept, slope = fit(*np.hstack([points, borrowed]))
+        return pa.table({"range": own["range"][:1], "intercept": [intercept], "slope": [slope]})
 
-def _cell() -> list[Column]:
-    return [_product_range().alias("range"), _markup().alias("markup")]
+    lines = checkpoint(cells.groupBy("range").applyInArrow(fit_range, "range string, intercept double, slope double"))
+    ranged = later.withColumn("range", _product_range())
+    joined = lookup_join(ranged, lines, "range", spread_by="row_id", how="left", stored=True)
+    fitted = joined.fillna(dict(zip(("intercept", "slope"), fit(*pooled))))
+    return fitted.withColumn("prediction", _prediction(link(F.col("intercept") + F.col("slope") * _markup())))
 
 
 def _is_loss() -> Column:
@@ -156,8 +108,3 @@ def _product_range() -> Column:
 
 def _markup() -> Column:
     return ratio(F.lit(1), 1 - F.col("discount"))
-
-
-def _range_no(product_range: Column, ranges: list[str]) -> Column:
-    """The range's place in ``ranges`` from 1, or 0, the line of all ranges together."""
-    return F.array_position(F.lit(ranges), product_range)

@@ -1,6 +1,6 @@
-"""Loads the raw table and exposes the models by name for SQL."""
+"""Loads the raw table into a folder, and exposes the models over it by name for SQL, then or in any later session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillworks.plans.batch.ingest import ingest
 from tillworks.plans.models import intermediate, marts, staging
-from tillworks.schema import MONEY_TOTAL
+from tillworks.schema import MONEY_TOTAL, ORDER_LINE
 from tillworks.sources import storage
-from tillworks.sources.order_csv import VERBATIM, read_records
-from tillworks.sources.workspace import temporary_folder
+from tillworks.sources.export_files import read_records
+from tillworks.sources.order_csv import VERBATIM, Dialect
+from tillworks.sources.published import publication, publish, require_published
 
 RAW_TABLE = "raw_orders"
-
-_VIEWS_FOLLOW_TABLE = "tillworks.models.table"
+MART_KEYS = ("region", "state", "segment", "category", "sub_category", "product_name", "order_year")
 
 
 class Model(NamedTuple):
@@ -42,45 +42,78 @@ MODELS = {
 }
 
 
-def create_views(raw: DataFrame, names: Iterable[str] = MODELS) -> None:
-    """Create or replace the session's views of the named models, and of those they build on, over ``raw``."""
-    built = {RAW_TABLE: raw}
-
-    def view(name: str) -> DataFrame:
-        if name not in built:
-            built[name] = MODELS[name].build(view(MODELS[name].source))
-            built[name].createOrReplaceTempView(name)
-        return built[name]
+def create_view(raw: DataFrame, name: str) -> DataFrame:
+    """Create or replace the session's view of one model over ``raw``. The other views stay as they are."""
 
-    for name in names:
-        view(name)
-    raw.sparkSession.conf.unset(_VIEWS_FOLLOW_TABLE)
+    def model(name: str) -> DataFrame:
+        return raw if name == RAW_TABLE else MODELS[name].build(model(MODELS[name].source))
 
+    model(name).createOrReplaceTempView(name)
+    return raw.sparkSession.table(name)
 
-def attach_views(spark: SparkSession, table: str = RAW_TABLE) -> None:
-    """Expose all models over a loaded raw table. They follow it through every later :func:`load_raw_table`."""
-    create_views(spark.table(table))
-    spark.conf.set(_VIEWS_FOLLOW_TABLE, table)
 
-
-def load_raw_table(spark: SparkSession, input_location: str, folder: str, table: str = RAW_TABLE) -> DataFrame:
+def load_raw_table(
+    spark: SparkSession, input_location: str, folder: str, table: str = RAW_TABLE, dialect: Dialect = VERBATIM
+) -> DataFrame:
     """Create or replace ``table``, stored in ``folder``, from the exports at ``input_location``.
 
-    Nothing is cleaned. Records that do not fit the column types go to the folder's quarantine.
+    Nothing is cleaned. Records that do not fit the column types go to the folder's quarantine. If the session has
+    a view of any model, all models show this load from now on.
     """
-    with temporary_folder(spark, "raw-load") as scratch:
-        lines = ingest(read_records(spark, input_location), folder, scratch, dialect=VERBATIM).lines
-        lines.write.saveAsTable(table, format="parquet", mode="overwrite", path=storage.child(folder, table))
+
+    def store(parsed: DataFrame) -> DataFrame:
+        sorted_out = parsed.withColumn("readable", F.isnull("reason"))
+        return publish(sorted_out, folder, RAW_TABLE, "parquet", partition_by=["readable"])
+
+    records = read_records(spark, input_location, dialect)
+    with publication(spark, folder):
+        ingest(records, folder, store, dialect=dialect)
+        storage.make_folder(spark, _lines_folder(folder))
+
+    spark.catalog.dropTempView(table)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+    raw = spark.catalog.createTable(table, storage.qualified(spark, _lines_folder(folder)), "parquet", ORDER_LINE)
     # A view of a DataFrame keeps the list of files that it was defined on.
-    if spark.conf.get(_VIEWS_FOLLOW_TABLE, None) == table:
-        attach_views(spark, table)
-    return spark.table(table)
+    if any(map(spark.catalog.tableExists, MODELS)):
+        _create_views(raw)
+    return raw
 
 
-def build_models(spark: SparkSession, input_location: str, folder: str, table: str = RAW_TABLE) -> None:
+def build_models(
+    spark: SparkSession, input_location: str, folder: str, table: str = RAW_TABLE, dialect: Dialect = VERBATIM
+) -> None:
     """The whole SQL job: load the raw table and create or replace the eleven views over it."""
-    spark.conf.set(_VIEWS_FOLLOW_TABLE, table)
-    load_raw_table(spark, input_location, folder, table)
+    raw = load_raw_table(spark, input_location, folder, table, dialect)
+    if not all(map(spark.catalog.tableExists, MODELS)):
+        _create_views(raw)
+
+
+def query_models(spark: SparkSession, folder: str, sql: str) -> DataFrame:
+    """Answer SQL on ``raw_orders`` and the eleven models as last loaded into ``folder``, by whichever process.
+
+    Nothing is parsed or written. Raises ``NotPublishedError`` if the folder holds no finished load.
+    """
+    require_published(spark, folder, RAW_TABLE)
+    raw = spark.read.schema(ORDER_LINE).parquet(_lines_folder(folder))
+    raw.createOrReplaceTempView(RAW_TABLE)
+    _create_views(raw)
+    return spark.sql(sql)
+
+
+def all_marts_sql() -> str:
+    """SQL for every row of the five marts in one table, with null for the keys and ranks that a mart lacks."""
+    marts_have = {
+        "mart_exec_kpis": ((), "NULL"),
+        "mart_regional_performance": (("region", "order_year"), "revenue_rank"),
+        "mart_product_performance": (("category", "sub_category", "product_name"), "revenue_rank_in_category"),
+        "mart_segment_analysis": (("segment", "order_year"), "NULL"),
+        "mart_state_performance": (("state", "region"), "revenue_rank"),
+    }
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS model, {", ".join(key if key in keys else f"NULL AS {key}" for key in MART_KEYS)},
+                   total_revenue, total_profit, {rank} AS revenue_rank FROM {name}"""
+        for name, (keys, rank) in marts_have.items()
+    )
 
 
 def model_totals(spark: SparkSession) -> DataFrame:
@@ -107,3 +140,14 @@ def leading_states(spark: SparkSession, count: int = 10) -> DataFrame:
         "SELECT * FROM mart_state_performance ORDER BY revenue_rank, state NULLS LAST, region NULLS LAST LIMIT :count",
         {"count": count},
     )
+
+
+def _create_views(raw: DataFrame) -> None:
+    built = {RAW_TABLE: raw}
+    for name, model in MODELS.items():
+        built[name] = model.build(built[model.source])
+        built[name].createOrReplaceTempView(name)
+
+
+def _lines_folder(folder: str) -> str:
+    return storage.child(folder, RAW_TABLE, "readable=true")

@@ -137,3 +137,25 @@ SELECT row_hash, row_id, order_id, product_id, order_date, sales, quantity, prof
        count(*) OVER same AS copies, (sum(sales) OVER same - sales)::DOUBLE AS removed_sales
 FROM staged WINDOW same AS (PARTITION BY row_hash) QUALIFY row_id = min(row_id) OVER same
 """
+
+
+def _mart_rows(name: str, keys: str, ranked_within: str | None = None) -> str:
+    rank = "NULL" if ranked_within is None else f"rank() OVER ({ranked_within} ORDER BY sum(sales) DESC)"
+    return f"""SELECT '{name}' AS model, {keys}, sum(sales) AS sold, sum(profit) AS earned, {rank} AS place
+               FROM enriched GROUP BY {keys}"""
+
+
+QUERY_STORED_MODELS = f"""
+WITH {parsed_records(cleaning=False)}, {models_of("readable")},
+marts AS (
+    SELECT 'mart_exec_kpis' AS model, sum(sales) AS sold, sum(profit) AS earned FROM enriched
+    UNION ALL BY NAME {_mart_rows("mart_regional_performance", "region, order_year", "PARTITION BY order_year")}
+    UNION ALL BY NAME
+        {_mart_rows("mart_product_performance", "category, sub_category, product_name", "PARTITION BY category")}
+    UNION ALL BY NAME {_mart_rows("mart_segment_analysis", "segment, order_year")}
+    UNION ALL BY NAME {_mart_rows("mart_state_performance", "state, region", "")}
+)
+SELECT model, region, state, segment, category, sub_category, product_name, order_year,
+       sold::DOUBLE AS total_revenue, earned::DOUBLE AS total_profit, place::INT AS revenue_rank
+FROM marts
+"""

@@ -22,6 +22,13 @@ def load_raw_table(spark: SparkSession, data_dir: str, folder: str | None = None
     return catalog.load_raw_table(spark, exports, folder or new_folder(spark, "warehouse"))
 
 
+def query_stored_models(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the archived exports into a store, then read all five marts in a session that knows only its place."""
+    folder = folder or new_folder(spark, "warehouse")
+    load_raw_table(spark, data_dir, folder)
+    return catalog.query_models(spark.newSession(), folder, catalog.all_marts_sql())
+
+
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete order lines with money in cents, shipping days and a hash for finding duplicates."""
     return _model(spark, data_dir, "stg_orders")
@@ -112,5 +119,4 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    catalog.create_views(order_lines(spark, data_dir), [name])
-    return spark.table(name)
+    return catalog.create_view(order_lines(spark, data_dir), name)

@@ -10,11 +10,13 @@ OUTLIER_FACTOR = 3
 MIN_LINES_AT_USUAL_PRICE = 3
 
 
-def price_outliers(fact: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+def price_outliers(
+    fact: DataFrame, factor: int = OUTLIER_FACTOR, min_lines: int = MIN_LINES_AT_USUAL_PRICE
+) -> DataFrame:
     """The sound lines whose list price is over ``factor`` times their product's usual one, or under its inverse.
 
     The list price is sales per unit before the discount, in cents. A product's usual price is its most common
-    one, the lowest of several, and counts only if three lines have it. Only products that have an outlier
+    one, the lowest of several, and counts only if ``min_lines`` lines have it. Only products that have an outlier
     are looked up, so the lookup stays far smaller than the catalogue.
     """
     sound = fact.where(~F.col("is_anomaly")).dropna(subset=["product_id", "sales", "quantity", "discount"])
@@ -32,7 +34,7 @@ def price_outliers(fact: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
             F.min(price).alias("lowest"),
             F.max(price).alias("highest"),
         )
-        .where(F.col("lines_at_usual_price") >= MIN_LINES_AT_USUAL_PRICE)
+        .where(F.col("lines_at_usual_price") >= min_lines)
         .where((F.col("highest") > usual * factor) | (F.col("lowest") * factor < usual))
     )
     compared = lookup_join(priced, products, "product_id", spread_by="row_id", keys_from=fact)

@@ -1,12 +1,17 @@
 """Missing values, repeated order-product pairs and broken business rules. Text should already be stripped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import total
-from tillworks.functions.rules import MAX_DISCOUNT, broken_rules, is_anomaly
+from tillworks.functions.rules import MAX_DISCOUNT, RULES, broken_rules, is_anomaly
+from tillworks.operators.rollups import named
 
 FLAGGED_SAMPLE_SIZE = 10
+PATTERN = "fault_pattern"
+TOTALS = ("total_anomalies", "total_rows", "clean_rows", "rule_hits", "rows_minus_hits")
 
 # The title and severity of each counter in the quality report.
 CHECKS = {
@@ -32,7 +37,7 @@ def flagged_sample(lines: DataFrame, size: int = FLAGGED_SAMPLE_SIZE) -> DataFra
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """The columns that have missing values, and how many."""
-    counts = rows.agg(_null_counts(rows).alias("null_counts"))
+    counts = rows.agg(_null_counts({name: F.count_if(F.isnull(name)) for name in rows.columns}))
     return counts.select(F.explode("null_counts").alias("column_name", "null_count"))
 
 
@@ -50,17 +55,22 @@ def quality_totals(lines: DataFrame) -> DataFrame:
     ``total_anomalies`` counts a flagged line once. ``rule_hits`` counts it once per broken rule, so
     ``rows_minus_hits`` understates the clean lines and can be negative.
     """
-    return lines.agg(*_totals())
+    return quality_counters(lines).select(*TOTALS)
 
 
-def validation_summary(lines: DataFrame) -> DataFrame:
+def validation_summary(lines: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
     """One row of the null counts, the duplicate lines, each rule's hits and the :func:`quality_totals`."""
     listed = F.transform(F.map_entries("null_counts"), lambda entry: F.format_string("%s=%d", entry.key, entry.value))
-    return _counters(lines).withColumn("null_counts", F.array_join(listed, ","))
+    return quality_counters(lines, patterns).withColumn("null_counts", F.array_join(listed, ","))
 
 
 def quality_report(fact: DataFrame) -> DataFrame:
     """A warning for each column with missing values, then the duplicate and rule checks, even at zero."""
+    return report_of(quality_counters(fact))
+
+
+def report_of(counters: DataFrame) -> DataFrame:
+    """The :func:`quality_report` from :func:`quality_counters`."""
 
     def check(title: Column, count: Column, severity: str) -> Column:
         return F.struct(title.alias("check_name"), count.alias("row_count"), F.lit(severity).alias("severity"))
@@ -70,34 +80,42 @@ def quality_report(fact: DataFrame) -> DataFrame:
         lambda entry: check(F.concat(F.lit(NULL_CHECK_PREFIX), entry.key), entry.value, "Warning"),
     )
     others = F.array(*(check(F.lit(title), F.col(name), severity) for name, (title, severity) in CHECKS.items()))
-    return _counters(fact).select(F.inline(F.concat(warnings, others)))
-
+    return counters.select(F.inline(F.concat(warnings, others)))
 
-def _null_counts(rows: DataFrame) -> Column:
-    """An aggregate that maps each incomplete column, in table order, to its number of nulls."""
-    counts = F.array(*(F.count_if(F.isnull(name)) for name in rows.columns))
-    return F.map_filter(F.map_from_arrays(F.lit(rows.columns), counts), lambda _, count: count > 0)
 
+def fault_pattern(columns: Sequence[str]) -> Column:
+    """A line's faults as one number: a bit for each broken rule, then a bit for each of ``columns`` that is null."""
+    faults = [*RULES.values(), *(f"`{name}` IS NULL" for name in columns)]
+    return F.expr(" + ".join(f"if({fault}, {1 << bit}L, 0L)" for bit, fault in enumerate(faults)))
 
-def _totals() -> list[Column]:
-    rows, anomalies = F.count("*"), F.count_if(is_anomaly())
-    hits = sum(F.count_if(broken) for broken in broken_rules().values())
-    return [
-        anomalies.alias("total_anomalies"),
-        rows.alias("total_rows"),
-        (rows - anomalies).alias("clean_rows"),
-        hits.alias("rule_hits"),
-        (rows - hits).alias("rows_minus_hits"),
-    ]
 
+def quality_counters(lines: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
+    """One row of all counters. Only the two id columns are shuffled, for the duplicates.
 
-def _counters(lines: DataFrame) -> DataFrame:
-    """One pass without a shuffle for nulls and rules; only the two id columns are shuffled for duplicates."""
-    pairs = lines.groupBy("order_id", "product_id").count()
-    duplicates = pairs.where(F.col("count") > 1).agg(total("count"))
-    return lines.agg(
-        _null_counts(lines).alias("null_counts"),
+    The others take a pass of their own, unless ``patterns`` has the number of ``lines`` of each :func:`fault_pattern`.
+    """
+    if patterns is None:
+        source, count, anomalous = lines, F.count_if, is_anomaly()
+        faults = [*broken_rules().values(), *map(F.isnull, lines.columns)]
+    else:
+        source, anomalous = patterns, F.col(PATTERN) % 2 ** len(RULES) > 0
+        faults = [F.getbit(PATTERN, F.lit(bit)) == 1 for bit in range(len(RULES) + len(lines.columns))]
+
+        def count(condition: Column) -> Column:
+            return total(F.when(condition, F.col("lines")))
+
+    counts = list(map(count, faults))
+    hits, rows, anomalies = sum(counts[: len(RULES)]), count(F.lit(True)), count(anomalous)
+    duplicates = lines.groupBy("order_id", "product_id").count().where(F.col("count") > 1).agg(total("count"))
+    return source.agg(
+        _null_counts(dict(zip(lines.columns, counts[len(RULES) :]))),
         duplicates.scalar().alias("duplicate_order_product"),
-        *(F.count_if(broken).alias(name) for name, broken in broken_rules().items()),
-        *_totals(),
+        *named(dict(zip(RULES, counts))),
+        *named(dict(zip(TOTALS, [anomalies, rows, rows - anomalies, hits, rows - hits]))),
     )
+
+
+def _null_counts(counts: dict[str, Column]) -> Column:
+    """Maps each incomplete column, in table order, to its number of nulls."""
+    every_column = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+    return F.map_filter(every_column, lambda _, count: count > 0).alias("null_counts")

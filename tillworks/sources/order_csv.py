@@ -1,19 +1,13 @@
-"""Order exports from the branch shops: Latin-1 CSV with one record per line.
+"""Parses the records of order exports from the branch shops: Latin-1 CSV, each record's bytes in ``content``."""
 
-Exports come either as files or as an archive table that holds their records byte for byte. Both are read
-as (record_id, file_name, line_no, content), so that a faulty record can be traced and kept unchanged.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
 from tillworks.functions.text import stripped
-from tillworks.schema import CSV_RECORD, FAULTY_RECORD, LINE_COLUMNS, ORDER_LINE
+from tillworks.schema import LINE_COLUMNS, ORDER_LINE
 
 ENCODING = "ISO-8859-1"
 
@@ -33,76 +27,40 @@ _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}\z"
 
 @dataclass(frozen=True)
 class Dialect:
-    """How much a reader forgives. Empty fields are always null, and month/day/year dates are always read."""
+    """How much a reader forgives. Empty fields are always null, and month/day/year dates are always read.
+
+    With ``by_header``, columns are matched by each file's own header instead of by position, and unknown ones are
+    ignored. With ``multi_line``, a line break within quotes does not end a record, and ``line_no`` counts records.
+    Such a file cannot be split, so it must fit in the memory of a task.
+    """
 
     strips_fields: bool = True
     null_markers: tuple[str, ...] = NULL_MARKERS
     reads_iso_dates: bool = True
+    by_header: bool = False
+    multi_line: bool = False
 
 
 CLEANING = Dialect()
 VERBATIM = Dialect(strips_fields=False, null_markers=(), reads_iso_dates=False)
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """The records at ``location``: an archive table if it ends in ``.parquet``, else CSV files."""
-    if str(location).rstrip("/").endswith(".parquet"):
-        return spark.read.schema(CSV_RECORD).parquet(str(location))
-    return number_records(file_lines(spark.read.text(str(location))))
-
-
-def file_lines(text: DataFrame) -> DataFrame:
-    """The undecoded lines of a batch or streaming text source, with the file block that each came from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").cast("binary").alias("content"),
-    )
-
-
-def number_records(lines: DataFrame) -> DataFrame:
-    """Turn :func:`file_lines` into records as they are scanned, without bringing any file into one task.
-
-    A task cannot know how many lines precede its block, so it numbers them as if they came straight after the
-    header. That is enough to tell the header; :func:`faulty_records` corrects the few numbers that are kept.
-    """
-
-    @F.pandas_udf("bigint")
-    def lines_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = pd.Series(dtype="int64", index=pd.Index([], dtype="int64"))
-        for blocks in batches:
-            yield blocks.groupby(blocks).cumcount() + seen.reindex(blocks, fill_value=0).to_numpy()
-            seen = seen.add(blocks.value_counts(), fill_value=0).astype("int64")
-
-    first_line_no = F.when(F.col("block") == 0, 1).otherwise(2)
-    line_no = first_line_no + lines_before.asNondeterministic()(F.xxhash64("file_name", "block"))
-    return lines.withColumn("line_no", line_no).withColumn("record_id", F.monotonically_increasing_id())
-
-
-def faulty_records(parsed: DataFrame) -> DataFrame:
-    """The parsed records that have a ``reason``, each with its line number in its file.
-
-    Records from files must have been stored since they were scanned: a second scan might find other blocks.
-    """
-    faulty = parsed.where(F.isnotnull("reason"))
-    if "block" in parsed.columns:
-        blocks = parsed.groupBy("file_name", "block").agg((F.max("line_no") - 1).alias("size"))
-        before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
-        faulty = faulty.join(blocks.withColumn("before", before), ["file_name", "block"])
-        faulty = faulty.withColumn("line_no", F.col("line_no") + F.col("before"))
-    return faulty.select(*FAULTY_RECORD.names)
-
-
 def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
-    """Add the 21 typed fields and ``reason`` to each record. Standard headers are left out.
+    """Add the 21 typed fields and ``reason`` to each record. Of numbered records, good headers are left out.
 
     ``reason`` is null for a readable record, whose fields are then meaningful. Otherwise it is the first of
     ``header`` (a first line that is not the standard one), ``shape`` (wrong number of fields or unbalanced
     quotes), ``date`` and ``number``.
     """
-    is_header = F.col("line_no") == 1
-    body = records.where(~is_header | (F.col("content") != F.lit(STANDARD_HEADER.encode(ENCODING))))
-    fields = _split_fields(body, dialect)
+    is_header = F.col("line_no") == 1 if "line_no" in records.columns else F.lit(False)
+    if dialect.by_header:
+        fields, records = _fields_by_layout(records.where(~is_header)), records.drop("width", "positions")
+    else:
+        fields = _fields_by_position(records.where(~is_header | (F.col("content") != STANDARD_HEADER.encode(ENCODING))))
+    if dialect.strips_fields:
+        fields = fields.withColumns({name: stripped(name, dialect.null_markers) for name in LINE_COLUMNS})
+    else:
+        fields = fields.replace(list(dialect.null_markers), None, subset=LINE_COLUMNS)
 
     typed = [field for field in ORDER_LINE if not isinstance(field.dataType, StringType)]
     converted = fields.withColumns({f"_{field.name}": _convert(field, dialect) for field in typed})
@@ -122,8 +80,29 @@ def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
     return converted.select(*records.columns, *values, F.explode(F.array(reason)).alias("reason"))
 
 
-def _split_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
-    """Add ``_well_formed`` and one text column per field, null where the dialect sees no value."""
+def raw_fields(record: Column) -> Column:
+    """The fields of a record of any width, with their quotes, up to the first malformed one."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+
+
+def unquoted(field: Column) -> Column:
+    """The value of one of the :func:`raw_fields`; null if it is empty."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def _fields_by_layout(records: DataFrame) -> DataFrame:
+    """As :func:`_fields_by_position`, for records that have the ``width`` and ``positions`` of their file."""
+    text = F.decode("content", ENCODING)
+    well_quoted = ~text.contains('"') | text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    well_formed = well_quoted & (F.size("_raw") == F.col("width"))
+    picked = {name: F.try_element_at("_raw", F.col("positions")[index]) for index, name in enumerate(LINE_COLUMNS)}
+    fields = records.withColumn("_raw", raw_fields(text)).withColumns({**picked, "_well_formed": well_formed})
+    return fields.withColumns({name: unquoted(F.col(name)) for name in LINE_COLUMNS}).fillna({"_well_formed": False})
+
+
+def _fields_by_position(records: DataFrame) -> DataFrame:
+    """Add ``_well_formed`` and one text column per field, null if it is empty."""
     text = F.col("_text")
     # The CSV parser counts the fields, but it passes empty records, makes the best of misplaced quotes, and
     # fails the job on a record of too many fields. Records that may be like that must match a pattern first.
@@ -132,14 +111,11 @@ def _split_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
     layout = ", ".join(f"{name} STRING" for name in [*LINE_COLUMNS, "_miscounted"])
     options = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted", "maxColumns": _MAX_PARSED_FIELDS}
     well_formed = F.isnotnull("_fields") & F.isnull("_fields._miscounted")
-    fields = (
+    return (
         records.withColumn("_text", F.decode("content", ENCODING))
         .withColumn("_fields", F.from_csv(parseable, layout, options))
         .select(*records.columns, well_formed.alias("_well_formed"), "_fields.*")
     )
-    if dialect.strips_fields:
-        return fields.withColumns({name: stripped(name, dialect.null_markers) for name in LINE_COLUMNS})
-    return fields.replace(list(dialect.null_markers), None, subset=LINE_COLUMNS)
 
 
 def _convert(field: StructField, dialect: Dialect) -> Column:

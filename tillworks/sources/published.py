@@ -4,6 +4,9 @@ An output is a folder of part files, so that any number of tasks can write it. W
 earlier output of that name and touches nothing else in the publication folder.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +15,7 @@ from tillworks.sources import storage
 # A CSV file whose values hold line breaks cannot be split between readers, so files are kept small.
 CSV_ROWS_PER_FILE = 500_000
 
+_RUN_MARKER = "_RUN"
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _CSV_DIALECT = {
     "header": True,
@@ -36,18 +40,41 @@ class NotPublishedError(FileNotFoundError):
     """An output was asked for before a job published it."""
 
 
-def publish(rows: DataFrame, folder: str, name: str, file_format: str) -> DataFrame:
-    """Write ``rows`` as the output ``name`` and return the output as it reads back."""
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.option(_MARK_FINISHED, True).mode("overwrite").save(storage.child(folder, name))
-    return read_published(rows.sparkSession, folder, name, file_format, rows.schema)
+@contextmanager
+def publication(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark a run that replaces several outputs. Unless it finishes, readers refuse them all, old or new."""
+    marker = storage.child(folder, _RUN_MARKER)
+    storage.write_text(spark, marker, "started")
+    yield
+    storage.write_text(spark, marker, "finished")
 
 
-def read_published(spark: SparkSession, folder: str, name: str, file_format: str, schema: StructType) -> DataFrame:
-    """Read the output ``name`` with its declared schema. What a stopped job left half written is refused."""
+def publish(
+    rows: DataFrame, folder: str, name: str, file_format: str, *, partition_by: Sequence[str] = (), append: bool = False
+) -> DataFrame:
+    """Write ``rows`` as the output ``name``, or ``append`` them to it, and return the output as it reads back."""
     path = storage.child(folder, name)
-    if not storage.exists(spark, storage.child(path, "_SUCCESS")):
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).option(_MARK_FINISHED, True).save(path, mode="append" if append else "overwrite")
+    return _read(rows.sparkSession, path, file_format, rows.schema)
+
+
+def require_published(spark: SparkSession, folder: str, name: str) -> None:
+    """Raise ``NotPublishedError`` if the output is missing or half written, or belongs to an unfinished run."""
+    if not storage.exists(spark, storage.child(folder, name, "_SUCCESS")):
         raise NotPublishedError(f"{name} is missing from {folder} or unfinished; run the job that publishes it first")
+    marker = storage.child(folder, _RUN_MARKER)
+    if storage.exists(spark, marker) and storage.read_text(spark, marker) != "finished":
+        raise NotPublishedError(f"The run that replaces {name} in {folder} has not finished; wait or run it again")
+
+
+def read_published(spark: SparkSession, folder: str, name: str, file_format: str, schema: StructType) -> DataFrame:
+    """Read the output ``name`` with its declared schema. What a stopped job left behind is refused."""
+    require_published(spark, folder, name)
+    return _read(spark, storage.child(folder, name), file_format, schema)
+
+
+def _read(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
     return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format]).load(path)
 
 

@@ -1,26 +1,29 @@
-"""Parquet tables that can be changed in part, and together, without a stop ever leaving them half changed.
+"""Parquet tables that can be changed by partition, and together, without a stop ever leaving them half changed.
 
-Data files are written once and never modified. A numbered commit file lists the files that make up each
-table and records how far the job has come. Readers follow the newest commit, so whatever a stopped job wrote
-without committing is simply never read. A folder has one writing job at a time.
+A partition is a folder that is written once and never modified. A numbered commit file names the folder of each
+partition and records how far the job has come. Readers follow the newest commit, so whatever a stopped job wrote
+without committing is simply never read. Finding and skipping files is left to Spark and Parquet. A store has one
+writing job at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.sources import storage
 
-FILE_COLUMN = "data_file"
+# The column that names a row's partition, in letters, digits and hyphens. Without it a table is one partition.
+PARTITION = "part"
+WHOLE_TABLE = "all"
 
-_COMMITS = "commits"
-_DATA = "data"
+# The folder of each partition, by name.
+Partitions = dict[str, str]
 
 
 class SnapshotStore:
@@ -28,74 +31,53 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType]):
         self.spark, self.folder, self.schemas = spark, folder, schemas
-        newest = storage.last_name(spark, storage.child(folder, _COMMITS), "*.json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self.version = self._newest_version()
         latest = json.loads(storage.read_text(spark, self._commit_path(self.version))) if self.version else {}
-        self.files: dict[str, list[str]] = latest.get("files", {table: [] for table in schemas})
+        self.partitions: dict[str, Partitions] = latest["partitions"] if latest else {table: {} for table in schemas}
         self.progress: dict[str, Any] = latest.get("progress", {})
-        self._row_ids: dict[str, list[int]] = latest.get("row_ids", {})
-
-    def files_overlapping(self, table: str, ranges: Sequence[tuple[int, int]]) -> list[str]:
-        """The files of a table of lines that may hold a row id in one of the ascending (first, last) ranges."""
-        lasts = [last for _, last in ranges]
-
-        def overlaps(low: int, high: int) -> bool:
-            index = bisect_left(lasts, low)
-            return index < len(ranges) and ranges[index][0] <= high
-
-        return [file for file in self.files[table] if overlaps(*self._row_ids[file])]
-
-    def read(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
-        """The table, or just the given data files of it."""
-        return self.read_with_files(table, files).drop(FILE_COLUMN)
-
-    def read_with_files(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
-        """As :meth:`read`, with the file that holds each row in ``FILE_COLUMN``."""
-        paths = [storage.child(self.folder, _DATA, file) for file in (self.files[table] if files is None else files)]
-        rows = self.spark.read.schema(self.schemas[table]).parquet(*paths)
-        return rows.withColumn(FILE_COLUMN, _file_of_row())
-
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
-        """Write new data files for the table and return them. Nothing reads them until they are committed."""
-        schema = self.schemas[table]
-        path = storage.child(self.folder, _DATA, f"{table}-{self.version + 1}-{uuid.uuid4().hex}")
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-        rows.selectExpr(*typed, *partition_by).write.partitionBy(*partition_by).parquet(path)
-        written = self._scan(table, path)
-        if "row_id" not in schema.names:
-            return _file_names(written)
-        spans = written.groupBy(_file_of_row()).agg(F.array(F.min("row_id"), F.max("row_id"))).collect()
-        self._row_ids.update(spans)
-        return sorted(file for file, _ in spans)
-
-    def commit(self, files: Mapping[str, Iterable[str]], **progress: Any) -> None:
-        """Make ``files`` the whole content of the tables named in it, and record ``progress``, in one step."""
-        tables = {**self.files, **{table: sorted(names) for table, names in files.items()}}
-        row_ids = {file: self._row_ids[file] for names in tables.values() for file in names if file in self._row_ids}
-        progress = {**self.progress, **progress}
-        state = json.dumps({"files": tables, "row_ids": row_ids, "progress": progress})
-        draft = storage.child(self.folder, _COMMITS, f"{uuid.uuid4().hex}.draft")
-        storage.create_text(self.spark, self._commit_path(self.version + 1), state, draft=draft)
-        self.version, self.files, self._row_ids, self.progress = self.version + 1, tables, row_ids, progress
-
-    def unused_files(self) -> list[str]:
-        """Data files that the current commit does not use. The store never deletes: retention is for its owner."""
-        if not self.version:
-            return []
-        on_disk = _file_names(self._scan(next(iter(self.schemas)), storage.child(self.folder, _DATA)))
-        in_use = {file for files in self.files.values() for file in files}
-        return [storage.child(self.folder, _DATA, file) for file in on_disk if file not in in_use]
-
-    def _scan(self, table: str, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[table]).parquet(path, recursiveFileLookup=True)
 
-    def _commit_path(self, version: int) -> str:
-        return storage.child(self.folder, _COMMITS, f"{version:010d}.json")
-
-
-def _file_of_row() -> Column:
-    return F.substring_index("_metadata.file_path", f"/{_DATA}/", -1)
+    def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
+        """The table, or just the given partitions of it, which need not be committed."""
+        folders = (self.partitions[table] if partitions is None else partitions).values()
+        return self.spark.read.schema(self.schemas[table]).parquet(*map(self._data_path, folders))
+
+    def write(self, table: str, rows: DataFrame) -> Partitions:
+        """Write new partitions for the table and return them. Nothing reads them until they are committed."""
+        name = f"{table}-{self.version + 1}-{uuid.uuid4().hex}"
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schemas[table]]
+        if PARTITION not in rows.columns:
+            rows.select(*typed).write.parquet(self._data_path(f"{name}/{PARTITION}={WHOLE_TABLE}"))
+        else:
+            rows.select(*typed, PARTITION).write.partitionBy(PARTITION).parquet(self._data_path(name))
+        folders = storage.names(self.spark, self._data_path(name), f"{PARTITION}=*")
+        return {folder.removeprefix(f"{PARTITION}="): f"{name}/{folder}" for folder in folders}
+
+    def commit(self, tables: Mapping[str, Partitions], **progress: Any) -> None:
+        """Make the given partitions the whole content of their tables, and record ``progress``, in one step."""
+        state = {"partitions": {**self.partitions, **tables}, "progress": {**self.progress, **progress}}
+        draft = storage.child(self.folder, "commits", f"{uuid.uuid4().hex}.draft")
+        storage.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(state), draft=draft)
+        self.version, self.partitions, self.progress = self.version + 1, state["partitions"], state["progress"]
+
+    def unused_folders(self) -> list[str]:
+        """Partitions that the current commit does not use. The store never deletes: retention is for its owner."""
+        in_use = {folder for partitions in self.partitions.values() for folder in partitions.values()}
+        on_disk = storage.names(self.spark, storage.child(self.folder, "data"), f"*/{PARTITION}=*")
+        return [self._data_path(folder) for folder in on_disk if folder not in in_use]
+
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not storage.exists(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _data_path(self, name: str) -> str:
+        return storage.child(self.folder, "data", name)
 
-
-def _file_names(scan: DataFrame) -> list[str]:
-    return sorted(file.rpartition(f"/{_DATA}/")[2] for file in scan.inputFiles())
+    def _commit_path(self, version: int) -> str:
+        return storage.child(self.folder, "commits", f"{version:010d}.json")

@@ -14,6 +14,12 @@ def resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, as a catalog needs it."""
+    system, path = resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = resolve(spark, location)
@@ -26,13 +32,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob, in sort order; none without the folder."""
+    depth = pattern.count("/") + 1
+    return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in _matches(spark, folder, pattern)]
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last in sort order of the names in a folder that match a glob; None without any, or without the folder."""
-    system, path = resolve(spark, child(folder, pattern))
-    matches = system.globStatus(path)
+    matches = _matches(spark, folder, pattern)
     return matches[-1].getPath().getName() if matches else None
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, path = resolve(spark, child(folder, pattern))
+    return system.globStatus(path) or []
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = resolve(spark, location)
@@ -43,14 +59,19 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str, *, draft: str) -> None:
-    """Create a small file that appears whole or not at all, by writing it to ``draft`` and renaming it."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small UTF-8 file. A stop may leave it empty."""
     system, path = resolve(spark, location)
-    _, draft_path = resolve(spark, draft)
-    stream = system.create(draft_path, False)
+    stream = system.create(path, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft_path, path):
+
+
+def create_text(spark: SparkSession, location: str, text: str, *, draft: str) -> None:
+    """Create a small file that appears whole or not at all, by writing it to ``draft`` and renaming it."""
+    write_text(spark, draft, text)
+    system, path = resolve(spark, location)
+    if system.exists(path) or not system.rename(resolve(spark, draft)[1], path):
         raise FileExistsError(f"{location} was created by another writer")

@@ -1,11 +1,14 @@
 """The input tables, each stored as ``<name>.parquet`` (a file or a folder) in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillworks.schema import TABLES
 from tillworks.sources import storage
 
 MICRO_BATCH_BYTES = 64 * 2**30
+# By default Spark skips a new file that is dated a week before the newest, as copied or back-filled files often are.
+ANY_FILE_AGE = "3650000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,4 +30,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     """Read the named table as a stream of its files, about ``batch_bytes`` of them per micro-batch."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
     pattern = storage.child(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return file_stream(spark, batch_bytes).schema(TABLES[name]).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, batch_bytes: int = MICRO_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every file once, however old it looks, about ``batch_bytes`` per micro-batch."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)

@@ -10,12 +10,13 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 from tillworks.functions.measures import money_total
 from tillworks.functions.rules import is_anomaly
 from tillworks.operators.partitions import across_all_cores
-from tillworks.plans.batch.ingest import QUARANTINE, without_readable_bytes
+from tillworks.plans.batch.ingest import QUARANTINE
 from tillworks.schema import FAULTY_RECORD, ORDER_LINE, record
 from tillworks.sources import storage
-from tillworks.sources.order_csv import faulty_records, file_lines, number_records, parse_records
-from tillworks.sources.tables import MICRO_BATCH_BYTES
-from tillworks.sources.workspace import stage, temporary_folder
+from tillworks.sources.export_files import file_lines, parse_and_store, with_record_ids, without_readable_bytes
+from tillworks.sources.order_csv import parse_records
+from tillworks.sources.tables import MICRO_BATCH_BYTES, file_stream
+from tillworks.sources.workspace import staging
 from tillworks.streaming.job import StreamJob
 
 LINES = "lines"
@@ -24,7 +25,7 @@ INGESTED_LINE = record(ORDER_LINE, file_name=StringType(), is_anomaly=BooleanTyp
 
 def stream_export_files(spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """The lines of the CSV files that appear in ``folder``, for :class:`ExportIngest`."""
-    return file_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(str(folder)))
+    return file_lines(file_stream(spark, batch_bytes).text(str(folder)))
 
 
 class ExportIngest(StreamJob):
@@ -64,11 +65,9 @@ class ExportIngest(StreamJob):
         self._write(without_readable_bytes(parse_records(across_all_cores(records))), batch_id)
 
     def _append_files(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = without_readable_bytes(parse_records(number_records(lines)))
-        with temporary_folder(self.spark, "ingest") as scratch:
-            stored = stage(parsed, storage.child(scratch, "parsed"))
-            readable = stored.where(F.isnull("reason"))
-            self._write(readable.unionByName(faulty_records(stored), allowMissingColumns=True), batch_id)
+        with staging(self.spark, "ingest") as keep:
+            readable, faulty = parse_and_store(with_record_ids(lines), keep)
+            self._write(readable.unionByName(faulty, allowMissingColumns=True), batch_id)
 
     def _write(self, parsed: DataFrame, batch_id: int) -> None:
         table = F.when(F.isnull("reason"), LINES).otherwise(QUARANTINE)

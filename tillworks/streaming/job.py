@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillworks.sources import storage
-from tillworks.sources.snapshots import SnapshotStore
+from tillworks.sources.snapshots import Partitions, SnapshotStore
 
 # State that is never expired outgrows the heap, so it is kept on disk unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
@@ -58,8 +58,8 @@ class SnapshotJob(StreamJob):
     schemas: Mapping[str, StructType]
 
     @abstractmethod
-    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
-        """Write what a micro-batch changes and return the new files of each table that it changes.
+    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, Partitions]:
+        """Write what a micro-batch changes and return the partitions of each table that it changes.
 
         After a stop Spark may run the last batch again, so applying it twice must give the same tables.
         """
@@ -87,7 +87,7 @@ class TotalsJob(SnapshotJob):
     def schemas(self) -> Mapping[str, StructType]:
         return {"totals": self.totals_schema}
 
-    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
+    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, Partitions]:
         return {"totals": store.write("totals", batch)}
 
     def committing(self, stream: DataFrame) -> DataStreamWriter:

@@ -13,7 +13,7 @@ from tillworks.functions.numbers import percent, with_doubles
 from tillworks.functions.text import stripped
 from tillworks.operators.upsert import planned_upsert
 from tillworks.schema import MONEY, MONEY_TOTAL, VERSIONED_LINE, record
-from tillworks.sources.snapshots import SnapshotStore
+from tillworks.sources.snapshots import Partitions, SnapshotStore
 from tillworks.streaming.job import SnapshotJob
 
 
@@ -25,7 +25,7 @@ class LatestLines(SnapshotJob):
     def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
         yield self.committing(stream.select(*VERSIONED_LINE.names))
 
-    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
+    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, Partitions]:
         with planned_upsert(store, "lines", batch) as upsert:
             return {"lines": upsert.write(store, "lines")} if upsert else {}
 
@@ -58,7 +58,7 @@ class LiveMonthlyTrend(SnapshotJob):
         grouped = stream.withColumns({"order_month": month_label("order_date"), "region": stripped("region")})
         yield self.committing(grouped.select(*self.schemas["contributions"].names))
 
-    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, list[str]]:
+    def apply(self, store: SnapshotStore, batch: DataFrame) -> dict[str, Partitions]:
         with planned_upsert(store, "contributions", batch, recall=[*self.GROUP, *self.SUMS.values()]) as upsert:
             if upsert is None:
                 return {}
