@@ -26,6 +26,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file; 0 for a folder."""
+    system, path = resolve(spark, location)
+    status = system.getFileStatus(path)
+    return status.getLen() if status.isFile() else 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = resolve(spark, folder)
