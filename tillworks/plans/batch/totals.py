@@ -14,7 +14,7 @@ from tillworks.sources.workspace import Stager
 LABELS = ("month", "region", "category", "segment", "state")
 PRODUCT = ("category", "sub_category", "product_name")
 SEGMENT_YEAR = ("segment", "year")
-# The groupings whose distinct counts are shared.
+# The groupings whose distinct counts are shared. By month, only orders are counted.
 SCOPES = ((), ("month",), ("region", "year"), SEGMENT_YEAR)
 
 _SCOPE_KEYS = ("month", "year", "region", "segment")
@@ -119,7 +119,7 @@ def _distinct_counts(lines: DataFrame) -> DataFrame:
 
     Whether a customer ordered again is a matter of one segment and year, so for that purpose those are part of the id.
     """
-    whole_year = F.trunc("order_date", "year")
+    any_month = F.lit(None).cast("date")
 
     def holder(kind: str, identifier: str, period: Column, within: bool = False) -> Column:
         cell = F.struct(period.alias("month"), "year", "region", "segment")
@@ -135,9 +135,9 @@ def _distinct_counts(lines: DataFrame) -> DataFrame:
 
     holders = F.array(
         holder("orders", "order_id", F.col("month")),
-        holder("customers", "customer_id", whole_year),
-        holder("products", "product_id", whole_year),
-        holder("buyers", "customer_id", whole_year, within=True),
+        holder("customers", "customer_id", any_month),
+        holder("products", "product_id", any_month),
+        holder("buyers", "customer_id", any_month, within=True),
     )
     ids = lines.select(F.inline(holders)).groupBy("kind", "id", "within")
     seen = ids.agg(F.collect_set("cell").alias("cells"), _ordered_again().alias("repeats"))
