@@ -4,30 +4,34 @@ Pages with near URLs are made from one template. Their text lines are aligned by
 the lines that they share are deleted. Markup then settles what a comparison cannot: adverts and comments differ from
 page to page but go all the same, and a paragraph of a marked article stays even if the neighbour quotes it.
 
-A null page is empty. A page without a host, alone on its host, or with only copies of itself as neighbours is judged
-by its markup alone. Every row gives one row, repeated ones too. Only ``page_id``, ``url`` and ``html`` are read.
+A null page is empty. Of equally near URLs the earlier is taken, and copies of the page itself are passed over. A page
+without a host, alone on its host, or with only copies within ``REACH`` is judged by its markup alone. Every row gives
+one row, repeated ones too, and a page may be of any length. Only ``page_id``, ``url`` and ``html`` are read.
 """
 
-from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from bisect import bisect_left, bisect_right
+from collections import defaultdict, deque
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from os.path import commonprefix
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
 from tillworks.llm.html_lines import Line, text_lines
 from tillworks.llm.sampling import uniform
-from tillworks.llm.texts import or_empty, shuffle_partitions
+from tillworks.llm.texts import map_texts, or_empty, shuffle_partitions
 
 RUNS_PER_PARTITION = 16
 MIN_PAGES_PER_RUN = 16
 PAGES_PER_BATCH = 64
+# A page's neighbours are this many pages on either side of it, in the order of their URLs.
+REACH = 3
 # A neighbour that would leave less than this share of a page's text is taken for a copy of the page.
 MIN_OWN_SHARE = 0.1
 
@@ -42,37 +46,32 @@ _EXTRACTED = pa.schema(
     }
 )
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)[^/?#]*([^#]*)"
-
-
-class _Page(NamedTuple):
-    row: dict
-    lines: list[Line]
+_OUTLINE = "hashes array<long>, texts array<string>, protected array<boolean>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars, paired_with, n_shared_lines), the blocks of ``text`` being two newlines apart.
 
-    Pages are shuffled once, in short runs of consecutive URLs, so a host of any size is spread over the cluster.
+    Pages are parsed where they are read, so no markup is shuffled. Their lines are shuffled once, in short runs of
+    consecutive URLs, so a host of any size is spread over the cluster.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    keyed = pages.select("page_id", "url", F.lower(host).alias("host"), path.alias("path"), "html").withColumns(
-        {
-            "page_id": F.col("page_id").cast("long"),
-            "key": F.concat_ws("\0", "host", "path", "page_id").cast("binary"),
-            "html": or_empty("html").cast("binary"),
-        }
-    )
-    dealt = keyed.withColumn("places", _places_in_runs(keyed)).select(*keyed.columns, F.inline_outer("places"))
-    runs = dealt.repartition(shuffle_partitions(pages.sparkSession), "run").sortWithinPartitions("run", "key", "html")
+    split = pages.select(F.col("page_id").cast("long"), "url", F.lower(host).alias("host"), path.alias("path"), "html")
+    keyed = split.withColumn("key", F.concat_ws("\0", "host", "path", "page_id").cast("binary"))
+    outline = map_texts(lambda htmls: map(_outline, htmls), _OUTLINE, "html")
+    parsed = keyed.withColumns({"outline": outline, "places": _places_in_runs(keyed)})
+    dealt = parsed.select("page_id", "url", "host", "path", "key", "outline.*", F.inline_outer("places"))
+    runs = dealt.repartition(shuffle_partitions(pages.sparkSession), "run").sortWithinPartitions("run", "key", "hashes")
     return runs.drop("key").mapInArrow(_extract_runs, from_arrow_schema(_EXTRACTED))
 
 
-def shared_positions(lines: Sequence[str], others: Sequence[str]) -> list[int]:
+def shared_positions(lines: Sequence[Hashable], others: Sequence[Hashable]) -> list[int]:
     """The positions in ``lines`` of a longest subsequence that they have in common with ``others``."""
-    codes = {text: code for code, text in enumerate(set(lines).intersection(others))}
-    positions = [position for position, text in enumerate(lines) if text in codes]
-    matched = _align([codes[lines[position]] for position in positions], [codes[t] for t in others if t in codes])
-    return [positions[index] for index in matched]
+    common = set(others).intersection(lines)
+    positions = [position for position, line in enumerate(lines) if line in common]
+    codes = {lines[position]: position for position in positions}
+    left, right = ([codes[line] for line in side if line in common] for side in (lines, others))
+    return [positions[index] for index in _align(left, right)]
 
 
 def _align(left: list[int], right: list[int]) -> list[int]:
@@ -98,9 +97,9 @@ def _lengths(left: list[int], right: list[int]) -> np.ndarray:
 
 
 def _places_in_runs(pages: DataFrame) -> Column:
-    """An array of (run, is_own): a page's run, and the adjacent run too if the page is at the edge of its own.
+    """An array of (run, is_own): a page's run, and any other run that it is within ``REACH`` of.
 
-    So every page meets both its neighbours, and the result does not depend on where the runs are cut. Only a few
+    So every page meets all its neighbours, and the result does not depend on where the runs are cut. Only a few
     keys per run are collected, and the number of runs is bounded by the number of partitions.
     """
     size = pages.count()
@@ -112,12 +111,18 @@ def _places_in_runs(pages: DataFrame) -> Column:
     def run_of(keys: pa.Array) -> pa.Array:
         return pa.array([bisect_right(cuts, key) for key in keys.to_pylist()], pa.int32())
 
-    firsts = set(cuts)
-    lasts = {bytes(key) for _, key in pages.groupBy(run_of("key")).agg(F.max("key")).collect()}
+    in_run = Window.partitionBy("run").orderBy("key")
+    at_edge = F.isnull(F.lag("key", REACH).over(in_run)) | F.isnull(F.lead("key", REACH).over(in_run))
+    marked = pages.select("key", run_of("key").alias("run")).withColumn("at_edge", at_edge)
+    edges = sorted(bytes(row.key) for row in marked.where("at_edge").collect())
+    visits = defaultdict(list)
+    for before, cut in enumerate(cuts):
+        first = bisect_left(edges, cut)
+        for key in set(edges[max(0, first - REACH) : first + REACH]):
+            visits[key].append(before + (key < cut))
 
     def places_of(key: bytes) -> list[tuple[int, bool]]:
-        run = bisect_right(cuts, key)
-        return [(run, True), *((run + step, False) for step, edge in ((-1, firsts), (1, lasts)) if key in edge)]
+        return [(bisect_right(cuts, key), True), *((run, False) for run in visits.get(key, ()))]
 
     @F.arrow_udf("array<struct<run: int, is_own: boolean>>")
     def places(keys: pa.Array) -> pa.Array:
@@ -127,41 +132,50 @@ def _places_in_runs(pages: DataFrame) -> Column:
     return places("key")
 
 
+def _outline(html: bytes) -> tuple[list[int], list[str], list[bool]]:
+    """For each line: its hash, its text unless markup rules it out, and whether it stays even if it is shared."""
+    lines = text_lines(html.decode(errors="replace"))
+    content = _content_positions(lines)
+    return (
+        [xxh3_64_intdigest(line.text.encode()) - 2**63 for line in lines],
+        [line.text if position in content else "" for position, line in enumerate(lines)],
+        list(map(_is_article_prose, lines)),
+    )
+
+
 def _extract_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (batch.slice(at, PAGES_PER_BATCH) for batch in batches for at in range(0, len(batch), PAGES_PER_BATCH))
-    extracted = []
-    for _, rows in groupby(chain.from_iterable(part.to_pylist() for part in parts), itemgetter("run", "host")):
-        for page, neighbours in _with_neighbours(rows):
-            if page.row["is_own"]:
-                extracted.append(_extract(page, neighbours if page.row["host"] else []))
-            if len(extracted) == PAGES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(extracted, _EXTRACTED)
-                extracted = []
-    if extracted:
-        yield pa.RecordBatch.from_pylist(extracted, _EXTRACTED)
-
-
-def _with_neighbours(rows: Iterable[dict]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page with those before and after it. A page is parsed once, and three are held at a time."""
-    before = page = None
-    for after in chain((_Page(row, text_lines(row["html"].decode(errors="replace"))) for row in rows), [None]):
-        if page:
-            yield page, [other for other in (before, after) if other]
-        before, page = page, after
-
-
-def _extract(page: _Page, neighbours: list[_Page]) -> dict:
+    hosts = groupby(chain.from_iterable(part.to_pylist() for part in parts), itemgetter("run", "host"))
+    extracted = (
+        _extract(page, neighbours if page["host"] else [])
+        for _, pages in hosts
+        for page, neighbours in _with_neighbours(pages)
+        if page["is_own"]
+    )
+    return (pa.RecordBatch.from_pylist(rows, _EXTRACTED) for rows in batched(extracted, PAGES_PER_BATCH))
+
+
+def _with_neighbours(pages: Iterable[dict]) -> Iterator[tuple[dict, list[dict]]]:
+    """Each page with its neighbours, the adjacent ones first. No other pages are held."""
+    window = deque([None] * REACH, 2 * REACH + 1)
+    by_distance = sorted(range(window.maxlen), key=lambda at: abs(at - REACH))[1:]
+    for following in chain(pages, [None] * REACH):
+        window.append(following)
+        if len(window) == window.maxlen:
+            yield window[REACH], [window[at] for at in by_distance if window[at]]
+
+
+def _extract(page: dict, neighbours: list[dict]) -> dict:
     """Delete what the page shares with the neighbour whose path agrees longest with its own, unless that is a copy."""
-    content = _content_positions(page.lines)
-    partner, shared = None, set()
-    for other in sorted(neighbours, key=lambda other: -len(commonprefix([page.row["path"], other.row["path"]]))):
-        aligned = shared_positions([line.text for line in page.lines], [line.text for line in other.lines])
-        template = {position for position in aligned if not _is_article_prose(page.lines[position])}
-        if _chars(page.lines, content - template) >= MIN_OWN_SHARE * _chars(page.lines, content):
-            partner, shared = other.row["page_id"], template
+    partner, shared, kept = None, set(), page["texts"]
+    for other in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
+        template = {at for at in shared_positions(page["hashes"], other["hashes"]) if not page["protected"][at]}
+        own = [text for at, text in enumerate(page["texts"]) if at not in template]
+        if sum(map(len, own)) >= MIN_OWN_SHARE * sum(map(len, page["texts"])):
+            partner, shared, kept = other["page_id"], template, own
             break
-    text = "\n\n".join(page.lines[position].text for position in sorted(content - shared))
-    return {**page.row, "text": text, "n_chars": len(text), "paired_with": partner, "n_shared_lines": len(shared)}
+    text = "\n\n".join(filter(None, kept))
+    return {**page, "text": text, "n_chars": len(text), "paired_with": partner, "n_shared_lines": len(shared)}
 
 
 def _content_positions(lines: list[Line]) -> set[int]:
@@ -176,7 +190,3 @@ def _content_positions(lines: list[Line]) -> set[int]:
 
 def _is_article_prose(line: Line) -> bool:
     return line.is_prose and (line.in_article or line.in_main) and not line.in_furniture
-
-
-def _chars(lines: list[Line], positions: set[int]) -> int:
-    return sum(len(lines[position].text) for position in positions)

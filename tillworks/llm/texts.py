@@ -34,8 +34,8 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
-def map_texts(function: Callable[[Iterator[bytes]], Iterable], result: str) -> Column:
-    """Apply ``function`` to the ``text`` column, one Arrow batch at a time.
+def map_texts(function: Callable[[Iterator[bytes]], Iterable], result: str, column: str = "text") -> Column:
+    """Apply ``function`` to a column of texts, one Arrow batch at a time.
 
     It is given the texts as UTF-8, null as empty, and gives one value of the SQL type ``result`` for each.
     """
@@ -46,7 +46,7 @@ def map_texts(function: Callable[[Iterator[bytes]], Iterable], result: str) -> C
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array(function(text.as_py() for text in texts), arrow_kind)
 
-    return apply(or_empty("text").cast("binary"))
+    return apply(or_empty(column).cast("binary"))
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
