@@ -36,7 +36,7 @@ def test_clustered_vectors_need_only_a_small_share_of_the_index(spark):
     rows = vectors(spark, enumerate(points.tolist()))
     index = MultiIndex(rows, sample_size=1_000)
     assert len(index.sample) == 1_000 and index.cell_sizes.sum() == 3_000
-    assert index.share_needed(5, 0.98) < 0.3
+    assert index.entries_needed(rows, 5, 0.98) < 0.3 * index.size
     assert index.measure_recall(rows.where("vec_id % 30 = 0")) >= 0.95
 
 

@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -105,10 +106,10 @@ class MultiIndex:
         """(query_id, rank, vec_id, score): the ``k`` nearest entries found for each (vec_id, embedding) query.
 
         A query never finds its own id, ties go to the smaller id, and ``score`` is the cosine of the original
-        vectors in double precision. Queries visit as many entries as :meth:`share_needed` says, and always enough
+        vectors in double precision. Queries visit as many entries as :meth:`entries_needed` says, and always enough
         to find ``k``. A ``recall`` of 1 visits all.
         """
-        wanted = max(self.share_needed(k, recall) * self.size, ENTRIES_PER_CELL * (k + 1))
+        wanted = max(self.entries_needed(queries, k, recall), ENTRIES_PER_CELL * (k + 1))
         with staging(self.spark, "probes") as keep:
             found = self._rerank(keep(self._probes(_usable(queries), wanted)), k, keep)
             best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -116,22 +117,25 @@ class MultiIndex:
             nearest = best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
             return stage(nearest, new_folder(self.spark, "neighbours"))
 
-    def share_needed(self, k: int, recall: float) -> float:
-        """The share of the entries that a query must visit to reach ``recall``, measured within the sample.
+    def entries_needed(self, queries: DataFrame, k: int, recall: float) -> int:
+        """How many entries such queries must visit to reach ``recall``: few if vectors cluster, most if they do not.
 
-        It is small for clustered vectors and large for shapeless ones. Neighbours lie farther apart in the sample
-        than in the whole index, so the figure errs on the safe side.
+        It is measured against brute force, by one scan of all entries for ``CALIBRATION_QUERIES`` of the queries.
         """
-        if recall >= 1 or len(self.sample) <= k + 1:
-            return 1.0
-        units, shares = _unit(self.sample), []
-        codes = np.divmod(self.quantiser.cells_of(units), self.quantiser.width)
-        for own, query in enumerate(units[:CALIBRATION_QUERIES]):
-            scores = units @ query
-            scores[own] = -np.inf
-            summed = sum(half[0][code] for half, code in zip(self.quantiser.distances(query[None]), codes))
-            shares += [np.mean(summed <= summed[neighbour]) for neighbour in np.argpartition(-scores, k)[:k]]
-        return float(np.quantile(shares, recall))
+        if recall >= 1:
+            return self.size
+        drawn = _usable(queries).orderBy(uniform(F.lit("trial"), "vec_id")).limit(CALIBRATION_QUERIES).toArrow()
+        ids, trials = drawn["vec_id"].to_numpy(), _matrix(drawn["embedding"], self.quantiser.dimension)
+        units = _unit(trials)[:, : self.quantiser.dimension]
+        found = self.entries.mapInArrow(partial(_nearest_cells, ids, units, k), "trial long, score double, cell long")
+        rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "cell"))
+        nearest = found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+        needed = []
+        for trial, cells in nearest.groupBy("trial").agg(F.collect_list("cell")).collect():
+            summed = np.add.outer(*self.quantiser.distances(trials[[trial]])).ravel()
+            needed += [self.cell_sizes[summed <= summed[cell]].sum() - self.cell_sizes[cell] + 1 for cell in cells]
+        return int(np.quantile(needed, recall, method="higher")) if needed else self.size
 
     def measure_recall(self, queries: DataFrame, k: int = 5, recall: float = 0.98) -> float:
         """The share of the true neighbours of ``queries`` that a search finds; 1 if they have none."""
@@ -143,7 +147,7 @@ class MultiIndex:
         shards = self.size // ENTRIES_PER_SHARD + 1
         return self.cell_sizes.cumsum() - self.cell_sizes, self.size // shards + 1
 
-    def _probes(self, queries: DataFrame, wanted: float) -> DataFrame:
+    def _probes(self, queries: DataFrame, wanted: int) -> DataFrame:
         """(query_id, query, shard, cells): the cells that each query visits, by the shard that holds them."""
         quantiser, (starts, shard_size) = self.quantiser, self._layout()
         spans = self.spark.sparkContext.broadcast((starts.tolist(), self.cell_sizes.tolist()))
@@ -185,6 +189,22 @@ class MultiIndex:
         )
 
 
+def _nearest_cells(
+    ids: np.ndarray, units: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """(trial, score, cell) for the ``k`` entries of a task that are nearest to each of the unit vectors."""
+    scores, cells = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+    for batch in batches:
+        for part in (batch.slice(at, ENTRIES_PER_SHARD) for at in range(0, len(batch), ENTRIES_PER_SHARD)):
+            cosines = units @ _unit(_matrix(part["embedding"], units.shape[1])).T
+            scores = np.hstack([scores, np.where(ids[:, None] == part["vec_id"].to_numpy(), -np.inf, cosines)])
+            cells = np.hstack([cells, np.broadcast_to(part["cell"].to_numpy(), cosines.shape)])
+            best = np.argpartition(scores, -k, axis=1)[:, -k:]
+            scores, cells = (np.take_along_axis(values, best, axis=1) for values in (scores, cells))
+    found = np.isfinite(scores)
+    yield pa.record_batch({"trial": found.nonzero()[0], "score": scores[found], "cell": cells[found]})
+
+
 def _best_in_tile(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not entries.num_rows or not probes.num_rows:
