@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.sorted_runs import LineRuns
 from tillworks.llm.texts import ascii_lower, digest, or_empty, row_key
-from tillworks.operators.joins import fits_broadcast, lookup_join
+from tillworks.operators.joins import lookup_join
 from tillworks.sources import storage
 from tillworks.sources.workspace import new_folder, stage, staging, temporary_folder
 
@@ -58,12 +58,12 @@ def drop_frequent_lines(docs: DataFrame, lines: DataFrame, runs: LineRuns, rule:
     spark = docs.sparkSession
     with staging(spark, "frequent-lines") as keep:
         frequent = lookup_join(lines, keep(runs.frequent(rule.min_docs)), "line_hash", spread_by="row_key", stored=True)
-        unwanted = frequent.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).select("row_key", "line_no")
-        unwanted = stage(unwanted, new_folder(spark, "dropped-lines"))
-    per_row = unwanted.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
+        unwanted = frequent.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        # Stored, so that Spark knows its size in bytes and shuffles the texts only if it is too large to broadcast.
+        per_row = unwanted.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
+        per_row = stage(per_row, new_folder(spark, "dropped-lines"))
 
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    joined = rows.join(F.broadcast(per_row) if fits_broadcast(unwanted) else per_row, "row_key", "left")
+    joined = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).join(per_row, "row_key", "left")
     split = joined.select("row", "dropped", _lines("row.text").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
