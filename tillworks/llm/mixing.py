@@ -60,10 +60,12 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, describe_copie
     def poisson(draws: pa.Array, means: pa.Array) -> pa.Array:
         return pa.array(poisson_quantiles(draws.to_numpy(), means.to_numpy()))
 
+    # The documents' own columns go by number from here on, so that none of their names can clash.
+    own = [f"column_{number}" for number in range(len(docs.columns))]
     source = F.xxhash64(F.isnull("source"), "source").alias("source")
-    rows = docs.select(F.struct("*").alias("row"), source, F.xxhash64(F.lit(seed), "doc_id", "text").alias("seed"))
+    rows = docs.select("*", source, F.xxhash64(F.lit(seed), "doc_id", "text")).toDF(*own, "source", "seed")
     rated = lookup_join(rows, rates.select(source, "rate"), "source", spread_by="seed", stored=True)
-    counted = rated.select("row", "seed", poisson(uniform("seed"), "rate").alias("n_copies"))
+    counted = rated.select(*own, "seed", poisson(uniform("seed"), "rate").alias("n_copies"))
 
     last, first = F.col("n_copies") - 1, F.col("first")
     firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_STEP)))
@@ -71,11 +73,10 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, describe_copie
     if not rates.where(F.col("rate") > COPIES_PER_STEP).isEmpty():
         steps = steps.repartition(shuffle_partitions(docs.sparkSession), "seed", "first")
     copies = steps.withColumn("copy", F.explode(F.sequence(first, F.least(first + COPIES_PER_STEP - 1, last))))
-    shuffled = copies.withColumn("shuffle_key", F.xxhash64("seed", "copy")).orderBy("shuffle_key")
-    row = F.col("row")
-    for name in ("copy", "n_copies", "shuffle_key") if describe_copies else ():
-        row = row.withField(name, F.col(name))
-    return shuffled.select(row.alias("row")).select("row.*")
+    shuffled = _sorted_by_hash(copies.withColumn("shuffle_key", F.xxhash64("seed", "copy")), "shuffle_key")
+    added = ("copy", "n_copies", "shuffle_key") if describe_copies else ()
+    restored = (F.col(column).alias(name) for column, name in zip(own, docs.columns) if name.lower() not in added)
+    return shuffled.select(*restored, *added)
 
 
 def poisson_quantiles(draws: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -91,3 +92,10 @@ def poisson_quantiles(draws: np.ndarray, means: np.ndarray) -> np.ndarray:
         cumulative = np.exp(log_mass - log_mass.max()).cumsum()
         counts[means == mean] = support[np.searchsorted(cumulative / cumulative[-1], draws[means == mean])]
     return counts
+
+
+def _sorted_by_hash(rows: DataFrame, key: str) -> DataFrame:
+    """A global sort. Hashes fill equal ranges equally, so it needs no pass over the rows to sample its bounds."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    number = F.shiftright((F.shiftright(key, 32) + 2**31) * partitions, 32)
+    return rows.repartitionById(partitions, number.cast("int")).sortWithinPartitions(key)
