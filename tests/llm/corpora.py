@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Mapping
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in sort order, nulls first."""
     found = [tuple(row.values()) for row in rows.select(*columns or ["*"]).toArrow().to_pylist()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def sql_rows(sql: str, data_dir) -> list[tuple]:
+    """The sorted result of DuckDB SQL over the documents and the benchmark of a sample folder."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return sorted(database.sql(sql).fetchall())

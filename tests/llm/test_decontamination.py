@@ -3,9 +3,9 @@
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import documents, keeps_clashes, prose, rows_of, table, with_clashes
+from tests.llm.corpora import documents, keeps_clashes, prose, rows_of, sql_rows, table, with_clashes
 from tests.runs import PYTHON_OPERATORS, recorded
-from tillworks.llm import decontamination, queries
+from tillworks.llm import decontamination, expected_sql, queries
 from tillworks.llm.decontamination import cut_benchmark_spans, drop_contaminated, find_contamination
 
 QUESTION = " ".join(f"q{number}" for number in range(15))
@@ -22,6 +22,7 @@ def test_the_sample_matches_brute_force_without_python(spark, sample_dir, sample
     with recorded(spark, tmp_path) as run:
         assert rows_of(queries.contamination(spark, sample_dir)) == expected
     assert any(row[-1] for row in expected) and not run.operators(PYTHON_OPERATORS)
+    assert sql_rows(expected_sql.CONTAMINATION, sample_dir) == expected
 
 
 @pytest.mark.parametrize("broadcast_windows", [3, 1_000])

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.corpora import documents, keeps_clashes, prose, rows_of, with_clashes, words
-from tillworks.llm import jaccard_join, queries
+from tests.llm.corpora import documents, keeps_clashes, prose, rows_of, sql_rows, with_clashes, words
+from tillworks.llm import expected_sql, jaccard_join, queries
 from tillworks.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillworks.llm.parity_sketch import Similarity, posted_blocks
 
@@ -26,6 +26,7 @@ def variants(count: int, length: int, most_edits: int, seed: int) -> list[str]:
 def test_the_sample_matches_brute_force(spark, sample_dir, sample):
     expected = brute_force.near_duplicates(sample("documents", "text"))
     assert rows_of(queries.near_duplicates(spark, sample_dir)) == expected
+    assert sql_rows(expected_sql.NEAR_DUPLICATES, sample_dir) == expected
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)

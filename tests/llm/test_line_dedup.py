@@ -3,9 +3,9 @@
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import documents, keeps_clashes, rows_of, table, with_clashes
+from tests.llm.corpora import documents, keeps_clashes, rows_of, sql_rows, table, with_clashes
 from tests.runs import PYTHON_OPERATORS, recorded
-from tillworks.llm import queries
+from tillworks.llm import expected_sql, queries
 from tillworks.llm.line_dedup import dedup_lines
 from tillworks.llm.sorted_runs import LineRuns
 
@@ -23,6 +23,7 @@ def test_the_sample_matches_brute_force_by_merge_joins_without_python(spark, sam
     with recorded(spark, tmp_path) as run:
         assert rows_of(queries.repeated_lines(spark, sample_dir)) == expected
     assert run.operators("SortMergeJoin.*LeftAnti") and not run.operators(PYTHON_OPERATORS)
+    assert sql_rows(expected_sql.REPEATED_LINES, sample_dir) == expected
 
 
 def test_keys_thresholds_and_odd_texts(spark):

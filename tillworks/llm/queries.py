@@ -22,11 +22,14 @@ from tillworks.llm.page_diff import extract_main_text
 from tillworks.llm.quality import QualityClassifier
 from tillworks.llm.sampling import held_out
 from tillworks.llm.token_shards import read_token_shards, write_token_shards
+from tillworks.sources import storage
 from tillworks.sources.tables import table_path
 from tillworks.sources.workspace import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+ROW_GROUP_BYTES = 2**27
+MIN_TASK_BYTES = 2**21
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -34,9 +37,16 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out if they are one small file, which a single task would read. Others are as stored."""
+    docs, size = corpus_table(spark, data_dir), storage.file_size(spark, table_path(data_dir, "documents"))
+    tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return docs.repartition(tasks) if tasks > 1 and size <= ROW_GROUP_BYTES else docs
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, and its group under a Jaccard similarity of 0.8."""
-    return near_duplicate_groups(corpus_table(spark, data_dir))
+    return near_duplicate_groups(spread_documents(spark, data_dir))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50) -> DataFrame:
@@ -47,9 +57,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels outside the held-out fifth."""
-    docs = corpus_table(spark, data_dir)
-    classifier = QualityClassifier.fit(docs, corpus_table(spark, data_dir, "labels").where(~held_out()))
-    return _with_fold(classifier.score(docs))
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out())
+    classifier = QualityClassifier.fit(corpus_table(spark, data_dir), labels)
+    return _with_fold(classifier.score(spread_documents(spark, data_dir)))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +105,7 @@ def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a window of a benchmark item, and of which items."""
-    found = find_contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
+    found = find_contamination(spread_documents(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
     items = F.array_sort(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",
@@ -109,13 +119,13 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the documents outside the held-out fifth."""
-    docs = corpus_table(spark, data_dir)
-    return _with_fold(LanguageIdentifier.fit(docs.where(~held_out())).identify(docs))
+    identifier = LanguageIdentifier.fit(corpus_table(spark, data_dir).where(~held_out()))
+    return _with_fold(identifier.identify(spread_documents(spark, data_dir)))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as repeats, and the digest of what it keeps."""
-    kept = dedup_lines(corpus_table(spark, data_dir).select("doc_id", "text"))
+    kept = dedup_lines(spread_documents(spark, data_dir).select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
 
 
