@@ -1,43 +1,57 @@
 """Turns a table of documents into shuffled token files for training.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. ``sf_dir`` is the folder of tables,
-of which ``documents`` and ``benchmark`` are read. All stages but the last return the columns that they were given.
+of which ``documents`` and ``benchmark`` are read. All stages but the last return the columns that they were given,
+extra ones too, and no rows give no rows. Run it as ``spark-submit corpus_pipeline.py --data tables/ --output ids/``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.jaccard_join import drop_near_duplicates
 from tillworks.llm.language import LanguageIdentifier
 from tillworks.llm.mixing import mix_sources, repetition_rates
-from tillworks.llm.queries import corpus_table, token_audit
+from tillworks.llm.queries import corpus_table, spread_documents, token_audit
 from tillworks.llm.sampling import held_out
+from tillworks.session import command_line_session
+from tillworks.sources import storage
 from tillworks.sources.workspace import new_folder, stage, staging
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages named in ``lang``, and those without letters."""
+    """Drop the documents that are not clearly in one of the languages named in ``lang``, and those without letters.
+
+    A null or empty text goes. A document with a null ``lang`` is not learned from, but is judged like any other.
+    """
     return LanguageIdentifier.fit(docs.where(~held_out())).keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Texts without words and rows without an id all stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more comes from the benchmark."""
+    """Drop the documents of which a twentieth or more comes from the benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the sources to even them out, and shuffle. The copies of a document keep its id."""
+    """Repeat and thin the sources to even them out, and shuffle. The copies of a document keep its id.
+
+    The documents with a null ``source`` are one source, and repeated rows get the same number of copies.
+    """
     return mix_sources(docs, repetition_rates(docs), describe_copies=False)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files to the shared folder without undoing the shuffle, and list each document's place."""
-    return token_audit(docs, sort=False)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every row's token ids without undoing the shuffle, and list its place. A null text is the end id alone."""
+    return token_audit(docs, folder, sort=False)
 
 
 STAGES = [
@@ -49,11 +63,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
-    *filters, (last_name, last) = STAGES
-    docs = corpus_table(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next.
+
+    The token files and their list of ``documents`` go to ``folder``, by default a new one in the shared folder.
+    """
+    *filters, (_, write) = STAGES
+    docs, folder = spread_documents(spark, sf_dir), folder or new_folder(spark, "token-ids")
     with staging(spark, "pipeline") as keep:
         for _, function in filters:
             docs = keep(function(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir), new_folder(spark, last_name))
+        return stage(write(spark, docs, sf_dir, folder), storage.child(folder, "documents"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into shuffled token files for training.")
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a folder for the token files that does not exist yet")
+    options = parser.parse_args()
+    run(command_line_session(), options.data, options.output)
