@@ -50,13 +50,13 @@ def selected_names(request) -> set[str]:
     return {item.callspec.params["name"] for item in tests}
 
 
-def run_queries(spark, data_dir, names: Collection[str]) -> dict[str, Future[Run]]:
+def run_queries(spark, data_dir, names: Collection[str], queries=QUERIES) -> dict[str, Future[Run]]:
     """Run the queries side by side, since one alone cannot keep the cores busy on small tables."""
     session_views = Lock()
 
     def run(name: str) -> Run:
-        with session_views if ".models." in QUERIES[name].__module__ else nullcontext():
-            rows = QUERIES[name](spark, str(data_dir))
+        with session_views if ".models." in queries[name].__module__ else nullcontext():
+            rows = queries[name](spark, str(data_dir))
         return Run(rows, rows.toArrow())
 
     with ThreadPoolExecutor(6) as pool:
@@ -158,10 +158,8 @@ def add_rows(folder: Path, **tables: list[dict]) -> str:
 def run_sql(sql: str, folder) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
