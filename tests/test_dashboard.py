@@ -185,7 +185,7 @@ def test_refresh_delivers_every_panel_from_the_published_fact(spark, tmp_path, c
     dashboard = refresh_dashboard(spark, tmp_path, chosen, codes)
 
     assert dashboard.empty_selections == [2] and "[2]" in caplog.text
-    assert {path.name for path in (tmp_path / "dashboard").iterdir()} == set(dashboard.tables)
+    assert {path.name for path in (tmp_path / "dashboard").glob("[!.]*")} == {*dashboard.tables, "_RUN"}
     slices = Slices(fact, chosen)
     direct = {
         "kpis": kpis.kpi_deltas(slices),

@@ -79,8 +79,9 @@ def test_published_reports_use_no_cross_join_and_no_python(spark, data_root, exp
 
 
 def test_a_recorded_run_shows_what_a_writing_job_does(spark, tmp_path):
+    through_python = spark.range(2).mapInPandas(lambda batches: batches, "id long")
     with recorded(spark, tmp_path) as run:
-        spark.range(2).mapInPandas(iter, "id long").crossJoin(spark.range(2).toDF("b")).write.parquet(f"{tmp_path}/t")
+        through_python.crossJoin(spark.range(2).toDF("b")).write.parquet(f"{tmp_path}/t")
     assert run.operators(ALL_PAIRS_OPERATORS) and run.operators(PYTHON_OPERATORS) == {"MapInPandas"}
 
 
