@@ -1,6 +1,7 @@
 """Token files: exact round trips against the tokenizer itself. All texts but the samples are made up."""
 
 import io
+import json
 import os
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from tillworks.llm.plane_format import Layout, PlaneReader, PlaneWriter
 from tillworks.llm.token_shards import read_token_shards, write_token_shards
 from tillworks.llm.tokenizing import Encoder
 
-AWKWARD = [*"aZΣς9'.^ \n\x0b\x1c\x85\xa0́ İ\0\U0001f600", "'s", "<|endoftext|>", "é", "word"]
+AWKWARD = [*"aZΣς9'.^ \n\x0b\x1c\x85\xa0́ İ\0\U0001f600", "'s", "<|endoftext|>", "é", "word", *"Éßµ!&"]
 
 
 def stored(spark, folder):
@@ -43,6 +44,12 @@ def test_encoding_word_by_word_changes_no_id(word_tokenizer, monkeypatch, memo_w
     assert len(by_word.memo) <= memo_words
 
 
+def test_words_are_not_cut_at_their_marks_if_the_tokenizer_does_not_cut_there(word_tokenizer):
+    definition = json.loads(Path(word_tokenizer).read_text()) | {"pre_tokenizer": {"type": "WhitespaceSplit"}}
+    by_word, whole = (Encoder(json.dumps(definition), "<u2", memo) for memo in ({}, None))
+    assert by_word.encode([b"Well, well."]) == whole.encode([b"Well, well."])
+
+
 @pytest.mark.parametrize("layout", [Layout(7, 2, 8), Layout(7, 2, 1), Layout(16, 4, 8), Layout(100, 4, 1)])
 def test_a_file_gives_back_any_range(layout):
     ids = np.random.default_rng(0).integers(0, 256**layout.id_bytes, 112).astype(layout.dtype)

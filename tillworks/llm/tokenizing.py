@@ -1,7 +1,9 @@
 """Encodes texts with the ``tokenizers`` library, each distinct word only once where that gives the same ids."""
 
-from collections.abc import Sequence
-from itertools import batched, chain, islice
+import re
+from collections.abc import Callable
+from functools import cached_property, lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,11 @@ from tokenizers import Tokenizer
 
 # About 150 MB. The words met first are the common ones, so a full memo simply stops growing.
 MAX_MEMO_WORDS = 1_000_000
-WORDS_PER_CALL = 200
-_SEPARATOR = "^"
+
+# Most words are plain: letters of Latin-1, perhaps followed by some of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '!"#$%&()*+,-./:;=?@'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 _NOTHING = pa.scalar(b"", pa.large_binary())
 
 
@@ -30,7 +35,7 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
         if self.memo is None:
-            return [self._ids(text).tobytes() for text in texts]
+            return [self._ids(text.decode(errors="replace")) for text in texts]
         of_text = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
         words = of_text.flatten().dictionary_encode()
         packed = pa.array(self._look_up(words.dictionary.view(pa.large_binary())), pa.large_binary())
@@ -42,21 +47,35 @@ class Encoder:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         known = list(map(self.memo.get, words))
         new_words = [word for word, ids in zip(words, known) if ids is None]
-        learned = list(chain.from_iterable(map(self._encode_words, batched(new_words, WORDS_PER_CALL))))
+        learned = [self._word_ids(word.decode(errors="replace")) for word in new_words]
         self.memo.update(islice(zip(new_words, learned), max(0, MAX_MEMO_WORDS - len(self.memo))))
         remaining = iter(learned)
         return [next(remaining) if ids is None else ids for ids in known]
 
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """One call is much cheaper than one per word. It is cut at a separator, unless a word gives the same id."""
-        separator = self._ids(_SEPARATOR.encode())
-        ids = self._ids(f" {_SEPARATOR} ".encode().join(words))
-        cuts = np.flatnonzero(np.isin(ids, separator))
-        if len(separator) != 1 or len(cuts) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
-        packed, ends = ids.tobytes(), (np.append(cuts, len(ids)) * ids.itemsize).tolist()
-        return [packed[start + ids.itemsize : end] for start, end in zip([-ids.itemsize, *ends], ends)]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, self.dtype)
+    @cached_property
+    def _word_ids(self) -> Callable[[str], bytes]:
+        """Encodes a word. Plain ones go straight to the tokenizer's model, which is three times as fast.
+
+        That takes a tokenizer which rewrites letters one by one and cuts between them and the marks, so it is tried
+        on every letter, mark and added token first.
+        """
+        tokenizer, ending = self.tokenizer, lru_cache(2**12)(self._ids)
+        if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return self._ids
+        pieces = map(tokenizer.pre_tokenizer.pre_tokenize_str, map(tokenizer.normalizer.normalize_str, _LETTERS))
+        spelling = {ord(letter): "".join(piece for piece, _ in own) for letter, own in zip(_LETTERS, pieces)}
+        numbers = np.arange(max(tokenizer.get_vocab().values()) + 1).astype(self.dtype)
+        tokenize, packed = tokenizer.model.tokenize, numbers.view(f"V{numbers.itemsize}").tolist()
+
+        def shortcut(word: str) -> bytes:
+            if not (plain := _PLAIN_WORD.fullmatch(word)):
+                return self._ids(word)
+            return b"".join([packed[token.id] for token in tokenize(plain[1].translate(spelling))]) + ending(plain[2])
+
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        trials = [_LETTERS + _MARKS, *_LETTERS, *(f"aWord{mark}" for mark in _MARKS), *added]
+        return shortcut if all(shortcut(word) == self._ids(word) for word in trials) else self._ids
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype).tobytes()
