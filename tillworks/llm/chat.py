@@ -8,7 +8,8 @@ A control string inside a text gets a backslash after its first character, and o
 already, so the escaping can be undone and all other text stays as it is.
 
 A null role or text is empty. Turns are ordered by ``turn``, null last, then by role and text; repeated rows are
-separate turns. Rows without ``conv_id`` make one conversation. Other columns are not read.
+separate turns. Rows without ``conv_id`` make one conversation. No text is ever shortened. Other columns are not read,
+and an empty table gives no examples.
 """
 
 from pyspark.sql import Column, DataFrame

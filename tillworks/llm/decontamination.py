@@ -6,7 +6,8 @@ looked up in it as the corpus is scanned, and the few hits are verified against
 Words are runs of ASCII letters and digits and of characters beyond ASCII, with A to Z lower-cased. An item shorter
 than a window is one window. A null text has no words, on either side. An item without ``item_id`` causes hits but
 is not listed, and repeated items count once. Each document row is judged on its own text and gives one row, even if
-its ``doc_id`` is null or repeated.
+its ``doc_id`` is null or repeated. Texts of any length are scanned whole, and one exactly at the threshold is
+contaminated. Other columns may have any names. An empty benchmark hits nothing, and an empty corpus gives no rows.
 """
 
 import math

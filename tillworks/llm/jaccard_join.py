@@ -8,7 +8,8 @@
 
 Words are the runs between ASCII white space, with A to Z lower-cased. A text with too few words has one shingle. A
 null or blank text has none and links with nothing, and so does a row without ``doc_id``. Rows that share a
-``doc_id`` are one document with the links of them all. Columns other than ``doc_id`` and ``text`` are not read.
+``doc_id`` are one document with the links of them all. A pair exactly at the threshold links, and texts of any length
+are compared whole. Columns other than ``doc_id`` and ``text`` are not read, and an empty table gives no rows.
 """
 
 import pyarrow as pa

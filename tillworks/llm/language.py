@@ -1,11 +1,12 @@
 """Language identification by compression: a text is in the language whose dictionary compresses it best.
 
-Each language has a zstandard raw-content dictionary of its common words. The score is the margin by which the best
-dictionary beats the next, and a text whose margin is narrow is rejected.
+Each language has a zstandard raw-content dictionary of its common words, with which all the distinct words of a text
+are compressed. The score is the margin by which the best dictionary beats the next, and a narrow one rejects the text.
 
 A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every text if no language was learned.
 Ties go to the language with most documents and are rejected. Each row is judged on its text alone, so a null or
-repeated ``doc_id`` changes nothing.
+repeated ``doc_id`` changes nothing. A text of any length is read whole. Other columns may have any names, and an empty
+table gives no rows.
 """
 
 from collections import Counter, defaultdict

@@ -5,7 +5,7 @@ delivery with :func:`hashed_lines` and ``LineRuns.add``, at a cost that hardly d
 
 A line's key is the line without outer ASCII white space and with A to Z lower-cased. A null or empty text is one empty
 line. Rows that share a ``doc_id`` count as one document. A row without one is not counted and keeps no frequent
-line. Every row gives one row.
+line. Every row gives one row, however long its text, so an empty table gives none. Other columns may have any names.
 """
 
 from dataclasses import dataclass

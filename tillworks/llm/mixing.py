@@ -5,7 +5,8 @@ a Poisson number of times with that mean, and all copies are shuffled together.
 so the mixture is the same under any partitioning and after any retry.
 
 Shares are of characters, with one more for the end of each document, so a null or empty text counts as 1. A null
-source is a source like any other. Rows that are equal in ``doc_id``, null or not, and in text draw alike.
+source is a source like any other. Rows that are equal in ``doc_id``, null or not, and in text draw alike. Texts are
+copied whole, with all other columns whatever their names. An empty table, or weights of 0, give an empty mixture.
 """
 
 import math

@@ -5,7 +5,8 @@ visits cells by their summed distance until it has seen enough entries, which ar
 
 A vector takes no part if it is null, empty or zero, holds a null or non-finite number, or has no id. Vectors shorter
 than the longest are read as padded with zeros. Rows that share an id are one query or neighbour, with the best score
-of any of them. Columns other than ``vec_id`` and ``embedding`` are not read.
+of any of them, and ties go to the smaller id. Columns other than ``vec_id`` and ``embedding`` are not read. An empty
+index finds nothing.
 """
 
 import heapq

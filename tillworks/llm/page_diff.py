@@ -6,7 +6,8 @@ page to page but go all the same, and a paragraph of a marked article stays even
 
 A null page is empty. Of equally near URLs the earlier is taken, and copies of the page itself are passed over. A page
 without a host, alone on its host, or with only copies within ``REACH`` is judged by its markup alone. Every row gives
-one row, repeated ones too, and a page may be of any length. Only ``page_id``, ``url`` and ``html`` are read.
+one row, repeated ones too, and a page may be of any length. Only ``page_id``, ``url`` and ``html`` are read, and an
+empty table gives no rows.
 """
 
 from bisect import bisect_left, bisect_right

@@ -5,7 +5,8 @@ every passage is encoded, gated attention learns which ones matter, and their we
 
 A null or empty text is one empty passage, and is scored like any other. Each row is scored on its text alone, so a
 null or repeated ``doc_id`` changes nothing. Labels other than 0 and 1 are ignored, and of a document's conflicting
-labels the lower counts. Without any labelled document every score is 0.5.
+labels the lower counts. Without any labelled document every score is 0.5. Every passage of a text counts, however long
+it is. Other columns, whatever their names, are not read, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -4,8 +4,8 @@ A folder holds ``shards/`` and a Parquet table ``manifest`` of (file, start, n_d
 task writes under names of its own, and Spark commits the manifest rows of one attempt only. So what a lost or
 repeated task leaves behind is never read.
 
-A null or empty text is the end id alone. Every row is written, repeated ones too. Rows without ``doc_id`` come last,
-and rows that share one are ordered by text. Other columns are not read. An empty table gives an empty manifest.
+A null or empty text is the end id alone. Every row is written whole, repeated ones too. Rows without ``doc_id`` come
+last, and rows that share one are ordered by text. Other columns are not read. An empty table gives an empty manifest.
 """
 
 import os
