@@ -1,8 +1,9 @@
-"""Ways to get a session, and a way to run independent Spark actions side by side."""
+"""Ways to get a session and to adjust it for one job, and a way to run independent Spark actions side by side."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,19 @@ def command_line_session() -> SparkSession:
     return local_session()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set those of ``settings`` that the session leaves open, for the actions and streams that the block starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent actions at once, so that the small last stages of one do not idle the cluster.
 

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillworks.session import session_defaults
 from tillworks.sources import storage
 from tillworks.sources.snapshots import Partitions, SnapshotStore
 
@@ -48,7 +48,7 @@ class StreamJob(ABC):
         return [self._start(number, writer.trigger(processingTime=interval)) for number, writer in writers]
 
     def _start(self, number: int, writer: DataStreamWriter) -> StreamingQuery:
-        with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        with session_defaults(self.spark, STATE_STORE_DEFAULTS):
             return writer.option("checkpointLocation", storage.child(self.folder, f"checkpoint-{number}")).start()
 
 
@@ -109,16 +109,3 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
             yield batch.take(np.unique(batch["change_id"].to_numpy(), return_index=True)[1])
 
     return changes.mapInArrow(drop_local_copies, changes.schema).dropDuplicates(["change_id"])
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set those of ``settings`` that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
