@@ -12,6 +12,7 @@ from tillworks.operators.partitions import across_all_cores
 from tillworks.plans.batch.fact import enrich
 from tillworks.plans.batch.reports import REPORTS
 from tillworks.plans.batch.summary import executive_summary
+from tillworks.session import session_defaults
 from tillworks.sources.tables import order_lines
 
 FILTER_COLUMNS = {"order_date", "region", "category", "segment", "ship_mode"}
@@ -90,3 +91,10 @@ def test_only_input_with_too_few_tasks_is_spread(spark, explain):
     in_tasks = partial(spark.range, 0, 100, 1)
     assert across_all_cores(in_tasks(1)).rdd.getNumPartitions() == cores
     assert "Exchange" not in explain(across_all_cores(in_tasks(cores)))
+
+
+def test_a_job_fills_in_only_open_settings_and_only_while_it_runs(spark, configure):
+    configure("trial.chosen", "mine")
+    with session_defaults(spark, {"trial.chosen": "default", "trial.open": "default"}):
+        assert (spark.conf.get("trial.chosen"), spark.conf.get("trial.open")) == ("mine", "default")
+    assert (spark.conf.get("trial.chosen"), spark.conf.get("trial.open", None)) == ("mine", None)
