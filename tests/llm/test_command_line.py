@@ -1,10 +1,11 @@
-"""The corpus jobs as run from the command line. The texts are made up."""
+"""The corpus jobs as run on a folder of tables. All texts but the samples are made up."""
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.llm.corpora import documents, rows_of, table
 from tillworks.llm.__main__ import main
+from tillworks.llm.queries import spread_documents
 from tillworks.llm.token_shards import read_token_shards
 
 
@@ -20,3 +21,8 @@ def test_jobs_store_their_results_and_replace_nothing(spark, tmp_path):
     assert rows_of(read_token_shards(spark, run("token_files")), "doc_id", "start") == [(1, 0), (2, 3)]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         run("token_files")
+
+
+def test_one_file_of_documents_is_shared_between_tasks(spark, data_root):
+    tasks = spread_documents(spark, data_root / "sf0.1").selectExpr("spark_partition_id()").distinct().count()
+    assert tasks >= min(4, spark.sparkContext.defaultParallelism)

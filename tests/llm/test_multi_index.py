@@ -40,6 +40,14 @@ def test_clustered_vectors_need_only_a_small_share_of_the_index(spark):
     assert index.measure_recall(rows.where("vec_id % 30 = 0")) >= 0.95
 
 
+def test_shapeless_vectors_are_searched_as_far_as_the_wanted_recall_needs(spark):
+    points = dict(enumerate(np.random.default_rng(3).normal(size=(4_000, 32)).tolist()))
+    rows = vectors(spark, points.items())
+    found = rows_of(MultiIndex(rows).search(rows.where("vec_id % 5 = 0"), recall=0.92), "query_id", "vec_id")
+    true = {(query, vector) for query, _, vector, _ in brute_force.nearest_neighbours(points, range(0, 4_000, 5))}
+    assert 0.9 <= len(true.intersection(found)) / len(true) <= 0.95
+
+
 def test_a_hot_vector_is_split_and_its_ties_go_to_the_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(multi_index, "ENTRIES_PER_SHARD", 16)
     monkeypatch.setattr(multi_index, "QUERIES_PER_BLOCK", 16)

@@ -72,6 +72,13 @@ def test_copies_other_hosts_and_quoted_paragraphs_delete_nothing(spark):
     assert texts[4] == f"Welcome\n\n{other}\n\nAdvert\n\nImprint"
 
 
+def test_a_page_looks_past_its_copies_into_other_runs(spark, monkeypatch):
+    monkeypatch.setattr(page_diff, "MIN_PAGES_PER_RUN", 1)
+    stories = [prose(30, number // page_diff.REACH) for number in range(20 * page_diff.REACH)]
+    rows = [(number, f"http://a.example/{number:03}", templated(story)) for number, story in enumerate(stories)]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(stories))
+
+
 def test_pages_without_a_neighbour_are_judged_by_markup(spark):
     rows = [(number, None, page) for number, (page, _) in enumerate(MARKUP_CASES)]
     found = rows_of(extract_main_text(with_clashes(pages(spark, rows))), "page_id", "text", "n_chars")
