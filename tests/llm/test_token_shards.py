@@ -33,7 +33,7 @@ def test_the_sample_matches_the_tokenizer(spark, sample_dir, sample, word_tokeni
 def test_encoding_word_by_word_changes_no_id(word_tokenizer, monkeypatch, memo_words):
     monkeypatch.setattr(tokenizing, "MAX_MEMO_WORDS", memo_words)
     definition = Path(word_tokenizer).read_text()
-    by_word, whole = Encoder(definition, "<u2", {}), Encoder(definition, "<u2")
+    by_word, whole = Encoder(definition, "<u2", by_word=True), Encoder(definition, "<u2")
 
     @settings(max_examples=300, deadline=None, derandomize=True, database=None)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map(lambda parts: "".join(parts).encode()), max_size=4))
@@ -46,7 +46,7 @@ def test_encoding_word_by_word_changes_no_id(word_tokenizer, monkeypatch, memo_w
 
 def test_words_are_not_cut_at_their_marks_if_the_tokenizer_does_not_cut_there(word_tokenizer):
     definition = json.loads(Path(word_tokenizer).read_text()) | {"pre_tokenizer": {"type": "WhitespaceSplit"}}
-    by_word, whole = (Encoder(json.dumps(definition), "<u2", memo) for memo in ({}, None))
+    by_word, whole = (Encoder(json.dumps(definition), "<u2", split) for split in (True, False))
     assert by_word.encode([b"Well, well."]) == whole.encode([b"Well, well."])
 
 

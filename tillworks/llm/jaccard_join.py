@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.parity_sketch import Similarity, Tile, posted_blocks, shingle_hashes
-from tillworks.llm.texts import digest, map_texts, or_empty, without
+from tillworks.llm.texts import SMALL_BATCHES, digest, map_texts, or_empty, without
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import broadcast_if_small, lookup_join
+from tillworks.session import session_defaults
 from tillworks.sources.workspace import Stager, new_folder, stage, staging
 
 # A slice of a cell holds about a megabyte of text, and about 250 texts at most. A tile is one slice or two.
@@ -79,7 +80,8 @@ def _candidates(docs: DataFrame, similarity: Similarity, keep: Stager) -> tuple[
         "n_shingles long, spare int, posted int, keys array<long>",
     )
     sketched = docs.select("doc_id", digest(or_empty("text")).alias("digest"), sketch.alias("sketch"))
-    sketches = keep(sketched.select("doc_id", "digest", "sketch.*"))
+    with session_defaults(docs.sparkSession, SMALL_BATCHES):
+        sketches = keep(sketched.select("doc_id", "digest", "sketch.*"))
 
     linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     copies = keep(_exact_copies(linkable, keep))

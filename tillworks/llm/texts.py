@@ -12,6 +12,9 @@ from pyspark.sql.types import DataType
 
 from tillworks.operators.joins import broadcast_if_small
 
+# An executor and its Python worker each hold a few copies of a batch, which by default may have 64 MB of text.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""

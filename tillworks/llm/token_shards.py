@@ -26,12 +26,13 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillworks.llm.plane_format import Layout, PlaneReader, PlaneWriter
-from tillworks.llm.texts import or_empty, shuffle_partitions
+from tillworks.llm.texts import SMALL_BATCHES, or_empty, shuffle_partitions
 from tillworks.llm.tokenizing import Encoder
+from tillworks.session import session_defaults
 from tillworks.sources import storage
 
 IDS_PER_SHARD = 2**28
-TEXT_BYTES_PER_STEP = 2**23
+TEXT_BYTES_PER_STEP = 2**22
 IDS_PER_BATCH = 2**22
 
 
@@ -65,7 +66,7 @@ def write_token_shards(
         for step in chain.from_iterable(map(_in_steps, batches)):
             state = worker.value
             if "encoder" not in state:
-                state["encoder"] = Encoder(state["definition"], layout.dtype, {} if by_word else None)
+                state["encoder"] = Encoder(state["definition"], layout.dtype, by_word)
             ids = state["encoder"].encode(step["text"].to_pylist())
             yield from zip(step["doc_id"].to_pylist(), (each + end for each in ids))
 
@@ -78,7 +79,9 @@ def write_token_shards(
     )
     # This window sees one row per file, and file names sort in the order of their documents.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    files.select("file", start.alias("start"), "n_docs", "n_tokens").write.parquet(storage.child(folder, "manifest"))
+    manifest = files.select("file", start.alias("start"), "n_docs", "n_tokens")
+    with session_defaults(spark, SMALL_BATCHES):
+        manifest.write.parquet(storage.child(folder, "manifest"))
 
 
 def read_token_shards(
@@ -114,7 +117,8 @@ def _shard_folder(spark: SparkSession, folder: str) -> str:
 
 def _in_steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``TEXT_BYTES_PER_STEP``; words take many times the memory of their text."""
-    step = pc.binary_length(batch["text"]).to_numpy().cumsum() // TEXT_BYTES_PER_STEP
+    lengths = pc.binary_length(batch["text"]).to_numpy()
+    step = (lengths.cumsum() - lengths) // TEXT_BYTES_PER_STEP
     _, starts, sizes = np.unique(step, return_index=True, return_counts=True)
     return map(batch.slice, starts, sizes)
 

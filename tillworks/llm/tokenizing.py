@@ -3,14 +3,13 @@
 import re
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# About 150 MB. The words met first are the common ones, so a full memo simply stops growing.
+# About 35 MB. The words met first are the common ones, so a full memo simply stops growing.
 MAX_MEMO_WORDS = 1_000_000
 
 # Most words are plain: letters of Latin-1, perhaps followed by some of these marks.
@@ -23,34 +22,37 @@ _NOTHING = pa.scalar(b"", pa.large_binary())
 class Encoder:
     """Turns texts into ids packed as ``dtype``, without special tokens around them.
 
-    Pass a ``memo`` only for a tokenizer that drops white space and lets no token span it. The ids of a text are then
-    those of its words one after another, and most words are looked up instead of being encoded.
+    Go ``by_word`` only with a tokenizer that drops white space and lets no token span it. The ids of a text are then
+    those of its words one after another, and most words are looked up in a ``memo`` instead of being encoded.
     """
 
-    def __init__(self, definition: str, dtype: str, memo: dict[bytes, bytes] | None = None):
-        self.tokenizer, self.dtype, self.memo = Tokenizer.from_str(definition), dtype, memo
+    def __init__(self, definition: str, dtype: str, by_word: bool = False):
+        self.tokenizer, self.dtype, self.by_word = Tokenizer.from_str(definition), dtype, by_word
+        self.memo = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
-        if self.memo is None:
+        if not self.by_word:
             return [self._ids(text.decode(errors="replace")) for text in texts]
         of_text = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
         words = of_text.flatten().dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.view(pa.large_binary())), pa.large_binary())
+        packed = self._look_up(words.dictionary.view(pa.large_binary()))
         joined = pc.binary_join(pa.ListArray.from_arrays(of_text.offsets, packed.take(words.indices)), _NOTHING)
         return joined.to_pylist()
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of each word, from the memo or else from the tokenizer."""
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self.memo.get, words))
-        new_words = [word for word, ids in zip(words, known) if ids is None]
-        learned = [self._word_ids(word.decode(errors="replace")) for word in new_words]
-        self.memo.update(islice(zip(new_words, learned), max(0, MAX_MEMO_WORDS - len(self.memo))))
-        remaining = iter(learned)
-        return [next(remaining) if ids is None else ids for ids in known]
+        places = pc.index_in(self.memo["word"], distinct)
+        known, known_at = self.memo["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(distinct)), known_at)
+        new_words = distinct.take(new_at)
+        encoded = (self._word_ids(word.decode(errors="replace")) for word in new_words.to_numpy(zero_copy_only=False))
+        learned = pa.array(encoded, pa.large_binary(), size=len(new_words))
+        if len(new_words) and (room := MAX_MEMO_WORDS - len(self.memo)):
+            self.memo = pa.concat_tables([self.memo, pa.table({"word": new_words, "ids": learned})[:room]])
+        return pa.concat_arrays([*known.chunks, learned]).take(np.argsort(np.concatenate([known_at, new_at])))
 
     @cached_property
     def _word_ids(self) -> Callable[[str], bytes]:
