@@ -62,8 +62,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outline = map_texts(lambda htmls: map(_outline, htmls), _OUTLINE, "html")
     parsed = keyed.withColumns({"outline": outline, "places": _places_in_runs(keyed)})
     dealt = parsed.select("page_id", "url", "host", "path", "key", "outline.*", F.inline_outer("places"))
-    runs = dealt.repartition(shuffle_partitions(pages.sparkSession), "run").sortWithinPartitions("run", "key", "hashes")
-    return runs.drop("key").mapInArrow(_extract_runs, from_arrow_schema(_EXTRACTED))
+    runs = dealt.repartitionById(shuffle_partitions(pages.sparkSession), "run")
+    in_order = runs.sortWithinPartitions("run", "key", "hashes").drop("key")
+    return in_order.mapInArrow(_extract_runs, from_arrow_schema(_EXTRACTED))
 
 
 def shared_positions(lines: Sequence[Hashable], others: Sequence[Hashable]) -> list[int]:
