@@ -79,6 +79,26 @@ def test_a_page_looks_past_its_copies_into_other_runs(spark, monkeypatch):
     assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(stories))
 
 
+@pytest.mark.parametrize("stamped", [False, True])
+def test_every_page_in_a_long_run_of_copies_loses_its_template(spark, stamped):
+    def copies(story, count):
+        return [(prose(60, story), f"Visit {story}-{number}")[: 1 + stamped] for number in range(count)]
+
+    bodies = [*copies(1, 40), *copies(2, 1000), *copies(3, 1), *copies(4, 40)]
+    rows = [(n, f"http://a.example/story?session={n:04}", templated(*body)) for n, body in enumerate(bodies)]
+    alone = [(-1, f"http://b.example/story?session={n:04}", templated(*body)) for n, body in enumerate(copies(5, 20))]
+    found = rows_of(extract_main_text(pages(spark, rows + alone)), "page_id", "text", "n_shared_lines")
+    assert found[20:] == [(number, "\n\n".join(body), 3) for number, body in enumerate(bodies)]
+    assert all(text.startswith(f"Welcome\n\n{prose(60, 5)}") and shared == 0 for _, text, shared in found[:20])
+
+
+def test_a_page_looks_past_any_number_of_pages_that_contain_it(spark):
+    story = prose(30, 0)
+    bodies = [(story,), *((story, prose(30, number)) for number in range(1, 40)), (prose(30, 40),)]
+    rows = [(number, f"http://a.example/{number:03}", templated(*body)) for number, body in enumerate(bodies)]
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "paired_with")[0] == (0, story, 40)
+
+
 def test_pages_without_a_neighbour_are_judged_by_markup(spark):
     rows = [(number, None, page) for number, (page, _) in enumerate(MARKUP_CASES)]
     found = rows_of(extract_main_text(with_clashes(pages(spark, rows))), "page_id", "text", "n_chars")

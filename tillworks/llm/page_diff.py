@@ -4,15 +4,18 @@ Pages with near URLs are made from one template. Their text lines are aligned by
 the lines that they share are deleted. Markup then settles what a comparison cannot: adverts and comments differ from
 page to page but go all the same, and a paragraph of a marked article stays even if the neighbour quotes it.
 
-A null page is empty. Of equally near URLs the earlier is taken, and copies of the page itself are passed over. A page
-without a host, alone on its host, or with only copies within ``REACH`` is judged by its markup alone. Every row gives
-one row, repeated ones too, and a page may be of any length. Only ``page_id``, ``url`` and ``html`` are read, and an
-empty table gives no rows.
+Pages of a host with the same content lines count as one, at the first of their URLs, and all get the same text. Near
+copies are passed over, however many there are, and an unbroken stretch of them is represented by its two ends.
+
+A null page is empty. Of equally near URLs the earlier is taken. A page without a host, or whose host has nothing but
+copies of it, is judged by its markup alone. Every row gives one row, repeated ones too, and a page may be of any
+length. Only ``page_id``, ``url`` and ``html`` are read, and an empty table gives no rows.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from hashlib import sha256
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from os.path import commonprefix
@@ -27,44 +30,50 @@ from xxhash import xxh3_64_intdigest
 from tillworks.llm.html_lines import Line, text_lines
 from tillworks.llm.sampling import uniform
 from tillworks.llm.texts import map_texts, or_empty, shuffle_partitions
+from tillworks.sources.workspace import Stager, new_folder, stage, staging
 
 RUNS_PER_PARTITION = 16
 MIN_PAGES_PER_RUN = 16
 PAGES_PER_BATCH = 64
-# A page's neighbours are this many pages on either side of it, in the order of their URLs.
+# A page is first compared with this many pages on either side of it, in the order of their URLs.
 REACH = 3
+# While it meets only copies, each further step looks this many times as far.
+WIDENING = 8
 # A neighbour that would leave less than this share of a page's text is taken for a copy of the page.
 MIN_OWN_SHARE = 0.1
 
-_EXTRACTED = pa.schema(
-    {
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "text": pa.string(),
-        "n_chars": pa.int64(),
-        "paired_with": pa.int64(),
-        "n_shared_lines": pa.int64(),
-    }
+# ``kept`` has a flag for each content line that the partner was compared with. It is null if there is no partner.
+_PAIRING = {"paired_with": pa.int64(), "n_shared_lines": pa.int64(), "kept": pa.list_(pa.bool_())}
+_IDENTITY = {"host": pa.string(), "digest": pa.binary()}
+_PAIRED_NEARBY = pa.schema(
+    _IDENTITY | _PAIRING | {"run": pa.int32(), "ends_so_far": pa.int64(), "is_end": pa.bool_(), "is_open": pa.bool_()}
 )
+_PAIRED_AFAR = pa.schema(_IDENTITY | _PAIRING | {"agreement": pa.int64(), "step": pa.int64()})
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)[^/?#]*([^#]*)"
-_OUTLINE = "hashes array<long>, texts array<string>, protected array<boolean>"
+_OUTLINE = "digest binary, hashes array<long>, texts array<string>, protected array<boolean>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars, paired_with, n_shared_lines), the blocks of ``text`` being two newlines apart.
 
-    Pages are parsed where they are read, so no markup is shuffled. Their lines are shuffled once, in short runs of
-    consecutive URLs, so a host of any size is spread over the cluster.
+    Pages are parsed where they are read, so no markup is shuffled: once to pair them, and once more for their text,
+    which saves storing it. They are paired in short runs of consecutive URLs, so a host of any size is spread over
+    the cluster.
     """
+    spark = pages.sparkSession
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     split = pages.select(F.col("page_id").cast("long"), "url", F.lower(host).alias("host"), path.alias("path"), "html")
-    keyed = split.withColumn("key", F.concat_ws("\0", "host", "path", "page_id").cast("binary"))
     outline = map_texts(lambda htmls: map(_outline, htmls), _OUTLINE, "html")
-    parsed = keyed.withColumns({"outline": outline, "places": _places_in_runs(keyed)})
-    dealt = parsed.select("page_id", "url", "host", "path", "key", "outline.*", F.inline_outer("places"))
-    runs = dealt.repartitionById(shuffle_partitions(pages.sparkSession), "run")
-    in_order = runs.sortWithinPartitions("run", "key", "hashes").drop("key")
-    return in_order.mapInArrow(_extract_runs, from_arrow_schema(_EXTRACTED))
+    parsed = split.withColumn("outline", outline).select("page_id", "url", "host", "path", "outline.*")
+    with staging(spark, "page-outlines") as store:
+        distinct = store(_without_copies(parsed.where(F.col("host") != "")))
+        pairings = stage(_pairings(distinct, store), new_folder(spark, "page-pairings"))
+
+    contents = parsed.select("page_id", "url", *_IDENTITY, F.array_remove("texts", "").alias("texts"))
+    text = F.array_join(F.filter("texts", lambda _, at: F.coalesce(F.get("kept", at), F.lit(True))), "\n\n")
+    extracted = contents.join(pairings, list(_IDENTITY), "left").withColumn("text", text).fillna({"n_shared_lines": 0})
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "paired_with", "n_shared_lines")
 
 
 def shared_positions(lines: Sequence[Hashable], others: Sequence[Hashable]) -> list[int]:
@@ -98,6 +107,52 @@ def _lengths(left: list[int], right: list[int]) -> np.ndarray:
     return lengths
 
 
+def _without_copies(parsed: DataFrame) -> DataFrame:
+    """(host, digest, page) for the first page with each content. One that cannot lose a line goes without its texts."""
+    can_lose = F.array_contains(F.zip_with("texts", "protected", lambda text, stays: (text != "") & ~stays), True)
+    texts = F.when(can_lose, F.col("texts")).otherwise(F.array()).alias("texts")
+    page = F.struct("path", "page_id", "hashes", "protected", texts).alias("page")
+    return parsed.select(*_IDENTITY, page).groupBy(*_IDENTITY).agg(F.min("page").alias("page"))
+
+
+def _pairings(distinct: DataFrame, store: Stager) -> DataFrame:
+    """(host, digest, paired_with, n_shared_lines, kept) for each of the ``distinct`` pages that has a partner."""
+    key = F.concat(F.concat_ws("\0", "host", "path", "page_id", F.lit("")).cast("binary"), "digest")
+    keyed = distinct.select(*_IDENTITY, "page.*").withColumn("key", key)
+    dealt = keyed.withColumn("places", _places_in_runs(keyed)).select(*keyed.columns, F.inline_outer("places"))
+    runs = dealt.drop("key").repartitionById(shuffle_partitions(distinct.sparkSession), "run")
+    nearby = store(runs.sortWithinPartitions("run", key).mapInArrow(_pair_runs, from_arrow_schema(_PAIRED_NEARBY)))
+    pairings = nearby.select(*_IDENTITY, *_PAIRING)
+    if not nearby.where("is_open").isEmpty():
+        for further in _further_pairings(nearby, distinct, store):
+            pairings = pairings.unionByName(further)
+    return pairings.where(F.isnotnull("kept"))
+
+
+def _further_pairings(nearby: DataFrame, distinct: DataFrame, store: Stager) -> Iterator[DataFrame]:
+    """Look ever further from the pages that met only copies, until each has a partner or has searched its whole host.
+
+    Only the ends of stretches of near copies are numbered and tried, so a stretch of any length is crossed at once.
+    """
+    runs = nearby.groupBy("host", "run").agg(F.max("ends_so_far").alias("ends"))
+    before = F.sum("ends").over(Window.partitionBy("host").orderBy("run")) - F.col("ends")
+    runs = runs.join(nearby.where("is_open").select("host").distinct(), "host").withColumn("before", before)
+    placed = nearby.where("is_end OR is_open").join(runs, ["host", "run"]).join(distinct, list(_IDENTITY))
+    placed = store(placed.selectExpr(*_IDENTITY, "page", "is_end", "is_open", "before + ends_so_far AS place"))
+    ends = placed.where("is_end").selectExpr("host", "place", "page AS other")
+
+    seeking, nearest, furthest = placed.where("is_open"), 0, REACH
+    while not seeking.isEmpty():
+        steps = F.filter(F.sequence(F.lit(-furthest), F.lit(furthest)), lambda step: F.abs(step) >= nearest)
+        probes = seeking.withColumn("step", F.explode(steps)).withColumn("place", F.col("place") + F.col("step"))
+        tried = probes.join(ends, ["host", "place"]).mapInArrow(_pair_probes, from_arrow_schema(_PAIRED_AFAR))
+        order = F.struct(F.isnull("kept"), -F.col("agreement"), F.abs(F.col("step") - 0.5), "step")
+        best = store(tried.groupBy(*_IDENTITY).agg(F.min_by(F.struct(*_PAIRING), order).alias("pairing")))
+        yield best.select(*_IDENTITY, "pairing.*")
+        seeking = placed.join(best.where(F.isnull("pairing.kept")), list(_IDENTITY), "left_semi")
+        nearest, furthest = furthest + 1, furthest * WIDENING
+
+
 def _places_in_runs(pages: DataFrame) -> Column:
     """An array of (run, is_own): a page's run, and any other run that it is within ``REACH`` of.
 
@@ -134,50 +189,88 @@ def _places_in_runs(pages: DataFrame) -> Column:
     return places("key")
 
 
-def _outline(html: bytes) -> tuple[list[int], list[str], list[bool]]:
-    """For each line: its hash, its text unless markup rules it out, and whether it stays even if it is shared."""
+def _outline(html: bytes) -> tuple[bytes, list[int], list[str], list[bool]]:
+    """A digest of the content lines, and three lists.
+
+    For each line they hold its hash, its text unless markup rules it out, and whether it stays even if it is shared.
+    """
     lines = text_lines(html.decode(errors="replace"))
     content = _content_positions(lines)
-    return (
-        [xxh3_64_intdigest(line.text.encode()) - 2**63 for line in lines],
-        [line.text if position in content else "" for position, line in enumerate(lines)],
-        list(map(_is_article_prose, lines)),
-    )
+    texts = [line.text if position in content else "" for position, line in enumerate(lines)]
+    protected = list(map(_is_article_prose, lines))
+    digest = sha256("\n".join(f"{stays:d}{text}" for text, stays in zip(texts, protected) if text).encode()).digest()
+    return digest[:16], [xxh3_64_intdigest(line.text.encode()) - 2**63 for line in lines], texts, protected
 
 
-def _extract_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     parts = (batch.slice(at, PAGES_PER_BATCH) for batch in batches for at in range(0, len(batch), PAGES_PER_BATCH))
-    hosts = groupby(chain.from_iterable(part.to_pylist() for part in parts), itemgetter("run", "host"))
-    extracted = (
-        _extract(page, neighbours if page["host"] else [])
-        for _, pages in hosts
-        for page, neighbours in _with_neighbours(pages)
-        if page["is_own"]
-    )
-    return (pa.RecordBatch.from_pylist(rows, _EXTRACTED) for rows in batched(extracted, PAGES_PER_BATCH))
+    return chain.from_iterable(part.to_pylist() for part in parts)
+
+
+def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(part, schema) for part in batched(rows, PAGES_PER_BATCH))
 
 
-def _with_neighbours(pages: Iterable[dict]) -> Iterator[tuple[dict, list[dict]]]:
-    """Each page with its neighbours, the adjacent ones first. No other pages are held."""
+def _pair_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hosts = groupby(_rows(batches), itemgetter("run", "host"))
+    return _batches(chain.from_iterable(_pair_neighbours(pages) for _, pages in hosts), _PAIRED_NEARBY)
+
+
+def _pair_neighbours(pages: Iterable[dict]) -> Iterator[dict]:
+    """Pair each page with the neighbour whose path agrees longest with its own, and that is not a copy.
+
+    A page ``is_open`` if it has none but its host may have more pages. It ``is_end`` unless it lies between two copies.
+    """
+    ends = 0
+    for page, neighbours in _with_neighbours(pages):
+        if page["is_own"]:
+            by_path = sorted(filter(None, neighbours), key=lambda other: -_agreement(page, other))
+            pairing = next((_pair(page, other) for other in by_path if not _is_copy(page, other)), {})
+            is_open = not pairing and any(neighbours[-2:])
+            is_end = not all(other and _is_copy(page, other) and _is_copy(other, page) for other in neighbours[:2])
+            ends += is_end
+            yield page | pairing | {"ends_so_far": ends, "is_end": is_end, "is_open": is_open}
+
+
+def _pair_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tried(probe: dict) -> dict:
+        page, other = probe["page"], probe["other"]
+        return probe | ({} if _is_copy(page, other) else _pair(page, other)) | {"agreement": _agreement(page, other)}
+
+    return _batches(map(tried, _rows(batches)), _PAIRED_AFAR)
+
+
+def _with_neighbours(pages: Iterable[dict]) -> Iterator[tuple[dict, list[dict | None]]]:
+    """Each page with its neighbours, the adjacent ones first and None where there is none. No other pages are held."""
     window = deque([None] * REACH, 2 * REACH + 1)
     by_distance = sorted(range(window.maxlen), key=lambda at: abs(at - REACH))[1:]
     for following in chain(pages, [None] * REACH):
         window.append(following)
         if len(window) == window.maxlen:
-            yield window[REACH], [window[at] for at in by_distance if window[at]]
-
-
-def _extract(page: dict, neighbours: list[dict]) -> dict:
-    """Delete what the page shares with the neighbour whose path agrees longest with its own, unless that is a copy."""
-    partner, shared, kept = None, set(), page["texts"]
-    for other in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
-        template = {at for at in shared_positions(page["hashes"], other["hashes"]) if not page["protected"][at]}
-        own = [text for at, text in enumerate(page["texts"]) if at not in template]
-        if sum(map(len, own)) >= MIN_OWN_SHARE * sum(map(len, page["texts"])):
-            partner, shared, kept = other["page_id"], template, own
-            break
-    text = "\n\n".join(filter(None, kept))
-    return {**page, "text": text, "n_chars": len(text), "paired_with": partner, "n_shared_lines": len(shared)}
+            yield window[REACH], [window[at] for at in by_distance]
+
+
+def _agreement(page: dict, other: dict) -> int:
+    return len(commonprefix([page["path"], other["path"]]))
+
+
+def _template(page: dict, other: dict) -> set[int]:
+    """The positions of the lines that a comparison with ``other`` deletes from the page."""
+    return {at for at in shared_positions(page["hashes"], other["hashes"]) if not page["protected"][at]}
+
+
+def _is_copy(page: dict, other: dict) -> bool:
+    if not page["texts"]:
+        return False
+    template = _template(page, other)
+    own = [text for at, text in enumerate(page["texts"]) if at not in template]
+    return sum(map(len, own)) < MIN_OWN_SHARE * sum(map(len, page["texts"]))
+
+
+def _pair(page: dict, other: dict) -> dict:
+    template = _template(page, other)
+    kept = [at not in template for at, text in enumerate(page["texts"]) if text]
+    return {"paired_with": other["page_id"], "n_shared_lines": len(template), "kept": kept}
 
 
 def _content_positions(lines: list[Line]) -> set[int]:
