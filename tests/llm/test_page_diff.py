@@ -99,6 +99,21 @@ def test_a_page_looks_past_any_number_of_pages_that_contain_it(spark):
     assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text", "paired_with")[0] == (0, story, 40)
 
 
+def test_a_short_article_loses_a_long_template_but_is_not_lost_to_its_near_copy(spark):
+    template = "".join(f"<div>{prose(30, 100 + number)}</div>" for number in range(20))
+    story = prose(25, 1)
+    bodies = [
+        (story, "Seen on Monday at 09:15:02 from a newsletter"),
+        (story, "Seen on Friday at 17:40:31 from a search"),
+        (prose(25, 2),),
+        ("The library stays closed until Thursday.",),
+        ("图书馆因为屋顶维修将一直关闭到星期四，借出的图书可以晚些归还。",),
+    ]
+    rows = [(number, f"http://a.example/{number}", templated(*body) + template) for number, body in enumerate(bodies)]
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == [(number, "\n\n".join(body)) for number, body in enumerate(bodies)]
+
+
 def test_pages_without_a_neighbour_are_judged_by_markup(spark):
     rows = [(number, None, page) for number, (page, _) in enumerate(MARKUP_CASES)]
     found = rows_of(extract_main_text(with_clashes(pages(spark, rows))), "page_id", "text", "n_chars")

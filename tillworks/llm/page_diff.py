@@ -12,8 +12,9 @@ copies of it, is judged by its markup alone. Every row gives one row, repeated o
 length. Only ``page_id``, ``url`` and ``html`` are read, and an empty table gives no rows.
 """
 
+import re
 from bisect import bisect_left, bisect_right
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import batched, chain, groupby
@@ -39,8 +40,10 @@ PAGES_PER_BATCH = 64
 REACH = 3
 # While it meets only copies, each further step looks this many times as far.
 WIDENING = 8
-# A neighbour that would leave less than this share of a page's text is taken for a copy of the page.
-MIN_OWN_SHARE = 0.1
+# A page has text of its own if the words that its neighbour lacks make a short sentence, whatever the template's size.
+MIN_OWN_LETTERS = 25
+# Even fewer do on a small page, if their lines are this share of it.
+AMPLE_OWN_SHARE = 0.1
 
 # ``kept`` has a flag for each content line that the partner was compared with. It is null if there is no partner.
 _PAIRING = {"paired_with": pa.int64(), "n_shared_lines": pa.int64(), "kept": pa.list_(pa.bool_())}
@@ -260,11 +263,25 @@ def _template(page: dict, other: dict) -> set[int]:
 
 
 def _is_copy(page: dict, other: dict) -> bool:
+    """Whether the page adds no more to ``other`` than a stamp or a label, so that what they share is its article.
+
+    A word with digits, such as a time or a session id, counts as one letter.
+    """
     if not page["texts"]:
         return False
+    new_words = _unshared_words(page, other) - _unshared_words(other, page)
+    if sum(len(word) if word.isalpha() else 1 for word in new_words.elements()) >= MIN_OWN_LETTERS:
+        return False
     template = _template(page, other)
     own = [text for at, text in enumerate(page["texts"]) if at not in template]
-    return sum(map(len, own)) < MIN_OWN_SHARE * sum(map(len, page["texts"]))
+    return sum(map(len, own)) < AMPLE_OWN_SHARE * sum(map(len, page["texts"]))
+
+
+def _unshared_words(page: dict, other: dict) -> Counter:
+    """The words of those content lines of the page that ``other`` lacks."""
+    shared = set(other["hashes"])
+    unshared = (text for code, text in zip(page["hashes"], page["texts"]) if code not in shared)
+    return Counter(re.findall(r"\w+", " ".join(unshared)))
 
 
 def _pair(page: dict, other: dict) -> dict:
