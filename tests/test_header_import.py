@@ -1,5 +1,7 @@
 """CSV files whose columns are matched by name, or whose quoted fields span lines. The records are made up."""
 
+import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,6 +11,7 @@ from tillworks.cli import main
 from tillworks.plans.batch.fact import read_fact
 from tillworks.plans.batch.ingest import UnreadableRecordsError, import_by_header, ingest
 from tillworks.plans.models.catalog import load_raw_table
+from tillworks.sources import export_files
 from tillworks.sources.export_files import MissingColumnError, read_records
 from tillworks.sources.order_csv import STANDARD_HEADER, VERBATIM, Dialect
 
@@ -66,6 +69,43 @@ def test_a_file_that_is_split_between_tasks_is_read_by_its_header(spark, configu
     assert values(ingested.lines) == [tuple(row.values()) for row in rows] and not ingested.fault_counts
 
 
+def test_a_file_too_large_to_read_whole_keeps_its_multi_line_fields(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(export_files, "LARGE_FILE_BYTES", 1_000, raising=False)
+    configure("spark.sql.sources.binaryFile.maxLength", 1_000)
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
+    rows = [line(number, product_name=name) for number, name in enumerate(NAMES * 2)]
+    export = write_export(tmp_path / "a.csv", map(swapped, rows), SWAPPED_HEADER, "\r\n")
+    imported = import_by_header(spark, export, tmp_path / "out", strict=True)
+    assert values(imported.lines) == [tuple(row.values()) for row in rows]
+
+
+@pytest.mark.parametrize("lines_per_chunk", [1, 4])
+def test_records_are_the_same_wherever_their_file_is_cut(spark, configure, monkeypatch, tmp_path, lines_per_chunk):
+    configure("spark.sql.files.maxPartitionBytes", 4_000)
+    configure("spark.sql.files.openCostInBytes", 0)
+    monkeypatch.setattr(export_files, "LINES_PER_CHUNK", lines_per_chunk)
+    monkeypatch.setattr(export_files, "LARGE_FILE_BYTES", 1_000)
+
+    def garbage(letters: str, size: int, seed: int) -> str:
+        # Corrupted on purpose: stray, doubled and unclosed quotes among all kinds of line end.
+        return "".join(random.Random(seed).choices(letters, k=size))
+
+    texts = {f"é +%{n}.csv": garbage('é"",\r\n\n', 10_000 if n < 2 else n, n) for n in range(60)}
+    texts["returns.csv"] = garbage('a"",\r', 10_000, 60)
+    texts["returns at first.csv"] = ("a" * 999 + "\r") * 70 + garbage('a",\r\n', 5_000, 61) + "\n\r"
+    texts["line feed at last.csv"] = ("a" * 999 + "\r") * 70 + "\n"
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("latin-1"))
+    expected = [
+        (f"file:{tmp_path / name}", number, record.encode("latin-1"))
+        for name, text in texts.items()
+        for number, record in enumerate(re.findall(export_files._RECORD.replace(r"\z", r"\Z"), text), 1)
+    ]
+    records = read_records(spark, tmp_path, Dialect(multi_line=True))
+    assert sorted(records.select("file_name", "line_no", "content").collect()) == sorted(expected)
+    assert export_files._chunks(spark, f"{tmp_path}/returns*").where("length(text) > 4000").isEmpty()
+
+
 def test_the_batch_job_and_the_raw_load_take_both_options(spark, tmp_path):
     row, shown = line(1, product_name=" two\nlines"), ("product_name", "sales", "profit")
     export = write_export(tmp_path / "a.csv", [swapped(row)], SWAPPED_HEADER)

@@ -2,16 +2,17 @@
 
 Exports come either as files or as an archive table that holds their records byte for byte. Both are read as
 (record_id, file_name, content), so that a faulty record can be traced and kept unchanged. Records also have a
-``line_no``, but for those of files that are split between tasks: a task cannot know how many lines precede its
+``line_no``, but for those of files that are read a line to a record: a task cannot know how many lines precede its
 ``block``, so these are numbered after they have been stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import WHITE_SPACE
-from tillworks.operators.joins import lookup_join
+from tillworks.operators.joins import broadcast_if_small, lookup_join
 from tillworks.schema import CSV_RECORD, FAULTY_RECORD
+from tillworks.sources import storage
 from tillworks.sources.order_csv import (
     CLEANING,
     ENCODING,
@@ -23,9 +24,17 @@ from tillworks.sources.order_csv import (
 )
 from tillworks.sources.workspace import Stager, checkpoint
 
+LINES_PER_CHUNK = 1_000
+# The ends of a file above this size are read to find the line end at which to split it.
+LARGE_FILE_BYTES = 16 * 2**20
+
 # A quote opens a field only at its start, and only if it is closed at a field's end. So a stray one spoils one record.
 _FIELD = r'(?:(?:"[^"]*+")++(?![^,\r\n])|[^,\r\n]*+)'
 _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
+_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_OPEN_FIELD = rf'"{_WITHIN_QUOTES}\z'
+_ENDS_OPEN = rf"\A(?:(?!{_OPEN_FIELD}){_FIELD}[,\r\n])*+{_OPEN_FIELD}"
+_CHUNK = ["file_name", "block", "chunk"]
 # The UTF-8 byte order mark, read as Latin-1.
 _BYTE_ORDER_MARK = r"\Aï»¿"
 
@@ -39,7 +48,7 @@ def read_records(spark: SparkSession, location: str, dialect: Dialect = CLEANING
     if str(location).rstrip("/").endswith(".parquet"):
         records = spark.read.schema(CSV_RECORD).parquet(str(location))
     elif dialect.multi_line:
-        records = _multi_line_records(spark.read.format("binaryFile").load(str(location)))
+        records = _multi_line_records(checkpoint(_chunks(spark, str(location))))
     else:
         records = with_record_ids(file_lines(spark.read.text(str(location))))
     return _with_layouts(records) if dialect.by_header else records
@@ -104,11 +113,94 @@ def _blocks(stored: DataFrame) -> DataFrame:
     return blocks.withColumn("before", through - F.col("size"))
 
 
-def _multi_line_records(files: DataFrame) -> DataFrame:
-    texts = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD))
-    records = files.select("path", F.posexplode(texts).alias("position", "text"))
-    columns = "path", (F.col("position") + 1).cast("long"), F.encode("text", ENCODING)
-    return with_record_ids(records.select(*columns).toDF("file_name", "line_no", "content"))
+def _chunks(spark: SparkSession, location: str) -> DataFrame:
+    """(file_name, block, chunk, text): the files, read in blocks, as runs of whole lines with their own line ends."""
+
+    def lines_ending(end: str) -> DataFrame:
+        lines = file_lines(spark.read.text(location, lineSep=end))
+        return lines.withColumn("text", F.concat(F.decode("content", ENCODING), F.lit(end)))
+
+    lines = lines_ending("\n")
+    if names := _large_files_without_line_feeds(spark, location):
+        by_returns = F.col("file_name").isin(names)
+        lines = lines.where(~by_returns).union(lines_ending("\r").where(by_returns))
+    numbered = with_record_ids(lines).withColumn("chunk", F.expr(f"record_id DIV {LINES_PER_CHUNK}"))
+    in_order = F.sort_array(F.collect_list(F.struct("record_id", "text")))
+    chunks = numbered.groupBy(_CHUNK).agg(F.array_join(in_order["text"], "").alias("text"))
+    return chunks.withColumn("file_name", F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))))
+
+
+def _large_files_without_line_feeds(spark: SparkSession, location: str) -> list[str]:
+    """The files to split at carriage returns, going by their two ends. The choice never affects their records."""
+
+    def has_only_returns(path: str, length: int) -> bool:
+        ends = storage.read_bytes(spark, path, 0, 2**16) + storage.read_bytes(spark, path, length - 1, 1)
+        return b"\r" in ends and b"\n" not in ends
+
+    files = spark.read.format("binaryFile").load(location).where(F.col("length") > LARGE_FILE_BYTES)
+    listed = files.select("_metadata.file_path", "path", "length").collect()
+    return [name for name, path, length in listed if has_only_returns(path, length)]
+
+
+def _quote_states(chunks: DataFrame) -> DataFrame:
+    """For each chunk, whether it ``starts_open`` and ``ends_open``, that is, within a quoted field.
+
+    Each chunk is tried from both states, so only a few flags per chunk go through the windows over its file.
+    """
+    text, in_order = F.col("text"), Window.partitionBy("file_name").orderBy("block", "chunk")
+    later = Window.partitionBy("file_name").orderBy(F.desc("block"), F.desc("chunk"))
+    tried = chunks.select(
+        *_CHUNK,
+        F.when(text.rlike(rf'\A{_WITHIN_QUOTES}"'), text.rlike(rf'\A{_WITHIN_QUOTES}"[,\r\n]')).alias("closes"),
+        text.rlike(_ENDS_OPEN).alias("opens"),
+        F.concat(F.lit('"'), text).rlike(_ENDS_OPEN).alias("stays_open"),
+    )
+    closes_later = F.last("closes", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    tried = tried.withColumns({name: F.col(name) & closes_later.eqNullSafe(True) for name in ("opens", "stays_open")})
+
+    # A chunk sets the state, keeps it or flips it. So the state is the last one set, flipped by each chunk since.
+    counted = tried.withColumn("flips", F.count_if(F.col("opens") & ~F.col("stays_open")).over(in_order))
+    sets = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") - F.col("flips"))
+    last_set = F.coalesce(F.last(sets, ignorenulls=True).over(in_order), F.lit(0))
+    states = counted.select(*_CHUNK, ((last_set + F.col("flips")) % 2 == 1).alias("ends_open"))
+    return states.withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
+
+
+def _multi_line_records(chunks: DataFrame) -> DataFrame:
+    """Cut stored chunks into numbered records. Only the pieces of records that span chunks are brought together."""
+
+    def quote_if(state: str) -> Column:
+        return F.when(F.col(state), '"').otherwise("")
+
+    # Splitting at carriage returns can leave a chunk the second half of a record's line end.
+    half_end = F.col("text").startswith("\n") & F.col("text").endswith("\r") & ~F.col("starts_open")
+    text = F.when(half_end, F.substr("text", F.lit(2))).otherwise(F.col("text"))
+    # A field that is open at an end of the chunk is lent a quote there for the cutting.
+    texts = F.regexp_extract_all(F.concat(quote_if("starts_open"), text, quote_if("ends_open")), F.lit(_RECORD))
+    states = checkpoint(_quote_states(chunks))
+    sized = chunks.join(broadcast_if_small(states), _CHUNK).select(*states.columns, F.size(texts).alias("size"))
+    begun = F.col("size") - F.col("starts_open").cast("int")
+    through = F.sum(begun).over(Window.partitionBy("file_name").orderBy("block", "chunk"))
+    placed = chunks.join(broadcast_if_small(checkpoint(sized.withColumn("before", through - F.col("size")))), _CHUNK)
+
+    def pieces(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(texts).alias("position", "piece")).selectExpr(
+            "file_name",
+            "before + position + 1 AS line_no",
+            "piece",
+            "block",
+            "chunk",
+            "int(starts_open AND position = 0) AS lent_first",
+            "int(ends_open AND position = size - 1) AS lent_last",
+        )
+
+    whole = pieces(placed).where("lent_first + lent_last = 0").select("file_name", "line_no", "piece")
+    parts = pieces(placed.where("starts_open OR ends_open")).where("lent_first + lent_last > 0")
+    bare = F.expr("substr(piece, 1 + lent_first, length(piece) - lent_first - lent_last)").alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", bare)))
+    joined = parts.groupBy("file_name", "line_no").agg(F.array_join(in_order["piece"], ""))
+    records = whole.union(joined).select("file_name", "line_no", F.encode("piece", ENCODING).alias("content"))
+    return with_record_ids(records)
 
 
 def _first_records(records: DataFrame) -> DataFrame:

@@ -31,7 +31,6 @@ class Dialect:
 
     With ``by_header``, columns are matched by each file's own header instead of by position, and unknown ones are
     ignored. With ``multi_line``, a line break within quotes does not end a record, and ``line_no`` counts records.
-    Such a file cannot be split, so it must fit in the memory of a task.
     """
 
     strips_fields: bool = True

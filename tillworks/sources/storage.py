@@ -33,6 +33,17 @@ def file_size(spark: SparkSession, location: str) -> int:
     return status.getLen() if status.isFile() else 0
 
 
+def read_bytes(spark: SparkSession, location: str, start: int, count: int) -> bytes:
+    """Up to ``count`` bytes of a file, from position ``start``."""
+    system, path = resolve(spark, location)
+    stream = system.open(path)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = resolve(spark, folder)
