@@ -17,6 +17,7 @@ class Run:
     def __init__(self):
         self.nodes: list[dict] = []
         self.metrics: dict[int, int] = {}
+        self.task_peaks: dict[int, int] = {}
 
     def add(self, event: dict) -> None:
         pending = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
@@ -26,12 +27,20 @@ class Run:
         for metric in event.get("Stage Info", {}).get("Accumulables", []):
             if metric["Name"] == "number of output rows":
                 self.metrics[metric["ID"]] = int(metric["Value"])
+        for metric in event.get("Task Info", {}).get("Accumulables", []):
+            if metric["Name"] == "number of output rows":
+                self.task_peaks[metric["ID"]] = max(self.task_peaks.get(metric["ID"], 0), int(metric["Update"]))
 
     def operators(self, pattern: str) -> set[str]:
         """The operators whose description starts with a match of the pattern."""
         assert self.nodes
         return {node["nodeName"] for node in self.nodes if re.match(pattern, node["simpleString"])}
 
+    def most_rows_in_a_task(self, pattern: str) -> int:
+        """The most rows that one task got from an operator whose description starts with a match of the pattern."""
+        nodes = [node for node in self.nodes if re.match(pattern, node["simpleString"])]
+        return max(self.task_peaks.get(metric["accumulatorId"], 0) for node in nodes for metric in node["metrics"])
+
     def scans(self, location: str) -> list[int]:
         """The number of rows that each scan took from the files whose location matches a pattern."""
         scans = [node for node in self.nodes if re.search(location, node["metadata"].get("Location", ""))]

@@ -1,6 +1,15 @@
-"""Partitioning for stages that spend far longer on each row than it takes to read it."""
+"""Partitioning for stages that spend far more time or memory on each row than its stored size suggests."""
+
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.joins import HOT_SIZE, SAMPLED_SHARE
+
+# This many groups with a dozen totals each make a hash table of about 50 MB.
+ROWS_PER_TASK = 250_000
 
 
 def across_all_cores(rows: DataFrame) -> DataFrame:
@@ -10,3 +19,30 @@ def across_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def dealt_by(rows: DataFrame, keys: list[str], tasks: float) -> DataFrame:
+    """Deal the rows by ``keys`` to ``tasks`` tasks, or to all cores if that is more. One task's worth is left alone.
+
+    Adaptive execution sizes tasks by compressed bytes, and a hash table of them can be twenty times as large.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(tasks)), *keys) if tasks > 1 else rows
+
+
+def aggregate_in_parts(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``aggregate(rows)`` for a grouping by ``key`` with nearly as many groups as rows, in tasks of bounded size.
+
+    The rows of a hot key are not dealt to one task, but added up where they are read. A sample gives the number of
+    tasks and picks those keys; it never affects the result.
+    """
+    sample = rows.select(key).sample(SAMPLED_SHARE, seed=0)
+    tasks = F.count("*") / SAMPLED_SHARE / ROWS_PER_TASK
+    sizes = sample.rollup(key).agg(tasks.alias("tasks"), F.grouping(key).alias("is_total"))
+    large = sizes.where(F.col("tasks") > HOT_SIZE).collect()
+    needed = max((row.tasks for row in large), default=0)
+    hot = [row[key] for row in large if not row.is_total]
+    if not hot:
+        return aggregate(dealt_by(rows, [key], needed))
+    is_hot = F.coalesce(F.col(key).isin(hot), F.isnull(key) & F.lit(None in hot))
+    return aggregate(dealt_by(rows.where(~is_hot), [key], needed)).union(aggregate(rows.where(is_hot)))

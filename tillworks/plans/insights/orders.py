@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import distinct_count, money_total, total
+from tillworks.functions.measures import money_total, total
 from tillworks.functions.numbers import percent, ratio
+from tillworks.operators.partitions import aggregate_in_parts
 
 SHIPPING_QUANTILES = {"median_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 
 def order_totals(fact: DataFrame) -> DataFrame:
     """One row per order: its dates, totals and margin, and whether any of its lines is an anomaly."""
-    return (
-        fact.dropna(subset="order_id")
-        .groupBy("order_id")
-        .agg(
-            F.min("order_date").alias("order_date"),
-            F.max("ship_date").alias("last_ship_date"),
-            F.count("*").alias("line_count"),
-            distinct_count("product_id").alias("products"),
-            total("quantity").alias("units"),
-            money_total("revenue").alias("revenue"),
-            money_total("profit").alias("profit"),
-            percent(total("profit"), total("revenue")).alias("margin_pct"),
-            F.bool_or("is_anomaly").alias("has_anomaly"),
-        )
+    return aggregate_in_parts(fact.dropna(subset="order_id"), "order_id", _totals_by_order)
+
+
+def _totals_by_order(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"),
+        F.max("ship_date").alias("last_ship_date"),
+        F.count("*").alias("line_count"),
+        # The filtered count of the reports would double the lines and shuffle them anew.
+        F.count_distinct("product_id").alias("products"),
+        total("quantity").alias("units"),
+        money_total("revenue").alias("revenue"),
+        money_total("profit").alias("profit"),
+        percent(total("profit"), total("revenue")).alias("margin_pct"),
+        F.bool_or("is_anomaly").alias("has_anomaly"),
     )
 
 
