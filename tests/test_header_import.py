@@ -3,9 +3,11 @@
 import random
 import re
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
+from tests.runs import recorded
 from tests.support import csv_text, line, values, write_export
 from tillworks.cli import main
 from tillworks.plans.batch.fact import read_fact
@@ -13,7 +15,7 @@ from tillworks.plans.batch.ingest import UnreadableRecordsError, import_by_heade
 from tillworks.plans.models.catalog import load_raw_table
 from tillworks.sources import export_files
 from tillworks.sources.export_files import MissingColumnError, read_records
-from tillworks.sources.order_csv import STANDARD_HEADER, VERBATIM, Dialect
+from tillworks.sources.order_csv import STANDARD_HEADER, VERBATIM, Dialect, parse_records
 
 NAMES = ["two\nlines", 'dos\r\n"line", \\', "old\rmac", '"\n' * 3_000 + "é"]
 SWAPPED_HEADER = "Notes," + STANDARD_HEADER.replace("Sales,Quantity,Discount,Profit", "Profit,Quantity,Discount,Sales")
@@ -106,6 +108,34 @@ def test_records_are_the_same_wherever_their_file_is_cut(spark, configure, monke
     assert export_files._chunks(spark, f"{tmp_path}/returns*").where("length(text) > 4000").isEmpty()
 
 
+def test_going_from_quote_to_quote_cuts_as_going_from_field_to_field():
+    field, open_field = r'(?:(?:"[^"]*+")++(?![^,\r\n])|[^,\r\n]*+)', r'"[^"]*+(?:""[^"]*+)*+\Z'
+    texts = ["".join(letters) for size in range(8) for letters in product('a",\r\n', repeat=size)]
+    chunks = [text for text in texts if text.endswith(("\r", "\n"))]
+    for pattern, by_fields, inputs in [
+        (export_files._RECORD, rf"(?!\Z)({field}(?:,{field})*+)(?:\r\n|\n|\r|\Z)", texts),
+        (export_files._ENDS_OPEN, rf"\A(?:(?!{open_field}){field}[,\r\n])*+{open_field}", chunks),
+    ]:
+        found, expected = re.compile(pattern.replace(r"\z", r"\Z")).findall, re.compile(by_fields).findall
+        assert [text for text in inputs if found(text) != expected(text)] == []
+
+
+def test_parsing_by_header_is_short_enough_for_the_jvm_to_compile(spark, configure, capsys, tmp_path):
+    configure("spark.sql.adaptive.enabled", False)
+    dialect = Dialect(by_header=True, multi_line=True)
+    records = read_records(spark, write_export(tmp_path / "a.csv", [csv_text(line(1))]), dialect)
+    export_files.without_readable_bytes(parse_records(records, dialect)).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_only_the_first_chunk_is_cut_to_find_a_header(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(export_files, "LINES_PER_CHUNK", 10)
+    export = write_export(tmp_path / "a.csv", [csv_text(line(number)) for number in range(500)])
+    with recorded(spark, tmp_path) as run:
+        read_records(spark, export, Dialect(by_header=True, multi_line=True))
+    assert run.most_rows_in_a_task("Generate") == 10
+
+
 def test_the_batch_job_and_the_raw_load_take_both_options(spark, tmp_path):
     row, shown = line(1, product_name=" two\nlines"), ("product_name", "sales", "profit")
     export = write_export(tmp_path / "a.csv", [swapped(row)], SWAPPED_HEADER)

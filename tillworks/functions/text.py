@@ -40,6 +40,11 @@ def stripped(name: str, null_markers: Sequence[str] = ()) -> Column:
     return F.expr(f"coalesce({value}, {value})")
 
 
+def computed_apart(value: Column) -> Column:
+    """The value, repeated as in :func:`stripped` to keep a stage of many such columns short enough to be compiled."""
+    return F.coalesce(value, value)
+
+
 def strip_text(rows: DataFrame) -> DataFrame:
     """Strip every text column; blank text becomes null."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

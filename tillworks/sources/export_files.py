@@ -29,11 +29,15 @@ LINES_PER_CHUNK = 1_000
 LARGE_FILE_BYTES = 16 * 2**20
 
 # A quote opens a field only at its start, and only if it is closed at a field's end. So a stray one spoils one record.
-_FIELD = r'(?:(?:"[^"]*+")++(?![^,\r\n])|[^,\r\n]*+)'
-_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
-_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_OPEN_FIELD = rf'"{_WITHIN_QUOTES}\z'
-_ENDS_OPEN = rf"\A(?:(?!{_OPEN_FIELD}){_FIELD}[,\r\n])*+{_OPEN_FIELD}"
+# The patterns go from quote to quote instead of from field to field, and pass over the text between in one run.
+_OPENING = r'"(?<![^,\r\n]")'
+_NO_QUOTE = r'(?>[^"]*)'
+_WITHIN_QUOTES = rf'{_NO_QUOTE}(?:""{_NO_QUOTE})*+'
+_QUOTED_FIELD = rf'{_OPENING}{_WITHIN_QUOTES}"(?![^,\r\n])'
+_OPEN_FIELD = rf"{_OPENING}{_WITHIN_QUOTES}\z"
+_PLAIN = r'(?>[^"\r\n]*)'
+_RECORD = rf'(?!\z)({_PLAIN}(?:(?:{_QUOTED_FIELD}|"){_PLAIN})*+)(?:\r\n|\n|\r|\z)'
+_ENDS_OPEN = rf'\A{_NO_QUOTE}(?:(?:{_QUOTED_FIELD}|(?!{_OPEN_FIELD})"){_NO_QUOTE})*+{_OPEN_FIELD}'
 _CHUNK = ["file_name", "block", "chunk"]
 # The UTF-8 byte order mark, read as Latin-1.
 _BYTE_ORDER_MARK = r"\Aï»¿"
@@ -46,12 +50,13 @@ class MissingColumnError(ValueError):
 def read_records(spark: SparkSession, location: str, dialect: Dialect = CLEANING) -> DataFrame:
     """The records at ``location``: an archive table if it ends in ``.parquet``, else CSV files."""
     if str(location).rstrip("/").endswith(".parquet"):
-        records = spark.read.schema(CSV_RECORD).parquet(str(location))
+        records = starts = spark.read.schema(CSV_RECORD).parquet(str(location))
     elif dialect.multi_line:
-        records = _multi_line_records(checkpoint(_chunks(spark, str(location))))
+        placed = _placed(checkpoint(_chunks(spark, str(location))))
+        records, starts = _multi_line_records(placed), _multi_line_records(placed.where("before = 0"))
     else:
-        records = with_record_ids(file_lines(spark.read.text(str(location))))
-    return _with_layouts(records) if dialect.by_header else records
+        records = starts = with_record_ids(file_lines(spark.read.text(str(location))))
+    return _with_layouts(records, starts) if dialect.by_header else records
 
 
 def file_lines(text: DataFrame) -> DataFrame:
@@ -166,8 +171,8 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
     return states.withColumn("starts_open", F.lag("ends_open", 1, False).over(in_order))
 
 
-def _multi_line_records(chunks: DataFrame) -> DataFrame:
-    """Cut stored chunks into numbered records. Only the pieces of records that span chunks are brought together."""
+def _pieces_of_chunk() -> Column:
+    """The records of a chunk whose quote states are known. The first and the last may be only parts of one."""
 
     def quote_if(state: str) -> Column:
         return F.when(F.col(state), '"').otherwise("")
@@ -176,15 +181,23 @@ def _multi_line_records(chunks: DataFrame) -> DataFrame:
     half_end = F.col("text").startswith("\n") & F.col("text").endswith("\r") & ~F.col("starts_open")
     text = F.when(half_end, F.substr("text", F.lit(2))).otherwise(F.col("text"))
     # A field that is open at an end of the chunk is lent a quote there for the cutting.
-    texts = F.regexp_extract_all(F.concat(quote_if("starts_open"), text, quote_if("ends_open")), F.lit(_RECORD))
-    states = checkpoint(_quote_states(chunks))
-    sized = chunks.join(broadcast_if_small(states), _CHUNK).select(*states.columns, F.size(texts).alias("size"))
+    return F.regexp_extract_all(F.concat(quote_if("starts_open"), text, quote_if("ends_open")), F.lit(_RECORD))
+
+
+def _placed(chunks: DataFrame) -> DataFrame:
+    """Stored chunks with their quote states, their ``size`` in pieces, and the records that end ``before`` them."""
+    states, size = checkpoint(_quote_states(chunks)), F.size(_pieces_of_chunk()).alias("size")
+    sized = chunks.join(broadcast_if_small(states), _CHUNK).select(*states.columns, size)
     begun = F.col("size") - F.col("starts_open").cast("int")
     through = F.sum(begun).over(Window.partitionBy("file_name").orderBy("block", "chunk"))
-    placed = chunks.join(broadcast_if_small(checkpoint(sized.withColumn("before", through - F.col("size")))), _CHUNK)
+    return chunks.join(broadcast_if_small(checkpoint(sized.withColumn("before", through - F.col("size")))), _CHUNK)
+
+
+def _multi_line_records(placed: DataFrame) -> DataFrame:
+    """Cut placed chunks into numbered records. Only the pieces of records that span chunks are brought together."""
 
     def pieces(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode(texts).alias("position", "piece")).selectExpr(
+        return rows.select("*", F.posexplode(_pieces_of_chunk()).alias("position", "piece")).selectExpr(
             "file_name",
             "before + position + 1 AS line_no",
             "piece",
@@ -209,13 +222,16 @@ def _first_records(records: DataFrame) -> DataFrame:
     return starts.groupBy("file_name").agg(F.min_by("content", "record_id").alias("content"))
 
 
-def _with_layouts(records: DataFrame) -> DataFrame:
-    """Add the ``width`` of each record's file, and the ``positions`` of the standard columns in it, counted from 1."""
+def _with_layouts(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add the ``width`` of each record's file, and the ``positions`` of the standard columns in it, counted from 1.
+
+    The headers are sought in ``starts``, any part of the records that has the first of each file.
+    """
     header = F.regexp_replace(F.decode("content", ENCODING), _BYTE_ORDER_MARK, "")
     names = F.transform(raw_fields(header), lambda field: F.btrim(unquoted(field), F.lit(WHITE_SPACE)))
     standard = STANDARD_HEADER.split(",")
     positions = F.array(*(F.array_position("names", name).cast("int") for name in standard))
-    headers = _first_records(records).withColumn("names", names)
+    headers = _first_records(starts).withColumn("names", names)
     layouts = checkpoint(headers.select("file_name", F.size("names").alias("width"), positions.alias("positions")))
 
     for file in layouts.where(F.array_contains("positions", 0)).orderBy("file_name").take(1):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
-from tillworks.functions.text import stripped
+from tillworks.functions.text import computed_apart, stripped
 from tillworks.schema import LINE_COLUMNS, ORDER_LINE
 
 ENCODING = "ISO-8859-1"
@@ -62,7 +62,7 @@ def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
         fields = fields.replace(list(dialect.null_markers), None, subset=LINE_COLUMNS)
 
     typed = [field for field in ORDER_LINE if not isinstance(field.dataType, StringType)]
-    converted = fields.withColumns({f"_{field.name}": _convert(field, dialect) for field in typed})
+    converted = fields.withColumns({f"_{field.name}": computed_apart(_convert(field, dialect)) for field in typed})
 
     def any_failed(dates: bool) -> Column:
         names = [field.name for field in typed if isinstance(field.dataType, DateType) == dates]
@@ -81,7 +81,8 @@ def parse_records(records: DataFrame, dialect: Dialect = CLEANING) -> DataFrame:
 
 def raw_fields(record: Column) -> Column:
     """The fields of a record of any width, with their quotes, up to the first malformed one."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquoted(field: Column) -> Column:
@@ -92,12 +93,12 @@ def unquoted(field: Column) -> Column:
 
 def _fields_by_layout(records: DataFrame) -> DataFrame:
     """As :func:`_fields_by_position`, for records that have the ``width`` and ``positions`` of their file."""
-    text = F.decode("content", ENCODING)
-    well_quoted = ~text.contains('"') | text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    well_formed = well_quoted & (F.size("_raw") == F.col("width"))
+    cut = records.withColumn("_text", F.decode("content", ENCODING)).withColumn("_raw", raw_fields(F.col("_text")))
+    # The fields end at a malformed one, so they make up the whole record only if there is none.
+    well_formed = (F.size("_raw") == F.col("width")) & (F.concat_ws(",", "_raw") == F.col("_text"))
     picked = {name: F.try_element_at("_raw", F.col("positions")[index]) for index, name in enumerate(LINE_COLUMNS)}
-    fields = records.withColumn("_raw", raw_fields(text)).withColumns({**picked, "_well_formed": well_formed})
-    return fields.withColumns({name: unquoted(F.col(name)) for name in LINE_COLUMNS}).fillna({"_well_formed": False})
+    fields = {name: computed_apart(unquoted(field)) for name, field in picked.items()}
+    return cut.withColumns({**fields, "_well_formed": F.coalesce(well_formed, F.lit(False))})
 
 
 def _fields_by_position(records: DataFrame) -> DataFrame:
