@@ -1,14 +1,18 @@
 """Products that are ordered together, for cross-selling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.measures import total
 from tillworks.functions.numbers import ratio
 from tillworks.operators.joins import Lookup, lookup_join
+from tillworks.operators.partitions import dealt_by
 from tillworks.sources.workspace import checkpoint
 
 MIN_BASKETS = 2
 PRODUCTS_PER_BLOCK = 256
+# This many pairs make a hash table of about 130 MB.
+PAIRS_PER_TASK = 1_000_000
 
 
 def products_bought_together(fact: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
@@ -30,11 +34,13 @@ def products_bought_together(fact: DataFrame, min_baskets: int = MIN_BASKETS) ->
     sizes = checkpoint(items.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     largest = [row.order_id for row in sizes.orderBy(F.desc("size"), "order_id").take(min_baskets - 1)]
     is_largest = F.col("order_id").isin(largest)
-    pairs = _count_pairs(items, sizes.where(~is_largest))
+    set_aside = checkpoint(items.where(is_largest).groupBy("product_id").agg(F.collect_set("order_id").alias("ids")))
+    in_largest = F.coalesce("ids", F.array())
+    marked = lookup_join(items, set_aside, "product_id", spread_by="order_id", how="left", stored=True)
+    pairs = _count_pairs(marked.withColumn("spare", F.size(in_largest)), sizes.where(~is_largest), min_baskets)
 
-    in_largest = F.collect_set(F.when(is_largest, F.col("order_id")))
-    described = checkpoint(items.groupBy("product_id", "count").agg(in_largest.alias("largest")))
-    lookup = Lookup(described, "product_id", items, stored=True)
+    described = products.join(set_aside, "product_id", "left").withColumn("largest", in_largest).drop("ids")
+    lookup = Lookup(checkpoint(described), "product_id", items, stored=True)
     for own, other in ("ab", "ba"):
         joined = lookup.join(pairs.withColumnRenamed(f"product_{own}", "product_id"), spread_by=f"product_{other}")
         names = {"product_id": f"product_{own}", "count": f"orders_{own}", "largest": f"largest_{own}"}
@@ -55,12 +61,29 @@ def products_bought_together(fact: DataFrame, min_baskets: int = MIN_BASKETS) ->
     )
 
 
-def _count_pairs(items: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(product_a, product_b, elsewhere): the pairs within the baskets listed in ``sizes``, and their baskets."""
+def _count_pairs(items: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
+    """(product_a, product_b, elsewhere): the pairs within the baskets listed in ``sizes``, and their baskets.
+
+    Pairs are formed and counted ``PAIRS_PER_TASK`` to a task. Most go no further, as they would miss ``min_baskets``
+    even with the ``spare`` baskets of their products, those that are not listed.
+    """
+    size = F.col("size")
+    tasks = sizes.agg(total(size * (size - 1) / 2)).first()[0] / PAIRS_PER_TASK
     sized = lookup_join(items, sizes, "order_id", spread_by="product_id", stored=True)
-    blocks = F.ceil(F.col("size") / PRODUCTS_PER_BLOCK)
-    everywhere = sized.select("order_id", F.explode(F.sequence(F.lit(0), blocks - 1)), "product_id")
-    once = sized.select("order_id", F.pmod(F.xxhash64("product_id"), blocks), "product_id")
-    keys = ["order_id", "block"]
-    met = everywhere.toDF(*keys, "product_a").join(once.toDF(*keys, "product_b"), keys)
-    return met.where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("elsewhere"))
+    blocks = F.ceil(size / PRODUCTS_PER_BLOCK)
+    keys, pair = ["order_id", "block"], ["product_a", "product_b"]
+
+    def side(name: str, block: Column) -> DataFrame:
+        rows = sized.select("order_id", block, "product_id", "count", "spare")
+        return dealt_by(rows.toDF(*keys, f"product_{name}", f"count_{name}", f"spare_{name}"), keys, tasks)
+
+    everywhere = side("a", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    met = everywhere.join(side("b", F.pmod(F.xxhash64("product_id"), blocks)), keys).where("product_a < product_b")
+
+    # Two best sellers may share more baskets than one task should count. Such a pair is counted in shares, all kept.
+    shares = F.ceil(F.least("count_a", "count_b") / PAIRS_PER_TASK)
+    share = F.when(shares > 1, F.pmod(F.xxhash64("order_id"), shares)).alias("share")
+    found = dealt_by(met.select(*pair, share, F.least("spare_a", "spare_b").alias("spare")), [*pair, "share"], tasks)
+    counted = found.groupBy(*pair, "share").agg(F.count("*").alias("baskets"), F.max("spare").alias("spare"))
+    hopeful = counted.where(F.isnotnull("share") | (F.col("baskets") + F.col("spare") >= min_baskets))
+    return hopeful.groupBy(*pair).agg(F.sum("baskets").alias("elsewhere"))
